@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.schemas import MESSAGE, ddl
+from tillwatch.session import session_settings
 from tillwatch.sinks.tables import AppendTable, append_tables
 from tillwatch.sources.messages import decode_transactions, is_readable
 from tillwatch.sources.tables import Pace, stream_table
@@ -66,7 +64,7 @@ def start_deduplication(messages: DataFrame, folder: str, pace: Pace = Pace()) -
                 set_aside=firsts.where(~has_number).select(*MESSAGE, reason.alias("reason")),
             )
 
-    with _settings(messages.sparkSession, _STATE_ON_DISK):
+    with session_settings(messages.sparkSession, _STATE_ON_DISK):
         return start_batches(first_copies, handle, folder, pace)
 
 
@@ -81,19 +79,3 @@ def _drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
             yield chunk.filter(~chunk.column(key).to_pandas().duplicated().to_numpy())
 
     return rows.mapInArrow(first_of_each_key, rows.schema)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings while a query starts. The query copies them, and the session gets its own back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
