@@ -10,7 +10,6 @@ from tillwatch.operators.duckdb_sql import tree_margins, with_linear_margins, wi
 from tillwatch.sources.duckdb_sql import (
     ACCEPTED_REQUESTS,
     FEATURE_RECORDS,
-    GOOD_EXPORT_LINES,
     RESULT_MESSAGES,
     TRANSACTION_MESSAGES,
     VERDICTS,
@@ -93,11 +92,6 @@ FROM (SELECT merchant, amt, false AS live FROM card_transactions
       SELECT merchant, amt, true FROM ({TRANSACTION_MESSAGES}) WHERE object IS NOT NULL)
 GROUP BY ROLLUP (merchant) HAVING grouping(merchant) = 1 OR merchant IS NOT NULL"""
 
-EXPORTED_STATE_SUMMARY = f"""
-SELECT state, count(cc_num) AS cardholders, count(merchant) AS merchants,
-       sum(is_fraud)::BIGINT AS fraudulent_transactions
-FROM ({GOOD_EXPORT_LINES}) GROUP BY state"""
-
 HISTORY_WITH_VERDICTS = f"""
 SELECT request_id, trans_num, r.amt, count(message_id) AS verdicts,
        coalesce(bool_or(predictions = 1), false) AS is_fraud
