@@ -1,9 +1,4 @@
-"""Fitting MLlib classifiers, and predicting with them.
-
-The four inputs are an amount in cents and three flags, so a history of any length holds only a
-few million distinct examples. Models therefore learn from *cells*: distinct examples, weighted by
-their number of rows. The history is read once, not once per iteration, and every row still counts.
-"""
+"""Fitting MLlib classifiers, and predicting with them."""
 
 from __future__ import annotations
 
@@ -14,20 +9,26 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag
+from tillwatch.models.cells import binned, in_pieces, merged
 from tillwatch.operators.splitting import DEFAULT_SEED
 from tillwatch.schemas import MODEL_INPUTS
-from tillwatch.workspace import materialize, shared_folder
+from tillwatch.workspace import materialize
 
 LABEL_AND_WEIGHT = {"labelCol": "is_fraud", "weightCol": "weight"}
 
+# MLlib's trees take no nulls. This stands in for them, below every real value of every input.
+MISSING = -1e15
+
 # Declaring the classes saves MLlib a pass, and keeps both even if the data shows only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_MIN_PIECES = 100_000
+# A forest makes a few heavy passes. The others make hundreds, each paying to launch its tasks.
+_MIN_FOREST_ROWS_PER_TASK = 2_500
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -47,37 +48,25 @@ def linear_svm() -> LinearSVC:
     return LinearSVC(regParam=0.0, **LABEL_AND_WEIGHT)
 
 
-def weighted_cells(
-    examples: DataFrame, *keys: str | Column, inputs: Sequence[str] = MODEL_INPUTS
-) -> DataFrame:
-    """One stored row per distinct ``keys``, inputs and label, with its row count as ``weight``."""
-    cells = examples.groupBy(*keys, *inputs, "is_fraud").agg(F.count("*").alias("weight"))
-    return materialize(cells)
-
-
-def merged_cells(cells: DataFrame) -> DataFrame:
-    """Cells with further keys, added up to one stored row per distinct inputs and label."""
-    return materialize(cells.groupBy(*MODEL_INPUTS, "is_fraud").agg(F.sum("weight").alias("weight")))
+def fit(classifier: Estimator, cells: DataFrame) -> PipelineModel:
+    """Fit on weighted cells of the four inputs. The model takes plain rows with those inputs."""
+    if isinstance(classifier, RandomForestClassifier):
+        # MLlib draws its samples by position, so the few cells are put in order of their values.
+        ordered = binned(cells, classifier.getMaxBins()).repartition(1)
+        examples = in_pieces(ordered.sortWithinPartitions(*ordered.columns))
+    elif isinstance(classifier, GBTClassifier):
+        examples = binned(cells, classifier.getMaxBins())
+    else:
+        examples = merged(cells)
+    return _fit(classifier, examples, MODEL_INPUTS)
 
 
-def fit(
-    classifier: Estimator, cells: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
+def fit_trees_on_rows(
+    classifier: Estimator, rows: DataFrame, inputs: Sequence[str]
 ) -> PipelineModel:
-    """Fit ``classifier`` on weighted cells. The model takes plain rows with the ``inputs``."""
-    shared_folder(cells.sparkSession)
-    count, weight = cells.agg(F.count("*"), F.sum("weight")).collect()[0]
-    if not count:
-        raise ValueError("There are no labelled rows to learn from")
-    cells = cells.select(*inputs, "is_fraud", "weight")
-    if classifier.hasParam("maxBins"):
-        pieces = max(count, _MIN_PIECES)
-        cells = _in_pieces(cells, math.ceil(weight / pieces))
-        count = min(weight, count + pieces)
-    # MLlib draws its samples by position, so rows are placed by their values alone.
-    placed = cells.repartition(_tasks(classifier, cells, count), *cells.columns)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    examples = assembler.transform(placed.sortWithinPartitions(*cells.columns))
-    return PipelineModel([assembler, classifier.fit(examples.withMetadata("is_fraud", _TWO_CLASSES))])
+    """Fit on rows with too many ``inputs`` to form cells. A null is learnt as ``MISSING``."""
+    values = (f"coalesce(double(`{name}`), {MISSING}D) AS `{name}`" for name in inputs)
+    return _fit(classifier, rows.selectExpr(*values, "is_fraud", "1 AS weight"), inputs)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -91,21 +80,18 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", flag(F.col(name) > threshold))
 
 
-def _in_pieces(cells: DataFrame, max_weight: int) -> DataFrame:
-    """Split heavy cells into light ones of the same total weight.
-
-    Trees sample cells, for bagging and to place their splits. One draw must not decide on a cell
-    that holds a third of the history.
-    """
-    weight, piece = F.col("weight"), F.col("_piece")
-    starts = F.explode(F.sequence(F.lit(0), weight - 1, F.lit(max_weight)))
-    return cells.withColumn("_piece", starts).withColumn(
-        "weight", F.least(weight - piece, F.lit(max_weight))
-    )
+def _fit(classifier: Estimator, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
+    stored = materialize(examples)
+    count = stored.count()
+    if not count:
+        raise ValueError("There are no labelled rows to learn from")
+    tasks = _tasks(classifier, count, stored.sparkSession.sparkContext.defaultParallelism)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    vectors = assembler.transform(stored.repartition(tasks)).withMetadata("is_fraud", _TWO_CLASSES)
+    return PipelineModel([assembler, classifier.fit(vectors)])
 
 
-def _tasks(classifier: Estimator, cells: DataFrame, rows: int) -> int:
-    """A forest makes a few heavy passes. Others make hundreds, each paying to launch its tasks."""
-    worthwhile = rows / (5_000 if isinstance(classifier, RandomForestClassifier) else 50_000)
-    cores = cells.sparkSession.sparkContext.defaultParallelism
+def _tasks(classifier: Estimator, rows: int, cores: int) -> int:
+    is_forest = isinstance(classifier, RandomForestClassifier)
+    worthwhile = rows / (_MIN_FOREST_ROWS_PER_TASK if is_forest else _MIN_ROWS_PER_TASK)
     return math.ceil(max(min(worthwhile, cores), rows / _MAX_ROWS_PER_TASK))

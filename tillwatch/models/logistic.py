@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import log_loss, sum_where
+from tillwatch.models.cells import merged
 from tillwatch.models.classifiers import LABEL_AND_WEIGHT, fit
 from tillwatch.models.linear import LinearModel
 from tillwatch.schemas import MODEL_INPUTS
@@ -43,7 +44,7 @@ def fit_logistic(cells: DataFrame, penalty: float) -> LogisticFit | None:
     times its input's sample variance. The intercept is free, and a constant input gets weight 0.
     """
     weight = F.col("weight").cast("double")
-    rows, squares, both_labels = cells.agg(
+    rows, squares, both_labels = merged(cells).agg(
         F.sum(weight), F.sum(weight * weight), F.min("is_fraud") < F.max("is_fraud")
     ).collect()[0]
     if not both_labels:

@@ -44,8 +44,8 @@ def is_uncommon(merchant: Column, transactions: Column) -> Column:
     return flag(merchant.isNotNull() & (F.coalesce(transactions, F.lit(0)) < COMMON_FROM))
 
 
-def profile(transactions: DataFrame) -> DataFrame:
-    """Counts and amount moments per merchant (``scope`` 'merchant') and overall ('all').
+def profile(transactions: DataFrame, amounts_per_merchant: bool = False) -> DataFrame:
+    """Counts per merchant (``scope`` 'merchant'), and counts and amount moments overall ('all').
 
     ``amt_m2`` is the sum of squared distances from the mean. Unlike a deviation it can be merged.
     """
@@ -58,7 +58,8 @@ def profile(transactions: DataFrame) -> DataFrame:
         mean.alias("amt_mean"),
         (variance * amounts).alias("amt_m2"),
     ]
-    merchants = transactions.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(*moments)
+    named = transactions.where(F.col("merchant").isNotNull())
+    merchants = named.groupBy("merchant").agg(*(moments if amounts_per_merchant else moments[:1]))
     overall = transactions.agg(*moments)
     return merchants.select(F.lit("merchant").alias("scope"), "*").unionByName(
         overall.withColumn("scope", F.lit("all")), allowMissingColumns=True

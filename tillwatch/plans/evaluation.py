@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_where
 from tillwatch.functions.times import month_start
-from tillwatch.models.classifiers import weighted_cells
+from tillwatch.models.cells import weighted_cells
 from tillwatch.models.linear import score_with_each, stored_linear_models
 from tillwatch.operators import metrics
 from tillwatch.operators.features import training_examples
@@ -106,7 +106,7 @@ def scored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cases(spark: SparkSession, data_dir: str, field: str, name: str) -> DataFrame:
     order = ["publish_time", "message_id"]
-    results = decode_results(read_table(spark, data_dir, "result_messages"))
+    results = decode_results(read_table(spark, data_dir, "result_messages", spread=True))
     answers = results.select("trans_num", *order, F.col(field).alias(name)).dropna()
     latest = materialize(latest_per_key(answers, ["trans_num"], order).drop(*order))
     labelled = read_table(spark, data_dir, "card_transactions").where("is_fraud IN (0, 1)")

@@ -34,7 +34,7 @@ def append_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = f"{output_folder(spark, output_dir)}/history"
     history = AppendTable(spark, path, ddl({**_VERSION, "trans_date": "date"}))
-    backlog = _new_requests(read_table(spark, data_dir, "inlet_requests"), history)
+    backlog = _new_requests(spark, data_dir, history)
     history.append(_by_date(_stored_versions(spark, data_dir)), SEED, ["trans_date"])
     history.append(_by_date(_request_versions(backlog)), partition_by=["trans_date"])
     return history.read().select(
@@ -62,7 +62,7 @@ def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     store.upsert(stored, SEED)
 
     log = AppendTable(spark, f"{folder}/applied_requests", ddl(_VERSION))
-    log.append(_request_versions(_new_requests(read_table(spark, data_dir, "inlet_requests"), log)))
+    log.append(_request_versions(_new_requests(spark, data_dir, log)))
     for batch in log.batches():
         if not store.has_batch(batch):
             requests = _single_versions(log.read_batch(batch))
@@ -119,8 +119,9 @@ def _request_versions(requests: DataFrame) -> DataFrame:
     return accepted_documents(parse_requests(requests)).withColumns(added).select(*_VERSION)
 
 
-def _new_requests(requests: DataFrame, table: AppendTable) -> DataFrame:
+def _new_requests(spark: SparkSession, data_dir: str, table: AppendTable) -> DataFrame:
     """The requests that ``table`` lacks. Its files from before the backlog began are skipped."""
+    requests = read_table(spark, data_dir, "inlet_requests", spread=True)
     if not table.batches():
         return requests
     first = requests.agg(F.min("received_at").cast("string")).collect()[0][0]

@@ -37,7 +37,8 @@ def merge_exports_into_transactions(
     """
     folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "card_transactions")
-    exported = land_exports(read_table(spark, data_dir, "export_lines"), f"{folder}/exports")
+    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    exported = land_exports(lines, f"{folder}/exports")
     both_sides = history.unionByName(exported, allowMissingColumns=True)
     saved = save_tables(
         folder,
@@ -66,7 +67,8 @@ def clean_transactions(
     with their reason under ``outcome=removed``. Returns the clean table.
     """
     path = f"{output_folder(spark, output_dir)}/transactions"
-    judged = with_removal_reason(tidy_text(read_table(spark, data_dir, "card_transactions")))
+    transactions = read_table(spark, data_dir, "card_transactions")
+    judged = with_removal_reason(tidy_text(transactions))
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("removed")
     saved = save_table(judged.withColumn("outcome", outcome), path, ["outcome"])
     return saved.where(F.col("outcome") == "clean").select(*TRANSACTION)

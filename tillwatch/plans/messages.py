@@ -57,7 +57,7 @@ def unpack_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A message without records still gives a row, with ``record_no`` -1. Its ``records`` is 0 if it
     held an empty array, and null if it was unreadable.
     """
-    deliveries = read_table(spark, data_dir, "feature_messages")
+    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
     decoded = decode_feature_messages(deliveries, _AUDITED_FIELDS).select("message_id", "records")
     unpacked = without_redeliveries(decoded).select(
         "message_id",
@@ -101,7 +101,8 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``recovered`` is true if any accepted post, earlier or later, has the same transaction number.
     """
-    parsed = parse_requests(read_table(spark, data_dir, "inlet_requests"), ["trans_num"])
+    requests = read_table(spark, data_dir, "inlet_requests", spread=True)
+    parsed = parse_requests(requests, ["trans_num"])
     refused_body = F.when(~is_accepted(), F.col("body"))
     judged = materialize(parsed.withColumn("body", refused_body).drop(TIME))
     recovered = (
@@ -123,7 +124,7 @@ def readable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The amount and labels are those of the transaction's latest alert.
     """
     fields = {"trans_num": "string", "amt": "double", **dict.fromkeys(LABEL_COLUMNS, "int")}
-    decoded = decode_push(read_table(spark, data_dir, "alert_messages"), fields)
+    decoded = decode_push(read_table(spark, data_dir, "alert_messages", spread=True), fields)
     named = decoded.where(F.col("trans_num").isNotNull()).drop("data", "status")
     latest = latest_per_key(
         without_redeliveries(named),

@@ -48,8 +48,9 @@ def unseen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = ("column_name", "label")
     known = Lookup(LabelCodes.stored(spark, data_dir).rows.select(*key), *key)
-    deliveries = decode_transactions(read_table(spark, data_dir, "raw_messages"), LABEL_COLUMNS)
-    labels = deliveries.unpivot(["message_id", "publish_time"], list(LABEL_COLUMNS), *key)
+    deliveries = read_table(spark, data_dir, "raw_messages", spread=True)
+    payments = decode_transactions(deliveries, LABEL_COLUMNS)
+    labels = payments.unpivot(["message_id", "publish_time"], list(LABEL_COLUMNS), *key)
     # Unknown labels are rare, so redeliveries are removed only after the known ones are gone.
     unseen = look_up(
         labels.where(F.col("label").isNotNull()), known, spread_by="message_id", how="left_anti"
@@ -111,7 +112,7 @@ def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.array(F.avg(name), F.stddev_samp(name)).alias(name) for name in MODEL_INPUTS)
     )
 
-    deliveries = read_table(spark, data_dir, "raw_messages")
+    deliveries = read_table(spark, data_dir, "raw_messages", spread=True)
     payments = decode_transactions(deliveries, [TIME, "merchant", "amt"]).where(has_amount)
     live = statistics.with_flags(without_redeliveries(payments.drop("data")), "message_id")
     days = live.groupBy(F.col("publish_time").cast("date").alias("publish_date")).agg(

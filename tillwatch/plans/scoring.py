@@ -60,7 +60,8 @@ def score_with_foreign_model(
     The model takes the record's ``inputs``. Writes one row per record to ``scores``; redeliveries
     count once, and a message that cannot be read has no records.
     """
-    messages = decode_model_inputs(read_table(spark, data_dir, "feature_messages"), inputs)
+    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
+    messages = decode_model_inputs(deliveries, inputs)
     records = model_records(without_redeliveries(messages.select("message_id", "records")))
     scored = score_with_model_file(records, model_path, inputs)
     return save_table(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.features import DEFAULT_AS_OF_YEAR, batch_features, is_labelled
 from tillwatch.models import classifiers
+from tillwatch.models.cells import weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.models.trees import TreeModel, trees_of_saved_booster
@@ -20,17 +21,14 @@ from tillwatch.operators.features import training_examples, with_serving_feature
 from tillwatch.operators.metrics import confusion_counts
 from tillwatch.operators.splitting import split_of
 from tillwatch.operators.statistics import FeatureStatistics
-from tillwatch.parallel import in_parallel
+from tillwatch.parallel import in_parallel, together
 from tillwatch.plans.features import BATCH_FEATURES
 from tillwatch.schemas import MODEL_INPUTS, SCORING_RECORD
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.tables import save_table
 from tillwatch.sources.csv_exports import land_exports, read_export_lines
 from tillwatch.sources.tables import literal_table, read_table
-from tillwatch.workspace import materialize, output_folder
-
-# MLlib's trees take no nulls. This stands in for them, below every real value of every input.
-_MISSING = -1e15
+from tillwatch.workspace import output_folder
 
 # Row and card numbers would let a model learn individuals by heart, and a constant teaches nothing.
 _SERVED_INPUTS = tuple(n for n in SCORING_RECORD if n not in ("id", "cc_num", "time_duration"))
@@ -58,7 +56,7 @@ def train_and_compare_models(
     transactions = land_exports(read_export_lines(spark, data_dir, csv_path), f"{folder}/exports")
     statistics = FeatureStatistics.fit(transactions)
     examples = training_examples(transactions, statistics, row_id="line_id")
-    cells = classifiers.weighted_cells(examples, split_of("line_id").alias("split"))
+    cells = weighted_cells(examples, split_of("line_id").alias("split"))
     usable_rows = cells.agg(F.sum("weight")).collect()[0][0]
     candidates = {
         "boosted_trees": classifiers.boosted_trees(),
@@ -118,7 +116,7 @@ def logistic_regression_fit(
     folder = output_folder(spark, output_dir)
     transactions = read_table(spark, data_dir, "card_transactions")
     statistics = FeatureStatistics.fit(transactions)
-    cells = classifiers.weighted_cells(training_examples(transactions, statistics))
+    cells = weighted_cells(training_examples(transactions, statistics))
     terms = []
     if fitted := fit_logistic(cells, penalty):
         ModelRegistry(spark, f"{folder}/model").publish(fitted.pipeline, statistics)
@@ -153,15 +151,12 @@ def train_serving_model(
     statistics = FeatureStatistics.fit(transactions)
     train = labelled.where("split = 'train'")
     records = with_serving_features(train, statistics, encoders, "id", as_of_year)
-    booster = classifiers.fit(
-        classifiers.boosted_trees(iterations, max_depth),
-        _tree_examples(records, _SERVED_INPUTS),
-        _SERVED_INPUTS,
-    ).stages[-1]
+    learner = classifiers.boosted_trees(iterations, max_depth)
+    booster = classifiers.fit_trees_on_rows(learner, records, _SERVED_INPUTS).stages[-1]
 
     def write_release(path: str) -> None:
         booster.save(f"{path}/booster")
-        stand_ins = dict.fromkeys(_SERVED_INPUTS, _MISSING)
+        stand_ins = dict.fromkeys(_SERVED_INPUTS, classifiers.MISSING)
         trees = trees_of_saved_booster(spark, f"{path}/booster", stand_ins, booster.treeWeights)
         trees.write.parquet(f"{path}/model_trees.parquet")
         statistics.save(f"{path}/statistics")
@@ -196,10 +191,8 @@ def forest_feature_importance(
     """
     examples = training_examples(read_table(spark, data_dir, "card_transactions"))
     train = examples.where(split_of("id") == "train").withColumns(batch_features(as_of_year))
-    forest = classifiers.fit(
-        classifiers.random_forest(), _tree_examples(train, _RANKED_INPUTS), _RANKED_INPUTS
-    ).stages[-1]
-    importances = dict(zip(_RANKED_INPUTS, forest.featureImportances.toArray().tolist()))
+    model = classifiers.fit_trees_on_rows(classifiers.random_forest(), train, _RANKED_INPUTS)
+    importances = dict(zip(_RANKED_INPUTS, model.stages[-1].featureImportances.toArray().tolist()))
     ranking = sorted(importances, key=lambda name: (-importances[name], name))
     return literal_table(
         spark,
@@ -217,15 +210,12 @@ def _train_and_predict(
     examples = training_examples(transactions, statistics).select(
         "id", "is_fraud", split_of("id").alias("split"), *MODEL_INPUTS
     )
-    cells = classifiers.weighted_cells(examples, "split")
+    cells = weighted_cells(examples, "split")
     model = classifiers.fit(classifier, cells.where("split = 'train'"))
-    ModelRegistry(spark, f"{folder}/model").publish(model, statistics)
     tested = classifiers.predict(model, cells.where("split = 'test'"))
-    save_table(confusion_counts(tested), f"{folder}/test_metrics")
+    together(
+        spark,
+        lambda: ModelRegistry(spark, f"{folder}/model").publish(model, statistics),
+        lambda: save_table(confusion_counts(tested), f"{folder}/test_metrics"),
+    )
     return classifiers.predict(model, examples).drop(*MODEL_INPUTS)
-
-
-def _tree_examples(rows: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
-    """Rows with many inputs hardly ever coincide, so each is stored as a cell of its own."""
-    values = (f"coalesce(double(`{name}`), {_MISSING}D) AS `{name}`" for name in inputs)
-    return materialize(rows.selectExpr(*values, "is_fraud", "1L AS weight"))

@@ -18,6 +18,7 @@ from tillwatch.functions.features import is_usable, late_night
 from tillwatch.functions.numbers import flag, sigmoid, sum_where
 from tillwatch.functions.times import month_start
 from tillwatch.models import classifiers
+from tillwatch.models.cells import weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.operators.features import training_examples
@@ -72,7 +73,7 @@ def tune_logistic_regression(
     statistics = FeatureStatistics.fit(transactions)
     is_recent = F.coalesce(F.col(TIME) >= F.lit(validate_from).cast("timestamp_ntz"), F.lit(False))
     examples = training_examples(transactions, statistics)
-    cells = classifiers.weighted_cells(examples, is_recent.alias("validates"))
+    cells = weighted_cells(examples, is_recent.alias("validates"))
     validates, weight = F.col("validates"), F.col("weight")
 
     def try_out(penalty: float):
@@ -114,7 +115,7 @@ def cross_validate_forest(
     transactions = read_table(spark, data_dir, "card_transactions")
     statistics = FeatureStatistics.fit(transactions)
     examples = training_examples(transactions, statistics)
-    cells = classifiers.weighted_cells(examples, fold_of("id", folds).alias("fold"))
+    cells = weighted_cells(examples, fold_of("id", folds).alias("fold"))
     settings = sorted(product(sizes, depths))
     trials = list(product(settings, range(folds)))
 
@@ -180,7 +181,7 @@ def _monthly_cells(rows: DataFrame) -> DataFrame:
     )
     common_after = F.nvl2("merchant", "became_common", F.to_date(F.lit("0000-01-01")))
     found = look_up(rows, Lookup(materialize(became_common), "merchant"), spread_by="id")
-    return classifiers.weighted_cells(
+    return weighted_cells(
         found,
         "month",
         common_after.alias("common_after"),
@@ -207,7 +208,7 @@ def _test_month(cells: DataFrame, month: datetime.date, penalty: float) -> tuple
             "uncommon_merchant": 1 - flag(F.col("common_after") < start),
         }
     )
-    fitted = fit_logistic(classifiers.merged_cells(as_of_month.where(trains)), penalty)
+    fitted = fit_logistic(as_of_month.where(trains), penalty)
     if fitted is None:
         return None
     measured = as_of_month.agg(

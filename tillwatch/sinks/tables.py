@@ -26,13 +26,11 @@ SEED = -1
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class _Table:
     """Numbered Parquet subfolders. With a ``schema``, a table reads as empty until written."""
 
+    SEARCH_FIRST_FROM_BYTES = 16 * 1024**3
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -55,6 +53,21 @@ class _Table:
         paths = [f"{self._folder.path}/{label}={number}" for number in numbers]
         return reader.option("basePath", self._folder.path).parquet(*paths)
 
+    def _scan_only(self, label: str, numbers: Sequence[int], only: RowFilter | None) -> DataFrame:
+        """The rows that ``only`` keeps.
+
+        A large table is first searched by just the columns that the filter needs, and then only
+        the files with a match are read in full.
+        """
+        rows = self._scan(label, numbers)
+        if only is None or not numbers:
+            return rows
+        if self._folder.size() >= self.SEARCH_FIRST_FROM_BYTES:
+            file = F.col("_metadata.file_path")
+            matches = only(rows.withColumn("_file", file)).select("_file").distinct().collect()
+            rows = rows.where(file.isin([path for (path,) in matches]))
+        return only(rows)
+
 
 class AppendTable(_Table):
     """A table that only grows. Any Parquet reader, batch or streaming, can read its folder."""
@@ -70,10 +83,9 @@ class AppendTable(_Table):
             batch = max(self.batches(), default=-1) + 1
         self._write(rows, f"batch={batch}", partition_by)
 
-    def read(self, before: float = math.inf, only: RowFilter = _all_rows) -> DataFrame:
+    def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
         batches = self._numbers("batch", before)
-        rows = self._scan("batch", batches).drop("batch")
-        return only(rows) if batches else rows
+        return self._scan_only("batch", batches, only).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan("batch", [batch]).drop("batch")
@@ -133,22 +145,22 @@ class UpsertTable(_Table):
             self._write(rows, f"batch={batch}")
             self._fold_if_due()
 
-    def read(self, before: float = math.inf, only: RowFilter = _all_rows) -> DataFrame:
+    def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
         """The current row of every key.
 
         ``only`` narrows the stored rows before they are compared, which spares a large table its
         shuffle. It must judge by columns that are the same in all versions of a row.
         """
         versions, batches = self._parts(before)
-        whole = self._scan("version", versions).drop("version")
+        whole = self._scan_only("version", versions, only).drop("version")
         if not batches:
-            return only(whole) if versions else whole
-        changes = only(self._scan("batch", batches))
-        changed_keys = changes.select(F.struct(*self._key).alias("changed_key"))
-        unchanged = only(whole).join(
-            changed_keys, F.struct(*self._key) == F.col("changed_key"), "left_anti"
-        )
-        return unchanged.unionByName(latest_per_key(changes, self._key, ["batch"]).drop("batch"))
+            return whole
+        changes, key = self._scan_only("batch", batches, only), F.struct(*self._key)
+        changed_keys = changes.select(key.alias("changed_key"))
+        unchanged = whole.join(changed_keys, key == F.col("changed_key"), "left_anti")
+        if len(batches) > 1:
+            changes = latest_per_key(changes, self._key, ["batch"])
+        return unchanged.unionByName(changes.drop("batch"))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that ``batch`` wrote."""

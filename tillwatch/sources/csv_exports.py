@@ -18,17 +18,23 @@ from tillwatch.sources.tables import Pace, file_options, read_table
 HEADER_START = f",{TIME},"
 DIALECT = {"quote": '"', "escape": '"'}
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION) - 1}}}\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 # How each type must be written. Spark's casts alone would also take '7.0E+15', 'NaN' or ' 1'.
 _SPELLING = {
-    "int": r"[+-]?[0-9]+",
-    "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)",
+    "int": r"[+-]?[0-9]++",
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)",
     "date": DATE_PATTERN,
     "timestamp_ntz": f"{DATE_PATTERN} {CLOCK_PATTERN}",
 }
+_FIELD_OF_TYPE = {
+    "string": _ANY_FIELD,
+    **{kind: f'(?:{value}|"{value}"|""|)' for kind, value in _SPELLING.items()},
+}
+
+_ANY_RECORD = rf"\A{','.join([_ANY_FIELD] * len(TRANSACTION))}\z"
+_WELL_SPELT_RECORD = rf"\A{','.join(_FIELD_OF_TYPE[kind] for kind in TRANSACTION.values())}\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +47,7 @@ def read_export_lines(spark: SparkSession, data_dir: str, csv_path: str | None)
     """The lines of the CSV files at ``csv_path`` if given, else the table ``export_lines``."""
     if csv_path:
         return read_export_files(spark, csv_path)
-    return read_table(spark, data_dir, "export_lines")
+    return read_table(spark, data_dir, "export_lines", spread=True)
 
 
 def stream_export_files(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -53,27 +59,25 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the 23 typed transaction columns and ``reason`` to rows with a ``line``.
 
     Empty lines and headers are skipped wherever they stand. ``reason`` says what is wrong with a
-    line, and is null for a good one. Only a bad line keeps its text, and only a good one has values.
+    line, and is null for a good one. Only a bad line keeps its text.
     """
     line = F.col("line")
-    texts = F.from_csv(line, ddl(dict.fromkeys(TRANSACTION, "string")), DIALECT)
     records = lines.where((line != "") & ~line.startswith(HEADER_START))
-    records = with_column_once(records, "_text", F.when(line.rlike(_RECORD), texts))
-
-    values = ", ".join(f"{_typed(name, kind)} AS `{name}`" for name, kind in TRANSACTION.items())
-    records = with_column_once(records, "_value", F.expr(f"struct({values})"))
-
+    # One pattern clears nearly every line. Only the rest are examined field by field.
+    records = with_column_once(records, "_well_spelt", line.rlike(_WELL_SPELT_RECORD))
+    texts = F.from_csv(line, ddl(dict.fromkeys(TRANSACTION, "string")), DIALECT)
+    has_all_fields = F.col("_well_spelt") | line.rlike(_ANY_RECORD)
+    typed = with_column_once(records, "_text", F.when(has_all_fields, texts)).selectExpr(
+        "*", *(f"{_value(name, kind)} AS `{name}`" for name, kind in TRANSACTION.items())
+    )
     invalid = " ".join(
-        f"WHEN _text.`{name}` != '' AND _value.`{name}` IS NULL THEN 'invalid {name}'"
+        f"WHEN {_is_invalid(name, kind)} THEN 'invalid {name}'"
         for name, kind in TRANSACTION.items()
         if kind != "string"
     )
     reason = F.expr(f"CASE WHEN _text IS NULL THEN 'not {len(TRANSACTION)} fields' {invalid} END")
-    return records.withColumn("reason", reason).selectExpr(
-        *(f"`{name}`" for name in lines.columns if name != "line"),
-        *(f"IF(reason IS NULL, _value.`{name}`, NULL) AS `{name}`" for name in TRANSACTION),
-        "IF(reason IS NULL, NULL, line) AS line",
-        "reason",
+    return typed.withColumn("reason", reason).selectExpr(
+        "* EXCEPT (line, _well_spelt, _text, reason)", "nvl2(reason, line, NULL) AS line", "reason"
     )
 
 
@@ -102,12 +106,13 @@ def _lines(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def _typed(name: str, kind: str) -> str:
+def _value(name: str, kind: str) -> str:
     text = f"_text.`{name}`"
-    if kind == "string":
-        return f"IF({text} = '', NULL, {text})"
-    valid = rf"{text} RLIKE r'\A{_SPELLING[kind]}\z'"
-    if kind == "double":
-        # It takes over 300 digits to overflow, so nearly every number is spared the second cast.
-        valid += f" AND (length({text}) < 300 OR abs(try_cast({text} AS DOUBLE)) < double('inf'))"
-    return f"IF({valid}, try_cast({text} AS {kind}), NULL)"
+    return f"IF({text} = '', NULL, {text})" if kind == "string" else f"try_cast({text} AS {kind})"
+
+
+def _is_invalid(name: str, kind: str) -> str:
+    text, value = f"_text.`{name}`", f"`{name}`"
+    misspelt = rf"NOT _well_spelt AND {text} NOT RLIKE r'\A{_SPELLING[kind]}\z'"
+    out_of_range = f"abs({value}) = double('inf')" if kind == "double" else f"{value} IS NULL"
+    return f"({misspelt} OR {out_of_range}) AND {text} != ''"

@@ -10,10 +10,14 @@ from dataclasses import dataclass
 
 import pyarrow
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.schemas import TABLES, Fields, ddl
 from tillwatch.sinks.folders import Folder
 
+_MIN_BYTES_PER_TASK = 512 * 1024
+_USUAL_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,18 +40,23 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with exactly its declared columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` with exactly its declared columns.
+
+    A job that does much work on each row asks for ``spread``, to have rows on every core.
+    """
     _require(spark, data_dir, name)
-    rows = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return rows.select(*TABLES[name])
+    stored = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    rows = stored.select(*TABLES[name])
+    return _spread_out(rows, data_dir, name) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
     """The table ``name`` as a stream, which also sees files that are added to it later."""
     _require(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name, pace)
+    rows = stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name, pace)
+    return _spread_out(rows, data_dir, name)
 
 
 def stream_folder(spark: SparkSession, path: str, like: str, pace: Pace = Pace()) -> DataFrame:
@@ -75,6 +84,20 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], fields: Fields) ->
     return spark.createDataFrame(pyarrow.table(columns), ddl(fields)).coalesce(1)
 
 
+def _spread_out(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out the ``rows`` of a table whose few row groups would leave most cores idle.
+
+    A scan cannot split a row group. A large table has plenty, and is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    size = Folder(spark, data_dir).size(f"{name}.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks <= 2 * max(1, size // _USUAL_ROW_GROUP_BYTES):
+        return rows
+    busy = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if tasks > 2 * busy else rows
+
+
 def _require(spark: SparkSession, data_dir: str, name: str) -> None:
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"The table {name} is missing from {data_dir}")

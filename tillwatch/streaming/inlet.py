@@ -8,10 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payloads import base64_text
 from tillwatch.parallel import together
-from tillwatch.schemas import DOCUMENT, TIME, ddl
+from tillwatch.schemas import DOCUMENT, REQUEST, TIME, ddl
 from tillwatch.sinks.messages import as_messages
 from tillwatch.sinks.tables import AppendTable, append_tables
-from tillwatch.sources.requests import accepted_documents, parse_requests, refused_requests
+from tillwatch.sources.requests import (
+    accepted_documents,
+    is_accepted,
+    parse_requests,
+    refused_requests,
+)
 from tillwatch.sources.tables import Pace, stream_table
 from tillwatch.streaming.batches import cached, finish, start_batches
 from tillwatch.streaming.stores import LatestDocument
@@ -71,8 +76,15 @@ def latest_transaction_stream(
     """Keep the one-document snapshot ``latest`` current as requests stream in, and return it."""
     folder = output_folder(spark, output_dir)
     latest = LatestDocument(spark, f"{folder}/latest")
+
+    def handle(requests: DataFrame, batch: int) -> None:
+        # Acceptance needs only the time, so just the one winning body is parsed in full.
+        accepted = parse_requests(requests, names=[]).where(is_accepted()).select(*REQUEST)
+        newest = accepted.orderBy(F.desc("received_at"), F.desc("request_id")).limit(1)
+        latest.offer(accepted_documents(parse_requests(newest)), batch)
+
     requests = stream_table(spark, data_dir, "inlet_requests", pace)
-    finish(start_batches(accepted_documents(parse_requests(requests)), latest.offer, folder, pace))
+    finish(start_batches(requests, handle, folder, pace))
     return latest.read().select(
         "request_id",
         "received_at",

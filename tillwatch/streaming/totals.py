@@ -81,7 +81,7 @@ def refresh_statistics_stream(
     """
     folder = output_folder(spark, output_dir)
     statistics = UpsertTable(spark, f"{folder}/statistics", PROFILE_KEY)
-    fitted = profile(read_table(spark, data_dir, "card_transactions"))
+    fitted = profile(read_table(spark, data_dir, "card_transactions"), amounts_per_merchant=True)
     statistics.upsert(fitted.withColumn("added", F.lit(0).cast("bigint")), SEED)
     is_overall = F.col("scope") == "all"
 
@@ -90,7 +90,8 @@ def refresh_statistics_stream(
         stored = statistics.read(
             batch, only=lambda rows: of_its_merchants(rows).unionByName(rows.where(is_overall))
         )
-        both = stored.unionByName(profile(payments).withColumn("added", F.col("transactions")))
+        added = profile(payments, amounts_per_merchant=True)
+        both = stored.unionByName(added.withColumn("added", F.col("transactions")))
         merged = both.groupBy(*PROFILE_KEY).agg(*merged_moments(), F.sum("added").alias("added"))
         statistics.upsert(merged, batch)
 

@@ -16,7 +16,7 @@ from tillwatch.functions.times import millis_between
 from tillwatch.operators.lookup import Lookup, among, look_up
 from tillwatch.operators.running import next_event
 from tillwatch.parallel import together
-from tillwatch.schemas import ddl
+from tillwatch.schemas import MESSAGE, REQUEST, ddl
 from tillwatch.sinks.tables import AppendTable, UpsertTable
 from tillwatch.sources.messages import decode_results, without_redeliveries
 from tillwatch.sources.requests import accepted_documents, is_accepted, parse_requests
@@ -52,18 +52,15 @@ def history_with_verdicts_stream(
     log_new_verdicts = once_per_message(log.append, folder)
 
     def handle(events: DataFrame, batch: int) -> None:
-        with cached(events):
-            verdicts = events.where(~_is_request()).select(*_VERDICT)
-            frauds = verdicts.where("predictions = 1")
+        documents = accepted_documents(parse_requests(_requests(events)))
+        with cached(documents), cached(_verdicts(events)) as verdicts:
             together(
                 spark,
                 lambda: log_new_verdicts(verdicts, batch),
-                lambda: history.update(events.where(_is_request()), frauds, batch),
+                lambda: history.update(documents, verdicts.where("predictions = 1"), batch),
             )
 
-    requests = parse_requests(stream_table(spark, data_dir, "inlet_requests", pace))
-    events = _with_verdicts(accepted_documents(requests), data_dir, pace)
-    finish(start_batches(events, handle, folder, pace))
+    finish(start_batches(_both_streams(spark, data_dir, pace), handle, folder, pace))
 
     counts = materialize(log.read().groupBy("trans_num").agg(F.count("*").alias("verdicts")))
     counted = look_up(history.read(), Lookup(counts, "trans_num"), spread_by="request_id")
@@ -90,9 +87,9 @@ def match_requests_to_results_stream(
     patience = F.make_dt_interval(mins=F.lit(within_minutes))
 
     def handle(events: DataFrame, batch: int) -> None:
-        with cached(events):
-            requests = events.where(_is_request()).select(*_ASKED)
-            log.append(without_redeliveries(events.where(~_is_request()).select(*_VERDICT)), batch)
+        parsed = parse_requests(_requests(events), ["trans_num"])
+        with cached(parsed.where(is_accepted()).select(*_ASKED)) as requests:
+            log.append(without_redeliveries(_verdicts(events)), batch)
             verdicts = log.read_batch(batch)
             concerned = matches.read(
                 batch, only=_near(verdicts, "publish_time", "received_at", "request_id", patience)
@@ -103,21 +100,24 @@ def match_requests_to_results_stream(
             candidates = concerned.unionByName(requests, allowMissingColumns=True)
             matches.upsert(_improved(candidates, waiting.unionByName(verdicts), patience), batch)
 
-    requests = parse_requests(stream_table(spark, data_dir, "inlet_requests", pace), ["trans_num"])
-    events = _with_verdicts(requests.where(is_accepted()).select(*_ASKED), data_dir, pace)
-    finish(start_batches(events, handle, folder, pace))
+    finish(start_batches(_both_streams(spark, data_dir, pace), handle, folder, pace))
     return matches.read().select("request_id", "trans_num", "message_id", "predictions", "delay_ms")
 
 
-def _with_verdicts(requests: DataFrame, data_dir: str, pace: Pace) -> DataFrame:
-    """One stream of the ``requests`` and of the verdicts that name a transaction."""
-    messages = stream_table(requests.sparkSession, data_dir, "result_messages", pace)
-    verdicts = decode_results(messages).select(*_VERDICT).dropna()
-    return requests.unionByName(verdicts, allowMissingColumns=True)
+def _both_streams(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    requests = stream_table(spark, data_dir, "inlet_requests", pace)
+    results = stream_table(spark, data_dir, "result_messages", pace)
+    return requests.unionByName(results, allowMissingColumns=True)
 
 
-def _is_request() -> Column:
-    return F.col("request_id").isNotNull()
+def _requests(events: DataFrame) -> DataFrame:
+    return events.where(F.col("request_id").isNotNull()).select(*REQUEST)
+
+
+def _verdicts(events: DataFrame) -> DataFrame:
+    """The verdicts among ``events`` that name a transaction."""
+    messages = events.where(F.col("message_id").isNotNull()).select(*MESSAGE)
+    return decode_results(messages).select(*_VERDICT).dropna()
 
 
 def _near(
