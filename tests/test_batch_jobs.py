@@ -19,8 +19,11 @@ STATEMENTS = {
     evaluation.accuracy_by_month_and_category: sql.ACCURACY_BY_MONTH_AND_CATEGORY,
     evaluation.auc_roc: sql.AREA_UNDER_ROC,
     evaluation.best_alert_threshold: sql.BEST_ALERT_THRESHOLDS,
+    evaluation.cheapest_alert_threshold: sql.CHEAPEST_ALERT_THRESHOLDS,
+    evaluation.probability_calibration: sql.CALIBRATION_BANDS,
     evaluation.classification_report: sql.CLASSIFICATION_REPORT,
     evaluation.compare_linear_models: sql.LINEAR_MODEL_COMPARISON,
+    evaluation.challenge_served_model: sql.SERVED_MODEL_CHALLENGES,
     evaluation.confusion_matrix: sql.CONFUSION_MATRIX,
     evaluation.roc_curve: sql.ROC_CURVE,
     features.amount_stats: sql.AMOUNT_STATISTICS,
@@ -30,6 +33,7 @@ STATEMENTS = {
     features.index_labels_by_frequency: sql.LABELS_BY_FREQUENCY,
     features.merchant_counts: sql.MERCHANT_COUNTS,
     features.point_in_time_features: sql.POINT_IN_TIME_FEATURES,
+    features.card_velocity_features: sql.CARD_VELOCITY,
     features.scale_numeric_inputs: sql.SCALED_INPUTS,
     features.scoring_records: sql.SCORING_RECORDS,
     history.append_history: sql.APPENDED_HISTORY,
@@ -44,6 +48,7 @@ STATEMENTS = {
     messages.rejected_requests: sql.REJECTED_REQUESTS,
     messages.unpack_feature_records: sql.UNPACKED_FEATURE_RECORDS,
     monitoring.live_feature_drift: sql.FEATURE_DRIFT,
+    monitoring.live_input_stability: sql.INPUT_STABILITY,
     monitoring.topic_delivery_audit: sql.TOPIC_DELIVERIES,
     monitoring.training_serving_skew: sql.TRAINING_SERVING_SKEW,
     monitoring.unseen_labels: sql.UNSEEN_LABELS,
@@ -55,6 +60,7 @@ STATEMENTS = {
     reports.top_fraud_merchants_per_state: sql.TOP_FRAUD_MERCHANTS,
     scoring.score_table_with_linear_models: sql.LINEAR_SCORES,
     scoring.score_table_with_trees: sql.TREE_SCORES,
+    scoring.score_refused_messages: sql.REFUSED_MESSAGE_SCORES,
 }
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)

@@ -4,7 +4,16 @@ import pytest
 
 from tests.support import Arrivals, assert_matches_sql, stopping_at
 from tillwatch.sources.tables import Pace
-from tillwatch.streaming import alerts, end_to_end, features, inlet, scoring, totals, verdicts
+from tillwatch.streaming import (
+    alerts,
+    end_to_end,
+    features,
+    inlet,
+    scoring,
+    services,
+    totals,
+    verdicts,
+)
 from tillwatch.streaming import duckdb_sql as sql
 
 STREAMED = ("inlet_requests", "raw_messages", "feature_messages", "result_messages", "alert_messages")
@@ -20,6 +29,7 @@ JOBS = {
     scoring.linear_score_stream: (sql.LIVE_LINEAR_SCORES, "scores/batch=1"),
     scoring.route_results_stream: (sql.ROUTED_RESULTS, "alerts/batch=1"),
     scoring.score_messages_stream: (sql.SCORED_RECORDS, "alert_messages/batch=1"),
+    services.detect_fraud_through_topics: (sql.MAILED_HISTORY, "feature_messages/batch=1"),
     totals.hourly_alert_rate_stream: (sql.HOURLY_ALERT_RATES, "newest_day=19792/batch=1"),
     totals.refresh_statistics_stream: (sql.REFRESHED_STATISTICS, "newest_day=19792/batch=1"),
     verdicts.history_with_verdicts_stream: (sql.HISTORY_WITH_VERDICTS, "verdicts/batch=1"),

@@ -19,7 +19,16 @@ from tillwatch.plans import (
     training,
     tuning,
 )
-from tillwatch.streaming import alerts, dedup, end_to_end, inlet, serving, totals, verdicts
+from tillwatch.streaming import (
+    alerts,
+    dedup,
+    end_to_end,
+    inlet,
+    services,
+    serving,
+    totals,
+    verdicts,
+)
 from tillwatch.streaming import features as live_features
 from tillwatch.streaming import scoring as live_scoring
 
@@ -37,6 +46,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         features.feature_matrix,
         features.scoring_records,
         features.point_in_time_features,
+        features.card_velocity_features,
         features.index_labels_by_frequency,
         features.fit_label_encoders,
         features.scale_numeric_inputs,
@@ -49,6 +59,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         training.random_forest_predictions,
         training.boosted_trees_predictions,
         training.linear_svm_predictions,
+        training.logistic_regression_predictions,
         training.logistic_regression_fit,
         training.train_serving_model,
         training.forest_feature_importance,
@@ -60,6 +71,8 @@ JOBS: dict[str, tuple[Job, ...]] = {
         scoring.score_table_with_trees,
         scoring.score_table_with_linear_models,
         scoring.score_with_foreign_model,
+        scoring.score_refused_messages,
+        scoring.explain_alerts,
     ),
     "Evaluate": (
         evaluation.confusion_matrix,
@@ -68,11 +81,15 @@ JOBS: dict[str, tuple[Job, ...]] = {
         evaluation.auc_roc,
         evaluation.roc_curve,
         evaluation.best_alert_threshold,
+        evaluation.cheapest_alert_threshold,
+        evaluation.probability_calibration,
         evaluation.compare_linear_models,
+        evaluation.challenge_served_model,
         estimates.approx_auc_by_month,
     ),
     "Serve": (
         end_to_end.detect_fraud_end_to_end,
+        services.detect_fraud_through_topics,
         inlet.ingest_requests_stream,
         inlet.latest_transaction_stream,
         dedup.dedup_transactions_stream,
@@ -95,6 +112,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         messages.decode_push_messages,
         messages.unpack_feature_records,
         messages.publish_transaction_messages,
+        messages.publish_feature_messages,
         messages.rejected_requests,
         messages.readable_alerts,
     ),
@@ -103,6 +121,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         monitoring.unseen_labels,
         monitoring.training_serving_skew,
         monitoring.live_feature_drift,
+        monitoring.live_input_stability,
         totals.hourly_alert_rate_stream,
         verdicts.match_requests_to_results_stream,
     ),

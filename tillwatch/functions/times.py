@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+SECONDS_PER_DAY = 86_400
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # The first and last millisecond of the years 1 to 9999.
@@ -45,6 +47,17 @@ def to_epoch_millis(time: Column) -> Column:
     return millis_between(F.expr(_EPOCH), time.cast("timestamp_ntz"))
 
 
+def epoch_second(time: Column) -> Column:
+    """The second in which ``time`` falls, counted from 1970."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    return days * SECONDS_PER_DAY + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def utc_now() -> Column:
+    """The time at which the query started."""
+    return from_epoch_millis(F.unix_millis(F.current_timestamp()))
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of ``time``."""
     return F.trunc(time.cast("date"), "month")

@@ -6,7 +6,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,7 +23,7 @@ from tillwatch.operators.splitting import DEFAULT_SEED
 from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.workspace import materialize
 
-LABEL_AND_WEIGHT = {"labelCol": "is_fraud", "weightCol": "weight"}
+_COLUMNS = {"labelCol": "is_fraud", "weightCol": "weight"}
 
 # MLlib's trees take no nulls. This stands in for them, below every real value of every input.
 MISSING = -1e15
@@ -34,18 +39,22 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 def random_forest(num_trees: int = 100, max_depth: int = 5) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=DEFAULT_SEED, **LABEL_AND_WEIGHT
+        numTrees=num_trees, maxDepth=max_depth, seed=DEFAULT_SEED, **_COLUMNS
     )
 
 
 def boosted_trees(iterations: int = 100, max_depth: int = 5, step: float = 0.1) -> GBTClassifier:
     return GBTClassifier(
-        maxIter=iterations, maxDepth=max_depth, stepSize=step, seed=DEFAULT_SEED, **LABEL_AND_WEIGHT
+        maxIter=iterations, maxDepth=max_depth, stepSize=step, seed=DEFAULT_SEED, **_COLUMNS
     )
 
 
 def linear_svm() -> LinearSVC:
-    return LinearSVC(regParam=0.0, **LABEL_AND_WEIGHT)
+    return LinearSVC(regParam=0.0, **_COLUMNS)
+
+
+def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
+    return LogisticRegression(regParam=penalty, family="binomial", **_COLUMNS)
 
 
 def fit(classifier: Estimator, cells: DataFrame) -> PipelineModel:

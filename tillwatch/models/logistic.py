@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import log_loss, sum_where
 from tillwatch.models.cells import merged
-from tillwatch.models.classifiers import LABEL_AND_WEIGHT, fit
+from tillwatch.models.classifiers import fit, logistic_regression
 from tillwatch.models.linear import LinearModel
 from tillwatch.schemas import MODEL_INPUTS
 
@@ -50,14 +49,8 @@ def fit_logistic(cells: DataFrame, penalty: float) -> LogisticFit | None:
     if not both_labels:
         return None
     # MLlib divides a weighted variance by rows - squares / rows, and the rows' own by rows - 1.
-    regression = LogisticRegression(
-        regParam=penalty * (rows - squares / rows) / (rows - 1),
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-        family="binomial",
-        **LABEL_AND_WEIGHT,
-    )
-    pipeline = fit(regression, cells)
+    regression = logistic_regression(penalty * (rows - squares / rows) / (rows - 1))
+    pipeline = fit(regression.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE), cells)
     model = pipeline.stages[-1]
     weights = dict(zip(MODEL_INPUTS, model.coefficients.toArray().tolist()))
     return LogisticFit(

@@ -21,11 +21,6 @@ from tillwatch.sources.tables import collect_model, literal_table, read_table
 MAX_TREES = 10_000
 MAX_NODES = 1_000_000
 
-# Fused into a whole stage, all trees become one method that is too long for the JVM to compile to
-# machine code. A projection with a lambda in it is generated as many short methods instead, and
-# runs about six times as fast.
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (total, zero) -> total + zero)"
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -55,13 +50,27 @@ class TreeModel:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``margin`` (the sum of the leaves reached), ``probability`` and ``predictions``."""
-        leaves = _sum_of([_subtree(tree, 0) for tree in self.trees])
-        summed = records.withColumn("margin", F.expr(f"{_UNFUSED_ZERO} + {leaves}"))
+        leaves = _sum_of([_walk(tree, [f"{node.leaf!r}D" for node in tree]) for tree in self.trees])
+        summed = records.withColumn("margin", F.expr(_unfused(leaves)))
         margin = F.col("margin")
         return with_column_once(summed, "margin", margin).withColumns(
             {"probability": sigmoid(margin), "predictions": flag(margin > 0)}
         )
 
+    def with_leaves(self, records: DataFrame) -> DataFrame:
+        """Add ``leaves``: for each tree, the position of the leaf that the record reaches."""
+        walks = ", ".join(_walk(tree, [str(n) for n in range(len(tree))]) for tree in self.trees)
+        return records.withColumn("leaves", F.expr(_unfused(f"array({walks})")))
+
+
+def _unfused(expression: str) -> str:
+    """``expression``, kept out of whole-stage code generation.
+
+    There all trees become one method, too long for the JVM to compile to machine code. A projection
+    with a lambda in it is generated as many short methods, and runs about six times as fast.
+    """
+    return f"IF(exists(array(true), always -> always), {expression}, NULL)"
+
 
 def _sum_of(terms: Sequence[str]) -> str:
     """The terms added in pairs, so that the expression stays shallow for any number of trees."""
@@ -69,19 +78,20 @@ def _sum_of(terms: Sequence[str]) -> str:
     return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
 
-def _subtree(nodes: Sequence[Row], position: int) -> str:
+def _walk(nodes: Sequence[Row], outcomes: Sequence[str], position: int = 0) -> str:
+    """SQL that follows a tree to a leaf, and gives the outcome at that leaf's position."""
     node = nodes[position]
     if node.leaf is not None:
-        return f"{node.leaf!r}D"
+        return outcomes[position]
     value, threshold = f"`{node.feature.replace('`', '``')}`", f"{node.threshold!r}D"
-    below, not_below = _subtree(nodes, node.below), _subtree(nodes, node.not_below)
+    below, not_below = _walk(nodes, outcomes, node.below), _walk(nodes, outcomes, node.not_below)
     # A comparison with null is not true, so the branch that takes missing values is the else.
     if node.missing == node.below:
         return f"IF({value} >= {threshold}, {not_below}, {below})"
     split = f"IF({value} < {threshold}, {below}, {not_below})"
     if node.missing == node.not_below:
         return split
-    return f"IF({value} IS NULL, {_subtree(nodes, node.missing)}, {split})"
+    return f"IF({value} IS NULL, {_walk(nodes, outcomes, node.missing)}, {split})"
 
 
 def trees_of_saved_booster(

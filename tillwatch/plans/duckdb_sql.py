@@ -187,6 +187,21 @@ FROM (
            merchant_past AS (PARTITION BY merchant ORDER BY epoch_us(trans_date_trans_time)
                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
+CARD_VELOCITY = """
+WITH timed AS (SELECT *, floor(epoch(trans_date_trans_time))::BIGINT AS second FROM card_transactions),
+pairs AS (
+    SELECT t.id, t.second - e.second AS ago, e.amt
+    FROM timed t LEFT JOIN timed e ON e.cc_num = t.cc_num AND t.second - e.second BETWEEN 1 AND 86400
+    WHERE t.cc_num IS NOT NULL AND t.second IS NOT NULL
+)
+SELECT id, v.* EXCLUDE (id), is_fraud
+FROM card_transactions LEFT JOIN (
+    SELECT id, count(*) FILTER (ago <= 3600) AS payments_last_hour,
+           coalesce(sum(amt) FILTER (ago <= 3600), 0) AS amount_last_hour,
+           count(ago) AS payments_last_day, coalesce(sum(amt), 0) AS amount_last_day,
+           min(ago) AS seconds_since_previous
+    FROM pairs GROUP BY id) v USING (id)"""
+
 _INDEXED = "city state gender merchant category first last street job trans_num".split()
 _FREQUENCY_CODES = ", ".join(f'{frequency_code(name)} AS "{name}"' for name in _INDEXED)
 
@@ -301,6 +316,43 @@ LEFT JOIN (SELECT feature, avg(value) AS training_mean, stddev_samp(value) AS de
            FROM (UNPIVOT (FROM ({_FLAGGED}) WHERE amt IS NOT NULL) {_BY_FEATURE})
            GROUP BY ALL) USING (feature)"""
 
+_BANDS = """
+unnest(['amount', 'hour', 'category', 'state']) AS feature,
+unnest([floor(log2(if(amt > 0, amt, NULL)))::VARCHAR, hour(trans_date_trans_time)::VARCHAR,
+        category, state]) AS band"""
+
+INPUT_STABILITY = f"""
+WITH live AS (
+    SELECT publish_time::DATE AS publish_date, {_BANDS}
+    FROM ({TRANSACTION_MESSAGES}) WHERE object IS NOT NULL
+), counts AS (
+    SELECT publish_date, feature, band, sum(is_live) AS live, sum(1 - is_live) AS usual
+    FROM (SELECT *, 1 AS is_live FROM live
+          UNION ALL
+          SELECT publish_date, {_BANDS}, 0
+          FROM card_transactions, (SELECT DISTINCT publish_date FROM live))
+    GROUP BY ALL
+), shares AS (
+    SELECT *, greatest(live / sum(live) OVER day, 1e-4) AS p,
+           if(sum(usual) OVER day = 0, NULL, greatest(usual / sum(usual) OVER day, 1e-4)) AS q
+    FROM counts WINDOW day AS (PARTITION BY publish_date, feature)
+)
+SELECT publish_date, feature, sum(live)::BIGINT AS live_rows,
+       sum((p - q) * ln(p / q)) AS stability_index
+FROM shares GROUP BY ALL"""
+
+_REFUSED = f"""
+SELECT *, CASE WHEN trans_date_trans_time IS NULL THEN 'no readable time'
+               WHEN dob IS NULL THEN 'no readable dob' WHEN amt IS NULL THEN 'no numeric amt'
+               {_each("WHEN @ IS NULL THEN 'unknown @'", LABEL_COLUMNS, " ")} END AS reason
+FROM ({with_serving_features(TRANSACTION_MESSAGES)})
+WHERE object IS NOT NULL AND reason IS NOT NULL"""
+_REFUSED_RECORDS = f"SELECT message_id, to_json(r) AS record FROM ({_REFUSED}) r"
+
+REFUSED_MESSAGE_SCORES = f"""
+SELECT message_id, trans_num, reason, margin, (margin > 0)::INT AS predictions
+FROM ({_REFUSED}) JOIN ({tree_margins(_REFUSED_RECORDS, "message_id")}) USING (message_id)"""
+
 TREE_SCORES = f"""
 SELECT id, trans_num, margin, 1 / (1 + exp(-margin)) AS probability,
        (margin > 0)::INT AS predictions
@@ -323,6 +375,19 @@ SELECT m.model_name,
         WHERE f.model_name = m.model_name AND f.is_fraud = 1 AND h.is_fraud = 0) AS auc
 FROM linear_models m LEFT JOIN cases USING (model_name) GROUP BY m.model_name"""
 
+SERVED_MODEL_CHALLENGES = f"""
+SELECT model_name, count(*) AS cases,
+       count(*) FILTER (outcome = [1, 0, 1]) AS frauds_gained,
+       count(*) FILTER (outcome = [1, 1, 0]) AS frauds_lost,
+       count(*) FILTER (outcome = [0, 1, 0]) AS false_alerts_spared,
+       count(*) FILTER (outcome = [0, 0, 1]) AS false_alerts_added,
+       sum(gain) / nullif(sqrt(sum(abs(gain))), 0) AS mcnemar_z
+FROM (SELECT model_name, [is_fraud, predictions, prediction] AS outcome,
+             (prediction = is_fraud)::INT - (predictions = is_fraud)::INT AS gain
+      FROM card_transactions JOIN ({TREE_SCORES}) USING (id) JOIN ({LINEAR_SCORES}) USING (id)
+      WHERE {_USABLE})
+GROUP BY model_name"""
+
 _JUDGED = f"""
 SELECT t.*, predictions FROM card_transactions t
 JOIN (FROM ({VERDICTS}) QUALIFY {_IS_LATEST}) USING (trans_num) WHERE is_fraud IN (0, 1)"""
@@ -376,3 +441,17 @@ FROM (SELECT category, score AS threshold, (sum(is_fraud) OVER above)::BIGINT AS
       FROM ({SCORED_CASES}) WINDOW above AS (PARTITION BY category ORDER BY score DESC))
 WHERE tp + fn > 0
 QUALIFY row_number() OVER (PARTITION BY category ORDER BY f1 DESC, threshold DESC) = 1"""
+
+CHEAPEST_ALERT_THRESHOLDS = f"""
+SELECT *, round(caught_amount - alerts * alert_cost, 2) AS saving
+FROM (SELECT unnest([1, 10, 100]::DOUBLE[]) AS alert_cost),
+     (SELECT score AS threshold, count(*) OVER above AS alerts,
+             coalesce(sum(amt * is_fraud) OVER above, 0) AS caught_amount
+      FROM ({SCORED_CASES}) WINDOW above AS (ORDER BY score DESC))
+QUALIFY row_number() OVER (PARTITION BY alert_cost ORDER BY saving DESC, threshold DESC) = 1"""
+
+CALIBRATION_BANDS = f"""
+SELECT least(floor(p * 10), 9) / 10 AS band_start, count(*) AS cases,
+       sum(is_fraud)::BIGINT AS frauds, avg(p) AS mean_probability, avg(is_fraud) AS fraud_rate,
+       avg((p - is_fraud) ** 2) AS brier
+FROM (SELECT is_fraud, greatest(least(score, 1), 0) AS p FROM ({SCORED_CASES})) GROUP BY 1"""

@@ -6,17 +6,23 @@ labelled row with a verdict or score is a case, so a repeated transaction counts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.features import DEFAULT_AS_OF_YEAR, is_usable
 from tillwatch.functions.numbers import sum_where
 from tillwatch.functions.times import month_start
 from tillwatch.models.cells import weighted_cells
 from tillwatch.models.linear import score_with_each, stored_linear_models
+from tillwatch.models.trees import TreeModel
 from tillwatch.operators import metrics
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.lookup import Lookup, look_up
+from tillwatch.operators.running import preceding_sums
+from tillwatch.plans.features import history_as_served
 from tillwatch.schemas import TIME
 from tillwatch.sources.messages import decode_results
 from tillwatch.sources.tables import read_table
@@ -84,6 +90,53 @@ def best_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(candidates, ["category"], ["f1", "threshold"])
 
 
+def cheapest_alert_threshold(
+    spark: SparkSession, data_dir: str, alert_costs: Sequence[float] = (1.0, 10.0, 100.0)
+) -> DataFrame:
+    """Choose the alert threshold that saves the most money, for each cost of handling an alert.
+
+    ``saving`` is the amount of the frauds caught, less the cost of all alerts. Where it is negative,
+    no threshold pays. Of equally good thresholds the highest wins.
+    """
+    by_score = (
+        scored_cases(spark, data_dir)
+        .groupBy(F.col("score").alias("threshold"))
+        .agg(
+            F.count("*").alias("cases"),
+            sum_where(F.col("is_fraud") == 1, F.col("amt")).alias("amount"),
+        )
+    )
+    above = {"cases_above": "cases", "amount_above": "amount"}
+    outcomes = preceding_sums(by_score, [], [F.desc("threshold")], above).select(
+        F.explode(F.lit([float(cost) for cost in alert_costs])).alias("alert_cost"),
+        "threshold",
+        F.expr("cases_above + cases AS alerts"),
+        F.expr("amount_above + amount AS caught_amount"),
+    )
+    priced = outcomes.selectExpr("*", "round(caught_amount - alerts * alert_cost, 2) AS saving")
+    return latest_per_key(priced, ["alert_cost"], ["saving", "threshold"])
+
+
+def probability_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Check whether the published probabilities can be taken at face value, band by band.
+
+    They can where ``mean_probability`` is near ``fraud_rate``. ``brier`` is the mean squared error.
+    """
+    probability = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1))
+    return (
+        scored_cases(spark, data_dir)
+        .groupBy((band / bands).alias("band_start"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.sum("is_fraud").alias("frauds"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg("is_fraud").alias("fraud_rate"),
+            F.avg((probability - F.col("is_fraud")) ** 2).alias("brier"),
+        )
+    )
+
+
 def compare_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored linear classifiers on the history by confusion counts, accuracy and AUC."""
     models = stored_linear_models(spark, data_dir)
@@ -94,6 +147,32 @@ def compare_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.fillna(0, ["tn", "fp", "fn", "tp"])
 
 
+def challenge_served_model(
+    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
+) -> DataFrame:
+    """Show what replacing the served trees by each stored linear model would win and lose.
+
+    Both judge the same labelled rows, so only those on which they disagree matter. ``mcnemar_z``
+    weighs these: above 2 the candidate is right more often than chance explains, below -2 less.
+    """
+    usable = history_as_served(spark, data_dir, as_of_year).where(is_usable())
+    served = TreeModel.stored(spark, data_dir).score(usable).drop("margin")
+    both = score_with_each(served, stored_linear_models(spark, data_dir))
+    fraud = F.col("is_fraud") == 1
+    alerts_more = F.col("prediction") > F.col("predictions")
+    alerts_less = F.col("prediction") < F.col("predictions")
+    changes = both.groupBy("model_name").agg(
+        F.count("*").alias("cases"),
+        F.count_if(fraud & alerts_more).alias("frauds_gained"),
+        F.count_if(fraud & alerts_less).alias("frauds_lost"),
+        F.count_if(~fraud & alerts_less).alias("false_alerts_spared"),
+        F.count_if(~fraud & alerts_more).alias("false_alerts_added"),
+    )
+    wins = F.col("frauds_gained") + F.col("false_alerts_spared")
+    losses = F.col("frauds_lost") + F.col("false_alerts_added")
+    return changes.withColumn("mcnemar_z", F.try_divide(wins - losses, F.sqrt(wins + losses)))
+
+
 def judged_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled transactions that got a verdict, with it as ``prediction``."""
     return _cases(spark, data_dir, "predictions", "prediction")

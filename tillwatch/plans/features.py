@@ -23,6 +23,7 @@ from tillwatch.operators.statistics import (
     sample_stddev,
     unusual_above,
 )
+from tillwatch.operators.velocity import VELOCITY_FEATURES, with_card_velocity
 from tillwatch.schemas import FLAGS, LABEL_COLUMNS, MODEL_INPUTS, SCORING_RECORD
 from tillwatch.sinks.tables import save_table, save_tables
 from tillwatch.sources.tables import read_table
@@ -110,6 +111,12 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive how often and for how much each payment's card was used in the hour and day before."""
+    transactions = read_table(spark, data_dir, "card_transactions")
+    return with_card_velocity(transactions).select("id", *VELOCITY_FEATURES, "is_fraud")
+
+
 def index_labels_by_frequency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.features import DEFAULT_AS_OF_YEAR
 from tillwatch.functions.payloads import base64_text
-from tillwatch.functions.times import from_epoch_millis
+from tillwatch.functions.times import from_epoch_millis, utc_now
 from tillwatch.operators.encoding import LabelCodes
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.lookup import Lookup, look_up
+from tillwatch.plans.features import history_as_served
 from tillwatch.schemas import FLAGS, LABEL_COLUMNS, MESSAGE, PAYMENT, REQUEST, TIME
-from tillwatch.sinks.messages import transaction_object
+from tillwatch.sinks.messages import feature_payload, feature_record, transaction_object
 from tillwatch.sinks.tables import AppendTable, save_table
 from tillwatch.sources.messages import (
     decode_feature_messages,
@@ -84,7 +86,7 @@ def publish_transaction_messages(
     """
     messages = read_table(spark, data_dir, "card_transactions").select(
         F.col("id").alias("message_id"),
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("publish_time"),
+        utc_now().alias("publish_time"),
         F.col("trans_num").alias("message_key"),
         base64_text(transaction_object()).alias("data"),
     )
@@ -96,6 +98,30 @@ def publish_transaction_messages(
     return topic.read().select(F.col("message_id").alias("id"), "message_key", "data")
 
 
+def publish_feature_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    records_per_message: int = 100,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+) -> DataFrame:
+    """Pack the history into feature messages, so that a predictor can replay it in bulk.
+
+    A message holds the records of one run of ``records_per_message`` ids, in order, and has the
+    run's first id. Replaces the table ``feature_messages``.
+    """
+    records = history_as_served(spark, data_dir, as_of_year).withColumnRenamed("id", "Id")
+    run_start = F.col("Id") - F.pmod("Id", F.lit(records_per_message))
+    in_order = F.sort_array(F.collect_list(F.struct(*feature_record())))
+    messages = records.groupBy(run_start.alias("message_id")).agg(
+        utc_now().alias("publish_time"),
+        F.count("*").alias("records"),
+        feature_payload(in_order).alias("data"),
+    )
+    saved = save_table(messages, f"{output_folder(spark, output_dir)}/feature_messages")
+    return saved.selectExpr("message_id", "records", "CAST(data AS STRING) AS data")
+
+
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the posts that the inlet refuses, and whether their transaction got through after all.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import batch_features, online_features
@@ -13,11 +13,15 @@ from tillwatch.operators.encoding import LabelCodes, codes_by_frequency, label_c
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.schemas import LABEL_COLUMNS, MODEL_INPUTS, TIME
-from tillwatch.sources.messages import decode_transactions, without_redeliveries
+from tillwatch.sources.messages import decode_transactions, is_readable, without_redeliveries
 from tillwatch.sources.tables import read_table
+from tillwatch.workspace import materialize
 
 TOPICS = ("raw_messages", "feature_messages", "result_messages", "alert_messages")
 
+# A band that is empty on one side counts with this share, which keeps the logarithm finite.
+_LEAST_SHARE = 1e-4
+
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per topic and day, how many messages were delivered again or arrived empty."""
@@ -132,3 +136,53 @@ def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return days.select("publish_date", F.inline(F.array(*comparisons)))
+
+
+def live_input_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's mix of amounts, hours, categories and states with the history's.
+
+    Unlike a mean, the population ``stability_index`` also sees a change of shape. On a day with
+    many messages, under 0.1 is commonly read as stable, and over 0.25 as a reason to retrain.
+    """
+    transactions = read_table(spark, data_dir, "card_transactions")
+    usual_share = F.try_divide("count", F.lit(transactions.count())).alias("usual")
+    usual = materialize(_band_counts(transactions).select("feature", "band", usual_share))
+
+    deliveries = read_table(spark, data_dir, "raw_messages", spread=True)
+    payments = decode_transactions(deliveries, [TIME, "amt", "category", "state"])
+    live = without_redeliveries(payments.where(is_readable()).drop("data"))
+    day = F.col("publish_time").cast("date").alias("publish_date")
+    counts, key = materialize(_band_counts(live, day)), ["publish_date", "feature"]
+    totals = counts.groupBy(*key).agg(F.sum("count").alias("live_rows"))
+
+    # Every band of the history is first taken as empty, and then corrected where the day has it.
+    if_empty = _divergence(F.lit(0.0), F.col("usual"))
+    all_empty = usual.groupBy("feature").agg(F.sum(if_empty).alias("all_empty"))
+    correction = _divergence(F.col("count") / F.col("live_rows"), F.col("usual")) - if_empty
+    return (
+        counts.join(totals, key)
+        .join(usual, ["feature", "band"], "left")
+        .groupBy(*key, "live_rows")
+        .agg(F.sum(correction).alias("correction"))
+        .join(all_empty, "feature", "left")
+        .selectExpr(*key, "live_rows", "all_empty + correction AS stability_index")
+    )
+
+
+def _band_counts(payments: DataFrame, *keys: Column) -> DataFrame:
+    """The rows per ``keys``, ``feature`` and ``band``. Amounts are banded by doubling."""
+    bands = {
+        "amount": F.floor(F.log2(F.when(F.col("amt") > 0, F.col("amt")))),
+        "hour": F.hour(TIME),
+        "category": F.col("category"),
+        "state": F.col("state"),
+    }
+    # As an array of one, a null band is a value that joins like any other.
+    cells = (F.struct(F.lit(name), F.array(band.cast("string"))) for name, band in bands.items())
+    stacked = payments.select(*keys, F.inline(F.array(*cells)).alias("feature", "band"))
+    return stacked.groupBy(*stacked.columns).count()
+
+
+def _divergence(live: Column, usual: Column) -> Column:
+    live, usual = (F.greatest(share, F.lit(_LEAST_SHARE)) for share in (live, usual))
+    return (live - usual) * F.ln(live / usual)

@@ -5,18 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.features import DEFAULT_AS_OF_YEAR
+from tillwatch.models.explanations import with_contributions
 from tillwatch.models.foreign import score_with_model_file
 from tillwatch.models.linear import score_with_each, stored_linear_models
 from tillwatch.models.trees import TreeModel
+from tillwatch.operators.encoding import LabelCodes
+from tillwatch.operators.features import reason_not_to_serve, with_serving_features
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.plans.features import history_as_served
 from tillwatch.schemas import SCORING_RECORD
 from tillwatch.sinks.tables import save_table
-from tillwatch.sources.messages import decode_model_inputs, model_records, without_redeliveries
+from tillwatch.sources.messages import (
+    TRANSACTION_OBJECT,
+    decode_model_inputs,
+    decode_transactions,
+    is_readable,
+    model_records,
+    without_redeliveries,
+)
 from tillwatch.sources.tables import read_table
-from tillwatch.workspace import output_folder
+from tillwatch.workspace import materialize, output_folder
 
 # The scoring record under the names that it has in feature messages.
 SENT_SCORING_RECORD = tuple("Id" if name == "id" else name for name in SCORING_RECORD)
@@ -60,11 +71,48 @@ def score_with_foreign_model(
     The model takes the record's ``inputs``. Writes one row per record to ``scores``; redeliveries
     count once, and a message that cannot be read has no records.
     """
-    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
-    messages = decode_model_inputs(deliveries, inputs)
-    records = model_records(without_redeliveries(messages.select("message_id", "records")))
-    scored = score_with_model_file(records, model_path, inputs)
+    scored = score_with_model_file(_archived_records(spark, data_dir, inputs), model_path, inputs)
     return save_table(
         scored.select("message_id", "record_no", "trans_num", "probability", "predictions"),
         f"{output_folder(spark, output_dir)}/scores",
     )
+
+
+def score_refused_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+) -> DataFrame:
+    """Give a late verdict on the readable messages that the feature job refuses.
+
+    Online, an unknown label or a missing field means no verdict at all, which fraud could hide
+    behind. Here the trees treat such inputs as missing. Writes ``scores``, with each refusal's
+    ``reason``.
+    """
+    model, encoders = TreeModel.stored(spark, data_dir), LabelCodes.stored(spark, data_dir)
+    statistics = FeatureStatistics.fit(read_table(spark, data_dir, "card_transactions"))
+    messages = without_redeliveries(read_table(spark, data_dir, "raw_messages"))
+    payments = decode_transactions(messages, TRANSACTION_OBJECT).where(is_readable())
+    records = with_serving_features(payments, statistics, encoders, "message_id", as_of_year)
+    refused = records.withColumn("reason", reason_not_to_serve()).dropna(subset="reason")
+    return save_table(
+        model.score(refused).select("message_id", "trans_num", "reason", "margin", "predictions"),
+        f"{output_folder(spark, output_dir)}/scores",
+    )
+
+
+def explain_alerts(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
+    """Name the inputs that did most to make the served trees call each alerted record a fraud.
+
+    ``contribution`` is what an input added to the margin, beyond that of the average record.
+    """
+    model = TreeModel.stored(spark, data_dir)
+    scored = model.with_leaves(model.score(_archived_records(spark, data_dir, model.features)))
+    record = ("message_id", "record_no", "trans_num", "margin")
+    population = materialize(scored.select(*record, "predictions", "leaves"))
+    alerts = with_contributions(population.where("predictions = 1"), population, model)
+    strongest = F.posexplode(F.slice("contributions", 1, reasons)).alias("position", "reason")
+    return alerts.select(*record, strongest).selectExpr(
+        *record, "position + 1 AS place", "reason.feature", "reason.contribution"
+    )

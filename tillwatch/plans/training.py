@@ -105,6 +105,16 @@ def linear_svm_predictions(
     return _train_and_predict(spark, data_dir, output_dir, classifiers.linear_svm())
 
 
+def logistic_regression_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a logistic regression on 80% of the history, and predict every usable row.
+
+    Writes ``model``, and the confusion matrix and accuracy on the other 20% as ``test_metrics``.
+    """
+    return _train_and_predict(spark, data_dir, output_dir, classifiers.logistic_regression())
+
+
 def logistic_regression_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.001
 ) -> DataFrame:

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark clears a checkpoint once no DataFrame needs it, which a long stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch with many outputs needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,6 +21,10 @@ class Folder:
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
+    def create(self) -> None:
+        """Make the folder if it is missing, so that a stream can watch it from the start."""
+        self._files.mkdirs(self._as_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.path, name))
 

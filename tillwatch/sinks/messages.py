@@ -44,9 +44,9 @@ def feature_record() -> list[Column]:
     ]
 
 
-def feature_payload() -> Column:
-    """An enriched payment as the UTF-8 bytes of a JSON array of one record."""
-    return F.concat(F.lit("["), json_text(feature_record()), F.lit("]")).cast("binary")
+def feature_payload(records: Column) -> Column:
+    """An array of :func:`feature_record` structs as UTF-8 JSON."""
+    return F.to_json(records, _JSON_OPTIONS).cast("binary")
 
 
 def as_messages(

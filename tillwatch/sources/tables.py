@@ -43,7 +43,7 @@ class Pace:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``name`` with exactly its declared columns.
 
-    A job that does much work on each row asks for ``spread``, to have rows on every core.
+    A job that decodes a payload in each row asks for ``spread``, to have rows on every core.
     """
     _require(spark, data_dir, name)
     stored = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
@@ -55,14 +55,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
     """The table ``name`` as a stream, which also sees files that are added to it later."""
     _require(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    rows = stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name, pace)
+    rows = stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], pace)
     return _spread_out(rows, data_dir, name)
 
 
-def stream_folder(spark: SparkSession, path: str, like: str, pace: Pace = Pace()) -> DataFrame:
-    """A Parquet folder with the columns of the table ``like``, such as another job's topic."""
-    reader = spark.readStream.schema(ddl(TABLES[like])).options(**file_options(pace))
-    return reader.parquet(path)
+def stream_folder(spark: SparkSession, path: str, fields: Fields, pace: Pace = Pace()) -> DataFrame:
+    """A Parquet folder as a stream, such as the topic that another job publishes."""
+    return spark.readStream.schema(ddl(fields)).options(**file_options(pace)).parquet(path)
 
 
 def file_options(pace: Pace) -> dict[str, str | int]:

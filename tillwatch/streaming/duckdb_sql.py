@@ -77,6 +77,11 @@ SELECT request_id, trans_num, trans_session, margin, (margin > 0)::INT AS predic
 FROM ({ACCEPTED_REQUESTS})
 LEFT JOIN ({tree_margins(_POSTED_RECORDS, "request_id")}) USING (request_id)"""
 
+MAILED_HISTORY = f"""
+SELECT request_id, trans_num, trans_session, alerted AS mailed,
+       is_fraud AND trans_num IS NOT NULL AS is_fraud
+FROM ({SCORED_HISTORY})"""
+
 HOURLY_ALERT_RATES = f"""
 SELECT date_trunc('hour', publish_time) AS hour_start, count(*) AS verdicts,
        count(*) FILTER (predictions = 1) AS alerts, avg(predictions) AS alert_rate,

@@ -11,7 +11,7 @@ from tillwatch.operators.encoding import LabelCodes
 from tillwatch.operators.features import reason_not_to_serve, with_serving_features
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.schemas import FLAGS, LABEL_COLUMNS, MESSAGE, TABLES, ddl
-from tillwatch.sinks.messages import as_messages, feature_payload
+from tillwatch.sinks.messages import as_messages, feature_payload, feature_record
 from tillwatch.sinks.tables import AppendTable, append_tables
 from tillwatch.sources.messages import (
     TRANSACTION_OBJECT,
@@ -103,7 +103,7 @@ def start_feature_job(
             "publish_time",
             "reason",
             F.when(~passed, F.col("data")).alias("data"),
-            F.when(passed, feature_payload()).alias("record"),
+            F.when(passed, feature_payload(F.array(F.struct(*feature_record())))).alias("record"),
         )
         with cached(outcomes):
             append_tables(
