@@ -116,3 +116,10 @@ def explain_alerts(spark: SparkSession, data_dir: str, reasons: int = 3) -> Data
     return alerts.select(*record, strongest).selectExpr(
         *record, "position + 1 AS place", "reason.feature", "reason.contribution"
     )
+
+
+def _archived_records(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> DataFrame:
+    """One row per record of the archived feature messages, with the named ``inputs``."""
+    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
+    decoded = decode_model_inputs(deliveries, inputs).select("message_id", "records")
+    return model_records(without_redeliveries(decoded))
