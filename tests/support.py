@@ -1,11 +1,12 @@
 """Helpers to build small tables, run SQL on them, and compare results."""
 
 import base64
+import io
 import json
 import math
 import os
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -17,6 +18,7 @@ import pytest
 
 from tillwatch.schemas import TABLES, TREE_NODE
 from tillwatch.sinks.folders import Folder
+from tillwatch.sources.tables import literal_table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -78,8 +80,10 @@ class Arrivals:
         """Let the next ``files`` of each streamed table arrive, by default all that are left."""
         for name, waiting in self._waiting.items():
             for _ in range(len(waiting[:files]) if only in (None, name) else 0):
-                path = f"{self.path}/{name}.parquet/part-{len(waiting)}.parquet"
-                pq.write_table(waiting.pop(), path)
+                # A running stream must not see the file before it is complete.
+                draft = Path(self.path, "draft")
+                pq.write_table(waiting.pop(), draft)
+                draft.rename(f"{self.path}/{name}.parquet/part-{len(waiting)}.parquet")
 
 
 @contextmanager
@@ -100,6 +104,18 @@ def stopping_at(path_end):
             yield
 
 
+def evaluate(spark, expression, kind, values, name="x"):
+    """The value of ``expression`` for each of the ``values`` of the column ``name``."""
+    rows = literal_table(spark, [(value,) for value in values], {name: kind})
+    return [value for (value,) in rows.select(expression).collect()]
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.optima import least_hinge_loss, logistic_optimum, mean_hinge_loss, mean_log_loss
 from tests.support import pairwise_auc, run_sql, table_rows, write_tables, written
 from tillwatch.models import classifiers
-from tillwatch.models.cells import binned, in_pieces, weighted_cells
+from tillwatch.models.cells import AMOUNT_BIN, amount_bins, banded_cells, in_pieces
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.plans import training, tuning
 from tillwatch.plans.duckdb_sql import FEATURE_MATRIX, LOADED_EXPORTS
@@ -71,6 +71,11 @@ def test_support_vector_classifier_nears_the_least_hinge_loss(spark, medium_data
     assert mean_hinge_loss(train.margin, train.is_fraud) < 1.02 * least_hinge_loss(*arrays(train))
 
 
+def test_logistic_regression_beats_simple_rules(spark, medium_data, tmp_path):
+    result = training.logistic_regression_predictions(spark, medium_data, str(tmp_path))
+    assert_beats_simple_rules(with_inputs(result, medium_data), tmp_path, "probability", auc_gain=0)
+
+
 def test_forest_ignores_test_labels_and_row_order(spark, small_data, tmp_path):
     first = training.random_forest_predictions(spark, small_data).collect()
     flipped = {row.id: 1 - row.is_fraud for row in first if row.split == "test"}
@@ -81,17 +86,35 @@ def test_forest_ignores_test_labels_and_row_order(spark, small_data, tmp_path):
     assert {row.id: row.probability for row in second} == {row.id: row.probability for row in first}
 
 
-def test_binned_cells_are_few_and_keep_every_row(spark):
+def test_banded_cells_are_few_and_fall_into_the_bins_of_their_rows(spark):
     rows = spark.range(20_000).selectExpr(
-        "exp(id / 2000) AS amt",
-        *(f"int(id % {prime} = 0) AS {name}" for prime, name in zip((2, 3, 5), INPUTS[1:])),
-        "int(id % 7 = 0) AS is_fraud",
+        "exp(id / 2000) - 3 AS amt", *(f"0 AS {name}" for name in INPUTS[1:]), "0 AS is_fraud"
     )
-    cells = binned(weighted_cells(rows), 8)
-    assert cells.count() == 8 * 16
-    bins = in_pieces(cells).groupBy("amt").agg(F.sum("weight").alias("rows")).toPandas()
-    assert bins.rows.sum() == pytest.approx(20_000)
-    assert bins.rows.between(2_000, 3_000).all()
+    cells = banded_cells(rows)
+    assert cells.count() < 2_300
+    bins = amount_bins(cells, 8)
+    expected = dict(bins.transform(rows).groupBy(AMOUNT_BIN).count().collect())
+    assert len(expected) == 8 and all(2_450 < count < 2_550 for count in expected.values())
+    pieces = bins.transform(in_pieces(cells)).groupBy(AMOUNT_BIN).agg(F.sum("weight"))
+    assert dict(pieces.collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "learner, output",
+    [
+        (lambda: classifiers.random_forest(num_trees=5), "probability"),
+        (lambda: classifiers.boosted_trees(iterations=3), "probability"),
+        (classifiers.logistic_regression, "probability"),
+        (lambda: classifiers.linear_svm().setMaxIter(5), "rawPrediction"),
+    ],
+    ids=["forest", "boosted", "logistic", "svm"],
+)
+def test_predictions_are_those_of_mllib(spark, awkward_data, learner, output):
+    examples = feature_matrix(spark, awkward_data)
+    model = classifiers.fit(learner(), classifiers.cells_for(learner(), examples))
+    walked = model.transform(examples).collect()
+    expected = {row.id: pytest.approx((row[output][1], row.prediction)) for row in walked}
+    assert {row.id: row[-2:] for row in classifiers.predict(model, examples).collect()} == expected
 
 
 def test_batch_trainer_compares_three_models_on_one_split(spark, medium_data, tmp_path):

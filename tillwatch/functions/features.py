@@ -11,11 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag
+from tillwatch.functions.times import utc_now
 from tillwatch.schemas import TIME
 
 # Ages count from a stated year rather than from today, so that a rerun gives the same features.
 DEFAULT_AS_OF_YEAR = 2025
 
+# As the as-of year, this stands for the year in which a query or a micro-batch runs.
+CURRENT_YEAR = 0
+
 # The stored models expect this input, although no source measures it.
 TIME_DURATION = 5
 
@@ -32,7 +36,8 @@ def is_usable() -> Column:
 
 def age(as_of_year: int) -> Column:
     """The age that the card holder reaches in ``as_of_year``; negative for a later birth date."""
-    return as_of_year - F.year("dob")
+    year = F.year(utc_now()) if as_of_year == CURRENT_YEAR else F.lit(as_of_year)
+    return year - F.year("dob")
 
 
 def late_night() -> Column:

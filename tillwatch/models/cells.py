@@ -7,16 +7,21 @@ still counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import flag
 from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.workspace import materialize
 
+AMOUNT_BIN = "amount_bin"
+
+# Amounts are banded on a logarithmic scale, on which a band is half a percent wide.
+_BAND_WIDTH = 0.005
+
 _PIECES_PER_CELL = 32
 
 
@@ -28,26 +33,32 @@ def weighted_cells(
     return materialize(cells)
 
 
-def merged(cells: DataFrame) -> DataFrame:
-    """Cells with further keys, added up to one row per distinct inputs and label."""
-    return cells.groupBy(*MODEL_INPUTS, "is_fraud").agg(F.sum("weight").alias("weight"))
+def banded_cells(examples: DataFrame, *keys: str | Column) -> DataFrame:
+    """Cells for tree models, with each amount moved to the middle of its band.
+
+    Trees lose nothing by this, because :func:`amount_bins` never divides a band. And however many
+    different amounts there are, those up to a million fill fewer than 3,000 bands.
+    """
+    middle = (_band() + 0.5) * _BAND_WIDTH
+    amount = F.signum(middle) * F.expm1(F.abs(middle))
+    return weighted_cells(examples.withColumn("amt", amount), *keys)
+
+
+def merged(cells: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Cells with further keys, added up to one row per distinct ``inputs`` and label."""
+    return cells.groupBy(*inputs, "is_fraud").agg(F.sum("weight").alias("weight"))
 
 
-def binned(cells: DataFrame, bins: int) -> DataFrame:
-    """At most ``16 * bins`` cells, with each amount moved to the nearest of ``bins`` quantiles.
+def amount_bins(cells: DataFrame, bins: int) -> Bucketizer:
+    """Divide the amounts into at most ``bins`` runs of bands that hold about equally many rows.
 
-    Trees bin their inputs anyway, and split half way between neighbouring values. So a tree that
-    learns from these cells sends every real amount the same way as its quantile.
+    MLlib's trees would find such bins from a sample. These count every row, in whatever order.
     """
-    # Three digits keep the values that the exact percentile must hold to 900 per power of ten.
-    coarse = F.format_string("%.2e", "amt").cast("double")
-    levels = [(step + 0.5) / bins for step in range(bins)]
-    (quantiles,) = cells.agg(F.percentile(coarse, levels, F.col("weight"))).collect()[0]
-    if quantiles is None:
-        return merged(cells)
-    centres = sorted(set(quantiles))
-    above = [flag(F.col("amt") > (lower + upper) / 2) for lower, upper in pairwise(centres)]
-    return merged(cells.withColumn("amt", F.lit(centres)[sum(above)]))
+    levels = [step / bins for step in range(1, bins)]
+    (quantiles,) = cells.agg(F.percentile(_band(), levels, F.col("weight"))).first()
+    ends = sorted({(math.floor(band) + 1) * _BAND_WIDTH for band in quantiles or [0]})
+    edges = [math.copysign(math.expm1(abs(end)), end) for end in ends]
+    return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="amt", outputCol=AMOUNT_BIN)
 
 
 def in_pieces(cells: DataFrame) -> DataFrame:
@@ -57,3 +68,7 @@ def in_pieces(cells: DataFrame) -> DataFrame:
     """
     pieces = F.least(F.col("weight"), F.lit(_PIECES_PER_CELL)).cast("int")
     return cells.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+
+
+def _band() -> Column:
+    return F.floor(F.signum("amt") * F.log1p(F.abs("amt")) / _BAND_WIDTH)

@@ -4,25 +4,39 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import flag
-from tillwatch.models.cells import binned, in_pieces, merged
+from tillwatch.functions.numbers import flag, sigmoid
+from tillwatch.models.cells import (
+    AMOUNT_BIN,
+    amount_bins,
+    banded_cells,
+    in_pieces,
+    merged,
+    weighted_cells,
+)
+from tillwatch.models.linear import LinearModel
 from tillwatch.operators.splitting import DEFAULT_SEED
-from tillwatch.schemas import MODEL_INPUTS
+from tillwatch.schemas import FLAGS, MODEL_INPUTS
+from tillwatch.sources.tables import literal_table
 from tillwatch.workspace import materialize
 
+_TREES = (RandomForestClassifier, GBTClassifier)
+_BINNED_INPUTS = (AMOUNT_BIN, *FLAGS)
 _COLUMNS = {"labelCol": "is_fraud", "weightCol": "weight"}
 
 # MLlib's trees take no nulls. This stands in for them, below every real value of every input.
@@ -57,17 +71,22 @@ def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
     return LogisticRegression(regParam=penalty, family="binomial", **_COLUMNS)
 
 
+def cells_for(classifier: Estimator, examples: DataFrame, *keys: str | Column) -> DataFrame:
+    """The fewest cells that ``classifier`` learns from and predicts just as it would the rows."""
+    return (banded_cells if isinstance(classifier, _TREES) else weighted_cells)(examples, *keys)
+
+
 def fit(classifier: Estimator, cells: DataFrame) -> PipelineModel:
     """Fit on weighted cells of the four inputs. The model takes plain rows with those inputs."""
+    if not isinstance(classifier, _TREES):
+        return _fit(classifier, merged(cells), MODEL_INPUTS)
+    bins = amount_bins(cells, classifier.getMaxBins())
+    # Without their metadata the bins are numbers in order, and not categories.
+    examples = merged(bins.transform(cells).withMetadata(AMOUNT_BIN, {}), _BINNED_INPUTS)
     if isinstance(classifier, RandomForestClassifier):
-        # MLlib draws its samples by position, so the few cells are put in order of their values.
-        ordered = binned(cells, classifier.getMaxBins()).repartition(1)
-        examples = in_pieces(ordered.sortWithinPartitions(*ordered.columns))
-    elif isinstance(classifier, GBTClassifier):
-        examples = binned(cells, classifier.getMaxBins())
-    else:
-        examples = merged(cells)
-    return _fit(classifier, examples, MODEL_INPUTS)
+        # MLlib draws its samples by position, so these cells, 16 per bin at most, are put in order.
+        examples = in_pieces(examples.coalesce(1).sortWithinPartitions(*examples.columns))
+    return PipelineModel([bins, *_fit(classifier, examples, _BINNED_INPUTS).stages])
 
 
 def fit_trees_on_rows(
@@ -79,14 +98,32 @@ def fit_trees_on_rows(
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``prediction``, after the ``probability`` of fraud or, for an SVM, its ``margin``."""
-    if model.stages[-1].hasParam("probabilityCol"):
-        name, source, threshold = "probability", "probability", 0.5
+    """Add ``prediction``, after the ``probability`` of fraud or, for an SVM, its ``margin``.
+
+    The values are those of ``model.transform``, but no row is turned into a vector.
+    """
+    classifier = model.stages[-1]
+    if isinstance(classifier, LinearSVCModel):
+        margin = LinearModel.of(classifier).margin()
+        return rows.withColumns({"margin": margin, "prediction": flag(margin > 0)})
+    if isinstance(classifier, LogisticRegressionModel):
+        scored = rows.withColumn("probability", sigmoid(LinearModel.of(classifier).margin()))
     else:
-        name, source, threshold = "margin", "rawPrediction", 0.0
-    score = vector_to_array(F.col(source))[1].alias(name)
-    scored = model.transform(rows).select(*rows.columns, score)
-    return scored.withColumn("prediction", flag(F.col(name) > threshold))
+        scored = _with_tree_probability(model, rows)
+    return scored.withColumn("prediction", flag(F.col("probability") > 0.5))
+
+
+def _with_tree_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Walk the trees once for each combination of bin and flags, and look the rows up in that."""
+    bins, assembler, trees = model.stages
+    combinations = list(product(range(len(bins.getSplits()) - 1), *[(0, 1)] * len(FLAGS)))
+    grid = literal_table(rows.sparkSession, combinations, dict.fromkeys(_BINNED_INPUTS, "int"))
+    position = reduce(lambda so_far, name: 2 * so_far + F.col(name), FLAGS, F.col(AMOUNT_BIN))
+    walked = trees.transform(assembler.transform(grid))
+    outcomes = dict(walked.select(position, "probability").collect())
+    table = F.expr(f"array({', '.join(f'{outcomes[key][1]}D' for key in sorted(outcomes))})")
+    probability = table[position.cast("int")].alias("probability")
+    return bins.transform(rows).select(*rows.columns, probability)
 
 
 def _fit(classifier: Estimator, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
+    @classmethod
+    def of(cls, fitted: LinearSVCModel | LogisticRegressionModel) -> LinearModel:
+        """The coefficients of an MLlib model that was fitted on the four inputs."""
+        weights = dict(zip(MODEL_INPUTS, fitted.coefficients.toArray().tolist()))
+        return cls(fitted.uid, fitted.intercept, weights)
+
     def margin(self) -> Column:
         """The intercept plus the weighted inputs; null if an input is."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())

@@ -12,7 +12,6 @@ from tillwatch.functions.numbers import log_loss, sum_where
 from tillwatch.models.cells import merged
 from tillwatch.models.classifiers import fit, logistic_regression
 from tillwatch.models.linear import LinearModel
-from tillwatch.schemas import MODEL_INPUTS
 
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-10
@@ -52,10 +51,7 @@ def fit_logistic(cells: DataFrame, penalty: float) -> LogisticFit | None:
     regression = logistic_regression(penalty * (rows - squares / rows) / (rows - 1))
     pipeline = fit(regression.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE), cells)
     model = pipeline.stages[-1]
-    weights = dict(zip(MODEL_INPUTS, model.coefficients.toArray().tolist()))
+    summary = model.summary
     return LogisticFit(
-        pipeline,
-        LinearModel("logistic_regression", model.intercept, weights),
-        model.summary.totalIterations,
-        model.summary.objectiveHistory[-1],
+        pipeline, LinearModel.of(model), summary.totalIterations, summary.objectiveHistory[-1]
     )

@@ -49,10 +49,11 @@ class LabelCodes:
     def from_encoders(cls, encoders: DataFrame) -> LabelCodes:
         """The serving encoders: a list of ``classes`` per column, coded by their positions."""
         needed = encoders.where(F.col("column_name").isin(*LABEL_COLUMNS))
-        present = {row.column_name for row in needed.select("column_name").collect()}
-        if missing := [name for name in LABEL_COLUMNS if name not in present]:
+        entries = F.posexplode_outer("classes").alias("code", "label")
+        codes = cls(needed.select("column_name", entries))
+        if missing := [name for name in LABEL_COLUMNS if name not in codes._sizes]:
             raise ValueError(f"No label encoder is stored for {', '.join(missing)}")
-        return cls(needed.select("column_name", F.posexplode("classes").alias("code", "label")))
+        return codes
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> LabelCodes:

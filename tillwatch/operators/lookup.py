@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.tillwatch.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 1000
+_PIECES_PER_PARTITION = 4
 
 
 class Lookup:
@@ -46,50 +48,60 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def look_up(
-    facts: DataFrame, *lookups: Lookup, spread_by: str | Column, how: str = "left"
+    facts: DataFrame, *lookups: Lookup, spread_by: str | Column | None, how: str = "left"
 ) -> DataFrame:
     """Join ``facts`` to each lookup; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
     A lookup whose measured size allows it is broadcast, and the facts stay where they are. A larger
     one is joined by a shuffle in which the facts of a frequent key, null included, are spread over
-    all partitions by ``spread_by``, a column that differs from row to row.
+    many partitions by ``spread_by``, a column that differs from row to row. Where no key can be
+    frequent, ``spread_by=None`` saves the search for one.
     """
     joined = facts
     for lookup in lookups:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), lookup.key, how)
+        elif spread_by is None:
+            joined = joined.join(lookup.rows.hint("merge"), lookup.key, how)
         else:
             joined = _salted_join(joined, lookup, _hot_keys(facts, lookup.key), spread_by, how)
     return joined
 
 
-def among(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], DataFrame]:
+def among(rows: DataFrame, key: str, spread_by: str | None) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows of a large table whose ``key`` occurs in ``rows``."""
     keys = Lookup(rows.select(key).distinct(), key)
     return lambda table: look_up(table, keys, spread_by=spread_by, how="left_semi")
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill a quarter of a shuffle partition on their own.
+def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each key that would fill a quarter partition, and its number of ``_pieces``.
 
-    The sample decides only how rows are spread, never which rows come out.
+    At most four keys per partition can be that frequent, so these rows can be broadcast. The sample
+    decides only how the facts are spread, never which rows come out.
     """
-    sample = facts.select(F.xxhash64(*key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    frequent = F.expr(f"approx_top_k(hash, {_MAX_HOT_KEYS}, {100 * _MAX_HOT_KEYS})")
-    rows, candidates = sample.agg(F.count("*"), frequent).collect()[0]
-    limit = rows / (4 * _partitions(facts))
-    return [candidate["item"] for candidate in candidates or [] if candidate["count"] > limit]
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = facts.select(*key).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("_pieces")
+    # Stored, because both sides of the join must cut a key into the same number of pieces.
+    return materialize(counts.select("_hash", pieces).where(F.col("_pieces") > 1))
 
 
 def _salted_join(
-    facts: DataFrame, lookup: Lookup, hot_keys: list[int], spread_by: str | Column, how: str
+    facts: DataFrame, lookup: Lookup, hot_keys: DataFrame, spread_by: str | Column, how: str
 ) -> DataFrame:
-    copies = F.when(F.xxhash64(*lookup.key).isin(hot_keys), 4 * _partitions(facts)).otherwise(1)
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*lookup.key))
+        counted = hashed.join(F.broadcast(hot_keys), "_hash", "left")
+        return counted.select(*rows.columns, salt.alias("_salt"))
+
+    # Equal numbers of different types hash differently.
+    types = {name: F.col(name).try_cast(facts.schema[name].dataType) for name in lookup.key}
+    copied = salted(lookup.rows.withColumns(types), F.explode(F.sequence(F.lit(0), pieces - 1)))
     # The salt is a hash rather than a random number, so a retried task sends rows the same way.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies).cast("int"))
-    copied = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied.hint("merge"), [*lookup.key, "_salt"], how).drop("_salt")
+    spread = salted(facts, F.pmod(F.xxhash64(spread_by), pieces))
+    return spread.join(copied.hint("merge"), [*lookup.key, "_salt"], how).drop("_salt")

@@ -107,8 +107,10 @@ def _scan(
         )
         .where(F.col("_slices") > 1)
     )
+    # The window's own shuffle would hash several slices into one task, and leave others idle.
+    one_slice_per_task = sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice")
     # A cut divides at most one group, so at most two rows per slice are broadcast.
-    carried = sliced.join(F.broadcast(divided_groups), ["_slice", "_group"], "left")
+    carried = one_slice_per_task.join(F.broadcast(divided_groups), ["_slice", "_group"], "left")
     carry, local = F.col("_carry"), over(Window.partitionBy("_slice", "_group").orderBy(*order))
     return carried.select(
         *rows.columns,

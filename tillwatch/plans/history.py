@@ -66,7 +66,7 @@ def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     for batch in log.batches():
         if not store.has_batch(batch):
             requests = _single_versions(log.read_batch(batch))
-            restated = store.read(batch, only=among(requests, "document_key", "source_id"))
+            restated = store.read(batch, only=among(requests, "document_key", spread_by=None))
             store.upsert(_collapse(restated.unionByName(requests)), batch)
     return store.read().select(
         "origin",
@@ -129,7 +129,7 @@ def _new_requests(spark: SparkSession, data_dir: str, table: AppendTable) -> Dat
         (F.col("origin") == "request") & (F.col("stored_at") >= F.lit(first).cast("timestamp_ntz"))
     )
     present = Lookup(recent.select(F.col("source_id").alias("request_id")), "request_id")
-    return look_up(requests, present, spread_by="request_id", how="left_anti")
+    return look_up(requests, present, spread_by=None, how="left_anti")
 
 
 def _by_date(versions: DataFrame) -> DataFrame:

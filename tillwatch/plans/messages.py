@@ -93,7 +93,7 @@ def publish_transaction_messages(
     topic = AppendTable(spark, f"{output_folder(spark, output_dir)}/raw_messages", messages.schema)
     if topic.batches():
         published = Lookup(topic.read().select("message_id"), "message_id")
-        messages = look_up(messages, published, spread_by="message_id", how="left_anti")
+        messages = look_up(messages, published, spread_by=None, how="left_anti")
     topic.append(messages)
     return topic.read().select(F.col("message_id").alias("id"), "message_key", "data")
 
@@ -160,4 +160,4 @@ def readable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         first_alert=F.min("publish_time"),
     )
     coded = latest.select("trans_num", "alerts", "first_alert", "amt", *LABEL_COLUMNS)
-    return LabelCodes.stored(spark, data_dir).decode(coded, LABEL_COLUMNS, "trans_num")
+    return LabelCodes.stored(spark, data_dir).decode(coded, LABEL_COLUMNS, spread_by="trans_num")

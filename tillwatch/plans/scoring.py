@@ -120,6 +120,5 @@ def explain_alerts(spark: SparkSession, data_dir: str, reasons: int = 3) -> Data
 
 def _archived_records(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> DataFrame:
     """One row per record of the archived feature messages, with the named ``inputs``."""
-    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
-    decoded = decode_model_inputs(deliveries, inputs).select("message_id", "records")
-    return model_records(without_redeliveries(decoded))
+    messages = without_redeliveries(read_table(spark, data_dir, "feature_messages"))
+    return model_records(decode_model_inputs(messages, inputs).select("message_id", "records"))

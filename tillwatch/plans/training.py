@@ -31,7 +31,7 @@ from tillwatch.sources.tables import literal_table, read_table
 from tillwatch.workspace import output_folder
 
 # Row and card numbers would let a model learn individuals by heart, and a constant teaches nothing.
-_SERVED_INPUTS = tuple(n for n in SCORING_RECORD if n not in ("id", "cc_num", "time_duration"))
+SERVED_INPUTS = tuple(n for n in SCORING_RECORD if n not in ("id", "cc_num", "time_duration"))
 
 # The z-score orders rows exactly as the amount does, and would only take half its credit.
 _RANKED_INPUTS = ("amt", *(n for n in BATCH_FEATURES if n not in ("amt_zscore", "time_duration")))
@@ -162,11 +162,11 @@ def train_serving_model(
     train = labelled.where("split = 'train'")
     records = with_serving_features(train, statistics, encoders, "id", as_of_year)
     learner = classifiers.boosted_trees(iterations, max_depth)
-    booster = classifiers.fit_trees_on_rows(learner, records, _SERVED_INPUTS).stages[-1]
+    booster = classifiers.fit_trees_on_rows(learner, records, SERVED_INPUTS).stages[-1]
 
     def write_release(path: str) -> None:
         booster.save(f"{path}/booster")
-        stand_ins = dict.fromkeys(_SERVED_INPUTS, classifiers.MISSING)
+        stand_ins = dict.fromkeys(SERVED_INPUTS, classifiers.MISSING)
         trees = trees_of_saved_booster(spark, f"{path}/booster", stand_ins, booster.treeWeights)
         trees.write.parquet(f"{path}/model_trees.parquet")
         statistics.save(f"{path}/statistics")
@@ -220,7 +220,7 @@ def _train_and_predict(
     examples = training_examples(transactions, statistics).select(
         "id", "is_fraud", split_of("id").alias("split"), *MODEL_INPUTS
     )
-    cells = weighted_cells(examples, "split")
+    cells = classifiers.cells_for(classifier, examples, "split")
     model = classifiers.fit(classifier, cells.where("split = 'train'"))
     tested = classifiers.predict(model, cells.where("split = 'test'"))
     together(

@@ -18,7 +18,7 @@ from tillwatch.functions.features import is_usable, late_night
 from tillwatch.functions.numbers import flag, sigmoid, sum_where
 from tillwatch.functions.times import month_start
 from tillwatch.models import classifiers
-from tillwatch.models.cells import weighted_cells
+from tillwatch.models.cells import banded_cells, weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.operators.features import training_examples
@@ -115,7 +115,7 @@ def cross_validate_forest(
     transactions = read_table(spark, data_dir, "card_transactions")
     statistics = FeatureStatistics.fit(transactions)
     examples = training_examples(transactions, statistics)
-    cells = weighted_cells(examples, fold_of("id", folds).alias("fold"))
+    cells = banded_cells(examples, fold_of("id", folds).alias("fold"))
     settings = sorted(product(sizes, depths))
     trials = list(product(settings, range(folds)))
 

@@ -6,7 +6,9 @@ quote is a quote, and a backslash is ordinary text. The unnamed first field is t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import CLOCK_PATTERN, DATE_PATTERN
@@ -16,7 +18,8 @@ from tillwatch.sinks.tables import save_table
 from tillwatch.sources.tables import Pace, file_options, read_table
 
 HEADER_START = f",{TIME},"
-DIALECT = {"quote": '"', "escape": '"'}
+
+_PARSER_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "refused"}
 
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
@@ -63,21 +66,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     records = lines.where((line != "") & ~line.startswith(HEADER_START))
-    # One pattern clears nearly every line. Only the rest are examined field by field.
-    records = with_column_once(records, "_well_spelt", line.rlike(_WELL_SPELT_RECORD))
-    texts = F.from_csv(line, ddl(dict.fromkeys(TRANSACTION, "string")), DIALECT)
-    has_all_fields = F.col("_well_spelt") | line.rlike(_ANY_RECORD)
-    typed = with_column_once(records, "_text", F.when(has_all_fields, texts)).selectExpr(
-        "*", *(f"{_value(name, kind)} AS `{name}`" for name, kind in TRANSACTION.items())
-    )
-    invalid = " ".join(
-        f"WHEN {_is_invalid(name, kind)} THEN 'invalid {name}'"
-        for name, kind in TRANSACTION.items()
-        if kind != "string"
-    )
-    reason = F.expr(f"CASE WHEN _text IS NULL THEN 'not {len(TRANSACTION)} fields' {invalid} END")
-    return typed.withColumn("reason", reason).selectExpr(
-        "* EXCEPT (line, _well_spelt, _text, reason)", "nvl2(reason, line, NULL) AS line", "reason"
+    typed = F.from_csv(line, ddl({**TRANSACTION, "refused": "string"}), _PARSER_OPTIONS)
+    records = with_column_once(records, "_record", F.when(line.rlike(_WELL_SPELT_RECORD), typed))
+    judged = records.withColumn("reason", F.when(~_is_whole(F.col("_record")), _diagnosis()))
+    return judged.select(
+        *(name for name in lines.columns if name != "line"),
+        *(f"_record.{name}" for name in TRANSACTION),
+        F.when(F.col("reason").isNotNull(), line).alias("line"),
+        "reason",
     )
 
 
@@ -106,13 +102,28 @@ def _lines(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def _value(name: str, kind: str) -> str:
-    text = f"_text.`{name}`"
-    return f"IF({text} = '', NULL, {text})" if kind == "string" else f"try_cast({text} AS {kind})"
+def _is_whole(record: Column) -> Column:
+    """Whether a line was well spelt, and every value in it is real and within its type's range."""
+    doubles = (F.abs(record[name]) for name, kind in TRANSACTION.items() if kind == "double")
+    is_finite = F.greatest(F.lit(0.0), *doubles) < math.inf
+    return record.isNotNull() & record["refused"].isNull() & is_finite
+
+
+def _diagnosis() -> Column:
+    """What is wrong with a bad ``line``. Only those are examined field by field."""
+    faults = " ".join(
+        f"WHEN {_is_invalid(f'texts.`{name}`', kind)} THEN 'invalid {name}'"
+        for name, kind in TRANSACTION.items()
+        if kind != "string"
+    )
+    schema = ddl(dict.fromkeys(TRANSACTION, "string"))
+    texts = f"""from_csv(line, '{schema}', map('escape', '"'))"""
+    first_fault = F.expr(f"transform(array({texts}), texts -> CASE {faults} ELSE 'invalid' END)[0]")
+    has_all_fields = F.col("line").rlike(_ANY_RECORD)
+    return F.when(has_all_fields, first_fault).otherwise(f"not {len(TRANSACTION)} fields")
 
 
-def _is_invalid(name: str, kind: str) -> str:
-    text, value = f"_text.`{name}`", f"`{name}`"
-    misspelt = rf"NOT _well_spelt AND {text} NOT RLIKE r'\A{_SPELLING[kind]}\z'"
+def _is_invalid(text: str, kind: str) -> str:
+    value = f"try_cast({text} AS {kind})"
     out_of_range = f"abs({value}) = double('inf')" if kind == "double" else f"{value} IS NULL"
-    return f"({misspelt} OR {out_of_range}) AND {text} != ''"
+    return rf"{text} != '' AND ({text} NOT RLIKE r'\A{_SPELLING[kind]}\z' OR {out_of_range})"

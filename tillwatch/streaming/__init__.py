@@ -1,6 +1,6 @@
 """Structured Streaming jobs: the online path from a posted payment to a flagged history.
 
 Each job keeps its checkpoint beside its tables in ``output_dir``. Started again with the same
-folder it resumes where it stopped, and neither loses nor repeats a row. No job uses a watermark:
-messages come days out of order, and a late one still has to count.
+folder it resumes where it stopped, and neither loses nor repeats a row. No job sets a watermark on
+a message's own time: messages come days out of order, and a late one still has to count.
 """

@@ -44,9 +44,13 @@ def finish(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs read them. Spark recomputes what a lost executor held."""
+    """Keep ``rows`` while several outputs read them. Spark recomputes what a lost executor held.
+
+    The rows are computed first, since outputs that start side by side would each compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

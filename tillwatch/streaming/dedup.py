@@ -21,8 +21,8 @@ _PASSED = {
     "amt": "double",
 }
 
-# A transaction may recur at any time, so its number is never forgotten. RocksDB keeps that state
-# on disk, and with a changelog a batch uploads only the numbers that it adds.
+# A transaction may recur at any time, so by default its number is never forgotten. RocksDB keeps
+# that state on disk, and with a changelog a batch uploads only the numbers that it adds.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,31 +32,40 @@ _STATE_ON_DISK = {
 
 
 def dedup_transactions_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Pass one message per transaction, so that nothing is scored or alerted twice."""
     folder = output_folder(spark, output_dir)
-    finish(start_deduplication(stream_table(spark, data_dir, "raw_messages", pace), folder, pace))
+    messages = stream_table(spark, data_dir, "raw_messages", pace)
+    finish(start_deduplication(messages, folder, pace, forget_after))
     return AppendTable(spark, f"{folder}/passed", ddl(_PASSED)).read()
 
 
-def start_deduplication(messages: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_deduplication(
+    messages: DataFrame, folder: str, pace: Pace = Pace(), forget_after: str | None = None
+) -> StreamingQuery:
     """Start copying the first message of each transaction number to the topic ``passed``.
 
     A message that is unreadable or has no number goes to ``set_aside``, once.
+
+    Where repeats are known to stop after some time, ``forget_after``, such as '30 days', bounds the
+    state. That time counts from when the job met the number, so no late message is ever dropped.
     """
     has_number = F.col("trans_num").isNotNull()
     key = F.coalesce(
         F.concat(F.lit("t"), "trans_num"), F.concat(F.lit("m"), F.col("message_id").cast("string"))
     )
     keyed = decode_transactions(messages, ["trans_num", "amt"]).withColumn("key", key)
-    first_copies = _drop_nearby_repeats(keyed, "key").dropDuplicates(["key"])
+    first_copies = _first_of_each(keyed, "key", forget_after)
     reason = F.when(is_readable(), "no trans_num").otherwise(F.col("status"))
 
     def handle(firsts: DataFrame, batch: int) -> None:
+        # Computing the batch saves the state, even if a retry has nothing left to write.
         with cached(firsts):
-            # The state is saved as the batch is computed, even if a retry has nothing left to write.
-            firsts.count()
             append_tables(
                 folder,
                 batch,
@@ -68,6 +77,14 @@ def start_deduplication(messages: DataFrame, folder: str, pace: Pace = Pace()) -
         return start_batches(first_copies, handle, folder, pace)
 
 
+def _first_of_each(stream: DataFrame, key: str, forget_after: str | None) -> DataFrame:
+    thinned = _drop_nearby_repeats(stream, key)
+    if forget_after is None:
+        return thinned.dropDuplicates([key])
+    met = thinned.withColumn("met_at", F.current_timestamp()).withWatermark("met_at", forget_after)
+    return met.dropDuplicatesWithinWatermark([key])
+
+
 def _drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key in every few thousand rows, before they are shuffled.
 

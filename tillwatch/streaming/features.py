@@ -48,7 +48,7 @@ def derive_features_stream(
     """Run the feature job over the raw messages, and return the records that it published."""
     folder = output_folder(spark, output_dir)
     statistics, encoders = serving_inputs(spark, data_dir, folder, release_dir)
-    messages = stream_table(spark, data_dir, "raw_messages", pace)
+    messages = stream_table(spark, data_dir, "raw_messages", pace, spread=False)
     finish(start_feature_job(messages, statistics, encoders, folder, pace, as_of_year))
     topic = AppendTable(spark, f"{folder}/feature_messages", ddl(TABLES["feature_messages"]))
     published = decode_feature_messages(topic.read(), _REPORTED_FIELDS)

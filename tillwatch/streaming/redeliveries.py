@@ -8,7 +8,7 @@ into its own days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import Lookup, look_up
@@ -39,15 +39,14 @@ def once_per_message(handle: BatchHandler, folder: str) -> BatchHandler:
                 together(spark, lambda: page.append(ids, batch), lambda: handle(messages, batch))
                 return
             with cached(earlier) as repeated:
-                new = look_up(
-                    messages, Lookup(repeated, "message_id"), spread_by="message_id", how="left_anti"
-                )
+                seen = Lookup(repeated, "message_id")
+                new = look_up(messages, seen, spread_by=None, how="left_anti")
                 together(spark, lambda: page.append(ids, batch), lambda: handle(new, batch))
 
     return handle_deliveries
 
 
-def _publish_day():
+def _publish_day() -> Column:
     return F.unix_date(F.col("publish_time").cast("date")).alias("publish_day")
 
 
@@ -64,5 +63,4 @@ def _delivered_since(ledger: str, ids: DataFrame, oldest: int, batch: int) -> Da
         .where((F.col("batch") < batch) & (F.col("publish_day") >= oldest))
     )
     wanted = Lookup(ids.select("message_id"), "message_id")
-    found = look_up(entries, wanted, spread_by="batch", how="left_semi")
-    return found.select("message_id").distinct()
+    return look_up(entries, wanted, spread_by=None, how="left_semi").select("message_id").distinct()

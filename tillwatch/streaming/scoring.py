@@ -61,7 +61,7 @@ def score_messages_stream(
     """
     model = TreeModel.stored(spark, release_dir or data_dir)
     folder = output_folder(spark, output_dir)
-    messages = stream_table(spark, data_dir, "feature_messages", pace)
+    messages = stream_table(spark, data_dir, "feature_messages", pace, spread=False)
     finish(start_predictor(messages, model, folder, pace))
     return AppendTable(spark, f"{folder}/scores", ddl(_TREE_SCORES)).read()
 

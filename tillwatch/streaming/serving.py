@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models import classifiers
-from tillwatch.models.cells import weighted_cells
+from tillwatch.models.cells import banded_cells
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.merging import merge_transactions
@@ -89,7 +89,7 @@ def train_release(transactions: DataFrame, registry: ModelRegistry, version: int
     """Fit statistics and a forest on all usable rows, unless ``version`` is already published."""
     if not registry.has(version):
         statistics = FeatureStatistics.fit(transactions)
-        cells = weighted_cells(training_examples(transactions, statistics))
+        cells = banded_cells(training_examples(transactions, statistics))
         registry.publish(classifiers.fit(classifiers.random_forest(), cells), statistics, version)
 
 

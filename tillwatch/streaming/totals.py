@@ -58,7 +58,7 @@ def hourly_alert_rate_stream(
             F.count_if(is_alert).alias("alerts"),
             sum_where(is_alert, F.col("amt")).alias("alerted_amount"),
         )
-        stored = hourly.read(batch, only=among(added, "hour_start", "hour_start"))
+        stored = hourly.read(batch, only=among(added, "hour_start", spread_by=None))
         hourly.upsert(_summed(stored, added, "hour_start"), batch)
 
     results = decode_results(stream_table(spark, data_dir, "result_messages", pace))
@@ -86,7 +86,7 @@ def refresh_statistics_stream(
     is_overall = F.col("scope") == "all"
 
     def handle(payments: DataFrame, batch: int) -> None:
-        of_its_merchants = among(payments, "merchant", "merchant")
+        of_its_merchants = among(payments, "merchant", spread_by=None)
         stored = statistics.read(
             batch, only=lambda rows: of_its_merchants(rows).unionByName(rows.where(is_overall))
         )
