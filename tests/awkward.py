@@ -80,7 +80,10 @@ _TREES = [
     _stump("uncommon_merchant", 1.0, 1, 0.0, 0.25),
 ]
 
-_LINEAR_MODELS = [("flags", -1.0, (0.0, 1.0, 1.0, 1.0)), ("amount", -2.5, (0.125, -1.0, 0.5, 1e-07))]
+_LINEAR_MODELS = [
+    ("flags", -1.0, (0.0, 1.0, 1.0, 1.0)),
+    ("amount", -2.5, (0.125, -1.0, 0.5, 1e-07)),
+]
 
 
 class _Draw(random.Random):
@@ -99,13 +102,15 @@ class _Draw(random.Random):
 
     def transaction(self):
         clock = timedelta(hours=self.choice([0, 2, 5, 6, 11, 12, 17, 18, 20, 21, 23]), minutes=30)
+        texts = [name for name, kind in PAYMENT.items() if kind == "string"]
+        odd_amounts = (0.0, -0.0, -8.5, 900.0, None)
         return {
-            **{name: self.hot_or(self.choice(TEXTS)) for name, t in PAYMENT.items() if t == "string"},
+            **{name: self.hot_or(self.choice(TEXTS)) for name in texts},
             TIME: self.rarely(self.choice(DAYS) + clock, None),
             "cc_num": self.rarely(9_999_000_000_000_001 + self.randrange(9), None),
             "merchant": self.hot_or(self.choice([*TEXTS, *"abcdefghijklmn"])),
             "gender": self.rarely(self.choice("FM"), "m", "", None),
-            "amt": self.rarely(self.choice([5.25, 19.99, 20.0, 75.5]), 0.0, -0.0, -8.5, 900.0, None),
+            "amt": self.rarely(self.choice([5.25, 19.99, 20.0, 75.5]), *odd_amounts),
             "zip": self.rarely(self.randrange(1000), None),
             "lat": self.rarely(self.uniform(-90, 90), None),
             "city_pop": self.rarely(self.randrange(9000), 2**31 - 1, -(2**31), None),
@@ -175,6 +180,7 @@ class _Draw(random.Random):
 
     def topic(self, count, payload):
         messages = [
-            {"message_id": n, "publish_time": self.arrival(), "data": payload()} for n in range(count)
+            {"message_id": n, "publish_time": self.arrival(), "data": payload()}
+            for n in range(count)
         ]
         return messages + self.choices(messages, k=count // 4) + [messages[0]] * (count // 2)

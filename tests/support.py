@@ -61,7 +61,7 @@ def pushed(payload):
 
 
 class Arrivals:
-    """A copy of a data folder in which the ``streamed`` tables arrive shuffled, in several files."""
+    """A copy of a data folder whose ``streamed`` tables arrive shuffled, in several files."""
 
     def __init__(self, source, folder, streamed, files=3):
         self.path = str(folder)

@@ -37,12 +37,12 @@ def test_each_transaction_passes_once_across_a_stop(spark, awkward_data, tmp_pat
 
 
 def test_a_forgotten_transaction_passes_again(spark, tmp_path):
-    topic = tmp_path / "raw_messages.parquet"
-    for message_id, number in enumerate(["first", "second", "first"]):
-        message = {"message_id": message_id, "publish_time": 0, "data": pushed({"trans_num": number})}
-        (topic / str(message_id)).mkdir(parents=True)
-        write_tables(topic / str(message_id), raw_messages=[message])
-        passed = dedup_transactions_stream(spark, str(tmp_path), f"{tmp_path}/out", Pace(), "1 second")
+    topic, out = tmp_path / "raw_messages.parquet", f"{tmp_path}/out"
+    for n, number in enumerate(["first", "second", "first"]):
+        message = {"message_id": n, "publish_time": 0, "data": pushed({"trans_num": number})}
+        (topic / str(n)).mkdir(parents=True)
+        write_tables(topic / str(n), raw_messages=[message])
+        passed = dedup_transactions_stream(spark, str(tmp_path), out, forget_after="1 second")
         time.sleep(1)
     assert passed.count() == 3
 
@@ -74,4 +74,4 @@ def test_kafka_records_become_messages_and_back(spark):
     messages = kafka.from_kafka_records(records, "result_messages")
     assert len({row.message_id for row in messages.collect()}) == 4
     assert {row[1:] for row in messages.collect()} == {(datetime(2024, 3, 10, 2, 30), "é")}
-    assert {bytes(row.value) for row in kafka.to_kafka_records(messages).collect()} == {"é".encode()}
+    assert {row.value for row in kafka.to_kafka_records(messages).collect()} == {"é".encode()}

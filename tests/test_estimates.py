@@ -74,7 +74,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, data):
 def test_heavy_merchants_are_all_found_and_light_ones_left_out(spark, data):
     named = [row for row in table_rows(data, "card_transactions") if row["merchant"] is not None]
     estimated = estimates.approx_heavy_merchants(spark, data).collect()
-    for population, rows in {"all": named, "fraud": [r for r in named if r["is_fraud"] == 1]}.items():
+    frauds = [row for row in named if row["is_fraud"] == 1]
+    for population, rows in {"all": named, "fraud": frauds}.items():
         counts = Counter(row["merchant"] for row in rows)
         found = {row.merchant: row for row in estimated if row.population == population}
         assert {name for name in counts if counts[name] >= 0.005 * len(rows)} <= set(found)
@@ -88,7 +89,7 @@ def test_monthly_auc_is_within_two_thousandths(spark, data):
                    FROM ({SCORED_CASES}) GROUP BY 1"""
     expected = {}
     for month, labels, scores in map(dict.values, run_sql(by_month, data).to_pylist()):
-        auc = pytest.approx(pairwise_auc(labels, scores), abs=0.002) if {*labels} == {0, 1} else None
-        expected[month] = (labels.count(1), labels.count(0), auc)
+        auc = pairwise_auc(labels, scores) if set(labels) == {0, 1} else None
+        expected[month] = (labels.count(1), labels.count(0), pytest.approx(auc, abs=0.002))
     estimated = estimates.approx_auc_by_month(spark, data).collect()
     assert {row.month_start: row[1:] for row in estimated} == expected

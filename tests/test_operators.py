@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -53,12 +54,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
 
 
 def test_running_sums_divide_a_hot_group_among_tasks(spark, as_if_large):
-    sums = running.preceding_sums(skewed(spark), ["key"], [F.asc("id")], {"sum": "id"}, {"all": "id"})
+    rows, hot_ids = skewed(spark), range(0, ROWS, 3)
+    sums = running.preceding_sums(rows, ["key"], [F.asc("id")], {"before": "id"}, {"total": "id"})
     assert largest_share_of_a_task(sums) < 0.2
+    *before, total = accumulate(hot_ids, initial=0)
     for row in sums.collect():
-        before = row.id // 3
-        hot = (3 * before * (before - 1) // 2, sum(range(0, ROWS, 3)) if row.id < 9 else row.all)
-        assert (row.sum, row.all) == (hot if row.key == 0 else (0, row.id))
+        expected = (before[row.id // 3], total) if row.key == 0 else (0, row.id)
+        assert (row.before, row.total) == expected
 
 
 def test_next_event_is_the_earliest_at_or_after_each_row(spark, as_if_large):
@@ -104,7 +106,8 @@ def test_codes_equal_those_of_mllib_and_decode_again(spark, as_if_large, tmp_pat
 
 
 def test_area_under_roc_equals_that_of_mllib(spark, as_if_large):
-    cases = skewed(spark).selectExpr("int(hash(id) % 9000 > 8000 - key) AS is_fraud", "key / 7 AS score")
+    label = "int(hash(id) % 9000 > 8000 - key) AS is_fraud"
+    cases = skewed(spark).selectExpr(label, "key / 7 AS score")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_fraud")
     expected = evaluator.setNumBins(0).evaluate(cases)
     assert metrics.area_under_roc(cases).first().auc == pytest.approx(expected)

@@ -13,20 +13,24 @@ from pyspark.ml.linalg import Vectors
 from tests.support import (
     Arrivals,
     assert_matches_sql,
+    pairwise_auc,
+    pushed,
     run_sql,
     stopping_at,
     table_rows,
     write_tables,
     written,
 )
-from tillwatch.models.classifiers import MISSING
+from tillwatch.models.classifiers import predict
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.models.training_sets import MISSING
 from tillwatch.operators.duckdb_sql import with_flags
 from tillwatch.plans import scoring, training
 from tillwatch.plans.duckdb_sql import SCORING_RECORDS
-from tillwatch.schemas import MODEL_INPUTS
+from tillwatch.plans.features import feature_matrix
+from tillwatch.schemas import FLAGS, MODEL_INPUTS
 from tillwatch.sources.duckdb_sql import FEATURE_RECORDS, TRANSACTION_MESSAGES
-from tillwatch.sources.tables import Pace
+from tillwatch.sources.tables import Pace, read_table
 from tillwatch.streaming import end_to_end, serving
 from tillwatch.streaming.scoring import score_messages_stream
 
@@ -57,8 +61,10 @@ def path_through(nodes, record):
     path = [0]
     while (node := nodes[path[-1]])["leaf"] is None:
         value = record.get(node["feature"])
-        branch = "missing" if value is None else "below" if value < node["threshold"] else "not_below"
-        path.append(node[branch])
+        if value is None:
+            path.append(node["missing"])
+        else:
+            path.append(node["below" if value < node["threshold"] else "not_below"])
     return path
 
 
@@ -78,17 +84,27 @@ def test_saved_forest_scores_each_message_once_across_a_stop(spark, awkward_data
     expected = {row.message_id: row.probability[1] for row in walked.collect()}
     assert {row.message_id: row.probability for row in scores.collect()} == expected
     handled = [*expected, *(row["message_id"] for row in written(tmp_path / "quarantine"))]
-    assert sorted(handled) == sorted({m["message_id"] for m in table_rows(awkward_data, "raw_messages")})
+    delivered = {row["message_id"] for row in table_rows(awkward_data, "raw_messages")}
+    assert sorted(handled) == sorted(delivered)
+
+
+def test_served_probabilities_hold_for_every_combination_of_flags(spark, data_root, tmp_path):
+    folder, registry = str(data_root / "sf0.1"), ModelRegistry(spark, str(tmp_path))
+    serving.train_release(read_table(spark, folder, "card_transactions"), registry, version=0)
+    scored = predict(registry.newest().model, feature_matrix(spark, folder))
+    means = scored.groupBy(*FLAGS).avg("probability", "is_fraud").collect()
+    assert len(means) == 8
+    assert [row[-2] for row in means] == pytest.approx([row[-1] for row in means], abs=0.06)
 
 
 def test_scorer_switches_to_a_model_that_learnt_from_corrected_labels(spark, tmp_path):
-    amounts = [10.0, 500.0] * 50
-    history = [{"id": n, "trans_num": f"t{n}", "amt": a, "is_fraud": 0} for n, a in enumerate(amounts)]
+    amounts = list(enumerate([10.0, 500.0] * 50))
+    history = [{"id": n, "trans_num": f"t{n}", "amt": a, "is_fraud": 0} for n, a in amounts]
     corrections = [
         {"line_id": n, "file_name": "july.csv", "line": f"0,,,,,{a}{',' * 13}t{n},,,,{int(a > 99)}"}
-        for n, a in enumerate(amounts)
+        for n, a in amounts
     ]
-    posted = [{"message_id": n, "publish_time": 0, "data": "eyJhbXQiOjUwMH0="} for n in range(20)]
+    posted = [{"message_id": n, "publish_time": 0, "data": pushed({"amt": 500})} for n in range(20)]
     source = write_tables(
         tmp_path, card_transactions=history, export_lines=corrections, raw_messages=posted
     )
@@ -111,10 +127,14 @@ def test_retrained_trees_are_served_as_mllib_would_score_them(spark, medium_data
     predicted = training.train_serving_model(spark, medium_data, str(tmp_path)).toPandas()
     test = predicted[predicted.split == "test"]
     assert (test.prediction == test.is_fraud).mean() > 1 - test.is_fraud.mean()
+    (metrics,) = written(tmp_path / "test_metrics")
+    assert metrics["tp"] == (test.prediction & test.is_fraud).sum()
 
     release = f"{tmp_path}/release/version=0"
     booster = GBTClassificationModel.load(f"{release}/booster")
     records = run_sql(SCORING_RECORDS, medium_data).to_pandas().merge(test, on="id")
+    by_amount = pairwise_auc(records.is_fraud, records.amt.fillna(0))
+    assert pairwise_auc(records.is_fraud, records.probability) > by_amount + 0.02
     inputs = records[list(training.SERVED_INPUTS)]
     assert inputs.isna().any(axis=None)
     vectors = [(Vectors.dense(row),) for row in inputs.fillna(MISSING).to_numpy()]
@@ -131,7 +151,8 @@ def test_a_missing_model_is_reported_before_any_message_is_read(spark, tmp_path)
         score_messages_stream(spark, data, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
     trees = [{"tree_id": 0, "nodes": [{"leaf": 1.0}]}]
-    write_tables(tmp_path, model_trees=trees, label_encoders=[{"column_name": "job", "classes": []}])
+    encoders = [{"column_name": "job", "classes": []}]
+    write_tables(tmp_path, model_trees=trees, label_encoders=encoders)
     with pytest.raises(ValueError, match="merchant, category, gender, city, state$"):
         scoring.score_table_with_trees(spark, data)
 
@@ -143,7 +164,7 @@ def test_a_pickled_model_scores_every_record(spark, awkward_data, tmp_path):
         (*key, float(record["amt"] >= 20) if "amt" in record else 0.25)
         for key, record in sent_records(awkward_data).items()
     ]
-    assert sorted(scores.select("message_id", "record_no", "probability").collect()) == sorted(expected)
+    assert sorted((*row[:2], row.probability) for row in scores.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])

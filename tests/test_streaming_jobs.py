@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import Arrivals, assert_matches_sql, stopping_at
+from tillwatch.schemas import TOPICS
 from tillwatch.sources.tables import Pace
 from tillwatch.streaming import (
     alerts,
@@ -16,7 +17,7 @@ from tillwatch.streaming import (
 )
 from tillwatch.streaming import duckdb_sql as sql
 
-STREAMED = ("inlet_requests", "raw_messages", "feature_messages", "result_messages", "alert_messages")
+STREAMED = ("inlet_requests", *TOPICS)
 
 # Each job's statement, and one of the writes of its second batch.
 JOBS = {

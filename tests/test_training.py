@@ -121,7 +121,8 @@ def test_batch_trainer_compares_three_models_on_one_split(spark, medium_data, tm
     report = training.train_and_compare_models(spark, medium_data, str(tmp_path)).toPandas()
     exported = run_sql(LOADED_EXPORTS, medium_data).to_pandas()
     assert sorted(report.model) == ["boosted_trees", "linear_svm", "random_forest"]
-    assert set(report.usable_rows) == {(exported.amt.notna() & exported.is_fraud.isin([0, 1])).sum()}
+    is_usable = exported.amt.notna() & exported.is_fraud.isin([0, 1])
+    assert set(report.usable_rows) == {is_usable.sum()}
     assert (report.train_rows + report.test_rows == report.usable_rows).all()
     assert (report.tn + report.fp + report.fn + report.tp == report.test_rows).all()
     assert (report.tp + report.fn).nunique() == 1
@@ -218,4 +219,5 @@ def test_backtest_refits_everything_on_earlier_months(spark, request, data):
         counts = len(past), len(labels), labels.sum()
         expected[month.start_time.date()] = pytest.approx((*counts, *measures), rel=1e-5)
 
-    assert {row[0]: row[1:] for row in tuning.backtest_by_month(spark, folder).collect()} == expected
+    tested = tuning.backtest_by_month(spark, folder).collect()
+    assert {row.month_start: row[1:] for row in tested} == expected

@@ -50,7 +50,7 @@ def test_csv_files_are_loaded_and_each_bad_line_is_told_its_fault(spark, tmp_pat
     (row,) = loaded.select(*TRANSACTION).collect()
     assert row.asDict() == dict.fromkeys(TRANSACTION) | good
     reasons = [row["reason"] for row in written(tmp_path / "exports/version=0/status=quarantined")]
-    assert Counter(reasons) == Counter([*(f"invalid {name}" for name, _ in faults), "not 23 fields"])
+    assert sorted(reasons) == [*sorted(f"invalid {name}" for name, _ in faults), "not 23 fields"]
 
 
 def test_cleaning_accounts_for_every_row_and_is_done_in_one_go(spark, awkward_data, tmp_path):
@@ -132,7 +132,7 @@ def test_predictor_publishes_each_record_whole_and_frauds_twice(spark, awkward_d
         return {**record, "time_duration": 5, "predictions": score.predictions}
 
     def canonical(records):
-        return Counter(json.dumps({**record, "probability": 0}, sort_keys=True) for record in records)
+        return Counter(json.dumps(row | {"probability": 0}, sort_keys=True) for row in records)
 
     results = by_id(written(tmp_path / "result_messages"), "message_id", "data")
     assert canonical(map(json.loads, results.values())) == canonical(map(expected, scores))

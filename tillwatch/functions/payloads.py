@@ -11,11 +11,12 @@ def base64_bytes(text: Column) -> Column:
 
     Spark's decoder skips white space and does without padding. Either shows in the length.
     """
-    decoded = F.try_to_binary(text, F.lit("base64"))
     padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
     length = F.octet_length(text)
-    exact = (length % 4 == 0) & (F.octet_length(decoded) + padding == length / 4 * 3)
-    return F.when(exact, decoded)
+    expected = F.when(length % 4 == 0, length / 4 * 3 - padding)
+    # As an array of one, the bytes are checked and returned without being decoded twice.
+    decoded = F.array(F.try_to_binary(text, F.lit("base64")))
+    return F.get(F.filter(decoded, lambda data: F.octet_length(data) == expected), 0)
 
 
 def base64_text(text: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -16,40 +14,19 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag, sigmoid
-from tillwatch.models.cells import (
-    AMOUNT_BIN,
-    amount_bins,
-    banded_cells,
-    in_pieces,
-    merged,
-    weighted_cells,
-)
+from tillwatch.models import training_sets
+from tillwatch.models.cells import AMOUNT_BIN, banded_cells, weighted_cells
 from tillwatch.models.linear import LinearModel
 from tillwatch.operators.splitting import DEFAULT_SEED
-from tillwatch.schemas import FLAGS, MODEL_INPUTS
+from tillwatch.schemas import FLAGS
 from tillwatch.sources.tables import literal_table
-from tillwatch.workspace import materialize
 
-_TREES = (RandomForestClassifier, GBTClassifier)
-_BINNED_INPUTS = (AMOUNT_BIN, *FLAGS)
 _COLUMNS = {"labelCol": "is_fraud", "weightCol": "weight"}
 
-# MLlib's trees take no nulls. This stands in for them, below every real value of every input.
-MISSING = -1e15
-
-# Declaring the classes saves MLlib a pass, and keeps both even if the data shows only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-# A forest makes a few heavy passes. The others make hundreds, each paying to launch its tasks.
-_MIN_FOREST_ROWS_PER_TASK = 2_500
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 2_000_000
-
 
 def random_forest(num_trees: int = 100, max_depth: int = 5) -> RandomForestClassifier:
     return RandomForestClassifier(
@@ -73,28 +50,17 @@ def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
 
 def cells_for(classifier: Estimator, examples: DataFrame, *keys: str | Column) -> DataFrame:
     """The fewest cells that ``classifier`` learns from and predicts just as it would the rows."""
-    return (banded_cells if isinstance(classifier, _TREES) else weighted_cells)(examples, *keys)
+    is_trees = isinstance(classifier, (RandomForestClassifier, GBTClassifier))
+    return banded_cells(examples, *keys) if is_trees else weighted_cells(examples, *keys)
 
 
 def fit(classifier: Estimator, cells: DataFrame) -> PipelineModel:
     """Fit on weighted cells of the four inputs. The model takes plain rows with those inputs."""
-    if not isinstance(classifier, _TREES):
-        return _fit(classifier, merged(cells), MODEL_INPUTS)
-    bins = amount_bins(cells, classifier.getMaxBins())
-    # Without their metadata the bins are numbers in order, and not categories.
-    examples = merged(bins.transform(cells).withMetadata(AMOUNT_BIN, {}), _BINNED_INPUTS)
     if isinstance(classifier, RandomForestClassifier):
-        # MLlib draws its samples by position, so these cells, 16 per bin at most, are put in order.
-        examples = in_pieces(examples.coalesce(1).sortWithinPartitions(*examples.columns))
-    return PipelineModel([bins, *_fit(classifier, examples, _BINNED_INPUTS).stages])
-
-
-def fit_trees_on_rows(
-    classifier: Estimator, rows: DataFrame, inputs: Sequence[str]
-) -> PipelineModel:
-    """Fit on rows with too many ``inputs`` to form cells. A null is learnt as ``MISSING``."""
-    values = (f"coalesce(double(`{name}`), {MISSING}D) AS `{name}`" for name in inputs)
-    return _fit(classifier, rows.selectExpr(*values, "is_fraud", "1 AS weight"), inputs)
+        return training_sets.for_forests(cells).fit(classifier)
+    if isinstance(classifier, GBTClassifier):
+        return training_sets.for_boosting(cells).fit(classifier)
+    return training_sets.for_linear_models(cells).fit(classifier)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -117,27 +83,11 @@ def _with_tree_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Walk the trees once for each combination of bin and flags, and look the rows up in that."""
     bins, assembler, trees = model.stages
     combinations = list(product(range(len(bins.getSplits()) - 1), *[(0, 1)] * len(FLAGS)))
-    grid = literal_table(rows.sparkSession, combinations, dict.fromkeys(_BINNED_INPUTS, "int"))
+    fields = dict.fromkeys(training_sets.BINNED_INPUTS, "int")
+    grid = literal_table(rows.sparkSession, combinations, fields)
     position = reduce(lambda so_far, name: 2 * so_far + F.col(name), FLAGS, F.col(AMOUNT_BIN))
     walked = trees.transform(assembler.transform(grid))
     outcomes = dict(walked.select(position, "probability").collect())
     table = F.expr(f"array({', '.join(f'{outcomes[key][1]}D' for key in sorted(outcomes))})")
     probability = table[position.cast("int")].alias("probability")
     return bins.transform(rows).select(*rows.columns, probability)
-
-
-def _fit(classifier: Estimator, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
-    stored = materialize(examples)
-    count = stored.count()
-    if not count:
-        raise ValueError("There are no labelled rows to learn from")
-    tasks = _tasks(classifier, count, stored.sparkSession.sparkContext.defaultParallelism)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    vectors = assembler.transform(stored.repartition(tasks)).withMetadata("is_fraud", _TWO_CLASSES)
-    return PipelineModel([assembler, classifier.fit(vectors)])
-
-
-def _tasks(classifier: Estimator, rows: int, cores: int) -> int:
-    is_forest = isinstance(classifier, RandomForestClassifier)
-    worthwhile = rows / (_MIN_FOREST_ROWS_PER_TASK if is_forest else _MIN_ROWS_PER_TASK)
-    return math.ceil(max(min(worthwhile, cores), rows / _MAX_ROWS_PER_TASK))

@@ -25,7 +25,7 @@ def score_with_model_file(records: DataFrame, path: str, inputs: Sequence[str])
     model_bytes = spark.sparkContext.broadcast(_read_model(spark, path))
     is_onnx = path.endswith(".onnx")
 
-    # The loaders are nested so that they travel with the task; executors need not have this package.
+    # Nested, the loaders travel with the task, and executors need not have this package.
     def load_onnx():
         import onnxruntime
 

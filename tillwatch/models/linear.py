@@ -36,7 +36,7 @@ class LinearModel:
 def stored_linear_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
     rows = collect_model(read_table(spark, data_dir, "linear_models"), "models", MAX_MODELS)
     return [
-        LinearModel(row.model_name, row.intercept, {name: row[f"w_{name}"] for name in MODEL_INPUTS})
+        LinearModel(row.model_name, row.intercept, {key: row[f"w_{key}"] for key in MODEL_INPUTS})
         for row in rows
     ]
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import log_loss, sum_where
-from tillwatch.models.cells import merged
-from tillwatch.models.classifiers import fit, logistic_regression
+from tillwatch.models.classifiers import logistic_regression
 from tillwatch.models.linear import LinearModel
+from tillwatch.models.training_sets import TrainingSet
 
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-10
@@ -35,21 +35,21 @@ class LogisticFit:
         return F.try_divide(sum_where(where, weight * loss), sum_where(where, weight))
 
 
-def fit_logistic(cells: DataFrame, penalty: float) -> LogisticFit | None:
+def fit_logistic(examples: TrainingSet, penalty: float) -> LogisticFit | None:
     """Fit to convergence; ``None`` unless both labels occur, as there is no optimum then.
 
     The fit minimises the mean log loss plus ``penalty / 2`` times the sum of each squared weight
     times its input's sample variance. The intercept is free, and a constant input gets weight 0.
     """
     weight = F.col("weight").cast("double")
-    rows, squares, both_labels = merged(cells).agg(
+    rows, squares, both_labels = examples.vectors.agg(
         F.sum(weight), F.sum(weight * weight), F.min("is_fraud") < F.max("is_fraud")
-    ).collect()[0]
+    ).first()
     if not both_labels:
         return None
     # MLlib divides a weighted variance by rows - squares / rows, and the rows' own by rows - 1.
     regression = logistic_regression(penalty * (rows - squares / rows) / (rows - 1))
-    pipeline = fit(regression.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE), cells)
+    pipeline = examples.fit(regression.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE))
     model = pipeline.stages[-1]
     summary = model.summary
     return LogisticFit(

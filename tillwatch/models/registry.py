@@ -1,4 +1,4 @@
-"""Saved models. Each save is a new version that appears whole, so serving never sees half of one."""
+"""Saved models. Each save is a new version, which serving sees whole or not at all."""
 
 from __future__ import annotations
 

@@ -81,7 +81,8 @@ def tree_margins(records: str, key: str) -> str:
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED (
         SELECT {key}, feature,
-               if(feature = 'time_duration', 5, {json_field("record", "feature", "double")}) AS value
+               if(feature = 'time_duration', 5,
+                  {json_field("record", "feature", "double")}) AS value
         FROM ({records}), (SELECT DISTINCT unnest(nodes).feature AS feature FROM model_trees)
     ), nodes AS MATERIALIZED (
         SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, max_depth := 2)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sum_where
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.running import preceding_sums
 from tillwatch.operators.statistics import amount_features, is_uncommon
@@ -20,7 +21,11 @@ def with_past_features(transactions: DataFrame) -> DataFrame:
     other, however many they are. Payments without a time are left out.
     """
     timed = transactions.where(F.col(TIME).isNotNull())
-    pasts = together(timed.sparkSession, lambda: _amounts(timed), lambda: _merchant_rows(timed))
+    pasts = together(
+        timed.sparkSession,
+        lambda: Lookup(materialize(past_amounts(timed, TIME)), TIME),
+        lambda: Lookup(materialize(_past_merchant_rows(timed)), "merchant", TIME),
+    )
     return look_up(timed, *pasts, spread_by="id").withColumns(
         {
             **amount_features(F.col("past_mean"), F.col("past_stddev")),
@@ -29,30 +34,30 @@ def with_past_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _amounts(timed: DataFrame) -> Lookup:
+def past_amounts(rows: DataFrame, time: str, weight: Column | int = 1) -> DataFrame:
+    """For each ``time``, the number, mean and sample deviation of all strictly earlier amounts."""
     # Amounts are summed as distances from one of the earliest, which every past contains. That
     # keeps sums of squares from cancelling, and gives equal amounts a deviation of exactly zero.
-    earliest = timed.where(F.col("amt").isNotNull()).agg(F.min(F.struct(TIME, "amt")).amt)
-    origin = earliest.collect()[0][0] or 0.0
+    has_amount = F.col("amt").isNotNull()
+    origin = rows.where(has_amount).agg(F.min(F.struct(time, "amt")).amt).first()[0] or 0.0
     distance = F.col("amt") - origin
-    moments = timed.groupBy(TIME).agg(
-        F.count("amt").alias("amounts"),
-        F.sum(distance).alias("total"),
-        F.sum(distance * distance).alias("squares"),
+    moments = rows.groupBy(time).agg(
+        sum_where(has_amount, F.lit(weight)).alias("amounts"),
+        F.sum(weight * distance).alias("total"),
+        F.sum(weight * distance * distance).alias("squares"),
     )
     sums = {f"past_{name}": name for name in ("amounts", "total", "squares")}
     count, total, squares = map(F.col, sums)
     spread = F.greatest(squares - total * F.try_divide(total, count), F.lit(0.0))
-    past = preceding_sums(moments, [], [F.asc(TIME)], sums).select(
-        TIME,
+    return preceding_sums(moments, [], [F.asc(time)], sums).select(
+        time,
         count,
         (origin + F.try_divide(total, count)).alias("past_mean"),
         F.when(count > 1, F.sqrt(spread / (count - 1))).alias("past_stddev"),
     )
-    return Lookup(materialize(past), TIME)
 
 
-def _merchant_rows(timed: DataFrame) -> Lookup:
+def _past_merchant_rows(timed: DataFrame) -> DataFrame:
     moments = timed.where(F.col("merchant").isNotNull()).groupBy("merchant", TIME).count()
     past = preceding_sums(moments, ["merchant"], [F.asc(TIME)], {"past_merchant_rows": "count"})
-    return Lookup(materialize(past.drop("count")), "merchant", TIME)
+    return past.drop("count")

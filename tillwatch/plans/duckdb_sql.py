@@ -188,10 +188,12 @@ FROM (
                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 CARD_VELOCITY = """
-WITH timed AS (SELECT *, floor(epoch(trans_date_trans_time))::BIGINT AS second FROM card_transactions),
-pairs AS (
+WITH timed AS (
+    SELECT *, floor(epoch(trans_date_trans_time))::BIGINT AS second FROM card_transactions
+), pairs AS (
     SELECT t.id, t.second - e.second AS ago, e.amt
-    FROM timed t LEFT JOIN timed e ON e.cc_num = t.cc_num AND t.second - e.second BETWEEN 1 AND 86400
+    FROM timed t
+    LEFT JOIN timed e ON e.cc_num = t.cc_num AND t.second - e.second BETWEEN 1 AND 86400
     WHERE t.cc_num IS NOT NULL AND t.second IS NOT NULL
 )
 SELECT id, v.* EXCLUDE (id), is_fraud

@@ -95,8 +95,8 @@ def cheapest_alert_threshold(
 ) -> DataFrame:
     """Choose the alert threshold that saves the most money, for each cost of handling an alert.
 
-    ``saving`` is the amount of the frauds caught, less the cost of all alerts. Where it is negative,
-    no threshold pays. Of equally good thresholds the highest wins.
+    ``saving`` is the amount of the frauds caught, less the cost of all alerts. Where it is
+    negative, no threshold pays. Of equally good thresholds the highest wins.
     """
     by_score = (
         scored_cases(spark, data_dir)
@@ -138,7 +138,7 @@ def probability_calibration(spark: SparkSession, data_dir: str, bands: int = 10)
 
 
 def compare_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored linear classifiers on the history by confusion counts, accuracy and AUC."""
+    """Compare the stored linear models on the history by confusion counts, accuracy and AUC."""
     models = stored_linear_models(spark, data_dir)
     cells = weighted_cells(training_examples(read_table(spark, data_dir, "card_transactions")))
     cases = score_with_each(cells, models).withColumnRenamed("margin", "score")
@@ -185,7 +185,8 @@ def scored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cases(spark: SparkSession, data_dir: str, field: str, name: str) -> DataFrame:
     order = ["publish_time", "message_id"]
-    results = decode_results(read_table(spark, data_dir, "result_messages", spread=True))
+    messages = read_table(spark, data_dir, "result_messages", spread=True)
+    results = decode_results(messages, "trans_num", field)
     answers = results.select("trans_num", *order, F.col(field).alias(name)).dropna()
     latest = materialize(latest_per_key(answers, ["trans_num"], order).drop(*order))
     labelled = read_table(spark, data_dir, "card_transactions").where("is_fraud IN (0, 1)")

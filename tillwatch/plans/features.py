@@ -182,7 +182,7 @@ def split_train_test(
 
 
 def merchant_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the dictionary ``merchant_counts``: each merchant's rows, and whether it is uncommon."""
+    """Build the table ``merchant_counts``: each merchant's rows, and whether it is uncommon."""
     transactions = read_table(spark, data_dir, "card_transactions")
     counts = transactions.groupBy("merchant").agg(F.count("*").alias("transactions"))
     uncommon = is_uncommon(F.col("merchant"), F.col("transactions"))

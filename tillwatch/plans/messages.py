@@ -50,7 +50,8 @@ def decode_push_messages(
     messages = deliveries.groupBy(*MESSAGE).agg(F.count("*").alias("deliveries"))
     decoded = decode_transactions(messages, PAYMENT)
     landed = decoded.withColumn("payload", F.when(~is_readable(), F.col("data"))).drop("data")
-    return save_table(landed, f"{output_folder(spark, output_dir)}/decoded_messages").drop("payload")
+    saved = save_table(landed, f"{output_folder(spark, output_dir)}/decoded_messages")
+    return saved.drop("payload")
 
 
 def unpack_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,8 @@ def unpack_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A message without records still gives a row, with ``record_no`` -1. Its ``records`` is 0 if it
     held an empty array, and null if it was unreadable.
     """
-    deliveries = read_table(spark, data_dir, "feature_messages", spread=True)
-    decoded = decode_feature_messages(deliveries, _AUDITED_FIELDS).select("message_id", "records")
-    unpacked = without_redeliveries(decoded).select(
+    messages = without_redeliveries(read_table(spark, data_dir, "feature_messages"))
+    unpacked = decode_feature_messages(messages, _AUDITED_FIELDS).select(
         "message_id",
         F.array_size("records").alias("length"),
         F.posexplode_outer("records").alias("position", "record"),

@@ -12,13 +12,11 @@ from tillwatch.functions.payloads import is_empty
 from tillwatch.operators.encoding import LabelCodes, codes_by_frequency, label_counts
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.statistics import FeatureStatistics
-from tillwatch.schemas import LABEL_COLUMNS, MODEL_INPUTS, TIME
+from tillwatch.schemas import LABEL_COLUMNS, MODEL_INPUTS, TIME, TOPICS
 from tillwatch.sources.messages import decode_transactions, is_readable, without_redeliveries
 from tillwatch.sources.tables import read_table
 from tillwatch.workspace import materialize
 
-TOPICS = ("raw_messages", "feature_messages", "result_messages", "alert_messages")
-
 # A band that is empty on one side counts with this share, which keeps the logarithm finite.
 _LEAST_SHARE = 1e-4
 

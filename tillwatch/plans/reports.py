@@ -86,8 +86,8 @@ def top_fraud_merchants_per_state(spark: SparkSession, data_dir: str, places: in
     ranked = defrauded.withColumn("place", F.row_number().over(ranking))
     by_state = defrauded.groupBy("state").agg(F.sum("frauds").alias("state_frauds"))
     by_merchant = counts.groupBy("merchant").agg(F.sum("transactions").alias("merchant_rows"))
-    top = ranked.where(F.col("place") <= places).join(by_state, "state").join(by_merchant, "merchant")
-    return top.select(
+    top = ranked.where(F.col("place") <= places).join(by_state, "state")
+    return top.join(by_merchant, "merchant").select(
         "state",
         "place",
         "merchant",

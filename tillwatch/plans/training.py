@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import DEFAULT_AS_OF_YEAR, batch_features, is_labelled
-from tillwatch.models import classifiers
+from tillwatch.models import classifiers, training_sets
 from tillwatch.models.cells import weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
@@ -46,7 +46,7 @@ _COMPARISON = {
 def train_and_compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Run the whole batch trainer: load CSV, derive features, split, train three models, and report.
+    """Run the batch trainer: load CSV, derive features, split, train three models, and report.
 
     Reads the table ``export_lines``, or the files at ``csv_path``. All models learn from the same
     80% and are tested on the same 20%. Writes ``exports`` with its quarantine, ``models/<name>``,
@@ -128,7 +128,7 @@ def logistic_regression_fit(
     statistics = FeatureStatistics.fit(transactions)
     cells = weighted_cells(training_examples(transactions, statistics))
     terms = []
-    if fitted := fit_logistic(cells, penalty):
+    if fitted := fit_logistic(training_sets.for_linear_models(cells), penalty):
         ModelRegistry(spark, f"{folder}/model").publish(fitted.pipeline, statistics)
         convergence = literal_table(
             spark,
@@ -162,11 +162,11 @@ def train_serving_model(
     train = labelled.where("split = 'train'")
     records = with_serving_features(train, statistics, encoders, "id", as_of_year)
     learner = classifiers.boosted_trees(iterations, max_depth)
-    booster = classifiers.fit_trees_on_rows(learner, records, SERVED_INPUTS).stages[-1]
+    booster = training_sets.for_trees_on_rows(records, SERVED_INPUTS).fit(learner).stages[-1]
 
     def write_release(path: str) -> None:
         booster.save(f"{path}/booster")
-        stand_ins = dict.fromkeys(SERVED_INPUTS, classifiers.MISSING)
+        stand_ins = dict.fromkeys(SERVED_INPUTS, training_sets.MISSING)
         trees = trees_of_saved_booster(spark, f"{path}/booster", stand_ins, booster.treeWeights)
         trees.write.parquet(f"{path}/model_trees.parquet")
         statistics.save(f"{path}/statistics")
@@ -201,7 +201,7 @@ def forest_feature_importance(
     """
     examples = training_examples(read_table(spark, data_dir, "card_transactions"))
     train = examples.where(split_of("id") == "train").withColumns(batch_features(as_of_year))
-    model = classifiers.fit_trees_on_rows(classifiers.random_forest(), train, _RANKED_INPUTS)
+    model = training_sets.for_trees_on_rows(train, _RANKED_INPUTS).fit(classifiers.random_forest())
     importances = dict(zip(_RANKED_INPUTS, model.stages[-1].featureImportances.toArray().tolist()))
     ranking = sorted(importances, key=lambda name: (-importances[name], name))
     return literal_table(

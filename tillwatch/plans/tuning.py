@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import is_usable, late_night
@@ -21,9 +21,11 @@ from tillwatch.models import classifiers
 from tillwatch.models.cells import banded_cells, weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.models.training_sets import for_forests, for_linear_models
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.metrics import area_under_roc
+from tillwatch.operators.point_in_time import past_amounts
 from tillwatch.operators.splitting import fold_of
 from tillwatch.operators.statistics import COMMON_FROM, FeatureStatistics, amount_features
 from tillwatch.parallel import in_parallel
@@ -75,9 +77,10 @@ def tune_logistic_regression(
     examples = training_examples(transactions, statistics)
     cells = weighted_cells(examples, is_recent.alias("validates"))
     validates, weight = F.col("validates"), F.col("weight")
+    earlier = for_linear_models(cells.where(~validates))
 
-    def try_out(penalty: float):
-        fitted = fit_logistic(cells.where(~validates), penalty)
+    def try_out(penalty: float) -> Row | None:
+        fitted = fit_logistic(earlier, penalty)
         if fitted is None:
             return None
         return cells.agg(
@@ -93,7 +96,7 @@ def tune_logistic_regression(
         return literal_table(spark, [], _TUNING)
     best = min(trials, key=lambda trial: (trial.loss, -trial.penalty))
     folder = output_folder(spark, output_dir)
-    refitted = fit_logistic(cells, best.penalty)
+    refitted = fit_logistic(for_linear_models(cells), best.penalty)
     ModelRegistry(spark, f"{folder}/model").publish(refitted.pipeline, statistics)
     report = literal_table(spark, [(*trial, trial is best) for trial in trials], _TUNING)
     return save_table(report, f"{folder}/report")
@@ -118,12 +121,12 @@ def cross_validate_forest(
     cells = banded_cells(examples, fold_of("id", folds).alias("fold"))
     settings = sorted(product(sizes, depths))
     trials = list(product(settings, range(folds)))
+    others = in_parallel(spark, lambda n: for_forests(cells.where(f"fold != {n}")), range(folds))
 
     def held_out_scores(number: int) -> DataFrame:
         setting, fold = trials[number]
-        held_out = F.col("fold") == fold
-        forest = classifiers.fit(classifiers.random_forest(*setting), cells.where(~held_out))
-        return classifiers.predict(forest, cells.where(held_out)).selectExpr(
+        forest = others[fold].fit(classifiers.random_forest(*setting))
+        return classifiers.predict(forest, cells.where(f"fold = {fold}")).selectExpr(
             f"{number} AS trial", "is_fraud", "weight", "probability AS score"
         )
 
@@ -158,8 +161,9 @@ def backtest_by_month(spark: SparkSession, data_dir: str, penalty: float = 0.01)
     transactions = read_table(spark, data_dir, "card_transactions")
     dated = transactions.where(is_usable() & F.col(TIME).isNotNull())
     cells = _monthly_cells(dated.withColumn("month", month_start(F.col(TIME))))
-    months = sorted(row.month for row in cells.select("month").distinct().collect())
-    results = in_parallel(spark, lambda month: _test_month(cells, month, penalty), months[1:])
+    pasts = past_amounts(cells, "month", weight=F.col("weight")).where("past_amounts > 0")
+    months = pasts.select("month", "past_mean", "past_stddev").collect()
+    results = in_parallel(spark, lambda month: _test_month(cells, *month, penalty), months)
     return literal_table(spark, [result for result in results if result], _BACKTEST)
 
 
@@ -190,25 +194,18 @@ def _monthly_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def _test_month(cells: DataFrame, month: datetime.date, penalty: float) -> tuple | None:
+def _test_month(
+    cells: DataFrame, month: datetime.date, mean: float, stddev: float | None, penalty: float
+) -> tuple | None:
     start = F.to_date(F.lit(month.isoformat()))
-    trains, tests = F.col("month") < start, F.col("month") == start
-    weight, amount = F.col("weight"), F.col("amt")
-    earlier = cells.where(trains)
-
-    # Measured from one of the amounts, the squares cannot cancel, and equal amounts give zero.
-    origin = earlier.agg(F.max_by(amount, F.struct(weight, amount))).collect()[0][0]
-    rows, total, squares = earlier.agg(
-        *(F.sum(weight * (amount - origin) ** power) for power in (0, 1, 2))
-    ).collect()[0]
-    stddev = F.sqrt(F.try_divide(F.lit(max(squares - total * total / rows, 0.0)), F.lit(rows - 1)))
+    trains, tests, weight = F.col("month") < start, F.col("month") == start, F.col("weight")
     as_of_month = cells.withColumns(
         {
-            **amount_features(F.lit(origin + total / rows), stddev),
+            **amount_features(F.lit(mean), F.lit(stddev).cast("double")),
             "uncommon_merchant": 1 - flag(F.col("common_after") < start),
         }
     )
-    fitted = fit_logistic(as_of_month.where(trains), penalty)
+    fitted = fit_logistic(for_linear_models(as_of_month.where(trains)), penalty)
     if fitted is None:
         return None
     measured = as_of_month.agg(

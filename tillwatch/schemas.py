@@ -80,11 +80,13 @@ SCORING_RECORD = (
 
 REQUEST = {"request_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
 
-# An accepted request as the inlet stores it. Here ``is_fraud`` means flagged so far; it is no label.
+# An accepted request as the inlet stores it. Here ``is_fraud`` is no label, but a flag.
 DOCUMENT = {**REQUEST, **SENT_PAYMENT, "trans_session": "string", "is_fraud": "boolean"}
 
 MESSAGE = {"message_id": "bigint", "publish_time": "timestamp_ntz", "data": "string"}
 
+TOPICS = ("raw_messages", "feature_messages", "result_messages", "alert_messages")
+
 TREE_NODE = {
     "feature": "string",
     "threshold": "double",

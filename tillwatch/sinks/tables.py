@@ -92,7 +92,7 @@ class AppendTable(_Table):
 
 
 class SnapshotTable(_Table):
-    """A table that is replaced as a whole: its highest ``version=`` subfolder is the current one."""
+    """A table that is replaced as a whole: its highest ``version=`` subfolder is current."""
 
     # A reader that began on an older version has this many replacements to finish.
     KEPT_VERSIONS = 10

@@ -21,8 +21,8 @@ _RESULT = {"trans_num": "string", "amt": "double", "probability": "double", "pre
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per message. Rows that share a ``message_id`` are copies, so any of them will do."""
-    return messages.dropDuplicates(["message_id"])
+    """One row per message. Redeliveries are exact copies, which need no sort to be found."""
+    return messages.distinct()
 
 
 def decode_push(messages: DataFrame, fields: Fields) -> DataFrame:
@@ -51,7 +51,8 @@ def is_readable() -> Column:
 
 def decode_transactions(messages: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add ``status`` and the named payment fields, typed as in the history, to raw messages."""
-    return with_read_times(decode_push(messages, {name: TRANSACTION_OBJECT[name] for name in names}))
+    fields = {name: TRANSACTION_OBJECT[name] for name in names}
+    return with_read_times(decode_push(messages, fields))
 
 
 def decode_for_flags(messages: DataFrame) -> DataFrame:
@@ -106,11 +107,15 @@ def model_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_results(messages: DataFrame) -> DataFrame:
-    """Add ``trans_num``, ``amt``, ``probability`` and ``predictions`` to result messages.
+def decode_results(messages: DataFrame, *names: str) -> DataFrame:
+    """Add the named fields of result messages.
 
     ``predictions`` is the verdict, 0 or 1, and null if the message gives none.
     """
-    rows = with_column_once(messages, "_object", json_object("data", _RESULT))
+    fields = {name: _RESULT[name] for name in names}
+    rows = with_column_once(messages, "_object", json_object("data", fields))
+    results = rows.select(*messages.columns, "_object.*")
+    if "predictions" not in names:
+        return results
     verdict = F.when(F.col("predictions").isin(0, 1), F.col("predictions").try_cast("int"))
-    return rows.select(*messages.columns, "_object.*").withColumn("predictions", verdict)
+    return results.withColumn("predictions", verdict)

@@ -12,6 +12,9 @@ from tillwatch.sources.tables import Pace
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A small cached batch then takes one partition, and so one file per output.
+_COALESCE_CACHED_ROWS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace
@@ -19,9 +22,8 @@ def start_batches(
     """Start calling ``handle(rows, batch)``, resuming from the checkpoint in ``folder``."""
 
     def handle_batch(rows: DataFrame, batch: int) -> None:
-        # A small cached batch then takes one partition, and so one file per output. The session
-        # is the query's own copy.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        # The batch's session is the query's own copy, so the caller's settings stay as they are.
+        rows.sparkSession.conf.set(_COALESCE_CACHED_ROWS, True)
         handle(rows, batch)
 
     return (

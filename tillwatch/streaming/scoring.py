@@ -118,8 +118,7 @@ def route_results_stream(
         routed = {name: results.where(route).select(*MESSAGE) for name, route in routes.items()}
         append_tables(folder, batch, **routed)
 
-    results = decode_results(stream_table(spark, data_dir, "result_messages", pace))
-    verdicts = results.select(*MESSAGE, "predictions")
+    verdicts = decode_results(stream_table(spark, data_dir, "result_messages", pace), "predictions")
     finish(start_batches(verdicts, once_per_message(handle, folder), folder, pace))
     contents = (
         AppendTable(spark, f"{folder}/{name}", ddl(MESSAGE))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.models import classifiers
 from tillwatch.models.cells import banded_cells
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.models.training_sets import for_forests
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.merging import merge_transactions
 from tillwatch.operators.statistics import FeatureStatistics
@@ -86,11 +87,17 @@ def start_swapping(
 
 
 def train_release(transactions: DataFrame, registry: ModelRegistry, version: int) -> None:
-    """Fit statistics and a forest on all usable rows, unless ``version`` is already published."""
-    if not registry.has(version):
-        statistics = FeatureStatistics.fit(transactions)
-        cells = banded_cells(training_examples(transactions, statistics))
-        registry.publish(classifiers.fit(classifiers.random_forest(), cells), statistics, version)
+    """Fit statistics and a forest on all usable rows, unless ``version`` is already published.
+
+    Served probabilities should hold for rare combinations of the flags too. A default forest halves
+    some of them, so this one balances the combinations, and lets every split see all four inputs.
+    """
+    if registry.has(version):
+        return
+    statistics = FeatureStatistics.fit(transactions)
+    cells = banded_cells(training_examples(transactions, statistics))
+    forest = classifiers.random_forest().setFeatureSubsetStrategy("all")
+    registry.publish(for_forests(cells, balance_flags=True).fit(forest), statistics, version)
 
 
 def start_scorer(

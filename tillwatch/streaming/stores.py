@@ -40,7 +40,7 @@ class FlaggedHistory:
         self._marks = AppendTable(spark, f"{folder}/fraud_marks", "trans_num string")
 
     def update(self, arrivals: DataFrame, frauds: DataFrame, batch: int) -> DataFrame:
-        """Add the ``arrivals``, flag by the ``frauds``' numbers, and return the documents written."""
+        """Add the ``arrivals``, flag by the ``frauds``' numbers, and return what was written."""
         self._marks.append(frauds.select("trans_num").dropna().distinct(), batch)
         new_marks = self._marks.read_batch(batch)
         named = self._documents.read(batch, only=among(new_marks, "trans_num", "request_id"))

@@ -61,10 +61,9 @@ def hourly_alert_rate_stream(
         stored = hourly.read(batch, only=among(added, "hour_start", spread_by=None))
         hourly.upsert(_summed(stored, added, "hour_start"), batch)
 
-    results = decode_results(stream_table(spark, data_dir, "result_messages", pace))
-    verdicts = results.where(F.col("predictions").isNotNull()).select(
-        "message_id", "publish_time", "predictions", "amt"
-    )
+    messages = stream_table(spark, data_dir, "result_messages", pace)
+    results = decode_results(messages, "predictions", "amt")
+    verdicts = results.where(F.col("predictions").isNotNull()).drop("data")
     finish(start_batches(verdicts, once_per_message(handle, folder), folder, pace))
     return hourly.read().selectExpr(
         "hour_start", "verdicts", "alerts", "alerts / verdicts AS alert_rate", "alerted_amount"

@@ -117,7 +117,7 @@ def _requests(events: DataFrame) -> DataFrame:
 def _verdicts(events: DataFrame) -> DataFrame:
     """The verdicts among ``events`` that name a transaction."""
     messages = events.where(F.col("message_id").isNotNull()).select(*MESSAGE)
-    return decode_results(messages).select(*_VERDICT).dropna()
+    return decode_results(messages, "trans_num", "predictions").select(*_VERDICT).dropna()
 
 
 def _near(
@@ -138,10 +138,9 @@ def _near(
 
 
 def _improved(requests: DataFrame, verdicts: DataFrame, patience: Column) -> DataFrame:
-    """The match rows of the requests that are new, or for which ``verdicts`` has a better answer."""
-    joined = next_event(
-        requests, verdicts, "trans_num", ("received_at", "request_id"), ("publish_time", "message_id")
-    )
+    """The match rows of new requests, and of those for which ``verdicts`` has a better answer."""
+    asked, published = ("received_at", "request_id"), ("publish_time", "message_id")
+    joined = next_event(requests, verdicts, "trans_num", asked, published)
     in_time = F.col("event.publish_time") <= F.col("received_at") + patience
     offered, answered = F.when(in_time, F.col("event")), F.col("answered")
     is_better = ~answered | (offered < F.struct("publish_time", "message_id", "predictions"))
