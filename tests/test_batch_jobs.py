@@ -9,6 +9,7 @@ from tillwatch.plans import (
     features,
     history,
     ingestion,
+    investigations,
     messages,
     monitoring,
     reports,
@@ -43,6 +44,9 @@ STATEMENTS = {
     ingestion.column_quality_profile: sql.COLUMN_PROFILE,
     ingestion.load_transaction_csv: sql.LOADED_EXPORTS,
     ingestion.merge_exports_into_transactions: sql.MERGED_TRANSACTIONS,
+    investigations.common_points_of_purchase: sql.COMMON_POINTS_OF_PURCHASE,
+    investigations.daily_card_precision: sql.DAILY_CARD_PRECISION,
+    investigations.fraud_episodes: sql.FRAUD_EPISODES,
     messages.decode_push_messages: sql.DECODED_MESSAGES,
     messages.readable_alerts: sql.READABLE_ALERTS,
     messages.rejected_requests: sql.REJECTED_REQUESTS,

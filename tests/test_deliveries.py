@@ -64,14 +64,19 @@ def test_a_running_service_picks_up_new_files(spark, awkward_data, tmp_path):
     assert 0 < len(early) < len(written(tmp_path / "outbox")) == len(messages)
 
 
-def test_kafka_records_become_messages_and_back(spark):
+def test_kafka_records_get_distinct_ids_and_keep_them_when_relayed(spark):
     records = spark.range(4).selectExpr(
         "int(id % 2) AS partition",
         "id div 2 AS offset",
-        "TIMESTAMP '2024-03-10 02:30:00Z' AS timestamp",
+        "TIMESTAMP '2024-03-10 02:30:00.001Z' AS timestamp",
         "binary('é') AS value",
+        "CAST(NULL AS array<struct<key: string, value: binary>>) AS headers",
     )
     messages = kafka.from_kafka_records(records, "result_messages")
     assert len({row.message_id for row in messages.collect()}) == 4
-    assert {row[1:] for row in messages.collect()} == {(datetime(2024, 3, 10, 2, 30), "é")}
-    assert {row.value for row in kafka.to_kafka_records(messages).collect()} == {"é".encode()}
+    assert {row[1:] for row in messages.collect()} == {(datetime(2024, 3, 10, 2, 30, 0, 1000), "é")}
+
+    relayed = kafka.to_kafka_records(messages).selectExpr(
+        "*", "7 AS partition", "7L AS offset", "current_timestamp() AS timestamp"
+    )
+    assert kafka.from_kafka_records(relayed, "result_messages").collect() == messages.collect()

@@ -57,6 +57,16 @@ def test_distinct_counts_are_within_five_percent(spark, data):
     }
 
 
+def test_distinct_counts_ignore_repeats_and_order(spark, crowded_data, tmp_path):
+    rows = table_rows(crowded_data, "card_transactions")
+    repeated = write_tables(tmp_path, card_transactions=rows[::-3] + rows)
+    before, after = (
+        set(estimates.approx_state_cardholders(spark, folder).drop("transactions").collect())
+        for folder in (crowded_data, repeated)
+    )
+    assert before == after
+
+
 def test_quantiles_are_amounts_near_their_rank(spark, data):
     groups = defaultdict(list)
     for row in table_rows(data, "card_transactions"):

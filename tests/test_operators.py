@@ -13,6 +13,7 @@ from tests.support import physical_plan
 from tillwatch.operators import encoding, metrics, running
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.lookup import Lookup, look_up
+from tillwatch.operators.point_in_time import with_past_features
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.schemas import TIME
 from tillwatch.sources.tables import literal_table
@@ -63,6 +64,16 @@ def test_running_sums_divide_a_hot_group_among_tasks(spark, as_if_large):
         assert (row.before, row.total) == expected
 
 
+def test_payments_of_one_hot_instant_are_spread_and_do_not_see_each_other(spark, as_if_large):
+    second = f"IF(key = 0, {ROWS // 2}, key)"
+    time = f"timestampadd(SECOND, {second}, TIMESTAMP_NTZ '2024-01-01') AS {TIME}"
+    transactions = skewed(spark).selectExpr("*", time, "'m' AS merchant", "0.1D AS amt")
+    pasts = with_past_features(transactions)
+    assert largest_share_of_a_task(pasts) < 0.25
+    hot = pasts.where("key = 0").select("past_amounts", "past_merchant_rows", "past_stddev")
+    assert hot.distinct().collect() == [(ROWS // 3, ROWS // 3, 0.0)]
+
+
 def test_next_event_is_the_earliest_at_or_after_each_row(spark, as_if_large):
     draw = random.Random(3)
 

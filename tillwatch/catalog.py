@@ -12,6 +12,7 @@ from tillwatch.plans import (
     features,
     history,
     ingestion,
+    investigations,
     messages,
     monitoring,
     reports,
@@ -137,4 +138,9 @@ JOBS: dict[str, tuple[Job, ...]] = {
         estimates.approx_amount_quantiles,
         estimates.approx_heavy_merchants,
     ),
+    "Investigate": (
+        investigations.fraud_episodes,
+        investigations.common_points_of_purchase,
+        investigations.daily_card_precision,
+    ),
 }

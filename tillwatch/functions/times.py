@@ -47,6 +47,11 @@ def to_epoch_millis(time: Column) -> Column:
     return millis_between(F.expr(_EPOCH), time.cast("timestamp_ntz"))
 
 
+def to_epoch_micros(time: Column) -> Column:
+    """A time in microseconds since 1970, which is as fine as times are."""
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def epoch_second(time: Column) -> Column:
     """The second in which ``time`` falls, counted from 1970."""
     days = F.unix_date(time.cast("date")).cast("bigint")

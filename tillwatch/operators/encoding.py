@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import Lookup, look_up, row_bytes
-from tillwatch.operators.running import positions
 from tillwatch.schemas import LABEL_COLUMNS
 from tillwatch.sinks.tables import SnapshotTable, save_table
 from tillwatch.sources.tables import read_table
+from tillwatch.workspace import materialize
 
 
 def label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,12 +31,25 @@ def label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def codes_by_frequency(counts: DataFrame) -> DataFrame:
     """Add ``code``: 0 for a column's most frequent label, with ties in code point order."""
-    return positions(counts, ["column_name"], [F.desc("transactions"), F.asc("label")], "code")
+    return _numbered(counts, F.desc("transactions"), F.asc("label"))
 
 
 def codes_by_alphabet(counts: DataFrame) -> DataFrame:
     """Add ``code``: the position of the label in its column, in code point order."""
-    return positions(counts, ["column_name"], [F.asc("label")], "code")
+    return _numbered(counts, F.asc("label"))
+
+
+def _numbered(counts: DataFrame, *order: Column) -> DataFrame:
+    """Sort across the cluster, count within each slice, and shift by the earlier slices' labels."""
+    numbers = {"_slice": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    # The sort's cuts come from a sample, so it is stored: both passes must see the same slices.
+    ranked = materialize(counts.orderBy("column_name", *order).withColumns(numbers))
+    piece, labels = ["column_name", "_slice"], F.count("*")
+    earlier = F.sum(labels).over(Window.partitionBy("column_name").orderBy("_slice")) - labels
+    shifts = ranked.groupBy(*piece).agg((earlier - F.min("_number")).alias("_shift"))
+    # There is at most one shift per column and slice.
+    shifted = ranked.join(F.broadcast(shifts), piece)
+    return shifted.select(*counts.columns, (F.col("_number") + F.col("_shift")).alias("code"))
 
 
 class LabelCodes:

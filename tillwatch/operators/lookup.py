@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillwatch.broadcastBytes"
@@ -80,7 +81,7 @@ def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     At most four keys per partition can be that frequent, so these rows can be broadcast. The sample
     decides only how the facts are spread, never which rows come out.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     sample = facts.select(*key).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(*key).alias("_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()

@@ -1,32 +1,59 @@
-"""Amount and merchant features as they could have been known when each payment was made."""
+"""Amount and merchant features as they could have been known when each payment was made.
+
+A window over all earlier payments would put the history through one task. Here time is cut into
+slices that hold about equally many payments. A payment's past is what the earlier slices add up to,
+plus the earlier payments of its own slice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import sum_where
+from tillwatch.functions.numbers import flag
+from tillwatch.functions.times import to_epoch_micros
 from tillwatch.operators.lookup import Lookup, look_up
-from tillwatch.operators.running import preceding_sums
 from tillwatch.operators.statistics import amount_features, is_uncommon
-from tillwatch.parallel import together
 from tillwatch.schemas import TIME
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.tables import literal_table
 from tillwatch.workspace import materialize
 
+_SLICES_PER_PARTITION = 4
+
+# How many amounts there are, and the sums of their distances and squared distances from an origin.
+_MOMENTS = ("_amounts", "_total", "_squares")
+
 
 def with_past_features(transactions: DataFrame) -> DataFrame:
     """Add statistics of all strictly earlier payments, and the features that follow from them.
 
-    Payments are first reduced to one row per moment, so those at the same moment never see each
-    other, however many they are. Payments without a time are left out.
+    Payments at the same instant never see each other. Those without a time are left out.
     """
     timed = transactions.where(F.col(TIME).isNotNull())
-    pasts = together(
-        timed.sparkSession,
-        lambda: Lookup(materialize(past_amounts(timed, TIME)), TIME),
-        lambda: Lookup(materialize(_past_merchant_rows(timed)), "merchant", TIME),
+    origin = _origin(timed, TIME)
+    sliced = _in_slices(timed).withColumns(_moments(origin, weight=F.lit(1)))
+    by_merchant = sliced.groupBy("merchant", "_slice")
+    totals = materialize(by_merchant.agg(F.count("*").alias("payments"), *_sums()))
+    carried = look_up(sliced, _merchant_rows_before(totals), spread_by="id").join(
+        F.broadcast(_moments_before(totals, "_slice")), "_slice", "left"
     )
-    return look_up(timed, *pasts, spread_by="id").withColumns(
+
+    # An instant that is a slice of its own has no order inside, so its payments can go anywhere.
+    spread = carried.withColumn("_spread", F.when(F.col("_slice") % 2 == 1, F.col("id")))
+    in_slice = Window.partitionBy("_slice", "_spread").orderBy("_micros")
+    earlier = in_slice.rangeBetween(Window.unboundedPreceding, -1)
+    past = (
+        F.col(f"{name}_before") + F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        for name in _MOMENTS
+    )
+    # Its partitions lie within those of the window before it, so this one needs no shuffle.
+    place = F.rank().over(in_slice.partitionBy("merchant", "_slice", "_spread"))
+    merchant_rows = (F.col("_merchant_rows_before") + place - 1).alias("past_merchant_rows")
+    statistics = _statistics(origin, *past)
+    with_past = spread.withColumns(statistics).select(*timed.columns, *statistics, merchant_rows)
+    return with_past.withColumns(
         {
             **amount_features(F.col("past_mean"), F.col("past_stddev")),
             "uncommon_merchant": is_uncommon(F.col("merchant"), F.col("past_merchant_rows")),
@@ -34,30 +61,78 @@ def with_past_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def past_amounts(rows: DataFrame, time: str, weight: Column | int = 1) -> DataFrame:
-    """For each ``time``, the number, mean and sample deviation of all strictly earlier amounts."""
-    # Amounts are summed as distances from one of the earliest, which every past contains. That
-    # keeps sums of squares from cancelling, and gives equal amounts a deviation of exactly zero.
-    has_amount = F.col("amt").isNotNull()
-    origin = rows.where(has_amount).agg(F.min(F.struct(time, "amt")).amt).first()[0] or 0.0
-    distance = F.col("amt") - origin
-    moments = rows.groupBy(time).agg(
-        sum_where(has_amount, F.lit(weight)).alias("amounts"),
-        F.sum(weight * distance).alias("total"),
-        F.sum(weight * distance * distance).alias("squares"),
+def amounts_before_each_month(cells: DataFrame) -> DataFrame:
+    """Per ``month`` of weighted cells: the number, mean and sample deviation of earlier amounts."""
+    origin = _origin(cells, "month")
+    before = _moments_before(cells.withColumns(_moments(origin, F.col("weight"))), "month")
+    statistics = _statistics(origin, *(F.col(f"{name}_before") for name in _MOMENTS))
+    return before.withColumns(statistics).select("month", *statistics)
+
+
+def _in_slices(timed: DataFrame) -> DataFrame:
+    """Add the time as ``_micros``, and the number of its ``_slice``.
+
+    Time is cut at its quantiles. Even slices lie between two cuts, and odd ones are a cut's own
+    instant. An instant with more payments than a slice should hold is always one of those.
+    """
+    rows = timed.withColumn("_micros", to_epoch_micros(F.col(TIME)))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    levels = ", ".join(f"{step / slices}D" for step in range(1, slices))
+    sketch = F.percentile_approx("_micros", F.expr(f"array({levels})"), accuracy=50 * slices)
+    (quantiles,) = rows.agg(sketch).first()
+    cuts = F.expr(f"array({', '.join(f'{cut}L' for cut in sorted(set(quantiles or [0])))})")
+
+    # A binary search for the number of cuts up to a payment's time.
+    time, strides = F.col("_micros"), [2**power for power in reversed(range(slices.bit_length()))]
+    passed = F.aggregate(
+        F.lit(strides), F.lit(0), lambda at, by: at + by * flag(F.get(cuts, at + by - 1) <= time)
     )
-    sums = {f"past_{name}": name for name in ("amounts", "total", "squares")}
-    count, total, squares = map(F.col, sums)
-    spread = F.greatest(squares - total * F.try_divide(total, count), F.lit(0.0))
-    return preceding_sums(moments, [], [F.asc(time)], sums).select(
-        time,
-        count,
-        (origin + F.try_divide(total, count)).alias("past_mean"),
-        F.when(count > 1, F.sqrt(spread / (count - 1))).alias("past_stddev"),
+    is_cut = flag(F.get(cuts, F.col("_cuts") - 1) == time)
+    return rows.withColumn("_cuts", passed).withColumn("_slice", 2 * F.col("_cuts") - is_cut)
+
+
+def _merchant_rows_before(totals: DataFrame) -> Lookup:
+    """Each merchant's payments before each of its slices. Its window has a row per slice."""
+    so_far = F.sum("payments").over(Window.partitionBy("merchant").orderBy("_slice"))
+    before = totals.where(F.col("merchant").isNotNull()).select(
+        "merchant", "_slice", (so_far - F.col("payments")).alias("_merchant_rows_before")
     )
+    return Lookup(materialize(before), "merchant", "_slice")
+
+
+def _moments_before(rows: DataFrame, period: str) -> DataFrame:
+    """One row per slice or month, of which there are few, with the moments of all earlier ones."""
+    before, running = [], np.zeros(len(_MOMENTS))
+    for key, *moments in sorted(rows.groupBy(period).agg(*_sums()).collect()):
+        before.append((key, *running))
+        running += moments
+    sums = {f"{name}_before": "double" for name in _MOMENTS}
+    return literal_table(rows.sparkSession, before, {period: dict(rows.dtypes)[period], **sums})
+
+
+def _origin(rows: DataFrame, time: str) -> float:
+    """One of the earliest amounts, which every past contains.
+
+    Measured from it, squares cannot cancel, and equal amounts have a deviation of exactly zero.
+    """
+    priced = rows.where(F.col("amt").isNotNull())
+    return priced.agg(F.min_by("amt", time)).first()[0] or 0.0
+
+
+def _moments(origin: float, weight: Column) -> dict[str, Column]:
+    distance = F.coalesce(F.col("amt") - origin, F.lit(0.0))
+    terms = (flag(F.col("amt").isNotNull()), distance, distance * distance)
+    return {name: weight * term for name, term in zip(_MOMENTS, terms)}
 
 
-def _past_merchant_rows(timed: DataFrame) -> DataFrame:
-    moments = timed.where(F.col("merchant").isNotNull()).groupBy("merchant", TIME).count()
-    past = preceding_sums(moments, ["merchant"], [F.asc(TIME)], {"past_merchant_rows": "count"})
-    return past.drop("count")
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MOMENTS]
+
+
+def _statistics(origin: float, count: Column, total: Column, squares: Column) -> dict[str, Column]:
+    spread = F.greatest(squares - total * F.try_divide(total, count), F.lit(0.0))
+    return {
+        "past_amounts": count.cast("bigint"),
+        "past_mean": origin + F.try_divide(total, count),
+        "past_stddev": F.when(count > 1, F.sqrt(spread / (count - 1))),
+    }

@@ -1,4 +1,4 @@
-"""Running totals, ranks and as-of joins over groups too large for one task.
+"""Running totals and as-of joins over groups too large for one task.
 
 A window puts a whole group, or without a group the whole table, through a single task. Here the
 rows are cut into sorted slices instead. Each slice runs its own window and adds what the earlier
@@ -34,14 +34,6 @@ def preceding_sums(
     return _scan(rows, group, order, sums, totals or {}, F.sum, add)
 
 
-def positions(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    """Add each row's position in its group, counted from 0, as column ``name``."""
-    counted = rows.withColumn("_one", F.lit(1))
-    return preceding_sums(counted, group, order, {name: "_one"}).drop("_one")
-
-
 def next_event(
     rows: DataFrame,
     events: DataFrame,

@@ -457,3 +457,41 @@ SELECT least(floor(p * 10), 9) / 10 AS band_start, count(*) AS cases,
        sum(is_fraud)::BIGINT AS frauds, avg(p) AS mean_probability, avg(is_fraud) AS fraud_rate,
        avg((p - is_fraud) ** 2) AS brier
 FROM (SELECT is_fraud, greatest(least(score, 1), 0) AS p FROM ({SCORED_CASES})) GROUP BY 1"""
+
+_HAS_CARD_AND_TIME = "cc_num IS NOT NULL AND trans_date_trans_time IS NOT NULL"
+
+FRAUD_EPISODES = f"""
+SELECT cc_num, episode, min(time) AS first_fraud, max(time) AS last_fraud, count(*) AS frauds,
+       coalesce(sum(amt), 0) AS amount,
+       coalesce(sum(amt) FILTER (NOT starts), 0) AS avoidable_amount
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY cc_num ORDER BY time, id) AS episode
+FROM (SELECT id, cc_num, amt, trans_date_trans_time AS time,
+             coalesce(time::DATE - lag(time::DATE) OVER card > 3, true) AS starts
+      FROM card_transactions WHERE is_fraud = 1 AND {_HAS_CARD_AND_TIME}
+      WINDOW card AS (PARTITION BY cc_num ORDER BY trans_date_trans_time, id)))
+GROUP BY ALL"""
+
+COMMON_POINTS_OF_PURCHASE = f"""
+WITH payments AS (
+    SELECT *, trans_date_trans_time AS time,
+           min(trans_date_trans_time) FILTER (is_fraud = 1) OVER (PARTITION BY cc_num) AS onset
+    FROM card_transactions WHERE {_HAS_CARD_AND_TIME}
+), merchants AS (
+    SELECT merchant, count(DISTINCT cc_num) AS cards,
+           count(DISTINCT cc_num) FILTER (onset <= time + INTERVAL 30 DAYS) AS defrauded_cards
+    FROM payments WHERE is_fraud = 0 AND merchant IS NOT NULL AND coalesce(time < onset, true)
+    GROUP BY merchant
+)
+SELECT m.*, cards * rate AS expected_cards,
+       (defrauded_cards - expected_cards) / nullif(sqrt(cards * rate * (1 - rate)), 0) AS z_score
+FROM merchants m, (SELECT sum(defrauded_cards) / sum(cards) AS rate FROM merchants)"""
+
+DAILY_CARD_PRECISION = f"""
+SELECT day, count(*) AS cards, count(*) FILTER (defrauded) AS defrauded_cards,
+       count(*) FILTER (place <= 10) AS checked,
+       count(*) FILTER (place <= 10 AND defrauded) AS found,
+       found / checked AS "precision", found / nullif(defrauded_cards, 0) AS recall
+FROM (SELECT trans_date_trans_time::DATE AS day, bool_or(is_fraud = 1) AS defrauded,
+             row_number() OVER (PARTITION BY day ORDER BY max(score) DESC, cc_num) AS place
+      FROM ({SCORED_CASES}) WHERE {_HAS_CARD_AND_TIME} GROUP BY day, cc_num)
+GROUP BY day"""

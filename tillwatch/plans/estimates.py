@@ -47,7 +47,8 @@ def approx_state_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = states.withColumn("scope", F.lit("state")).unionByName(
         overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
-    estimates = (F.hll_sketch_estimate(name).alias(name) for name in counted)
+    # Once merged, if only with itself, a sketch's estimate no longer depends on the order of rows.
+    estimates = (F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in counted)
     return sketches.select("scope", "state", "transactions", *estimates)
 
 

@@ -25,7 +25,7 @@ from tillwatch.models.training_sets import for_forests, for_linear_models
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.metrics import area_under_roc
-from tillwatch.operators.point_in_time import past_amounts
+from tillwatch.operators.point_in_time import amounts_before_each_month
 from tillwatch.operators.splitting import fold_of
 from tillwatch.operators.statistics import COMMON_FROM, FeatureStatistics, amount_features
 from tillwatch.parallel import in_parallel
@@ -161,7 +161,7 @@ def backtest_by_month(spark: SparkSession, data_dir: str, penalty: float = 0.01)
     transactions = read_table(spark, data_dir, "card_transactions")
     dated = transactions.where(is_usable() & F.col(TIME).isNotNull())
     cells = _monthly_cells(dated.withColumn("month", month_start(F.col(TIME))))
-    pasts = past_amounts(cells, "month", weight=F.col("weight")).where("past_amounts > 0")
+    pasts = amounts_before_each_month(cells).where("past_amounts > 0")
     months = pasts.select("month", "past_mean", "past_stddev").collect()
     results = in_parallel(spark, lambda month: _test_month(cells, *month, penalty), months)
     return literal_table(spark, [result for result in results if result], _BACKTEST)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import from_epoch_millis
-from tillwatch.schemas import TABLES
+from tillwatch.schemas import MESSAGE, TABLES
 from tillwatch.sources.tables import Pace
 
 _OFFSET_BITS = 48
@@ -21,18 +21,24 @@ def stream_kafka(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": max_messages,
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), like)
 
 
 def from_kafka_records(records: DataFrame, like: str) -> DataFrame:
-    """Kafka records as rows of the table ``like``, with the partition and offset as their id."""
+    """Kafka records as rows of the table ``like``.
+
+    A relayed message keeps its id and time, so that a repeat is an exact copy. Any other record is
+    identified by its partition and offset.
+    """
     row_id, time, payload = TABLES[like]
     position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    appended_at = from_epoch_millis(F.unix_millis("timestamp"))
     return records.select(
-        position.alias(row_id),
-        from_epoch_millis(F.unix_millis("timestamp")).alias(time),
+        F.coalesce(_header("message_id"), position).alias(row_id),
+        F.coalesce(_header("publish_time"), appended_at).alias(time),
         F.col("value").cast(TABLES[like][payload]).alias(payload),
     )
 
@@ -52,5 +58,15 @@ def start_kafka_relay(
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records, keyed by their id so that a consumer can tell a repeat."""
-    return messages.selectExpr("CAST(message_id AS STRING) AS key", "CAST(data AS BINARY) AS value")
+    """Messages as Kafka records, with their id and time as headers."""
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("message_id", "publish_time")
+    )
+    value = F.col("data").cast("binary").alias("value")
+    return messages.select(value, F.array(*headers).alias("headers"))
+
+
+def _header(name: str) -> Column:
+    header = F.get(F.filter("headers", lambda header: header.key == name), 0)
+    return header.value.cast("string").try_cast(MESSAGE[name])
