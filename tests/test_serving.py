@@ -13,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from tests.support import (
     Arrivals,
     assert_matches_sql,
+    assert_same_rows,
     pairwise_auc,
     pushed,
     run_sql,
@@ -32,6 +33,7 @@ from tillwatch.schemas import FLAGS, MODEL_INPUTS
 from tillwatch.sources.duckdb_sql import FEATURE_RECORDS, TRANSACTION_MESSAGES
 from tillwatch.sources.tables import Pace, read_table
 from tillwatch.streaming import end_to_end, serving
+from tillwatch.streaming.duckdb_sql import SCORED_RECORDS
 from tillwatch.streaming.scoring import score_messages_stream
 
 SCORABLE = f"""SELECT message_id, trans_num, {", ".join(MODEL_INPUTS)}
@@ -145,6 +147,13 @@ def test_retrained_trees_are_served_as_mllib_would_score_them(spark, medium_data
     assert 0 < history.alerted.mean() < 0.1
 
 
+def test_a_model_too_large_to_compile_gives_the_same_results(spark, awkward_data, monkeypatch):
+    explained = scoring.explain_alerts(spark, awkward_data).toArrow().to_pylist()
+    monkeypatch.setattr("tillwatch.models.trees.MAX_COMPILED_NODES", 0)
+    assert_same_rows(scoring.explain_alerts(spark, awkward_data).toArrow().to_pylist(), explained)
+    assert_matches_sql(score_messages_stream(spark, awkward_data), SCORED_RECORDS, awkward_data)
+
+
 def test_a_missing_model_is_reported_before_any_message_is_read(spark, tmp_path):
     data = write_tables(tmp_path, feature_messages=[], card_transactions=[])
     with pytest.raises(FileNotFoundError, match="model_trees"):

@@ -1,7 +1,7 @@
 """The served model: a sum of decision trees, stored as a table with one row per tree.
 
 The trees are turned into one SQL expression, so scoring is compiled JVM code in the stage that
-reads the rows. It needs no shuffle and no Python worker.
+reads the rows. It needs no shuffle, and only a very large model needs a Python worker.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag, sigmoid
+from tillwatch.models.large_trees import margin_and_leaves
 from tillwatch.operators.once import with_column_once
 from tillwatch.schemas import TABLES, TREE_NODE
 from tillwatch.sources.tables import collect_model, literal_table, read_table
 
-MAX_TREES = 10_000
 MAX_NODES = 1_000_000
 
+# About 150 trees of depth 6. Beyond that, planning and compiling the expression takes too long.
+MAX_COMPILED_NODES = 20_000
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -34,10 +37,10 @@ class TreeModel:
 
     @classmethod
     def from_table(cls, trees: DataFrame) -> TreeModel:
-        rows = collect_model(trees, "trees", MAX_TREES)
-        if not rows:
-            raise ValueError("The stored model has no trees")
-        return cls([row.nodes for row in sorted(rows, key=lambda row: row.tree_id)])
+        (nodes,) = trees.agg(F.sum(F.size("nodes"))).first()
+        if not nodes or nodes > MAX_NODES:
+            raise ValueError(f"A stored model must have 1 to {MAX_NODES} nodes, not {nodes or 0}")
+        return cls([row.nodes for row in sorted(trees.collect(), key=lambda row: row.tree_id)])
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> TreeModel:
@@ -50,17 +53,28 @@ class TreeModel:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``margin`` (the sum of the leaves reached), ``probability`` and ``predictions``."""
-        leaves = _sum_of([_walk(tree, [f"{node.leaf!r}D" for node in tree]) for tree in self.trees])
-        summed = records.withColumn("margin", F.expr(_unfused(leaves)))
+        if self._is_compiled:
+            walks = [_walk(tree, [f"{node.leaf!r}D" for node in tree]) for tree in self.trees]
+            total = F.expr(_unfused(_sum_of(walks)))
+        else:
+            total, _ = margin_and_leaves(records.sparkSession, self.trees, self.features)
         margin = F.col("margin")
-        return with_column_once(summed, "margin", margin).withColumns(
+        return with_column_once(records.withColumn("margin", total), "margin", margin).withColumns(
             {"probability": sigmoid(margin), "predictions": flag(margin > 0)}
         )
 
     def with_leaves(self, records: DataFrame) -> DataFrame:
         """Add ``leaves``: for each tree, the position of the leaf that the record reaches."""
-        walks = ", ".join(_walk(tree, [str(n) for n in range(len(tree))]) for tree in self.trees)
-        return records.withColumn("leaves", F.expr(_unfused(f"array({walks})")))
+        if self._is_compiled:
+            walks = [_walk(tree, [str(at) for at in range(len(tree))]) for tree in self.trees]
+            leaves = F.expr(_unfused(f"array({', '.join(walks)})"))
+        else:
+            _, leaves = margin_and_leaves(records.sparkSession, self.trees, self.features)
+        return records.withColumn("leaves", leaves)
+
+    @property
+    def _is_compiled(self) -> bool:
+        return sum(map(len, self.trees)) <= MAX_COMPILED_NODES
 
 
 def _unfused(expression: str) -> str:
