@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import readable_time
 from tillwatch.operators.latest import latest_per_key
 from tillwatch.operators.lookup import Lookup, among, look_up
+from tillwatch.parallel import together
 from tillwatch.schemas import SENT_PAYMENT, TIME, ddl
 from tillwatch.sinks.tables import SEED, AppendTable, UpsertTable, save_table
 from tillwatch.sources.requests import accepted_documents, parse_requests
@@ -34,9 +35,12 @@ def append_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = f"{output_folder(spark, output_dir)}/history"
     history = AppendTable(spark, path, ddl({**_VERSION, "trans_date": "date"}))
-    backlog = _new_requests(spark, data_dir, history)
-    history.append(_by_date(_stored_versions(spark, data_dir)), SEED, ["trans_date"])
-    history.append(_by_date(_request_versions(backlog)), partition_by=["trans_date"])
+    backlog = _request_versions(_new_requests(spark, data_dir, history))
+    together(
+        spark,
+        lambda: history.append(_by_date(_stored_versions(spark, data_dir)), SEED, ["trans_date"]),
+        lambda: history.append(_by_date(backlog), partition_by=["trans_date"]),
+    )
     return history.read().select(
         "origin",
         "source_id",
@@ -59,10 +63,10 @@ def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     stored = _collapse(_single_versions(_stored_versions(spark, data_dir)))
     store = UpsertTable(spark, f"{folder}/store", ["document_key"], stored.schema)
-    store.upsert(stored, SEED)
-
     log = AppendTable(spark, f"{folder}/applied_requests", ddl(_VERSION))
-    log.append(_request_versions(_new_requests(spark, data_dir, log)))
+    backlog = _request_versions(_new_requests(spark, data_dir, log))
+    together(spark, lambda: store.upsert(stored, SEED), lambda: log.append(backlog))
+
     for batch in log.batches():
         if not store.has_batch(batch):
             requests = _single_versions(log.read_batch(batch))

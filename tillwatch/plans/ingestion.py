@@ -76,4 +76,4 @@ def clean_transactions(
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the history: nulls, distinct values, skew and untidy text."""
-    return column_profile(read_table(spark, data_dir, "card_transactions"))
+    return column_profile(read_table(spark, data_dir, "card_transactions", spread=True))

@@ -84,7 +84,7 @@ def publish_transaction_messages(
     Appends to the topic folder ``raw_messages`` those transactions that are not in it yet. A
     message has its row's id, and is keyed by its transaction number.
     """
-    messages = read_table(spark, data_dir, "card_transactions").select(
+    messages = read_table(spark, data_dir, "card_transactions", spread=True).select(
         F.col("id").alias("message_id"),
         utc_now().alias("publish_time"),
         F.col("trans_num").alias("message_key"),

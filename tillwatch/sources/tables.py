@@ -43,7 +43,7 @@ class Pace:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``name`` with exactly its declared columns.
 
-    A job that decodes a payload in each row asks for ``spread``, to have rows on every core.
+    A job with much work per row, such as decoding, asks for ``spread`` to have rows on every core.
     """
     _require(spark, data_dir, name)
     stored = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")

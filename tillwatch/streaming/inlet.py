@@ -81,7 +81,8 @@ def latest_transaction_stream(
         # Acceptance needs only the time, so just the one winning body is parsed in full.
         accepted = parse_requests(requests, names=[]).where(is_accepted()).select(*REQUEST)
         newest = accepted.orderBy(F.desc("received_at"), F.desc("request_id")).limit(1)
-        latest.offer(accepted_documents(parse_requests(newest)), batch)
+        with cached(accepted_documents(parse_requests(newest))) as document:
+            latest.offer(document, batch)
 
     requests = stream_table(spark, data_dir, "inlet_requests", pace)
     finish(start_batches(requests, handle, folder, pace))

@@ -20,8 +20,10 @@ class LatestDocument:
     def offer(self, documents: DataFrame, batch: int) -> None:
         """Replace the stored document by a later one, or by its own flagged copy."""
         candidates = self._table.read(before=batch).unionByName(documents.select(*DOCUMENT))
-        newest_first = candidates.orderBy(*map(F.desc, ("received_at", "request_id", "is_fraud")))
-        self._table.replace(newest_first.limit(1), version=batch)
+        # Two columns find the winner, so only its own document is read whole.
+        (newest,) = candidates.agg(F.max(F.struct("received_at", "request_id")).request_id).first()
+        copies = candidates.where(F.col("request_id") == newest)
+        self._table.replace(copies.orderBy(F.desc("is_fraud")).limit(1), version=batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
