@@ -48,6 +48,11 @@ class AmountRule:
         return np.column_stack([1 - chance, chance])
 
 
+class MarginRule:
+    def predict(self, frame):
+        return frame["amt"] - 20
+
+
 def sent_records(data_dir):
     """The numbers of every archived feature record, by its message and position."""
     return {
@@ -176,6 +181,12 @@ def test_a_pickled_model_scores_every_record(spark, awkward_data, tmp_path):
     assert sorted((*row[:2], row.probability) for row in scores.collect()) == sorted(expected)
 
 
+def test_a_model_that_gives_no_probabilities_is_refused(spark, small_data, tmp_path):
+    (tmp_path / "rule.pickle").write_bytes(pickle.dumps(MarginRule()))
+    with pytest.raises(Exception, match="not probabilities"):
+        scoring.score_with_foreign_model(spark, small_data, f"{tmp_path}/rule.pickle")
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_explanations_credit_each_step_down_the_trees(spark, request, data):
     folder = request.getfixturevalue(data)

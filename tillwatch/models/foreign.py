@@ -50,7 +50,10 @@ def score_with_model_file(records: DataFrame, path: str, inputs: Sequence[str])
     def probability(frames: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         run = load_onnx() if is_onnx else load_pickle()
         for frame in frames:
-            yield pd.DataFrame(run(frame)).iloc[:, -1].astype("float64")
+            chances = pd.DataFrame(run(frame)).iloc[:, -1].astype("float64")
+            if not chances.round(6).between(0, 1).all():
+                raise ValueError(f"{path} gives values that are not probabilities")
+            yield chances.clip(0, 1)
 
     matrix = F.struct(*(F.col(name).cast("double").alias(name) for name in inputs))
     scored = records.withColumn("probability", probability(matrix))
