@@ -44,6 +44,16 @@ def in_fold(remainder: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
 
 
+def draw_labels(labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """``doc_id`` and ``label`` of at most ``max_examples`` documents, the same on every run.
+
+    Null labels are ignored. Of several labels of one document, the greatest counts.
+    """
+    given = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), label).dropna()
+    single = given.groupBy("doc_id").agg(F.max(label).alias(label))
+    return single.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose decision meets ``kept``.
 

@@ -6,14 +6,35 @@ ids appear as digests, so that a report stays small and two runs are easy to com
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import in_fold
+from tillwatch.llm.embedding_dedup import find_near_vectors
 from tillwatch.llm.exact_dedup import find_exact_copies
 from tillwatch.llm.language_id import fit_dictionaries, identify_languages
+from tillwatch.llm.lm_scoring import encode_texts, score_texts, train_language_model
+from tillwatch.llm.mixing import mix_documents
+from tillwatch.llm.packing import pack_documents
+from tillwatch.llm.quality import score_quality
 from tillwatch.llm.simhash import find_near_copies
 from tillwatch.llm.substring_dedup import remove_repeated_passages
+from tillwatch.llm.url_filter import Rule, count_page_words, filter_urls
+from tillwatch.llm.word_baseline import score_words
+
+END_OF_DOCUMENT_ID = 2
+QUALITY_WEIGHTS = {"high_quality": 0.95, "low_quality": 0.05}
+# Sources are weighted by the root of their size, so that a large one cannot drown the others.
+SOURCE_SIZE_POWER = 0.5
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 EXACT_COPY_GROUPS_SQL = """
 WITH folded AS (
@@ -52,6 +73,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The word-level BPE vocabulary in ``folder``, by default in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """The quality labels as the two domains of ``QUALITY_WEIGHTS``."""
+    quality = F.col("quality")
+    domain = F.when(quality == 1, "high_quality").when(quality == 0, "low_quality")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal apart from the case of A to Z; the largest id stays."""
     groups = find_exact_copies(read_table(spark, data_dir, "documents"), keep_largest=True)
@@ -84,3 +117,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("margin").alias("score"),
         "rejected",
     )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample the corpus, at its own size, to flatter sources and 95% high-quality text."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    mixed = mix_documents(docs, quality_domains(labels), QUALITY_WEIGHTS, SOURCE_SIZE_POWER)
+    posteriors = {f"p_{name}": F.col("membership")[name] for name in QUALITY_WEIGHTS}
+    return mixed.withColumns(posteriors).drop("membership")
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Train on six sevenths of the documents, and score all by attention and by word counts."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, folds=7)
+    encoded = encode_texts(docs, tokenizer_file(tokenizer_dir))
+    scores = score_texts(encoded, train_language_model(encoded.where(~held_out)))
+    baseline = score_words(docs, docs.where(~held_out))
+    return baseline.join(scores, "doc_id").select(
+        "doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", "n_subwords"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 4096 tokens, and tell where each piece lies."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a ranking from the quality labels of four fifths of the documents, and score all."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, folds=5)
+    scores = score_quality(docs, labels.where(~held_out), threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the site rules, and else by the words of its address."""
+    pages = read_table(spark, data_dir, "pages")
+    verdicts = filter_urls(pages, count_page_words(pages), URL_RULES)
+    return verdicts.withColumn("host_words", F.array_join("host_words", " "))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that chains of cosines of at least 0.9 connect."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
