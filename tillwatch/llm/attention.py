@@ -58,7 +58,7 @@ class Network:
         """For windows of symbols, the natural log probability of each target; 0 if ``UNSCORED``."""
         part = self._parts(weights)
         seen = self._forward(part, inputs, targets)
-        logs = np.zeros(len(seen.places), np.float32)
+        logs = np.zeros(len(seen.places), weights.dtype)
         for name, choices, rows, chosen in seen.steps:
             logits = _logits(part, name, choices, seen.output[rows])
             logs[rows] += logits[chosen, np.arange(len(chosen))]
@@ -93,7 +93,7 @@ class Network:
         causal = np.tri(self.window, dtype=bool)
         slope.distance[:] = np.bincount(self._distances()[causal], at_logits.sum(axis=0)[causal])
         projections = {
-            "query": at_logits @ seen.key,
+            "query": at_logits @ seen.key / self.width,
             "key": at_logits.mT @ seen.query,
             "value": seen.attention.mT @ at_mixed,
         }
@@ -110,9 +110,10 @@ class Network:
     ) -> SimpleNamespace:
         """All activations. Past the attention, only scored places go on, sorted by their group."""
         seen = SimpleNamespace(embedded=part.embedding.take(inputs.ravel(), axis=0))
+        # Unscaled, the attention settles on one place before the rest has learnt which one helps.
         seen.query, seen.key, seen.value = (
             (seen.embedded @ matrix).reshape(*inputs.shape, self.width)
-            for matrix in (part.query, part.key, part.value)
+            for matrix in (part.query / self.width, part.key, part.value)
         )
         logits = seen.query @ seen.key.mT
         seen.attention = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
