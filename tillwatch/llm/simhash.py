@@ -49,12 +49,7 @@ def find_near_copies(
     classes = store(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
     )
-    links = (
-        _signatures(classes, max_distance // 2 + 1, max_bucket)
-        .repartition("signature")
-        .sortWithinPartitions("signature")
-        .mapInArrow(partial(_verified_links, max_distance=max_distance), LINKS)
-    )
+    links = link_fingerprints(classes, max_distance, max_bucket)
     grouped = store(
         classes.join(connected_components(links).hint("merge"), "node", "left")
         .where(F.col("component_id").isNotNull() | (F.col("rows") > 1))
@@ -70,6 +65,16 @@ def find_near_copies(
     )
 
 
+def link_fingerprints(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Links that connect the ``node``s of distinct ``fingerprint``s just as all close pairs do."""
+    return (
+        _signatures(prints, max_distance // 2 + 1, max_bucket)
+        .repartition("signature")
+        .sortWithinPartitions("signature")
+        .mapInArrow(partial(_verified_links, max_distance=max_distance), LINKS)
+    )
+
+
 def _fingerprints(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
     """The bits that are set in most of a text's shingle hashes. A short text is one shingle."""
     for batch in chunks(batches):
