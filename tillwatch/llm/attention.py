@@ -112,10 +112,10 @@ class Network:
         seen = SimpleNamespace(embedded=part.embedding.take(inputs.ravel(), axis=0))
         # Unscaled, the attention settles on one place before the rest has learnt which one helps.
         seen.query, seen.key, seen.value = (
-            (seen.embedded @ matrix).reshape(*inputs.shape, self.width)
+            (part.embedding @ matrix).take(inputs, axis=0)
             for matrix in (part.query / self.width, part.key, part.value)
         )
-        logits = seen.query @ seen.key.mT
+        logits = seen.query @ np.ascontiguousarray(seen.key.mT)
         seen.attention = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         seen.attention *= np.tril(np.exp(part.distance[self._distances()]))
         seen.attention /= _row_sums(seen.attention)

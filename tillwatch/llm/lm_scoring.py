@@ -25,7 +25,7 @@ from tillwatch.llm.subwords import SubwordEncoder, read_tokenizer
 from tillwatch.llm.words import Words
 
 _WINDOWS_PER_STEP = 64
-_WINDOWS_PER_SCORING_BATCH = 384
+_WINDOWS_PER_SCORING_BATCH = 1024
 _REPLICAS_PER_AVERAGE = 32
 _TRAINED = "replica bigint, windows bigint, weights binary"
 
