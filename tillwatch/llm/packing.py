@@ -69,18 +69,19 @@ class Packing:
         start) + penalty``. The best start in reach is thus the one with the least ``cost(start) +
         start``, which a queue that ascends in both has at its front.
         """
-        queue, previous = deque([(0, 0)]), {}
+        queue, starts, reach = deque([(0, 0)]), [], self.max_tokens
         for place, penalty in zip(places.tolist(), penalties.tolist()):
-            while queue[0][0] < place - self.max_tokens:
+            while queue[0][0] < place - reach:
                 queue.popleft()
-            previous[place], least = queue[0]
-            value = least + self.max_tokens + penalty
+            start, least = queue[0]
+            starts.append(start)
+            value = least + reach + penalty
             while queue and queue[-1][1] >= value:
                 queue.pop()
             queue.append((place, value))
-        cuts = [int(places[-1])]
+        cuts = [places[-1]]
         while cuts[-1]:
-            cuts.append(previous[cuts[-1]])
+            cuts.append(starts[np.searchsorted(places, cuts[-1])])
         return np.array(cuts[::-1])
 
 

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import os
+from itertools import compress
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import from_lists, positions_in
+from tillwatch.llm.arrays import from_lists, offsets_of, positions_in, to_lists
 from tillwatch.llm.words import Words
 
 _MAX_REMEMBERED_BYTES = 48 * 1024**2
-_WORDS_PER_CALL = 1000
-_SPACING_PROBE = " It's  two\twords,\nthen 12 more. "
+_PIECES_PER_CALL = 1000
+_IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(c.encode())) for c in (ascii_letters, ".,"))
+_PROBE = " It's  two\twords,\nthen 12 more. "
+_PROBE_PIECES = ("It's", "two", "words", ",", "then", "12", "more", ".")
 
 
 def read_tokenizer(path: str) -> str:
     """The definition in the file at ``path``. Tasks receive it, so only this machine needs the file.
 
-    The tokenizer must drop white space, so that a text's ids are those of its words in turn.
+    The tokenizer must drop white space, and part a word from the comma or full stop after it, so
+    that a text's ids are those of these pieces in turn.
     """
     definition = Path(path).read_text(encoding="utf-8")
     encode = Tokenizer.from_str(definition).encode
-    whole, *parts = (
-        encode(text, add_special_tokens=False).ids
-        for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
-    )
+    whole, *parts = (encode(t, add_special_tokens=False).ids for t in (_PROBE, *_PROBE_PIECES))
     if whole != sum(parts, []):
         raise ValueError(f"The tokenizer in {path} does not encode words one by one")
     return definition
@@ -41,19 +43,25 @@ class SubwordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix) and token.endswith(suffix) for token in tokens])
         self._forget()
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids with ``end_id`` after each text, the texts' offsets, and where each word ends."""
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        coded = words.to_arrow().dictionary_encode()
-        entry = positions_in(coded.dictionary, self._words)
-        new = np.flatnonzero(entry < 0)
-        entry = entry.copy()
-        entry[new] = len(self._words) + np.arange(len(new))
+        has_stop = _IS_STOP[words.codes[words.ends - 1]] & _IS_LETTER[words.codes[words.ends - 2]]
+        coded = words.to_arrow(last_byte_apart=has_stop).dictionary_encode()
+        # The last entry takes the remembered pieces that this batch lacks.
+        entry = np.full(len(coded.dictionary) + 1, -1)
+        entry[positions_in(self._pieces, coded.dictionary)] = np.arange(len(self._pieces))
+        new = np.flatnonzero(entry[:-1] < 0)
+        entry[new] = len(self._pieces) + np.arange(len(new))
         self._learn(coded.dictionary.take(new))
-        ids, word_offsets = from_lists(self._ids.take(entry[coded.indices.to_numpy()]))
+        ids, piece_offsets = from_lists(self._ids.take(entry[coded.indices.to_numpy()]))
+        word_offsets = piece_offsets[offsets_of(1 + has_stop)]
         text_offsets = word_offsets[words.offsets]
         return (
             np.insert(ids, text_offsets[1:], end_id),
@@ -62,14 +70,29 @@ class SubwordEncoder:
         )
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
-    def _learn(self, words: pa.BinaryArray) -> None:
+    def _learn(self, pieces: pa.BinaryArray) -> None:
         ids = [self._ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in some], add_special_tokens=False
-            )
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(ids)
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces.slice(start, _PIECES_PER_CALL).to_numpy(False)
+            ids.append(self._ids_of([piece.decode(errors="replace") for piece in some]))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(ids)
+
+    def _ids_of(self, pieces: list[str]) -> pa.ListArray:
+        """A text costs the tokenizer as much as a word, so the pieces of letters go as one text.
+
+        That needs ids that show where each of them ends. Otherwise all pieces go one by one.
+        """
+        plain = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        encoded = self._encode([" ".join(compress(pieces, plain)), *compress(pieces, ~plain)])
+        joint = encoded[0].values
+        ends = np.flatnonzero(self._ends_word[joint.to_numpy()]) + 1
+        if len(ends) != plain.sum():
+            return self._encode(pieces)
+        plain_first = pa.concat_arrays([to_lists(joint, np.append(0, ends)), encoded[1:]])
+        return plain_first.take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)

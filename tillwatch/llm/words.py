@@ -63,8 +63,13 @@ class Words:
             rolled[:-ahead] += hashes[ahead:]
         return mix(rolled)
 
-    def to_arrow(self) -> pa.BinaryArray:
-        return to_blobs(self.codes[self._in_word], offsets_of(self.ends - self.starts))
+    def to_arrow(self, last_byte_apart: np.ndarray | None = None) -> pa.BinaryArray:
+        """The words, each as one value, or as two where ``last_byte_apart`` is true."""
+        offsets = offsets_of(self.ends - self.starts)
+        if last_byte_apart is not None:
+            after = np.flatnonzero(last_byte_apart) + 1
+            offsets = np.insert(offsets, after, offsets[after] - 1)
+        return to_blobs(self.codes[self._in_word], offsets)
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and the offsets of the words in those bytes."""
