@@ -48,6 +48,14 @@ def test_an_unreachable_target_gets_all_that_the_bounds_allow(corpus):
     assert mixed.rate[mixed.source == "hot"].max() < 0.01
 
 
+def test_a_tiny_source_with_a_large_weight_does_not_stall_the_others(spark, corpus):
+    docs, labels = corpus
+    with_tiny = docs.union(documents(spark, [(-1, "lex", None, "tiny")]))
+    weights = {"hot": 1, "rare": 1, "tiny": 2}
+    reached = expected_tokens(mix_documents(with_tiny, labels.limit(0), {}, weights).toPandas())
+    assert reached == pytest.approx({"hot": 0.25, "rare": 0.25, "tiny": 0}, abs=0.001)
+
+
 def test_the_query_favours_quality_and_repeats_itself(spark, medium_data):
     mixed, again = (queries.mixing_rates(spark, medium_data).orderBy("doc_id").toPandas() for _ in "12")
     assert mixed.copies.equals(again.copies)
