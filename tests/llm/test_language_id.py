@@ -31,6 +31,14 @@ def test_a_narrow_margin_is_rejected_but_still_guessed(spark):
     ]
 
 
+def test_the_margin_does_not_fade_with_the_length_of_a_text(spark):
+    examples = [(n, prose(n, 200, SYLLABLES[lang]), lang) for n, lang in enumerate(SYLLABLES)]
+    asked = [(words, prose(5, words, SYLLABLES["latin"])) for words in (1_000, 200_000)]
+    found = identify_languages(documents(spark, asked), fit_dictionaries(documents(spark, examples)))
+    short, long = sorted(found.collect())
+    assert not long.rejected and long.margin == pytest.approx(short.margin, rel=0.3)
+
+
 def test_dictionaries_are_bounded_and_independent_of_the_layout(spark):
     rows = [(n, prose(n, 100), "en") for n in range(50)]
     one, other = (fit_dictionaries(documents(spark, rows, parts), 5, 40) for parts in (1, 7))

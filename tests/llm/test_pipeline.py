@@ -3,23 +3,29 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_IDS, folded, table, words_of
+from tests.llm.support import ODD_IDS, documents, folded, table, words_of
 from tests.support import stopping_at, table_rows, written
 
 BLANK_IDS = {-(2**63), 1001, 2**63 - 1}
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, tmp_path):
+    data, given = str(tmp_path), spark.read.parquet(f"{medium_data}/documents.parquet")
+    long_text = " ".join(row.text for row in given.where("lang = 'fr'").take(20))
+    near_copies = documents(spark, [(-n, f"{long_text} {n}", "fr", "src1") for n in (1, 2)])
+    given.unionByName(near_copies, True).write.parquet(f"{data}/documents.parquet")
+    (tmp_path / "labels.parquet").symlink_to(f"{medium_data}/labels.parquet")
     with stopping_at("mixing"):
-        corpus_pipeline.run(spark, medium_data, str(tmp_path))
-    pieces = corpus_pipeline.run(spark, medium_data, str(tmp_path)).collect()
+        corpus_pipeline.run(spark, data, data)
+    pieces = corpus_pipeline.run(spark, data, data).collect()
 
-    tables = [table_rows(medium_data, "documents")]
+    tables = [table_rows(data, "documents")]
     tables += [written(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     raw, clear, distinct, apart, mixed = ({tuple(row.values()) for row in rows} for rows in tables)
     assert raw >= clear > distinct > apart > mixed and len(clear) > 0.98 * len(raw)
     largest = {folded(text): doc_id for doc_id, text, *_ in sorted(clear)}
     assert {row[0] for row in distinct} == set(largest.values())
+    assert {row[0] for row in apart if row[0] < 0} == {-2}
     words = [sum(len(words_of(row[1])) for row in rows) for rows in (apart, mixed)]
     assert words[1] / words[0] == pytest.approx(corpus_pipeline.MIXED_TOKEN_SHARE, abs=0.06)
     assert sorted(piece.doc_id for piece in pieces if not piece.start) == sorted(r[0] for r in mixed)
@@ -31,7 +37,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, tmp_pa
         ("language_id", {1004, 1005}, BLANK_IDS),
         ("exact_dedup", set(ODD_IDS[1:]), {ODD_IDS[0]}),
         ("simhash_dedup", set(ODD_IDS[:-1]) - {1001}, {1001, ODD_IDS[-1]}),
-        ("mixing", {1004}, set()),
+        ("mixing", set(), set()),
     ],
 )
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, tmp_path, name, surely_kept, surely_dropped):

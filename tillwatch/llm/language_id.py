@@ -25,6 +25,7 @@ MAX_LANGUAGES = 500
 
 _LEVEL = 6
 _SHORTEST_MATCH = 5
+_BLOCK_BYTES = 2048
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOT_LANGUAGE = (digits + punctuation).encode()
 
@@ -88,6 +89,13 @@ def _letters(text: bytes) -> bytes:
     return text.decode(errors="replace").lower().encode().translate(_TO_SPACE, _NOT_LANGUAGE)
 
 
+def _blocks(letters: bytes) -> list[bytes]:
+    """A long text is compressed in blocks, or it would soon be its own best dictionary."""
+    starts = range(0, len(letters), _BLOCK_BYTES)
+    # The compressor looks for no match that starts in the last eight bytes.
+    return [b" " + letters[start : start + _BLOCK_BYTES] + b" " * 8 for start in starts]
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Frames carry no optional fields, so that the sizes of short texts are mostly content.
     settings = zstandard.ZstdCompressionParameters.from_level(
@@ -109,9 +117,8 @@ def _compare(batches: Batches, dictionaries: Mapping[str, bytes]) -> Iterator[pa
         best, margin = np.full(len(batch), -1), np.zeros(len(batch))
         for row, text in enumerate(batch["text"].cast(pa.large_binary()).to_pylist()):
             if text and compressors:
-                # The compressor looks for no match that starts in the last eight bytes.
-                letters = b" " + _letters(text) + b" " * 8
-                sizes = [len(compressor.compress(letters)) for compressor in compressors]
+                blocks = _blocks(_letters(text))
+                sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
                 smallest, second, *_ = sorted([*sizes, np.inf])
                 best[row], margin[row] = sizes.index(smallest), 1 - smallest / second
         language = names.take(pa.array(best, mask=best < 0))
