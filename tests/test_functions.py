@@ -97,7 +97,7 @@ def test_a_bare_object_counts_as_an_array_of_one(spark):
 
 
 def test_fields_are_added_to_an_object_without_touching_the_rest(spark):
-    extended = json_fields.json_with_fields(F.col("x"), verdict=F.lit(1), note=F.lit(None))
+    extended = json_fields.json_with_fields("x", verdict=F.lit(1), note=F.lit(None))
     texts = evaluate(spark, extended, "string", ["{ }", '{"a": {"b": "}"} }\n'])
     added = {"verdict": 1, "note": None}
     assert list(map(json.loads, texts)) == [added, {"a": {"b": "}"}, **added}]

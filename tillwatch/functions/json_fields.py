@@ -11,6 +11,8 @@ as SQL text, because a record has dozens of fields and every Column call is a tr
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,15 @@ _PARSER_OPTIONS = (
     " 'columnNameOfCorruptRecord', 'refused')"
 )
 _STARTS_AN_ARRAY = r"\A[ \t\r\n]*+\["
-_A_LINE_LIKE_A_NON_STRING = r"(?m)^(?:[\[{]|(?:true|false|-?[0-9]++(?:[.eE][-+.eE0-9]*+)?)$)"
+_A_LINE_LIKE_A_NON_STRING = (
+    r'(?m)^(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9]++(?:[.eE][-+.eE0-9]*+)?)$)'
+)
+_REST_OF_A_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+
+# Put at the start of every string, this tells strings from other values that were read as text.
+_MARK = "~"
+
+_ITEMS = "get(parsed.items, 1)"
 
 
 def json_object(text: str, fields: Fields) -> Column:
@@ -42,16 +52,46 @@ def json_object_texts(text: str) -> Column:
     return F.expr(f"from_json({_as_array(text)}, 'array<string>')")
 
 
-def json_with_fields(object_text: Column, **fields: Column) -> Column:
-    """The text of a JSON object with ``fields`` added at its end, and the rest left as it is."""
-    opened = F.rtrim(object_text, F.lit(" \t\r\n"))
-    opened = F.rtrim(F.left(opened, F.length(opened) - 1), F.lit(" \t\r\n"))
+def json_with_fields(text: str, **fields: Column) -> Column:
+    """The JSON object in column ``text`` with ``fields`` at its end, and each of its keys once.
+
+    The ``fields`` replace members of the same name, and of a repeated key the last value stays.
+    """
+    keys = F.concat(F.json_object_keys(text), F.lit(list(fields)))
+    has_repeats = F.size(keys) > F.size(F.array_distinct(keys))
+    others = F.when(has_repeats, F.expr(_without(text, fields))).otherwise(F.col(text))
     added = F.to_json(
         F.struct(*(value.alias(name) for name, value in fields.items())),
         {"ignoreNullFields": "false"},
     )
-    comma = F.when(opened.endswith("{"), "").otherwise(",")
-    return F.concat(opened, comma, F.substr(added, F.lit(2)))
+
+    def extended(whole: Column) -> Column:
+        opened = F.rtrim(F.left(whole, F.length(whole) - 1), F.lit(" \t\r\n"))
+        comma = F.when(opened.endswith("{"), "").otherwise(",")
+        return F.concat(opened, comma, F.substr(added, F.lit(2)))
+
+    # As an array of one, the object is searched for repeats only once.
+    return F.transform(F.array(F.rtrim(others, F.lit(" \t\r\n"))), extended)[0]
+
+
+def _without(text: str, names: Iterable[str]) -> str:
+    """The object rebuilt from the last member with each key, except for the keys in ``names``."""
+
+    def quoted(value: str) -> str:
+        return f"btrim(to_json(array({value})), '[]')"
+
+    unwanted = ", ".join(f"'{_MARK}{name}'" for name in names)
+    later_keys = "slice(members.key, at + 2, size(members))"
+    stays = f"member.key NOT IN ({unwanted}) AND NOT array_contains({later_keys}, member.key)"
+    is_string = f"startswith(member.value, '{_MARK}')"
+    value = f"IF({is_string}, {quoted('member.value')}, coalesce(member.value, 'null'))"
+    written = (
+        f"transform(filter(members, (member, at) -> {stays}),"
+        f" member -> concat({quoted('member.key')}, ':', {value}))"
+    )
+    members = f"map_entries(from_json({_marked(f'`{text}`')}, 'map<string, string>'))"
+    rebuilt = _let("members", members, f"concat('{{', array_join({written}, ','), '}}')")
+    return f"""regexp_replace({rebuilt}, r'"{_MARK}{_REST_OF_A_STRING}', '"$1')"""
 
 
 def _is_array(text: str) -> str:
@@ -66,39 +106,55 @@ def _as_array(text: str) -> str:
     return f"IF({_is_array(text)}, `{text}`, {_in_brackets(text)})"
 
 
+def _marked(text: str) -> str:
+    return f"""regexp_replace({text}, r'"{_REST_OF_A_STRING}', '"{_MARK}$1')"""
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for ``value`` without computing it again."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def _objects(array_text: str, fields: Fields, several: str) -> str:
-    """Parse straight into the declared types, and through variants only where that leaves doubt.
+    """Parse straight into the declared types, and as marked text only where that leaves doubt.
 
-    Variants keep each value's JSON type but take twice as long, and few payloads need them.
+    Any value can be read as text, so the second way fails only if the payload is not JSON. It takes
+    longer, and few payloads need it.
     """
-    values = ", ".join(
-        f"{_variant_as(f'item.`{name}`', kind)} AS `{name}`" for name, kind in fields.items()
-    )
-    through_variants = _parse(
-        array_text,
-        dict.fromkeys(fields, "variant"),
-        f"IF({_whole(several)}, transform(parsed.items, item -> struct({values})), NULL)",
+
+    def structs(value_of: Callable[[str, str], str]) -> str:
+        values = ", ".join(f"{value_of(name, kind)} AS `{name}`" for name, kind in fields.items())
+        return f"transform({_ITEMS}, item -> struct({values}))"
+
+    converted = structs(lambda name, kind: _marked_as(f"item.`{_MARK}{name}`", kind))
+    through_text = _parse(
+        _marked(array_text),
+        {f"{_MARK}{name}": "string" for name in fields},
+        f"IF({_whole(several)}, {converted}, NULL)",
     )
-    trusted = f"{_whole(several)} AND NOT exists(parsed.items, item -> {_in_doubt(fields)})"
-    return _parse(array_text, fields, f"IF({trusted}, parsed.items, {through_variants})")
+    trusted = f"{_whole(several)} AND NOT exists({_ITEMS}, item -> {_in_doubt(fields)})"
+    typed = structs(lambda name, kind: f"item.`{name}`")
+    return _parse(array_text, fields, f"IF({trusted}, {typed}, {through_text})")
 
 
 def _parse(array_text: str, fields: Fields, result: str) -> str:
-    """Evaluate ``result`` with ``parsed`` bound to the array, inside an envelope.
+    """Evaluate ``result`` with ``parsed.items`` bound to the array between two sealed ones.
 
-    The parser only reaches the envelope's last field if the array ends where the payload ends.
+    The parser finds both seals in their places only if the array ends where the payload ends. The
+    ``seal`` is the payload's own digest, so no payload can bring it along.
     """
-    envelope = f"""concat('{{"items":', {array_text}, ',"ended":true}}')"""
-    schema = f"items array<struct<{ddl(fields)}>>, ended boolean, refused string"
-    parsed = f"from_json({envelope}, '{schema}', {_PARSER_OPTIONS})"
-    return f"transform(array({parsed}), parsed -> {result})[0]"
+    sealed = """'[{"_seal":"', seal, '"}]'"""
+    envelope = f"""concat('{{"items":[', {sealed}, ',', payload, ',', {sealed}, ']}}')"""
+    schema = f"items array<array<struct<{ddl({**fields, '_seal': 'string'})}>>>, refused string"
+    parsed = _let("parsed", f"from_json({envelope}, '{schema}', {_PARSER_OPTIONS})", result)
+    return _let("payload", array_text, _let("seal", "sha2(payload, 256)", parsed))
 
 
 def _whole(several: str) -> str:
+    seals = " AND ".join(f"get(get(parsed.items, {at}), 0)._seal = seal" for at in (0, 2))
     return (
-        "parsed.refused IS NULL AND parsed.ended"
-        f" AND (size(parsed.items) = 1 OR {several})"
-        " AND forall(parsed.items, item -> item IS NOT NULL)"
+        f"parsed.refused IS NULL AND {seals} AND (size({_ITEMS}) = 1 OR {several})"
+        f" AND forall({_ITEMS}, item -> item IS NOT NULL)"
     )
 
 
@@ -112,12 +168,12 @@ def _in_doubt(fields: Fields) -> str:
     )
 
 
-def _variant_as(value: str, kind: str) -> str:
+def _marked_as(text: str, kind: str) -> str:
     if kind == "string":
-        return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
-    # Written back as JSON, nothing but a number casts to a number: a string keeps its quotes.
-    number = f"try_cast(to_json({value}) AS DOUBLE)"
+        return f"IF(startswith({text}, '{_MARK}'), substr({text}, 2), NULL)"
+    # Nothing but a number casts to a number: a string has its mark, and an overflow has quotes.
+    number = f"try_cast({text} AS DOUBLE)"
     if kind == "double":
-        return number
+        return f"IF(abs({number}) < double('inf'), {number}, NULL)"
     whole = f"IF({number} % 1 = 0 AND abs({number}) < pow(2, 63), {number}, NULL)"
-    return f"coalesce(try_cast(to_json({value}) AS {kind}), try_cast({whole} AS {kind}))"
+    return f"coalesce(try_cast({text} AS {kind}), try_cast({whole} AS {kind}))"
