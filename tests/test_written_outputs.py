@@ -12,7 +12,8 @@ from tests.support import Arrivals, assert_same_rows, run_sql, table_rows, write
 from tillwatch.plans import duckdb_sql as sql
 from tillwatch.plans import features, ingestion, messages
 from tillwatch.schemas import PAYMENT, TIME, TRANSACTION
-from tillwatch.sources.csv_exports import HEADER_START
+from tillwatch.session import session_settings
+from tillwatch.sources.csv_exports import HEADER_START, read_export_files
 from tillwatch.streaming import alerts, end_to_end, inlet, scoring
 from tillwatch.streaming import features as live_features
 
@@ -53,6 +54,17 @@ def test_csv_files_are_loaded_and_each_bad_line_is_told_its_fault(spark, tmp_pat
     assert sorted(reasons) == [*sorted(f"invalid {name}" for name, _ in faults), "not 23 fields"]
 
 
+def test_lines_get_the_same_ids_however_the_files_are_cut(spark, tmp_path):
+    lines = [f"line {number}" for number in range(3_000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines[:1_000]))
+    (tmp_path / "b.csv").write_text("\n".join(lines[1_000:]))
+    for size in ("128m", "2k"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            numbered = read_export_files(spark, str(tmp_path)).select("line_id", "line")
+            assert sorted(numbered.collect()) == list(enumerate(lines))
+            assert numbered.where("line = 'line 2345'").first().line_id == 2345
+
+
 def test_cleaning_accounts_for_every_row_and_is_done_in_one_go(spark, awkward_data, tmp_path):
     clean = ingestion.clean_transactions(spark, awkward_data, str(tmp_path)).toArrow().to_pylist()
     removed = written(tmp_path / "transactions/version=0/outcome=removed")
@@ -65,8 +77,10 @@ def test_cleaning_accounts_for_every_row_and_is_done_in_one_go(spark, awkward_da
 
 def test_split_is_fair_whole_and_independent_of_the_file_layout(spark, medium_data, tmp_path):
     split = features.split_train_test(spark, medium_data, str(tmp_path)).toPandas()
-    assert sorted(split.id) == sorted(r["id"] for r in table_rows(medium_data, "card_transactions"))
-    for _, rows in split.groupby("is_fraud", dropna=False):
+    months = {row["id"]: str(row[TIME])[:7] for row in table_rows(medium_data, "card_transactions")}
+    assert sorted(split.id) == sorted(months)
+    by_label, by_month = split.groupby("is_fraud", dropna=False), split.groupby(split.id.map(months))
+    for _, rows in (("all", split), *by_label, *by_month):
         assert abs((rows.split == "test").sum() - 0.2 * len(rows)) <= 2 * len(rows) ** 0.5 + 1
     assert {row["id"] for row in written(tmp_path / "test")} == set(split.id[split.split == "test"])
 

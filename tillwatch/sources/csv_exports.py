@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import CLOCK_PATTERN, DATE_PATTERN
+from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.once import with_column_once
+from tillwatch.operators.running import preceding_sums
 from tillwatch.schemas import TIME, TRANSACTION, ddl
 from tillwatch.sinks.tables import save_table
 from tillwatch.sources.tables import Pace, file_options, read_table
+from tillwatch.workspace import materialize
 
 HEADER_START = f",{TIME},"
 
@@ -41,9 +44,19 @@ _WELL_SPELT_RECORD = rf"\A{','.join(_FIELD_OF_TYPE[kind] for kind in TRANSACTION
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_id``, ``file_name`` and ``line`` of a CSV file or a folder of them."""
-    lines = _lines(spark.read.option("recursiveFileLookup", "true").text(path))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    """The ``line_id``, ``file_name`` and ``line`` of a CSV file or a folder of them.
+
+    Lines are numbered through the files in the order of their names, however Spark cuts them. For
+    that, a first pass counts the lines of each block that a task reads.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = _lines(text, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS n")
+    block = ["file_name", "block"]
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.min("n").alias("first"))
+    placed = preceding_sums(sizes, [], [F.asc(name) for name in block], {"earlier": "lines"})
+    shifts = Lookup(materialize(placed.selectExpr(*block, "earlier - first AS shift")), *block)
+    numbered = look_up(lines, shifts, spread_by=None)
+    return numbered.selectExpr("n + shift AS line_id", "file_name", "line")
 
 
 def read_export_lines(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
@@ -98,8 +111,8 @@ def land_exports(lines: DataFrame, path: str) -> DataFrame:
     return landed.where(F.col("status") == "good").drop("line", "reason", "status")
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+def _lines(text: DataFrame, *more: str) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS line", *more)
 
 
 def _is_whole(record: Column) -> Column:
