@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from tillwatch.models.trees import TreeModel
+from tillwatch.operators import lookup
 from tillwatch.plans import features, investigations, messages, reports
 from tillwatch.schemas import TIME
 
@@ -34,6 +35,23 @@ def test_past_features_shuffle_the_payments_once(spark, small_data):
     assert len(re.findall(SHUFFLE, plan)) == 1 and "SinglePartition" not in plan
 
 
+def test_large_dictionaries_take_their_hot_labels_from_their_counts(
+    spark, as_if_large, small_data, monkeypatch
+):
+    monkeypatch.delattr(lookup, "_sampled_hot_keys")
+    plan = physical_plan(features.index_labels_by_frequency(spark, small_data))
+    assert plan.count("card_transactions.parquet") == 1 and "_salt" in plan
+
+
+def test_lookups_share_one_broadcast_budget(spark):
+    facts = spark.range(9).selectExpr("id AS a", "id AS b", "id AS c")
+    half = lookup.DEFAULT_BROADCAST_LIMIT // 2
+    tables = [lookup.Lookup(spark.range(5).toDF(name), name, size=half) for name in "abc"]
+    plan = physical_plan(lookup.look_up(facts, *tables, spread_by=None, how="inner"))
+    joins = re.findall(r"(?m)^\(\d+\) (\w+Join)", plan)
+    assert joins == ["BroadcastHashJoin", "BroadcastHashJoin", "SortMergeJoin"]
+
+
 def test_filtering_decoded_fields_does_not_decode_again(spark, small_data):
     records = messages.unpack_feature_records(spark, small_data)
     filtered = records.where("amt > 1 AND records > 0 AND merchant IS NOT NULL")

@@ -7,12 +7,12 @@ numbers outgrow. A dictionary here is a table, ranked and applied by the whole c
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookup import Lookup, look_up, row_bytes
+from tillwatch.operators.lookup import Lookup, key_pieces, look_up, row_bytes
 from tillwatch.schemas import LABEL_COLUMNS
 from tillwatch.sinks.tables import SnapshotTable, save_table
 from tillwatch.sources.tables import read_table
@@ -53,10 +53,14 @@ def _numbered(counts: DataFrame, *order: Column) -> DataFrame:
 
 
 class LabelCodes:
-    """A stored table of ``column_name``, ``label`` and ``code``, ready to be applied."""
+    """A stored table of ``column_name``, ``label`` and ``code``, ready to be applied.
+
+    If it also has the labels' ``transactions``, those tell which labels are hot.
+    """
 
     def __init__(self, rows: DataFrame):
-        self.rows = rows.select("column_name", "label", "code")
+        counts = {"transactions"}.intersection(rows.columns)
+        self.rows = rows.select("column_name", "label", "code", *counts)
 
     @classmethod
     def from_encoders(cls, encoders: DataFrame) -> LabelCodes:
@@ -80,6 +84,20 @@ class LabelCodes:
     def save(self, path: str) -> None:
         save_table(self.rows, path)
 
+    def extended(self, labels: DataFrame) -> DataFrame:
+        """These codes, and after them new ones for the ``labels`` that lack one, marked ``added``.
+
+        ``labels`` has distinct rows of ``column_name`` and ``label``, and may be of any size.
+        """
+        key = ["column_name", "label"]
+        known = self.rows.where(F.col("label").isNotNull())
+        lengths = known.groupBy("column_name").agg((F.max("code") + 1).alias("length"))
+        new = codes_by_alphabet(labels.select(*key).join(known, key, "left_anti"))
+        appended = new.join(F.broadcast(lengths), "column_name", "left")
+        return known.selectExpr(*key, "bigint(code) AS code", "false AS added").union(
+            appended.selectExpr(*key, "code + coalesce(length, 0)", "true")
+        )
+
     def encode(self, rows: DataFrame, columns: Sequence[str], spread_by: str | Column) -> DataFrame:
         """Replace the labels in ``columns`` by codes; null for a null or unknown label."""
         return self._translate(rows, columns, "label", "code", spread_by)
@@ -99,7 +117,9 @@ class LabelCodes:
         def dictionary(name: str) -> Lookup:
             entries = self.rows.where(F.col("column_name") == name)
             pairs = entries.selectExpr(f"{source} AS `{name}`", f"{target} AS `_new_{name}`")
-            return Lookup(pairs, name, size=self._sizes.get(name, 0))
+            is_counted = source == "label" and "transactions" in self.rows.columns
+            hot_keys = partial(self._hot_labels_of, name) if is_counted else None
+            return Lookup(pairs, name, size=self._sizes.get(name, 0), hot_keys=hot_keys)
 
         # Small dictionaries go first, so that rows have shed their text before any shuffle.
         dictionaries = sorted(map(dictionary, columns), key=lambda lookup: lookup.size)
@@ -107,6 +127,16 @@ class LabelCodes:
             *(f"`_new_{c}` AS `{c}`" if c in columns else f"`{c}`" for c in rows.columns)
         )
 
+    def _hot_labels_of(self, name: str) -> DataFrame:
+        return self._hot_labels.where(F.col("column_name") == name).drop("column_name")
+
+    @cached_property
+    def _hot_labels(self) -> DataFrame:
+        totals = self.rows.groupBy("column_name").agg(F.sum("transactions").alias("total"))
+        share = F.col("transactions") / F.col("total")
+        counted = self.rows.join(F.broadcast(totals), "column_name")
+        return key_pieces(counted, ["label"], share, "column_name")
+
     @cached_property
     def _sizes(self) -> dict[str, int]:
         size = F.sum(row_bytes(self.rows.drop("column_name")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,20 @@ class Lookup:
     """A table with at most one row per ``key``, and its size in bytes.
 
     The size is measured on first use unless it is given. ``rows`` is read more than once, so it
-    should be stored, cached or materialized.
+    should be stored, cached or materialized. Where the keys' frequencies are known, ``hot_keys``
+    gives their stored :func:`key_pieces`, and the facts are not searched for them.
     """
 
-    def __init__(self, rows: DataFrame, *key: str, size: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        *key: str,
+        size: int | None = None,
+        hot_keys: Callable[[], DataFrame] | None = None,
+    ):
         self.rows = rows
         self.key = list(key)
+        self.hot_keys = hot_keys
         self._given_size = size
 
     @cached_property
@@ -36,10 +45,6 @@ class Lookup:
             return self._given_size
         return self.rows.agg(F.sum(row_bytes(self.rows))).collect()[0][0] or 0
 
-    def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size <= int(limit or DEFAULT_BROADCAST_LIMIT)
-
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a flat row takes in a broadcast hash table."""
@@ -53,19 +58,22 @@ def look_up(
 ) -> DataFrame:
     """Join ``facts`` to each lookup; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    A lookup whose measured size allows it is broadcast, and the facts stay where they are. A larger
-    one is joined by a shuffle in which the facts of a frequent key, null included, are spread over
-    many partitions by ``spread_by``, a column that differs from row to row. Where no key can be
-    frequent, ``spread_by=None`` saves the search for one.
+    Lookups are broadcast while their measured sizes together stay within the limit, and the facts
+    stay where they are. Any other is joined by a shuffle in which the facts of a frequent key, null
+    included, are spread over many partitions by ``spread_by``, a column that differs from row to
+    row. Where no key can be frequent, ``spread_by=None`` saves the search for one.
     """
     joined = facts
+    room = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_LIMIT)
     for lookup in lookups:
-        if lookup.fits_broadcast():
+        if lookup.size <= room:
             joined = joined.join(F.broadcast(lookup.rows), lookup.key, how)
+            room -= lookup.size
         elif spread_by is None:
             joined = joined.join(lookup.rows.hint("merge"), lookup.key, how)
         else:
-            joined = _salted_join(joined, lookup, _hot_keys(facts, lookup.key), spread_by, how)
+            hot_keys = lookup.hot_keys() if lookup.hot_keys else _sampled_hot_keys(facts, lookup.key)
+            joined = _salted_join(joined, lookup, hot_keys, spread_by, how)
     return joined
 
 
@@ -75,19 +83,27 @@ def among(rows: DataFrame, key: str, spread_by: str | None) -> Callable[[DataFra
     return lambda table: look_up(table, keys, spread_by=spread_by, how="left_semi")
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``_hash`` of each key that would fill a quarter partition, and its number of ``_pieces``.
+def among_or_null(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`among` for a table with one row per key, whose row without a key stays too."""
+    matching = among(rows, key, spread_by=None)
+    return lambda table: matching(table).unionByName(table.where(F.col(key).isNull()))
+
+
+def key_pieces(keys: DataFrame, key: Sequence[str], share: Column, *kept: str) -> DataFrame:
+    """The ``_hash`` of each key whose ``share`` would fill a quarter partition, and its ``_pieces``.
 
-    At most four keys per partition can be that frequent, so these rows can be broadcast. The sample
-    decides only how the facts are spread, never which rows come out.
+    At most four keys per partition can be that frequent, so these rows can be broadcast. They
+    decide only how the facts are spread, never which rows come out.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    sample = facts.select(*key).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*key).alias("_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("_pieces")
+    pieces = F.ceil(share * shuffle_partitions(keys.sparkSession) * _PIECES_PER_PARTITION)
+    cut = keys.select(*kept, F.xxhash64(*key).alias("_hash"), pieces.alias("_pieces"))
     # Stored, because both sides of the join must cut a key into the same number of pieces.
-    return materialize(counts.select("_hash", pieces).where(F.col("_pieces") > 1))
+    return materialize(cut.where(F.col("_pieces") > 1))
+
+
+def _sampled_hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    counts = facts.select(*key).sample(_SAMPLE_FRACTION, seed=0).groupBy(*key).count()
+    return key_pieces(counts.dropna(), key, F.col("count") / counts.agg(F.sum("count")).scalar())
 
 
 def _salted_join(
@@ -104,5 +120,8 @@ def _salted_join(
     types = {name: F.col(name).try_cast(facts.schema[name].dataType) for name in lookup.key}
     copied = salted(lookup.rows.withColumns(types), F.explode(F.sequence(F.lit(0), pieces - 1)))
     # The salt is a hash rather than a random number, so a retried task sends rows the same way.
-    spread = salted(facts, F.pmod(F.xxhash64(spread_by), pieces))
+    lot = F.xxhash64(spread_by)
+    # A null key matches nothing, and so may go anywhere.
+    is_null = reduce(or_, (F.col(name).isNull() for name in lookup.key))
+    spread = salted(facts, F.when(is_null, lot).otherwise(F.pmod(lot, pieces)))
     return spread.join(copied.hint("merge"), [*lookup.key, "_salt"], how).drop("_salt")
