@@ -4,9 +4,9 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Arrivals, assert_matches_sql, stopping_at
-from tillwatch.operators.lookup import among
 from tillwatch.plans import duckdb_sql as sql
 from tillwatch.plans import history, ingestion
 from tillwatch.sinks.tables import SEED, AppendTable, SnapshotTable, UpsertTable
@@ -39,8 +39,9 @@ def test_a_snapshot_removes_only_old_versions_that_it_wrote_itself(spark, tmp_pa
     assert sorted(os.listdir(tmp_path)) == ["version=0", "version=2", "version=3"]
 
 
-def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "FOLD_EVERY", 3)
+def test_upserts_read_the_same_before_and_after_they_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MERGE_EVERY", 2)
+    monkeypatch.setattr(UpsertTable, "ROWS_PER_BUCKET", 1)
     table, expected = UpsertTable(spark, str(tmp_path), ["key"]), {"kept": -1, "hot": -1}
     table.upsert(pairs(spark, **expected), SEED)
     for batch in range(7):
@@ -49,17 +50,28 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path,
         assert sorted(table.read(before=batch).collect()) == sorted(expected.items())
         expected |= changes
     assert sorted(table.read().collect()) == sorted(expected.items())
-    assert {"version=2", "version=5"} == {n for n in os.listdir(tmp_path) if "version" in n}
-
-
-def test_a_large_table_is_searched_before_it_is_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "SEARCH_FIRST_FROM_BYTES", 0)
-    table = UpsertTable(spark, f"{tmp_path}/a table", ["key"])
-    for batch, rows in enumerate([{"a": 1, "b": 1, "c": 1}, {"a": 2}, {"d": 3}]):
-        table.upsert(pairs(spark, **rows), batch)
-    wanted = among(pairs(spark, a=0, b=0, z=0), "key", spread_by=None)
-    assert sorted(table.read(only=wanted).collect()) == [("a", 2), ("b", 1)]
-    assert table.read(only=among(pairs(spark, z=0), "key", spread_by=None)).isEmpty()
+    found = table.find(pairs(spark, hot=0, kept=0, new3=0, absent=0), before=7)
+    assert dict(found.collect()) == {"hot": 6, "kept": -1, "new3": 3}
+
+
+def test_a_search_for_one_key_reads_a_small_share_of_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "ROWS_PER_BUCKET", 100)
+    store = UpsertTable(spark, f"{tmp_path}/a table", ["doc_id"], search_by="trans_num")
+    documents = spark.range(6_400).selectExpr("id AS doc_id", "hex(id div 2) AS trans_num", "0 AS v")
+    store.upsert(documents, SEED)
+    store.upsert(documents.where("doc_id < 21").withColumn("v", F.lit(1)), 0)
+    found = store.find(spark.sql("SELECT 'A' AS trans_num"), before=1)
+    assert sorted(found.collect()) == [(20, "A", 1), (21, "A", 0)]
+    assert (len(found.inputFiles()), len(store.read().inputFiles())) == (2, 65)
+
+
+def test_few_folders_are_read_and_kept_after_fifty_batches(spark, tmp_path):
+    table, folders_read = UpsertTable(spark, str(tmp_path), ["key"]), []
+    for batch in range(50):
+        table.upsert(pairs(spark, hot=batch, **{f"new{batch}": batch}), batch, size=2)
+        folders_read.append(len(table.read().inputFiles()))
+    assert max(folders_read) == 13 and len(os.listdir(tmp_path)) <= 16
+    assert dict(table.read().collect()) == {"hot": 49, **{f"new{n}": n for n in range(50)}}
 
 
 @pytest.mark.parametrize(

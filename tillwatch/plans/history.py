@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import readable_time
 from tillwatch.operators.latest import latest_per_key
-from tillwatch.operators.lookup import Lookup, among, look_up
+from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.parallel import together
 from tillwatch.schemas import SENT_PAYMENT, TIME, ddl
 from tillwatch.sinks.tables import SEED, AppendTable, UpsertTable, save_table
@@ -70,7 +70,7 @@ def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     for batch in log.batches():
         if not store.has_batch(batch):
             requests = _single_versions(log.read_batch(batch))
-            restated = store.read(batch, only=among(requests, "document_key", spread_by=None))
+            restated = store.find(requests, batch)
             store.upsert(_collapse(restated.unionByName(requests)), batch)
     return store.read().select(
         "origin",

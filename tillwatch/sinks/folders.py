@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -17,7 +19,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
@@ -32,14 +36,19 @@ class Folder:
         """The bytes stored in the child ``name``, by default in the whole folder."""
         return self._files.getContentSummary(self._as_path(self.path, name)).getLength()
 
-    def values(self, label: str) -> list[str]:
-        """The values of the children that are named ``label=value``."""
-        children = self._files.globStatus(self._as_path(self.path, f"{label}=*")) or []
-        return [child.getPath().getName().partition("=")[2] for child in children]
-
     def numbers(self, label: str) -> list[int]:
         """The numbers of the children that are named ``label=number``, ascending."""
-        return sorted(int(value) for value in self.values(label))
+        return self.numbered(label).get(label, [])
+
+    def numbered(self, pattern: str = "*") -> dict[str, list[int]]:
+        """:meth:`numbers` for every label that matches ``pattern``."""
+        children = self._files.globStatus(self._as_path(self.path, f"{pattern}=*"))
+        # As one string, any number of children takes a single trip to the JVM.
+        listing = self._arrays.toString(self._file_util.stat2Paths(children))
+        found = defaultdict(list)
+        for label, number in re.findall(r"/(\w+)=(-?\d+)(?=,|}$)", listing):
+            found[label].append(int(number))
+        return {label: sorted(numbers) for label, numbers in found.items()}
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill the child ``name``, unless an earlier attempt already finished it."""

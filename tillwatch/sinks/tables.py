@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.latest import latest_per_key
+from tillwatch.operators.lookup import among
 from tillwatch.parallel import in_parallel
 from tillwatch.sinks.folders import Folder
+from tillwatch.workspace import counted
 
 # The number under which a streaming job stores the rows it starts from; its batches count from 0.
 SEED = -1
@@ -25,12 +29,12 @@ SEED = -1
 # Narrows what is read from a table. It is not even planned while the table is empty.
 RowFilter = Callable[[DataFrame], DataFrame]
 
+_MAX_BUCKET_DEPTH = 16
+
 
 class _Table:
     """Numbered Parquet subfolders. With a ``schema``, a table reads as empty until written."""
 
-    SEARCH_FIRST_FROM_BYTES = 16 * 1024**3
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -43,30 +47,17 @@ class _Table:
     def _numbers(self, label: str, before: float = math.inf) -> list[int]:
         return [number for number in self._folder.numbers(label) if number < before]
 
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.schema(self._schema) if self._schema else self._spark.read
+
     def _scan(self, label: str, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given subfolders, with the subfolder's number in column ``label``."""
         if not numbers and self._schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         if not numbers:
-            return reader.parquet().limit(0).withColumn(label, F.lit(0))
+            return self._reader().parquet().limit(0).withColumn(label, F.lit(0))
         paths = [f"{self._folder.path}/{label}={number}" for number in numbers]
-        return reader.option("basePath", self._folder.path).parquet(*paths)
-
-    def _scan_only(self, label: str, numbers: Sequence[int], only: RowFilter | None) -> DataFrame:
-        """The rows that ``only`` keeps.
-
-        A large table is first searched by just the columns that the filter needs, and then only
-        the files with a match are read in full.
-        """
-        rows = self._scan(label, numbers)
-        if only is None or not numbers:
-            return rows
-        if self._folder.size() >= self.SEARCH_FIRST_FROM_BYTES:
-            file = F.col("_metadata.file_path")
-            matches = only(rows.withColumn("_file", file)).select("_file").distinct().collect()
-            rows = rows.where(file.isin([path for (path,) in matches]))
-        return only(rows)
+        return self._reader().option("basePath", self._folder.path).parquet(*paths)
 
 
 class AppendTable(_Table):
@@ -83,9 +74,8 @@ class AppendTable(_Table):
             batch = max(self.batches(), default=-1) + 1
         self._write(rows, f"batch={batch}", partition_by)
 
-    def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
-        batches = self._numbers("batch", before)
-        return self._scan_only("batch", batches, only).drop("batch")
+    def read(self) -> DataFrame:
+        return self._scan("batch", self.batches()).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan("batch", [batch]).drop("batch")
@@ -111,16 +101,32 @@ class SnapshotTable(_Table):
         return self._scan("version", self._numbers("version", before)[-1:]).drop("version")
 
 
+class _Part(NamedTuple):
+    """The subfolder ``label=number`` of an :class:`UpsertTable`, current as of that batch."""
+
+    label: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.label}={self.number}"
+
+
 class UpsertTable(_Table):
-    """A table with one row per ``key``, in which a batch writes only the rows that it changes.
+    """A table with one row per ``key``, in which a batch reads and writes only what concerns it.
 
-    A ``version=`` subfolder holds the whole table, and later ``batch=`` subfolders hold changed
-    rows. These are folded into a new version only once they have grown to a share of the table,
-    so the cost of rewriting stays proportional to the changes.
+    The first rows lie in ``version=``, and each batch's changed rows in ``batch=``. Whenever a few
+    subfolders of one kind have gathered, they are merged into one of the next kind: ``merged1=``,
+    ``merged2=`` and so on. So their number grows only with the logarithm of the batches.
+
+    Every subfolder is divided into as many ``bucket=`` folders as its rows need, by a hash of the
+    column ``search_by``. That column must be the same in all versions of a row.
     """
 
-    FOLD_EVERY = 16
-    FOLD_AT_SHARE = 0.25
+    MERGE_EVERY = 8
+    ROWS_PER_BUCKET = 1_000_000
+
+    # The kinds of subfolders, from the oldest rows to the newest.
+    _LABELS = ("version", *(f"merged{level}" for level in range(20, 0, -1)), "batch")
 
     def __init__(
         self,
@@ -128,58 +134,115 @@ class UpsertTable(_Table):
         path: str,
         key: Sequence[str],
         schema: StructType | str | None = None,
+        search_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self._key = list(key)
+        self._search_by = search_by or self._key[-1]
+
+    def is_unwritten(self, before: float = math.inf) -> bool:
+        return not self._parts(before)
 
     def has_batch(self, batch: int) -> bool:
-        newest = max(self._numbers("version"), default=-math.inf)
-        return batch <= newest or self._folder.has(f"batch={batch}")
+        return any(part.number >= batch for part in self._parts())
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert ``rows``, which hold each key once, replacing the stored rows with their keys."""
+    def upsert(self, rows: DataFrame, batch: int, size: int | None = None) -> None:
+        """Insert ``rows``, which hold each key once, replacing the stored rows with their keys.
+
+        Giving their number as ``size`` saves counting them.
+        """
         self._schema = self._schema or rows.schema
-        if not self._numbers("version"):
-            self._write(rows, f"version={batch}")
-        elif not self.has_batch(batch):
-            self._write(rows, f"batch={batch}")
-            self._fold_if_due()
+        parts = self._parts()
+        if parts and parts[-1].number >= batch:
+            return
+        part = _Part("batch" if parts else "version", batch)
+        if size is None and batch != SEED:
+            with counted(rows) as size:
+                self._write_buckets(rows, part, size)
+        else:
+            self._write_buckets(rows, part, rows.count() if size is None else size)
+        self._merge_if_due([*parts, part])
 
-    def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
-        """The current row of every key.
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current row of every key."""
+        return self._current({part: self._whole(part) for part in self._parts(before)})
 
-        ``only`` narrows the stored rows before they are compared, which spares a large table its
-        shuffle. It must judge by columns that are the same in all versions of a row.
+    def find(self, wanted: DataFrame, before: float, only: RowFilter | None = None) -> DataFrame:
+        """The current rows whose ``search_by`` occurs in ``wanted``; other buckets stay unread.
+
+        With ``only``, that filter chooses among the rows of those buckets instead. It must judge by
+        columns that are the same in all versions of a row.
         """
-        versions, batches = self._parts(before)
-        whole = self._scan_only("version", versions, only).drop("version")
-        if not batches:
-            return whole
-        changes, key = self._scan_only("batch", batches, only), F.struct(*self._key)
-        changed_keys = changes.select(key.alias("changed_key"))
-        unchanged = whole.join(changed_keys, key == F.col("changed_key"), "left_anti")
-        if len(batches) > 1:
-            changes = latest_per_key(changes, self._key, ["batch"])
-        return unchanged.unionByName(changes.drop("batch"))
+        stored = {
+            part: Folder(self._spark, f"{self._folder.path}/{part}").numbers("bucket")
+            for part in self._parts(before)
+        }
+        depth = max((held[-1].bit_length() - 1 for held in stored.values() if held), default=0)
+        needed = {1}
+        if depth:
+            finest = wanted.select(_bucket(self._search_by, depth)).distinct().collect()
+            needed |= {bucket >> up for (bucket,) in finest for up in range(depth)}
+        scans = {}
+        for part, held in stored.items():
+            if paths := [f"{self._folder.path}/{part}/bucket={n}" for n in held if n in needed]:
+                scans[part] = self._reader().parquet(*paths)
+        return self._current(scans, only or among(wanted, self._search_by, self._spread_by()))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that ``batch`` wrote."""
-        label = "batch" if self._folder.has(f"batch={batch}") else "version"
-        return self._scan(label, [batch]).drop(label)
-
-    def _parts(self, before: float = math.inf) -> tuple[list[int], list[int]]:
-        versions = self._numbers("version", before)[-1:]
-        batches = self._numbers("batch", before) if versions else []
-        return versions, [batch for batch in batches if batch > versions[0]]
+        return self._whole(_Part("batch" if self._folder.has(f"batch={batch}") else "version", batch))
+
+    def _spread_by(self) -> str | None:
+        return None if self._search_by in self._key else self._key[0]
+
+    def _parts(self, before: float = math.inf) -> list[_Part]:
+        """The subfolders that make up the table, oldest first, without those that were merged."""
+        found, parts = self._folder.numbered(), []
+        for label in self._LABELS:
+            covered = parts[-1].number if parts else -math.inf
+            parts += [_Part(label, n) for n in found.get(label, []) if covered < n < before]
+        return parts
+
+    def _whole(self, part: _Part) -> DataFrame:
+        rows = self._reader().parquet(f"{self._folder.path}/{part}").drop("bucket")
+        # A later part may have no rows, and so no file to tell their columns.
+        self._schema = self._schema or rows.schema
+        return rows
 
-    def _fold_if_due(self) -> None:
-        (version,), batches = self._parts()
-        if len(batches) % self.FOLD_EVERY:
-            return
-        changed_bytes = sum(self._folder.size(f"batch={batch}") for batch in batches)
-        if changed_bytes >= self.FOLD_AT_SHARE * self._folder.size(f"version={version}"):
-            self._write(self.read(), f"version={batches[-1]}")
-            self._folder.retract(lambda name: _number(name) < version)
+    def _current(
+        self, scans: dict[_Part, DataFrame], only: RowFilter = lambda rows: rows
+    ) -> DataFrame:
+        """The newest row of each key. The oldest part, usually by far the largest, is not sorted."""
+        if not scans:
+            return self._scan("batch", []).drop("batch")
+        oldest, *later = (rows.withColumn("_as_of", F.lit(p.number)) for p, rows in scans.items())
+        columns = oldest.columns[:-1]
+        if not later:
+            return only(oldest).select(columns)
+        changes, key = only(reduce(DataFrame.unionByName, later)), F.struct(*self._key)
+        changed_keys = changes.select(key.alias("changed_key"))
+        unchanged = only(oldest).join(changed_keys, key == F.col("changed_key"), "left_anti")
+        if len(later) > 1:
+            changes = latest_per_key(changes, self._key, ["_as_of"])
+        return unchanged.unionByName(changes).select(columns)
+
+    def _write_buckets(self, rows: DataFrame, part: _Part, size: int) -> None:
+        depth = min((max(size - 1, 0) // self.ROWS_PER_BUCKET).bit_length(), _MAX_BUCKET_DEPTH)
+        bucketed = rows.withColumn("bucket", _bucket(self._search_by, depth))
+        # Rebalancing gives an ordinary bucket one file, and splits a hot one over many tasks.
+        ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._search_by)
+        self._write(ordered, str(part), ["bucket"])
+
+    def _merge_if_due(self, parts: list[_Part]) -> None:
+        """Merged parts stay until the next merge, for a repeated batch and for running readers."""
+        in_use = set(map(str, parts))
+        while len(due := [p for p in parts if p.label == parts[-1].label]) >= self.MERGE_EVERY:
+            scans = {part: self._whole(part) for part in due}
+            merged = _Part(self._LABELS[self._LABELS.index(due[-1].label) - 1], due[-1].number)
+            at_most = reduce(DataFrame.union, scans.values()).count()
+            self._write_buckets(self._current(scans), merged, at_most)
+            self._folder.retract(lambda name: name not in in_use and _number(name) < merged.number)
+            parts = [*parts[: -len(due)], merged]
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -209,3 +272,9 @@ def append_tables(folder: str, batch: int, **tables: DataFrame) -> None:
 
 def _number(name: str) -> int:
     return int(name.partition("=")[2])
+
+
+def _bucket(column: str, depth: int) -> Column:
+    """One of ``2 ** depth`` buckets, numbered so that bucket n divides into 2n and 2n + 1."""
+    hashed = F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(2**_MAX_BUCKET_DEPTH))
+    return F.shiftright(hashed + 2**_MAX_BUCKET_DEPTH, _MAX_BUCKET_DEPTH - depth)

@@ -51,17 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread_out(rows, data_dir, name) if spread else rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace(), spread: bool = True
-) -> DataFrame:
-    """The table ``name`` as a stream, which also sees files that are added to it later.
-
-    A job that shuffles the rows before it decodes them has no need to ``spread`` them.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
+    """The table ``name`` as a stream, which also sees files that are added to it later."""
     _require(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    rows = stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], pace)
-    return _spread_out(rows, data_dir, name) if spread else rows
+    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], pace)
 
 
 def stream_folder(spark: SparkSession, path: str, fields: Fields, pace: Pace = Pace()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payloads import base64_bytes, is_empty, utf8_text
-from tillwatch.operators.lookup import Lookup, among, look_up
+from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.parallel import together
 from tillwatch.schemas import MESSAGE, ddl
 from tillwatch.sinks.messages import MAIL, as_mails
@@ -39,7 +39,7 @@ def start_mailer(alerts: DataFrame, folder: str, pace: Pace = Pace()) -> Streami
     data = F.col("data")
     text = F.when(is_empty(data), NO_DATA).otherwise(utf8_text(base64_bytes(data)))
     outbox = AppendTable(alerts.sparkSession, f"{folder}/outbox")
-    handle = once_per_message(outbox.append, folder)
+    handle = once_per_message(alerts.sparkSession, outbox.append, folder)
     return start_batches(as_mails(alerts, text), handle, folder, pace)
 
 
@@ -52,7 +52,7 @@ def flag_stored_fraud_stream(
     """
     folder = output_folder(spark, output_dir)
     stored = read_table(spark, data_dir, "stored_transactions").withColumn("changed", F.lit(False))
-    store = UpsertTable(spark, f"{folder}/store", ["doc_id"])
+    store = UpsertTable(spark, f"{folder}/store", ["doc_id"], search_by="trans_num")
     store.upsert(stored, SEED)
     alerts = stream_table(spark, data_dir, "alert_messages", pace)
     finish(start_status_updater(alerts, store, folder, pace))
@@ -64,9 +64,11 @@ def start_status_updater(
 ) -> StreamingQuery:
     """Start flagging every document in ``store`` whose transaction number an alert names.
 
-    A batch rewrites only the documents that it changes, and adds their number to ``updates``.
-    Alerts that are unreadable or name no stored document go to ``set_aside``.
+    The store must be searched by ``trans_num``. A batch rewrites only the documents that it changes,
+    and adds their number to ``updates``. Alerts that are unreadable or name no stored document go
+    to ``set_aside``.
     """
+    spark = alerts.sparkSession
     reason = (
         F.when(~is_readable(), F.col("status"))
         .when(F.col("trans_num").isNull(), "no trans_num")
@@ -74,7 +76,7 @@ def start_status_updater(
     )
 
     def handle(new_alerts: DataFrame, batch: int) -> None:
-        with cached(store.read(batch, only=among(new_alerts, "trans_num", "doc_id"))) as named:
+        with cached(store.find(new_alerts, batch)) as named:
             known = Lookup(named.select("trans_num").distinct(), "trans_num")
             unmatched = look_up(new_alerts, known, spread_by="message_id", how="left_anti")
             changed = named.where(~F.col("is_fraud")).withColumns(
@@ -85,10 +87,10 @@ def start_status_updater(
                 "updates": changed.selectExpr(f"{batch}L AS batch_id", "count(*) AS documents"),
             }
             together(
-                alerts.sparkSession,
+                spark,
                 lambda: store.upsert(changed, batch),
                 lambda: append_tables(folder, batch, **records),
             )
 
     decoded = decode_push(alerts, {"trans_num": "string"})
-    return start_batches(decoded, once_per_message(handle, folder), folder, pace)
+    return start_batches(decoded, once_per_message(spark, handle, folder), folder, pace)

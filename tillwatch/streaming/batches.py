@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.tables import Pace
+from tillwatch.workspace import counted
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -46,13 +47,9 @@ def finish(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs read them. Spark recomputes what a lost executor held.
+    """Keep ``rows`` while several outputs read them.
 
     The rows are computed first, since outputs that start side by side would each compute them.
     """
-    rows.persist()
-    try:
-        rows.count()
+    with counted(rows):
         yield rows
-    finally:
-        rows.unpersist()

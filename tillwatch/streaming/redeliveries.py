@@ -2,65 +2,42 @@
 
 A watermark would drop late messages, and ``dropDuplicates`` without one keeps every id in executor
 state for ever and sends all copies of a message to one task. Here the ids go to a Parquet ledger
-instead. Copies share their publish time, so a batch only reads the part of the ledger that reaches
-into its own days.
+instead. Copies share their publish time, so a batch only reads the ledger's buckets for its own days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from contextlib import ExitStack
 
-from tillwatch.operators.lookup import Lookup, look_up
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.operators.lookup import Lookup, among, look_up
 from tillwatch.parallel import together
-from tillwatch.sinks.folders import Folder
-from tillwatch.sinks.tables import AppendTable
+from tillwatch.sinks.tables import UpsertTable
 from tillwatch.sources.messages import without_redeliveries
 from tillwatch.streaming.batches import BatchHandler, cached
+from tillwatch.workspace import counted
 
 
-def once_per_message(handle: BatchHandler, folder: str) -> BatchHandler:
+def once_per_message(spark: SparkSession, handle: BatchHandler, folder: str) -> BatchHandler:
     """Wrap ``handle`` so that it gets only the messages that no earlier batch has brought.
 
-    The ledger is ``folder/deliveries``. It files each batch's ids under the newest day among them.
+    The ledger is the table ``deliveries`` in ``folder``.
     """
-    ledger = f"{folder}/deliveries"
+    schema = "message_id bigint, publish_day date"
+    ledger = UpsertTable(spark, f"{folder}/deliveries", ["message_id"], schema, "publish_day")
 
     def handle_deliveries(deliveries: DataFrame, batch: int) -> None:
-        spark = deliveries.sparkSession
-        with cached(without_redeliveries(deliveries)) as messages:
-            ids = messages.select("message_id", _publish_day())
-            oldest, newest = ids.agg(F.min("publish_day"), F.max("publish_day")).collect()[0]
-            if newest is None:
-                return
-            page = AppendTable(spark, f"{ledger}/newest_day={newest}")
-            earlier = _delivered_since(ledger, ids, oldest, batch)
-            if earlier is None:
-                together(spark, lambda: page.append(ids, batch), lambda: handle(messages, batch))
+        messages = without_redeliveries(deliveries)
+        with ExitStack() as held:
+            size = held.enter_context(counted(messages))
+            if not size:
                 return
-            with cached(earlier) as repeated:
-                seen = Lookup(repeated, "message_id")
-                new = look_up(messages, seen, spread_by=None, how="left_anti")
-                together(spark, lambda: page.append(ids, batch), lambda: handle(new, batch))
+            ids = messages.selectExpr("message_id", "date(publish_time) AS publish_day")
+            if not ledger.is_unwritten(batch):
+                earlier = ledger.find(ids, batch, only=among(ids, "message_id", spread_by=None))
+                seen = Lookup(held.enter_context(cached(earlier.select("message_id"))), "message_id")
+                messages = look_up(messages, seen, spread_by=None, how="left_anti")
+            together(spark, lambda: ledger.upsert(ids, batch, size), lambda: handle(messages, batch))
 
     return handle_deliveries
-
-
-def _publish_day() -> Column:
-    return F.unix_date(F.col("publish_time").cast("date")).alias("publish_day")
-
-
-def _delivered_since(ledger: str, ids: DataFrame, oldest: int, batch: int) -> DataFrame | None:
-    """Those of ``ids`` that the ledger lists for earlier batches; ``None`` if it can list none."""
-    spark = ids.sparkSession
-    days = [day for day in Folder(spark, ledger).numbers("newest_day") if day >= oldest]
-    if not days:
-        return None
-    entries = (
-        spark.read.schema("message_id bigint, publish_day int, batch bigint")
-        .option("basePath", ledger)
-        .parquet(*(f"{ledger}/newest_day={day}" for day in days))
-        .where((F.col("batch") < batch) & (F.col("publish_day") >= oldest))
-    )
-    wanted = Lookup(ids.select("message_id"), "message_id")
-    return look_up(entries, wanted, spread_by=None, how="left_semi").select("message_id").distinct()

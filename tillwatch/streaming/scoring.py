@@ -61,7 +61,7 @@ def score_messages_stream(
     """
     model = TreeModel.stored(spark, release_dir or data_dir)
     folder = output_folder(spark, output_dir)
-    messages = stream_table(spark, data_dir, "feature_messages", pace, spread=False)
+    messages = stream_table(spark, data_dir, "feature_messages", pace)
     finish(start_predictor(messages, model, folder, pace))
     return AppendTable(spark, f"{folder}/scores", ddl(_TREE_SCORES)).read()
 
@@ -90,7 +90,8 @@ def start_predictor(
                     quarantine=quarantined(decoded),
                 )
 
-    return start_batches(messages, once_per_message(handle, folder), folder, pace)
+    handle_once = once_per_message(messages.sparkSession, handle, folder)
+    return start_batches(messages, handle_once, folder, pace)
 
 
 def route_results_stream(
@@ -119,7 +120,7 @@ def route_results_stream(
         append_tables(folder, batch, **routed)
 
     verdicts = decode_results(stream_table(spark, data_dir, "result_messages", pace), "predictions")
-    finish(start_batches(verdicts, once_per_message(handle, folder), folder, pace))
+    finish(start_batches(verdicts, once_per_message(spark, handle, folder), folder, pace))
     contents = (
         AppendTable(spark, f"{folder}/{name}", ddl(MESSAGE))
         .read()
@@ -146,7 +147,7 @@ def linear_score_stream(
         append_tables(folder, batch, scores=scores, quarantine=quarantined(payments))
 
     payments = decode_for_flags(stream_table(spark, data_dir, "raw_messages", pace))
-    finish(start_batches(payments, once_per_message(handle, folder), folder, pace))
+    finish(start_batches(payments, once_per_message(spark, handle, folder), folder, pace))
     return AppendTable(spark, f"{folder}/scores", ddl(_LINEAR_SCORES)).read()
 
 
@@ -182,5 +183,5 @@ def _with_results(scored: DataFrame) -> DataFrame:
         *_TREE_SCORES,
         "publish_time",
         F.when(F.col("record_no") == 0, F.col("message_id")).otherwise(further).alias("result_id"),
-        json_with_fields(F.col("sent"), **verdict).alias("result"),
+        json_with_fields("sent", **verdict).alias("result"),
     )

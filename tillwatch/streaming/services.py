@@ -21,7 +21,7 @@ from tillwatch.streaming.batches import finish, start_batches
 from tillwatch.streaming.features import serving_inputs, start_feature_job
 from tillwatch.streaming.inlet import start_inlet
 from tillwatch.streaming.scoring import start_predictor
-from tillwatch.streaming.stores import FlaggedHistory
+from tillwatch.streaming.stores import FlaggedHistory, LatestDocument
 from tillwatch.workspace import output_folder
 
 
@@ -36,8 +36,9 @@ def detect_fraud_through_topics(
     """Chain the inlet, feature job, predictor, mailer and status updater through their topics.
 
     Each service has a subfolder and a checkpoint of its own, so a slow one holds up none of those
-    before it, and other consumers can follow any topic. Returns the flagged history, and whether
-    each request was ``mailed``.
+    before it, and other consumers can follow any topic. The flagged ``history`` and ``latest`` are
+    the status updater's, under ``status``. Returns that history, and whether each request was
+    ``mailed``.
     """
     model = TreeModel.stored(spark, release_dir or data_dir)
     folder = output_folder(spark, output_dir)
@@ -76,13 +77,14 @@ def detect_fraud_through_topics(
 def start_flagger(
     documents: DataFrame, alerts: DataFrame, folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Start keeping ``history``: the arriving documents, flagged by earlier and later alerts."""
+    """Start keeping ``history`` and ``latest``: the documents, flagged by early and late alerts."""
     history = FlaggedHistory(documents.sparkSession, folder)
+    latest = LatestDocument(documents.sparkSession, f"{folder}/latest")
 
     def handle(events: DataFrame, batch: int) -> None:
         is_document = F.col("request_id").isNotNull()
         frauds = decode_push(events.where(~is_document).select("data"), {"trans_num": "string"})
-        history.update(events.where(is_document), frauds, batch)
+        latest.offer(history.update(events.where(is_document), frauds, batch), batch)
 
     events = documents.unionByName(alerts, allowMissingColumns=True)
     return start_batches(events, handle, folder, pace)

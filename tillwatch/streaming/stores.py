@@ -1,13 +1,14 @@
-"""The document stores of the online path: the latest document, and the history with its flags."""
+"""The document stores of the online path: the latest documents, and the history with its flags."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookup import Lookup, among, look_up
+from tillwatch.operators.latest import latest_per_key
+from tillwatch.operators.lookup import Lookup, among_or_null, look_up
 from tillwatch.schemas import DOCUMENT, Fields, ddl
-from tillwatch.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from tillwatch.sinks.tables import SnapshotTable, UpsertTable
 from tillwatch.streaming.batches import cached
 
 
@@ -29,6 +30,28 @@ class LatestDocument:
         return self._table.read()
 
 
+class LatestSnapshots:
+    """The most recently received document of every ``card``, and under a null card that of all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpsertTable(spark, path, ["card"], ddl({"card": "bigint", **DOCUMENT}))
+
+    def offer(self, documents: DataFrame, batch: int) -> DataFrame:
+        """Replace snapshots by later documents or their flagged copies, and return those taken."""
+        cards = F.array_distinct(F.array(F.lit(None), "cc_num"))
+        offered = documents.select(F.explode(cards).alias("card"), *DOCUMENT)
+        stored = self._table.find(offered, batch, only=among_or_null(offered, "card"))
+        candidates = offered.unionByName(stored.withColumn("old", F.lit(True)), True)
+        winners = latest_per_key(
+            candidates, ["card"], ["received_at", "request_id", "is_fraud", "old"]
+        )
+        self._table.upsert(winners.where(F.col("old").isNull()).drop("old"), batch)
+        return self._table.read_batch(batch).drop("card").distinct()
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 class FlaggedHistory:
     """The table ``history``, in which a fraud flags all documents with its transaction number.
 
@@ -38,18 +61,20 @@ class FlaggedHistory:
 
     def __init__(self, spark: SparkSession, folder: str, fields: Fields = DOCUMENT):
         self._columns = list(fields)
-        self._documents = UpsertTable(spark, f"{folder}/history", ["request_id"], ddl(fields))
-        self._marks = AppendTable(spark, f"{folder}/fraud_marks", "trans_num string")
+        self._documents = UpsertTable(
+            spark, f"{folder}/history", ["request_id"], ddl(fields), search_by="trans_num"
+        )
+        self._marks = UpsertTable(spark, f"{folder}/fraud_marks", ["trans_num"], "trans_num string")
 
     def update(self, arrivals: DataFrame, frauds: DataFrame, batch: int) -> DataFrame:
         """Add the ``arrivals``, flag by the ``frauds``' numbers, and return what was written."""
-        self._marks.append(frauds.select("trans_num").dropna().distinct(), batch)
+        self._marks.upsert(frauds.select("trans_num").dropna().distinct(), batch)
         new_marks = self._marks.read_batch(batch)
-        named = self._documents.read(batch, only=among(new_marks, "trans_num", "request_id"))
+        named = self._documents.find(new_marks, batch)
         newly_flagged = named.where(~F.col("is_fraud")).withColumn("is_fraud", F.lit(True))
 
         arrivals = arrivals.select(self._columns)
-        old_marks = self._marks.read(batch, only=among(arrivals, "trans_num", "trans_num"))
+        old_marks = self._marks.find(arrivals, batch)
         marks = old_marks.union(new_marks).distinct().withColumn("marked", F.lit(True))
         with cached(marks):
             found = look_up(arrivals, Lookup(marks, "trans_num"), spread_by="request_id")

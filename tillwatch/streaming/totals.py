@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_where
 from tillwatch.functions.times import hour_start
-from tillwatch.operators.lookup import among
+from tillwatch.operators.lookup import among_or_null
 from tillwatch.operators.statistics import (
     PROFILE_KEY,
     is_uncommon,
@@ -58,13 +58,12 @@ def hourly_alert_rate_stream(
             F.count_if(is_alert).alias("alerts"),
             sum_where(is_alert, F.col("amt")).alias("alerted_amount"),
         )
-        stored = hourly.read(batch, only=among(added, "hour_start", spread_by=None))
-        hourly.upsert(_summed(stored, added, "hour_start"), batch)
+        hourly.upsert(_summed(hourly.find(added, batch), added, "hour_start"), batch)
 
     messages = stream_table(spark, data_dir, "result_messages", pace)
     results = decode_results(messages, "predictions", "amt")
     verdicts = results.where(F.col("predictions").isNotNull()).drop("data")
-    finish(start_batches(verdicts, once_per_message(handle, folder), folder, pace))
+    finish(start_batches(verdicts, once_per_message(spark, handle, folder), folder, pace))
     return hourly.read().selectExpr(
         "hour_start", "verdicts", "alerts", "alerts / verdicts AS alert_rate", "alerted_amount"
     )
@@ -85,18 +84,15 @@ def refresh_statistics_stream(
     is_overall = F.col("scope") == "all"
 
     def handle(payments: DataFrame, batch: int) -> None:
-        of_its_merchants = among(payments, "merchant", spread_by=None)
-        stored = statistics.read(
-            batch, only=lambda rows: of_its_merchants(rows).unionByName(rows.where(is_overall))
-        )
         added = profile(payments, amounts_per_merchant=True)
+        stored = statistics.find(added, batch, only=among_or_null(payments, "merchant"))
         both = stored.unionByName(added.withColumn("added", F.col("transactions")))
         merged = both.groupBy(*PROFILE_KEY).agg(*merged_moments(), F.sum("added").alias("added"))
         statistics.upsert(merged, batch)
 
     messages = stream_table(spark, data_dir, "raw_messages", pace)
     payments = decode_transactions(messages, ["merchant", "amt"]).where(is_readable()).drop("data")
-    finish(start_batches(payments, once_per_message(handle, folder), folder, pace))
+    finish(start_batches(payments, once_per_message(spark, handle, folder), folder, pace))
     uncommon = F.when(~is_overall, is_uncommon(F.col("merchant"), F.col("transactions")))
     return statistics.read().select(
         *PROFILE_KEY,

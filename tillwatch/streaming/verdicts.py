@@ -49,7 +49,7 @@ def history_with_verdicts_stream(
     folder = output_folder(spark, output_dir)
     history = FlaggedHistory(spark, folder)
     log = AppendTable(spark, f"{folder}/verdicts", ddl(_VERDICT))
-    log_new_verdicts = once_per_message(log.append, folder)
+    log_new_verdicts = once_per_message(spark, log.append, folder)
 
     def handle(events: DataFrame, batch: int) -> None:
         documents = accepted_documents(parse_requests(_requests(events)))
@@ -82,21 +82,19 @@ def match_requests_to_results_stream(
     A verdict that turns up later, or an earlier one than its match, corrects its row.
     """
     folder = output_folder(spark, output_dir)
-    log = AppendTable(spark, f"{folder}/verdicts", ddl(_VERDICT))
-    matches = UpsertTable(spark, f"{folder}/matches", ["request_id"], ddl(_MATCH))
+    log = UpsertTable(spark, f"{folder}/verdicts", ["message_id"], ddl(_VERDICT), "trans_num")
+    matches = UpsertTable(spark, f"{folder}/matches", ["request_id"], ddl(_MATCH), "trans_num")
     patience = F.make_dt_interval(mins=F.lit(within_minutes))
 
     def handle(events: DataFrame, batch: int) -> None:
         parsed = parse_requests(_requests(events), ["trans_num"])
         with cached(parsed.where(is_accepted()).select(*_ASKED)) as requests:
-            log.append(without_redeliveries(_verdicts(events)), batch)
+            log.upsert(without_redeliveries(_verdicts(events)), batch)
             verdicts = log.read_batch(batch)
-            concerned = matches.read(
-                batch, only=_near(verdicts, "publish_time", "received_at", "request_id", patience)
-            )
-            waiting = log.read(
-                batch, only=_near(requests, "received_at", "publish_time", "message_id", patience)
-            )
+            asked_before = _near(verdicts, "publish_time", "received_at", "request_id", patience)
+            given_after = _near(requests, "received_at", "publish_time", "message_id", patience)
+            concerned = matches.find(verdicts, batch, only=asked_before)
+            waiting = log.find(requests, batch, only=given_after)
             candidates = concerned.unionByName(requests, allowMissingColumns=True)
             matches.upsert(_improved(candidates, waiting.unionByName(verdicts), patience), batch)
 

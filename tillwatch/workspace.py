@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def counted(rows: DataFrame) -> Iterator[int]:
+    """Count ``rows``, and keep them for a while. Spark recomputes what a lost executor held."""
+    rows.persist()
+    try:
+        yield rows.count()
+    finally:
+        rows.unpersist()
