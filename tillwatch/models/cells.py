@@ -1,29 +1,20 @@
 """Cells: distinct training examples, each weighted by its number of rows.
 
 The four inputs are an amount and three flags, so a long history repeats the same examples over and
-over. A model that learns from cells reads the history once, not once per iteration, and every row
-still counts.
+over. A linear model learns exactly the same from cells as from rows, and any model is judged the
+same by them. Trees resample single rows, so they never learn from cells.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.workspace import materialize
 
-AMOUNT_BIN = "amount_bin"
-
-# Amounts are banded on a logarithmic scale, on which a band is half a percent wide.
-_BAND_WIDTH = 0.005
-
-_PIECES_PER_CELL = 32
-
 
 def weighted_cells(
     examples: DataFrame, *keys: str | Column, inputs: Sequence[str] = MODEL_INPUTS
@@ -33,42 +24,6 @@ def weighted_cells(
     return materialize(cells)
 
 
-def banded_cells(examples: DataFrame, *keys: str | Column) -> DataFrame:
-    """Cells for tree models, with each amount moved to the middle of its band.
-
-    Trees lose nothing by this, because :func:`amount_bins` never divides a band. And however many
-    different amounts there are, those up to a million fill fewer than 3,000 bands.
-    """
-    middle = (_band() + 0.5) * _BAND_WIDTH
-    amount = F.signum(middle) * F.expm1(F.abs(middle))
-    return weighted_cells(examples.withColumn("amt", amount), *keys)
-
-
-def merged(cells: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Cells with further keys, added up to one row per distinct ``inputs`` and label."""
-    return cells.groupBy(*inputs, "is_fraud").agg(F.sum("weight").alias("weight"))
-
-
-def amount_bins(cells: DataFrame, bins: int) -> Bucketizer:
-    """Divide the amounts into at most ``bins`` runs of bands that hold about equally many rows.
-
-    MLlib's trees would find such bins from a sample. These count every row, in whatever order.
-    """
-    levels = [step / bins for step in range(1, bins)]
-    (quantiles,) = cells.agg(F.percentile(_band(), levels, F.col("weight"))).first()
-    ends = sorted({(math.floor(band) + 1) * _BAND_WIDTH for band in quantiles or [0]})
-    edges = [math.copysign(math.expm1(abs(end)), end) for end in ends]
-    return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="amt", outputCol=AMOUNT_BIN)
-
-
-def in_pieces(cells: DataFrame) -> DataFrame:
-    """Each cell as its single rows, or if they are many, as a fixed number of equal pieces.
-
-    A forest resamples its examples for every tree, and one draw must not decide on a whole cell.
-    """
-    pieces = F.least(F.col("weight"), F.lit(_PIECES_PER_CELL)).cast("int")
-    return cells.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
-
-
-def _band() -> Column:
-    return F.floor(F.signum("amt") * F.log1p(F.abs("amt")) / _BAND_WIDTH)
+def merged(cells: DataFrame) -> DataFrame:
+    """Cells with further keys, added up to one row per distinct inputs and label."""
+    return cells.groupBy(*MODEL_INPUTS, "is_fraud").agg(F.sum("weight").alias("weight"))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import product
-
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -14,59 +11,51 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassifier,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag, sigmoid
 from tillwatch.models import training_sets
-from tillwatch.models.cells import AMOUNT_BIN, banded_cells, weighted_cells
+from tillwatch.models.cells import weighted_cells
 from tillwatch.models.linear import LinearModel
 from tillwatch.operators.splitting import DEFAULT_SEED
-from tillwatch.schemas import FLAGS
-from tillwatch.sources.tables import literal_table
 
-_COLUMNS = {"labelCol": "is_fraud", "weightCol": "weight"}
+_LABEL = {"labelCol": "is_fraud"}
+_WEIGHTED = {**_LABEL, "weightCol": "weight"}
 
 
 def random_forest(num_trees: int = 100, max_depth: int = 5) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=DEFAULT_SEED, **_COLUMNS
+        numTrees=num_trees, maxDepth=max_depth, seed=DEFAULT_SEED, **_LABEL
     )
 
 
 def boosted_trees(iterations: int = 100, max_depth: int = 5, step: float = 0.1) -> GBTClassifier:
     return GBTClassifier(
-        maxIter=iterations, maxDepth=max_depth, stepSize=step, seed=DEFAULT_SEED, **_COLUMNS
+        maxIter=iterations, maxDepth=max_depth, stepSize=step, seed=DEFAULT_SEED, **_LABEL
     )
 
 
 def linear_svm() -> LinearSVC:
-    return LinearSVC(regParam=0.0, **_COLUMNS)
+    return LinearSVC(regParam=0.0, **_WEIGHTED)
 
 
 def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
-    return LogisticRegression(regParam=penalty, family="binomial", **_COLUMNS)
-
-
-def cells_for(classifier: Estimator, examples: DataFrame, *keys: str | Column) -> DataFrame:
-    """The fewest cells that ``classifier`` learns from and predicts just as it would the rows."""
-    is_trees = isinstance(classifier, (RandomForestClassifier, GBTClassifier))
-    return banded_cells(examples, *keys) if is_trees else weighted_cells(examples, *keys)
+    return LogisticRegression(regParam=penalty, family="binomial", **_WEIGHTED)
 
 
-def fit(classifier: Estimator, cells: DataFrame) -> PipelineModel:
-    """Fit on weighted cells of the four inputs. The model takes plain rows with those inputs."""
-    if isinstance(classifier, RandomForestClassifier):
-        return training_sets.for_forests(cells).fit(classifier)
-    if isinstance(classifier, GBTClassifier):
-        return training_sets.for_boosting(cells).fit(classifier)
-    return training_sets.for_linear_models(cells).fit(classifier)
+def fit(classifier: Estimator, examples: DataFrame, row_id: str = "id") -> PipelineModel:
+    """Fit on rows with the four inputs and a label, all of which count the same."""
+    if isinstance(classifier, (RandomForestClassifier, GBTClassifier)):
+        return training_sets.for_trees(examples, row_id=row_id).fit(classifier)
+    return training_sets.for_linear_models(weighted_cells(examples)).fit(classifier)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, after the ``probability`` of fraud or, for an SVM, its ``margin``.
 
-    The values are those of ``model.transform``, but no row is turned into a vector.
+    The values are those of ``model.transform``, but a linear model turns no row into a vector.
     """
     classifier = model.stages[-1]
     if isinstance(classifier, LinearSVCModel):
@@ -75,19 +64,6 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     if isinstance(classifier, LogisticRegressionModel):
         scored = rows.withColumn("probability", sigmoid(LinearModel.of(classifier).margin()))
     else:
-        scored = _with_tree_probability(model, rows)
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = model.transform(rows).select(*rows.columns, probability)
     return scored.withColumn("prediction", flag(F.col("probability") > 0.5))
-
-
-def _with_tree_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Walk the trees once for each combination of bin and flags, and look the rows up in that."""
-    bins, assembler, trees = model.stages
-    combinations = list(product(range(len(bins.getSplits()) - 1), *[(0, 1)] * len(FLAGS)))
-    fields = dict.fromkeys(training_sets.BINNED_INPUTS, "int")
-    grid = literal_table(rows.sparkSession, combinations, fields)
-    position = reduce(lambda so_far, name: 2 * so_far + F.col(name), FLAGS, F.col(AMOUNT_BIN))
-    walked = trees.transform(assembler.transform(grid))
-    outcomes = dict(walked.select(position, "probability").collect())
-    table = F.expr(f"array({', '.join(f'{outcomes[key][1]}D' for key in sorted(outcomes))})")
-    probability = table[position.cast("int")].alias("probability")
-    return bins.transform(rows).select(*rows.columns, probability)

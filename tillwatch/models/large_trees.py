@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 def margin_and_leaves(
     spark: SparkSession, trees: Sequence[Sequence[Row]], features: Sequence[str]
 ) -> tuple[Column, Column]:
-    """The sum of the leaves that a record reaches, and the array of their positions."""
+    """The sum of the leaves that a record reaches, and the array of their positions.
+
+    The leaves are added in the same pairs as in a compiled model, so both round alike.
+    """
     arrays = spark.sparkContext.broadcast([_as_arrays(nodes, features) for nodes in trees])
 
     # Nested, the functions travel with the task, and executors need not have this package.
@@ -26,9 +29,15 @@ def margin_and_leaves(
                 at = children[at, np.where(np.isnan(value), 2, value >= threshold[at])]
             yield at, leaf[at]
 
+    def sum_in_pairs(walks, count: int):
+        half = count // 2
+        if not half:
+            return next(walks)[1]
+        return sum_in_pairs(walks, half) + sum_in_pairs(walks, count - half)
+
     @F.pandas_udf("double")
     def margin(records: pd.DataFrame) -> pd.Series:
-        return pd.Series(sum(reached for _, reached in walk(records)))
+        return pd.Series(sum_in_pairs(walk(records), len(arrays.value)))
 
     @F.pandas_udf("array<int>")
     def leaves(records: pd.DataFrame) -> pd.Series:

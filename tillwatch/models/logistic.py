@@ -13,6 +13,7 @@ from tillwatch.models.classifiers import logistic_regression
 from tillwatch.models.linear import LinearModel
 from tillwatch.models.training_sets import TrainingSet
 
+DEFAULT_PENALTY = 0.001
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-10
 

@@ -6,89 +6,70 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 
-from tillwatch.models.cells import AMOUNT_BIN, amount_bins, in_pieces, merged
-from tillwatch.schemas import FLAGS, MODEL_INPUTS
+from tillwatch.models.cells import merged
+from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.workspace import materialize
 
-BINNED_INPUTS = (AMOUNT_BIN, *FLAGS)
-
 # MLlib's trees take no nulls. This stands in for them, below every real value of every input.
 MISSING = -1e15
 
-# As many as MLlib's trees use by default.
-_AMOUNT_BINS = 32
-
 # Declaring the classes saves MLlib a pass, and keeps both even if the data shows only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # A fit makes up to hundreds of passes, and each pays to launch its tasks.
 _MIN_EXAMPLES_PER_TASK = 25_000
 _MAX_EXAMPLES_PER_TASK = 2_000_000
+_MAX_SHORT_TASKS = 64
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted ``vectors``, and the ``stages`` that make such vectors of plain rows."""
+    """Labelled ``vectors``, and the ``assembler`` that makes such vectors of plain rows."""
 
-    stages: Sequence[Transformer]
+    assembler: VectorAssembler
     vectors: DataFrame
     size: int
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         if not self.size:
             raise ValueError("There are no labelled rows to learn from")
-        return PipelineModel([*self.stages, classifier.fit(self.vectors)])
+        return PipelineModel([self.assembler, classifier.fit(self.vectors)])
 
 
 def for_linear_models(cells: DataFrame) -> TrainingSet:
-    return _assembled(merged(cells), MODEL_INPUTS)
-
+    stored = materialize(merged(cells))
+    size = stored.count()
+    if _tasks(size) > stored.rdd.getNumPartitions():
+        stored = materialize(stored.repartition(_tasks(size)))
+    return _assembled(stored.coalesce(_tasks(size)), MODEL_INPUTS, size)
 
-def for_boosting(cells: DataFrame) -> TrainingSet:
-    bins, binned = _binned(cells)
-    return _assembled(binned, BINNED_INPUTS, bins)
 
+def for_trees(
+    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, row_id: str = "id"
+) -> TrainingSet:
+    """Every row as it is, except that a null is learnt as ``MISSING``.
 
-def for_forests(cells: DataFrame, balance_flags: bool = False) -> TrainingSet:
-    """With ``balance_flags``, every combination of the flags weighs the same.
-
-    That leaves the fraud rate of any given inputs as it is, but makes shallow trees spend some of
-    their splits on the rare combinations.
+    MLlib draws its samples by position. The rows are therefore placed by ``row_id`` alone, so that
+    a fit repeats whatever the layout of the files and the size of the cluster.
     """
-    bins, binned = _binned(cells)
-    combination_rows = F.sum("weight").over(Window.partitionBy(*FLAGS))
-    scaled = binned.withColumn("scale", 1 / combination_rows if balance_flags else F.lit(1))
-    # MLlib draws its samples by position, so these few hundred cells are put in a fixed order.
-    pieces = in_pieces(scaled.coalesce(1).sortWithinPartitions(*binned.columns))
-    return _assembled(pieces.withColumn("weight", F.expr("weight * scale")), BINNED_INPUTS, bins)
-
-
-def for_trees_on_rows(rows: DataFrame, inputs: Sequence[str]) -> TrainingSet:
-    """For rows with too many ``inputs`` to form cells. A null is learnt as ``MISSING``."""
     values = (f"coalesce(double(`{name}`), {MISSING}D) AS `{name}`" for name in inputs)
-    return _assembled(rows.selectExpr(*values, "is_fraud", "1 AS weight"), inputs)
+    examples = rows.selectExpr(f"`{row_id}` AS _row", *values, "is_fraud")
+    size = examples.count()
+    placed = examples.repartition(_tasks(size), "_row").sortWithinPartitions("_row")
+    return _assembled(materialize(placed.drop("_row")), inputs, size)
 
 
-def _binned(cells: DataFrame) -> tuple[Bucketizer, DataFrame]:
-    """The amount's bins, and at most 16 cells for each: one per label and combination of flags."""
-    bins = amount_bins(cells, _AMOUNT_BINS)
-    # Without their metadata the bins are numbers in order, and not categories.
-    return bins, merged(bins.transform(cells).withMetadata(AMOUNT_BIN, {}), BINNED_INPUTS)
+def _tasks(size: int) -> int:
+    worthwhile = min(size / _MIN_EXAMPLES_PER_TASK, _MAX_SHORT_TASKS)
+    return math.ceil(max(1, worthwhile, size / _MAX_EXAMPLES_PER_TASK))
 
 
-def _assembled(examples: DataFrame, inputs: Sequence[str], *earlier: Transformer) -> TrainingSet:
+def _assembled(stored: DataFrame, inputs: Sequence[str], size: int) -> TrainingSet:
     """MLlib reads its input more than once, so it gets stored rows with no shuffle after them."""
-    stored = materialize(examples)
-    size, cores = stored.count(), stored.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(size / _MIN_EXAMPLES_PER_TASK, cores)
-    tasks = math.ceil(max(1, worthwhile, size / _MAX_EXAMPLES_PER_TASK))
-    if tasks > stored.rdd.getNumPartitions():
-        stored = materialize(stored.repartition(tasks))
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    vectors = assembler.transform(stored.coalesce(tasks)).withMetadata("is_fraud", _TWO_CLASSES)
-    return TrainingSet([*earlier, assembler], vectors, size)
+    vectors = assembler.transform(stored).withMetadata("is_fraud", _TWO_CLASSES)
+    return TrainingSet(assembler, vectors, size)

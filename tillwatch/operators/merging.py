@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.latest import latest_per_key
+from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.schemas import TRANSACTION
+from tillwatch.workspace import materialize
 
 
 def merge_transactions(history: DataFrame, exported: DataFrame) -> DataFrame:
@@ -36,3 +38,19 @@ def merge_transactions(history: DataFrame, exported: DataFrame) -> DataFrame:
         "line_id",
         ((action == "updated") & ~same_label).alias("label_changed"),
     )
+
+
+def with_exports(history: DataFrame, exported: DataFrame) -> DataFrame:
+    """The history and the exports together, to learn from.
+
+    The last exported line with a transaction number replaces all rows with that number. Every other
+    row stays, repeats and rows without a number too, and only the exports are sorted out or stored.
+    A line gets a negative ``id``, which tells it from the rows of the history.
+    """
+    has_number = F.col("trans_num").isNotNull()
+    lines = exported.select(*TRANSACTION, "line_id")
+    latest = materialize(latest_per_key(lines.where(has_number), ["trans_num"], ["line_id"]))
+    restated = Lookup(latest.select("trans_num"), "trans_num")
+    added = latest.unionByName(lines.where(~has_number)).withColumn("id", F.bitwise_not("line_id"))
+    kept = look_up(history.select(*TRANSACTION), restated, spread_by="id", how="left_anti")
+    return kept.unionByName(added.select(*TRANSACTION))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.features import DEFAULT_AS_OF_YEAR, batch_features, is_labelled
 from tillwatch.models import classifiers, training_sets
 from tillwatch.models.cells import weighted_cells
-from tillwatch.models.logistic import fit_logistic
+from tillwatch.models.logistic import DEFAULT_PENALTY, fit_logistic
 from tillwatch.models.registry import ModelRegistry
-from tillwatch.models.trees import TreeModel, trees_of_saved_booster
+from tillwatch.models.releases import released_inputs, train_and_release
+from tillwatch.models.trees import TreeModel
 from tillwatch.operators.encoding import LabelCodes
 from tillwatch.operators.features import training_examples, with_serving_features
 from tillwatch.operators.metrics import confusion_counts
@@ -23,16 +24,13 @@ from tillwatch.operators.splitting import split_of
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.parallel import in_parallel, together
 from tillwatch.plans.features import BATCH_FEATURES
-from tillwatch.schemas import MODEL_INPUTS, SCORING_RECORD
+from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.sinks.folders import Folder
 from tillwatch.sinks.tables import save_table
 from tillwatch.sources.csv_exports import land_exports, read_export_lines
 from tillwatch.sources.tables import literal_table, read_table
 from tillwatch.workspace import output_folder
 
-# Row and card numbers would let a model learn individuals by heart, and a constant teaches nothing.
-SERVED_INPUTS = tuple(n for n in SCORING_RECORD if n not in ("id", "cc_num", "time_duration"))
-
 # The z-score orders rows exactly as the amount does, and would only take half its credit.
 _RANKED_INPUTS = ("amt", *(n for n in BATCH_FEATURES if n not in ("amt_zscore", "time_duration")))
 
@@ -55,8 +53,10 @@ def train_and_compare_models(
     folder = output_folder(spark, output_dir)
     transactions = land_exports(read_export_lines(spark, data_dir, csv_path), f"{folder}/exports")
     statistics = FeatureStatistics.fit(transactions)
-    examples = training_examples(transactions, statistics, row_id="line_id")
-    cells = weighted_cells(examples, split_of("line_id").alias("split"))
+    examples = training_examples(transactions, statistics, row_id="line_id").withColumn(
+        "split", split_of("line_id")
+    )
+    cells = weighted_cells(examples, "split")
     usable_rows = cells.agg(F.sum("weight")).collect()[0][0]
     candidates = {
         "boosted_trees": classifiers.boosted_trees(),
@@ -65,7 +65,7 @@ def train_and_compare_models(
     }
 
     def train_and_test(name: str) -> tuple:
-        model = classifiers.fit(candidates[name], cells.where("split = 'train'"))
+        model = classifiers.fit(candidates[name], examples.where("split = 'train'"), "line_id")
         ModelRegistry(spark, f"{folder}/models/{name}").publish(model, statistics)
         tested = classifiers.predict(model, cells.where("split = 'test'"))
         *matrix, accuracy = confusion_counts(tested).collect()[0]
@@ -116,7 +116,10 @@ def logistic_regression_predictions(
 
 
 def logistic_regression_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Fit a ridge logistic regression of fraud on the four inputs, and return its coefficients.
 
@@ -159,28 +162,11 @@ def train_serving_model(
     labelled = transactions.where(is_labelled()).withColumn("split", split_of("id"))
     encoders = LabelCodes.stored(spark, data_dir)
     statistics = FeatureStatistics.fit(transactions)
-    train = labelled.where("split = 'train'")
-    records = with_serving_features(train, statistics, encoders, "id", as_of_year)
-    learner = classifiers.boosted_trees(iterations, max_depth)
-    booster = training_sets.for_trees_on_rows(records, SERVED_INPUTS).fit(learner).stages[-1]
-
-    def write_release(path: str) -> None:
-        booster.save(f"{path}/booster")
-        stand_ins = dict.fromkeys(SERVED_INPUTS, training_sets.MISSING)
-        trees = trees_of_saved_booster(spark, f"{path}/booster", stand_ins, booster.treeWeights)
-        trees.write.parquet(f"{path}/model_trees.parquet")
-        statistics.save(f"{path}/statistics")
-        encoders.save(f"{path}/encoders")
-
-    releases = Folder(spark, f"{folder}/release")
-    release = f"{releases.path}/version={releases.publish_version(write_release)}"
-    served = with_serving_features(
-        labelled,
-        FeatureStatistics.load(spark, f"{release}/statistics"),
-        LabelCodes.load(spark, f"{release}/encoders"),
-        "id",
-        as_of_year,
+    train, releases = labelled.where("split = 'train'"), Folder(spark, f"{folder}/release")
+    release = train_and_release(
+        releases, train, statistics, encoders, iterations, max_depth, as_of_year
     )
+    served = with_serving_features(labelled, *released_inputs(spark, release), "id", as_of_year)
     scored = TreeModel.stored(spark, release).score(served)
     predictions = save_table(
         scored.selectExpr("id", "is_fraud", "split", "probability", "predictions AS prediction"),
@@ -201,7 +187,7 @@ def forest_feature_importance(
     """
     examples = training_examples(read_table(spark, data_dir, "card_transactions"))
     train = examples.where(split_of("id") == "train").withColumns(batch_features(as_of_year))
-    model = training_sets.for_trees_on_rows(train, _RANKED_INPUTS).fit(classifiers.random_forest())
+    model = training_sets.for_trees(train, _RANKED_INPUTS).fit(classifiers.random_forest())
     importances = dict(zip(_RANKED_INPUTS, model.stages[-1].featureImportances.toArray().tolist()))
     ranking = sorted(importances, key=lambda name: (-importances[name], name))
     return literal_table(
@@ -220,9 +206,8 @@ def _train_and_predict(
     examples = training_examples(transactions, statistics).select(
         "id", "is_fraud", split_of("id").alias("split"), *MODEL_INPUTS
     )
-    cells = classifiers.cells_for(classifier, examples, "split")
-    model = classifiers.fit(classifier, cells.where("split = 'train'"))
-    tested = classifiers.predict(model, cells.where("split = 'test'"))
+    model = classifiers.fit(classifier, examples.where("split = 'train'"))
+    tested = classifiers.predict(model, examples.where("split = 'test'"))
     together(
         spark,
         lambda: ModelRegistry(spark, f"{folder}/model").publish(model, statistics),

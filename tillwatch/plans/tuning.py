@@ -1,6 +1,6 @@
 """Choosing model settings, and backtesting.
 
-Each job reduces the history to weighted cells once, and then fits its candidates side by side.
+Each job prepares its training sets once, and then fits its candidates side by side.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from tillwatch.functions.features import is_usable, late_night
 from tillwatch.functions.numbers import flag, sigmoid, sum_where
 from tillwatch.functions.times import month_start
 from tillwatch.models import classifiers
-from tillwatch.models.cells import banded_cells, weighted_cells
+from tillwatch.models.cells import weighted_cells
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
-from tillwatch.models.training_sets import for_forests, for_linear_models
+from tillwatch.models.training_sets import for_linear_models, for_trees
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.metrics import area_under_roc
@@ -117,11 +117,11 @@ def cross_validate_forest(
     """
     transactions = read_table(spark, data_dir, "card_transactions")
     statistics = FeatureStatistics.fit(transactions)
-    examples = training_examples(transactions, statistics)
-    cells = banded_cells(examples, fold_of("id", folds).alias("fold"))
+    examples = training_examples(transactions, statistics).withColumn("fold", fold_of("id", folds))
+    cells = weighted_cells(examples, "fold")
     settings = sorted(product(sizes, depths))
     trials = list(product(settings, range(folds)))
-    others = in_parallel(spark, lambda n: for_forests(cells.where(f"fold != {n}")), range(folds))
+    others = in_parallel(spark, lambda n: for_trees(examples.where(f"fold != {n}")), range(folds))
 
     def held_out_scores(number: int) -> DataFrame:
         setting, fold = trials[number]
@@ -141,7 +141,7 @@ def cross_validate_forest(
 
     best = max(settings, key=mean_auc)
     folder = output_folder(spark, output_dir)
-    refitted = classifiers.fit(classifiers.random_forest(*best), cells)
+    refitted = classifiers.fit(classifiers.random_forest(*best), examples)
     ModelRegistry(spark, f"{folder}/model").publish(refitted, statistics)
 
     usable = [sum(outcomes[best, fold][column] for fold in range(folds)) for column in (0, 1)]

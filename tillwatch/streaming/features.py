@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.features import DEFAULT_AS_OF_YEAR
+from tillwatch.models.releases import released_inputs
 from tillwatch.operators.encoding import LabelCodes
 from tillwatch.operators.features import reason_not_to_serve, with_serving_features
 from tillwatch.operators.statistics import FeatureStatistics
@@ -48,7 +49,7 @@ def derive_features_stream(
     """Run the feature job over the raw messages, and return the records that it published."""
     folder = output_folder(spark, output_dir)
     statistics, encoders = serving_inputs(spark, data_dir, folder, release_dir)
-    messages = stream_table(spark, data_dir, "raw_messages", pace, spread=False)
+    messages = stream_table(spark, data_dir, "raw_messages", pace)
     finish(start_feature_job(messages, statistics, encoders, folder, pace, as_of_year))
     topic = AppendTable(spark, f"{folder}/feature_messages", ddl(TABLES["feature_messages"]))
     published = decode_feature_messages(topic.read(), _REPORTED_FIELDS)
@@ -64,8 +65,7 @@ def serving_inputs(
     serves from the same copy, even if the history has grown since.
     """
     if release_dir:
-        encoders = LabelCodes.load(spark, f"{release_dir}/encoders")
-        return FeatureStatistics.load(spark, f"{release_dir}/statistics"), encoders
+        return released_inputs(spark, release_dir)
     encoders = LabelCodes.stored(spark, data_dir)
     return saved_statistics(spark, data_dir, folder), encoders
 
@@ -113,4 +113,5 @@ def start_feature_job(
                 quarantine=outcomes.where(~passed).select(*MESSAGE, "reason"),
             )
 
-    return start_batches(messages, once_per_message(handle, folder), folder, pace)
+    handle_once = once_per_message(messages.sparkSession, handle, folder)
+    return start_batches(messages, handle_once, folder, pace)

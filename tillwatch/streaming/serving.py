@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models import classifiers
-from tillwatch.models.cells import banded_cells
 from tillwatch.models.registry import ModelRegistry
-from tillwatch.models.training_sets import for_forests
 from tillwatch.operators.features import training_examples
-from tillwatch.operators.merging import merge_transactions
+from tillwatch.operators.merging import with_exports
 from tillwatch.operators.statistics import FeatureStatistics
-from tillwatch.schemas import FLAGS, TIME, ddl
+from tillwatch.schemas import FLAGS, ddl
 from tillwatch.sinks.tables import AppendTable, append_tables
 from tillwatch.sources.csv_exports import bad_lines, good_lines, parse_export_lines
 from tillwatch.sources.messages import decode_for_flags, quarantined, unquarantined
 from tillwatch.sources.tables import Pace, read_table, stream_table
 from tillwatch.streaming.batches import cached, finish, start_batches
 from tillwatch.streaming.redeliveries import once_per_message
-from tillwatch.workspace import materialize, output_folder
+from tillwatch.workspace import output_folder
 
 _SCORES = {
     "message_id": "bigint",
@@ -28,6 +26,7 @@ _SCORES = {
     "amt": "double",
     **dict.fromkeys(FLAGS, "int"),
     "probability": "double",
+    "margin": "double",
     "prediction": "int",
     "model_version": "int",
 }
@@ -43,7 +42,8 @@ def train_save_and_serve(
     folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "card_transactions")
     train_release(history, ModelRegistry(spark, f"{folder}/model"), version=0)
-    return serve_saved_model(spark, data_dir, f"{folder}/model", folder, pace).drop("model_version")
+    scores = serve_saved_model(spark, data_dir, f"{folder}/model", folder, pace)
+    return scores.drop("margin", "model_version")
 
 
 def serve_saved_model(
@@ -53,7 +53,10 @@ def serve_saved_model(
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Score the raw messages from the files in ``model_dir`` alone, and return the scores."""
+    """Score the raw messages from the files in ``model_dir`` alone, and return the scores.
+
+    A support vector classifier gives a ``margin``, and every other model a ``probability``.
+    """
     folder = output_folder(spark, output_dir)
     messages = stream_table(spark, data_dir, "raw_messages", pace)
     finish(start_scorer(messages, ModelRegistry(spark, model_dir), folder, pace))
@@ -87,17 +90,12 @@ def start_swapping(
 
 
 def train_release(transactions: DataFrame, registry: ModelRegistry, version: int) -> None:
-    """Fit statistics and a forest on all usable rows, unless ``version`` is already published.
-
-    Served probabilities should hold for rare combinations of the flags too. A default forest halves
-    some of them, so this one balances the combinations, and lets every split see all four inputs.
-    """
+    """Fit statistics and a forest on all usable rows, unless ``version`` is already published."""
     if registry.has(version):
         return
     statistics = FeatureStatistics.fit(transactions)
-    cells = banded_cells(training_examples(transactions, statistics))
-    forest = classifiers.random_forest().setFeatureSubsetStrategy("all")
-    registry.publish(for_forests(cells, balance_flags=True).fit(forest), statistics, version)
+    examples = training_examples(transactions, statistics)
+    registry.publish(classifiers.fit(classifiers.random_forest(), examples), statistics, version)
 
 
 def start_scorer(
@@ -121,7 +119,8 @@ def start_scorer(
             quarantine=quarantined(payments),
         )
 
-    return start_batches(decode_for_flags(messages), once_per_message(handle, folder), folder, pace)
+    handle_once = once_per_message(messages.sparkSession, handle, folder)
+    return start_batches(decode_for_flags(messages), handle_once, folder, pace)
 
 
 def start_retrainer(
@@ -133,7 +132,7 @@ def start_retrainer(
 ) -> StreamingQuery:
     """Start publishing a new model after each batch of export lines that holds a good one.
 
-    It learns from the ``history`` merged with all exports so far, so corrected labels take effect.
+    It learns from the whole ``history`` and all exports so far, so corrected labels take effect.
     Good lines are kept in ``exports``, and bad ones in ``quarantine``.
     """
     exported = AppendTable(history.sparkSession, f"{folder}/exports")
@@ -142,9 +141,7 @@ def start_retrainer(
         with cached(parsed):
             append_tables(folder, batch, exports=good_lines(parsed), quarantine=bad_lines(parsed))
         if not exported.read_batch(batch).isEmpty():
-            merged = merge_transactions(history, exported.read())
-            needed = merged.select("id", TIME, "merchant", "amt", "is_fraud")
-            train_release(materialize(needed), registry, version=batch + 1)
+            train_release(with_exports(history, exported.read()), registry, version=batch + 1)
 
     return start_batches(parse_export_lines(exports), handle, folder, pace)
 
