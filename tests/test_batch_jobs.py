@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from tillwatch.plans import duckdb_sql as sql
 from tillwatch.plans import (
+    coding,
     evaluation,
     features,
     history,
@@ -15,8 +15,11 @@ from tillwatch.plans import (
     reports,
     scoring,
 )
+from tillwatch.plans import duckdb_sql as sql
 
 STATEMENTS = {
+    coding.build_coded_feature_table: sql.CODED_FEATURE_TABLE,
+    coding.extend_label_encoders: sql.EXTENDED_ENCODERS,
     evaluation.accuracy_by_month_and_category: sql.ACCURACY_BY_MONTH_AND_CATEGORY,
     evaluation.auc_roc: sql.AREA_UNDER_ROC,
     evaluation.best_alert_threshold: sql.BEST_ALERT_THRESHOLDS,

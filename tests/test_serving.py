@@ -2,13 +2,16 @@
 
 import json
 import math
+import os
 import pickle
 from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Row
 
 from tests.support import (
     Arrivals,
@@ -22,18 +25,24 @@ from tests.support import (
     write_tables,
     written,
 )
-from tillwatch.models.classifiers import predict
+from tillwatch.models.classifiers import fit, linear_svm
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.models.releases import SERVED_INPUTS
 from tillwatch.models.training_sets import MISSING
+from tillwatch.models.trees import TreeModel
 from tillwatch.operators.duckdb_sql import with_flags
-from tillwatch.plans import scoring, training
+from tillwatch.operators.merging import with_exports
+from tillwatch.operators.statistics import FeatureStatistics
+from tillwatch.plans import coding, scoring, training
 from tillwatch.plans.duckdb_sql import SCORING_RECORDS
 from tillwatch.plans.features import feature_matrix
-from tillwatch.schemas import FLAGS, MODEL_INPUTS
+from tillwatch.schemas import FLAGS, LABEL_COLUMNS, MODEL_INPUTS, TIME, TREE_NODE
+from tillwatch.sources.csv_exports import good_lines, parse_export_lines
 from tillwatch.sources.duckdb_sql import FEATURE_RECORDS, TRANSACTION_MESSAGES
 from tillwatch.sources.tables import Pace, read_table
-from tillwatch.streaming import end_to_end, serving
-from tillwatch.streaming.duckdb_sql import SCORED_RECORDS
+from tillwatch.streaming import end_to_end, releases, serving
+from tillwatch.streaming.duckdb_sql import DERIVED_FEATURES, SCORED_RECORDS
+from tillwatch.streaming.features import derive_features_stream
 from tillwatch.streaming.scoring import score_messages_stream
 
 SCORABLE = f"""SELECT message_id, trans_num, {", ".join(MODEL_INPUTS)}
@@ -95,13 +104,94 @@ def test_saved_forest_scores_each_message_once_across_a_stop(spark, awkward_data
     assert sorted(handled) == sorted(delivered)
 
 
-def test_served_probabilities_hold_for_every_combination_of_flags(spark, data_root, tmp_path):
-    folder, registry = str(data_root / "sf0.1"), ModelRegistry(spark, str(tmp_path))
-    serving.train_release(read_table(spark, folder, "card_transactions"), registry, version=0)
-    scored = predict(registry.newest().model, feature_matrix(spark, folder))
-    means = scored.groupBy(*FLAGS).avg("probability", "is_fraud").collect()
-    assert len(means) == 8
-    assert [row[-2] for row in means] == pytest.approx([row[-1] for row in means], abs=0.06)
+def test_served_probabilities_are_near_the_training_rates(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    served = serving.train_save_and_serve(spark, folder).toPandas().groupby(list(FLAGS)).probability
+    trained = feature_matrix(spark, folder).toPandas().groupby(list(FLAGS)).is_fraud
+    gaps = (served.mean() - trained.mean()).abs()[(served.size() >= 200) & (trained.size() >= 200)]
+    assert len(gaps) >= 3 and gaps.max() < 0.1
+    assert gaps[0, 0, 0] < 0.02
+
+
+def test_a_saved_support_vector_classifier_serves_its_margin(spark, awkward_data, tmp_path):
+    history = read_table(spark, awkward_data, "card_transactions")
+    model = fit(linear_svm().setMaxIter(5), feature_matrix(spark, awkward_data))
+    ModelRegistry(spark, str(tmp_path)).publish(model, FeatureStatistics.fit(history))
+    scores = serving.serve_saved_model(spark, awkward_data, str(tmp_path))
+    walked = model.transform(scores.drop("prediction")).collect()
+    assert walked and all(row.margin == pytest.approx(row.rawPrediction[1]) for row in walked)
+
+
+def test_retraining_keeps_every_row_that_no_export_corrects(spark, tmp_path):
+    numbers = [None, None, "twice", "twice", "wrong", "wrong"]
+    history = [{"id": n, "trans_num": number, "amt": 1.0} for n, number in enumerate(numbers)]
+    lines = [
+        {"line_id": n, "file_name": "july.csv", "line": f"0,,,,,{n}{',' * 13}{number},,,,1"}
+        for n, number in enumerate(["", "", "wrong", "wrong", "new"], start=10)
+    ]
+    data = write_tables(tmp_path, card_transactions=history, export_lines=lines)
+    history = read_table(spark, data, "card_transactions")
+    exported = good_lines(parse_export_lines(read_table(spark, data, "export_lines")))
+    assert set(with_exports(history, exported.limit(0)).collect()) == set(history.collect())
+    learnt = with_exports(history, exported).orderBy("amt", "id").select("trans_num", "amt")
+    assert learnt.collect() == [
+        *((number, 1) for number in numbers[:4]),
+        *((None, 10), (None, 11), ("wrong", 13), ("new", 14)),
+    ]
+
+
+def test_extended_encoders_serve_what_was_refused_for_a_new_label(spark, awkward_data, tmp_path):
+    before = derive_features_stream(spark, awkward_data, f"{tmp_path}/before").collect()
+    extended = coding.extend_label_encoders(spark, awkward_data, str(tmp_path)).drop("added")
+    release = f"{tmp_path}/release/version=0"
+    after = releases.serve_release(spark, awkward_data, release).collect()
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (TIME, "dob", "amt", *LABEL_COLUMNS))
+    servable = run_sql(f"FROM ({TRANSACTION_MESSAGES}) WHERE {complete}", awkward_data)
+    assert sorted(row.message_id for row in after) == sorted(servable["message_id"].to_pylist())
+    codes = itemgetter("message_id", *LABEL_COLUMNS)
+    assert set(map(codes, before)) < set(map(codes, after))
+
+    again = coding.extend_label_encoders(spark, awkward_data, release_dir=release)
+    assert set(again.collect()) == {(*row, False) for row in extended.collect()}
+
+
+def test_refitted_encoders_and_their_trees_are_served_together(spark, medium_data, tmp_path):
+    arrivals = Arrivals(medium_data, tmp_path / "data", ["raw_messages"], files=2)
+    arrivals.deliver()
+
+    def run():
+        pace = Pace(max_files=1)
+        return releases.refit_encoders_and_serve(spark, arrivals.path, str(tmp_path), pace, 5)
+
+    with stopping_at("scores/batch=1"):
+        run()
+    scores = run().toPandas().set_index("message_id").sort_index()
+    assert os.listdir(tmp_path / "release") == ["version=0"]
+
+    history = table_rows(medium_data, "card_transactions")
+    united = [
+        {**row, "classes": sorted({*row["classes"], *(t[row["column_name"]] for t in history)} - {None})}
+        for row in table_rows(medium_data, "label_encoders")
+    ]
+    messages = table_rows(medium_data, "raw_messages")
+    data = write_tables(tmp_path, card_transactions=history, raw_messages=messages, label_encoders=united)
+    expected = run_sql(DERIVED_FEATURES, data).to_pandas().set_index("message_id").sort_index()
+    inputs = ["trans_num", *LABEL_COLUMNS, *FLAGS]
+    assert scores[inputs].equals(expected[inputs])
+    formerly = run_sql(DERIVED_FEATURES, medium_data)["message_id"].to_pylist()
+    assert scores.newly_served.any() and set(scores.index[~scores.newly_served]) == set(formerly)
+    assert (scores.prediction == (scores.probability > 0.5)).all()
+    assert scores.groupby("unusual_amount").prediction.mean().round().tolist() == [0, 1]
+
+
+@pytest.mark.parametrize("leaves", [(0.4, -0.1, -0.3), (0.1, 0.2, -0.3, 1e-17, 0.7, -0.7)])
+def test_the_size_of_a_model_does_not_decide_a_close_verdict(spark, monkeypatch, leaves):
+    split = Row(feature="amt", threshold=1.0, below=1, not_below=1, missing=1, leaf=None)
+    model = TreeModel([[split, Row(**dict.fromkeys(TREE_NODE) | {"leaf": x})] for x in leaves])
+    record = spark.range(1).selectExpr("double(id) AS amt")
+    compiled = model.score(record).first()
+    monkeypatch.setattr("tillwatch.models.trees.MAX_COMPILED_NODES", 0)
+    assert model.score(record).first() == compiled
 
 
 def test_scorer_switches_to_a_model_that_learnt_from_corrected_labels(spark, tmp_path):
@@ -142,7 +232,7 @@ def test_retrained_trees_are_served_as_mllib_would_score_them(spark, medium_data
     records = run_sql(SCORING_RECORDS, medium_data).to_pandas().merge(test, on="id")
     by_amount = pairwise_auc(records.is_fraud, records.amt.fillna(0))
     assert pairwise_auc(records.is_fraud, records.probability) > by_amount + 0.02
-    inputs = records[list(training.SERVED_INPUTS)]
+    inputs = records[list(SERVED_INPUTS)]
     assert inputs.isna().any(axis=None)
     vectors = [(Vectors.dense(row),) for row in inputs.fillna(MISSING).to_numpy()]
     walked = booster.transform(spark.createDataFrame(vectors, ["features"])).collect()

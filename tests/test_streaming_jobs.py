@@ -12,7 +12,9 @@ from tillwatch.streaming import (
     inlet,
     scoring,
     services,
+    snapshots,
     totals,
+    velocity,
     verdicts,
 )
 from tillwatch.streaming import duckdb_sql as sql
@@ -31,8 +33,10 @@ JOBS = {
     scoring.route_results_stream: (sql.ROUTED_RESULTS, "alerts/batch=1"),
     scoring.score_messages_stream: (sql.SCORED_RECORDS, "alert_messages/batch=1"),
     services.detect_fraud_through_topics: (sql.MAILED_HISTORY, "feature_messages/batch=1"),
-    totals.hourly_alert_rate_stream: (sql.HOURLY_ALERT_RATES, "newest_day=19792/batch=1"),
-    totals.refresh_statistics_stream: (sql.REFRESHED_STATISTICS, "newest_day=19792/batch=1"),
+    snapshots.flag_latest_snapshot_stream: (sql.FLAGGED_SNAPSHOTS, "status/snapshots/batch=1"),
+    totals.hourly_alert_rate_stream: (sql.HOURLY_ALERT_RATES, "deliveries/batch=1"),
+    totals.refresh_statistics_stream: (sql.REFRESHED_STATISTICS, "deliveries/batch=1"),
+    velocity.card_velocity_stream: (sql.CURRENT_CARD_VELOCITY, "set_aside/batch=1"),
     verdicts.history_with_verdicts_stream: (sql.HISTORY_WITH_VERDICTS, "verdicts/batch=1"),
     verdicts.match_requests_to_results_stream: (sql.MATCHED_REQUESTS, "matches/batch=1"),
 }
@@ -68,7 +72,12 @@ def test_shuffled_into_batches_and_stopped_half_way(spark, awkward_data, tmp_pat
 
 @pytest.mark.parametrize("ahead", ["inlet_requests", "result_messages"])
 @pytest.mark.parametrize(
-    "job", [verdicts.history_with_verdicts_stream, verdicts.match_requests_to_results_stream]
+    "job",
+    [
+        verdicts.history_with_verdicts_stream,
+        verdicts.match_requests_to_results_stream,
+        snapshots.flag_latest_snapshot_stream,
+    ],
 )
 def test_either_stream_may_run_ahead(spark, as_if_large, awkward_data, tmp_path, job, ahead):
     arrivals = Arrivals(awkward_data, tmp_path / "data", STREAMED, files=1)

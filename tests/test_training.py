@@ -1,16 +1,21 @@
 """Trained models are judged on held-out rows, and against optima found without Spark."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 
 from tests.optima import least_hinge_loss, logistic_optimum, mean_hinge_loss, mean_log_loss
 from tests.support import pairwise_auc, run_sql, table_rows, write_tables, written
 from tillwatch.models import classifiers
-from tillwatch.models.cells import AMOUNT_BIN, amount_bins, banded_cells, in_pieces
 from tillwatch.models.registry import ModelRegistry
-from tillwatch.plans import training, tuning
+from tillwatch.operators.duckdb_sql import with_flags
+from tillwatch.operators.splitting import split_of
+from tillwatch.plans import saved_models, training, tuning
 from tillwatch.plans.duckdb_sql import FEATURE_MATRIX, LOADED_EXPORTS
 from tillwatch.plans.features import feature_matrix
 from tillwatch.schemas import MODEL_INPUTS, TIME
@@ -86,17 +91,30 @@ def test_forest_ignores_test_labels_and_row_order(spark, small_data, tmp_path):
     assert {row.id: row.probability for row in second} == {row.id: row.probability for row in first}
 
 
-def test_banded_cells_are_few_and_fall_into_the_bins_of_their_rows(spark):
-    rows = spark.range(20_000).selectExpr(
-        "exp(id / 2000) - 3 AS amt", *(f"0 AS {name}" for name in INPUTS[1:]), "0 AS is_fraud"
-    )
-    cells = banded_cells(rows)
-    assert cells.count() < 2_300
-    bins = amount_bins(cells, 8)
-    expected = dict(bins.transform(rows).groupBy(AMOUNT_BIN).count().collect())
-    assert len(expected) == 8 and all(2_450 < count < 2_550 for count in expected.values())
-    pieces = bins.transform(in_pieces(cells)).groupBy(AMOUNT_BIN).agg(F.sum("weight"))
-    assert dict(pieces.collect()) == pytest.approx(expected)
+@pytest.mark.parametrize(
+    "amount",
+    ["IF(is_fraud = 1, 1.0, array(9.99, 19.99, 49.99)[id % 3])", "IF(is_fraud = 1, 999, 1000)"],
+    ids=["rare amount", "close amounts"],
+)
+@pytest.mark.parametrize(
+    "learner, plain",
+    [
+        (classifiers.random_forest, lambda: RandomForestClassifier(numTrees=100, seed=42)),
+        (lambda: classifiers.boosted_trees(5), lambda: GBTClassifier(maxIter=5, seed=42)),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_trees_find_a_telling_amount_as_plain_mllib_does(spark, amount, learner, plain):
+    labelled = spark.range(20_000).selectExpr("id", "int(id % 50 = 0) AS is_fraud")
+    rows = labelled.selectExpr("*", f"double({amount}) AS amt", *(f"0 AS {n}" for n in INPUTS[1:]))
+    train, test = (rows.where(split_of("id") == part) for part in ("train", "test"))
+    predicted = classifiers.predict(classifiers.fit(learner(), train), test).toPandas()
+    assert (predicted.prediction == predicted.is_fraud).mean() > 1 - predicted.is_fraud.mean()
+
+    vectors = VectorAssembler(inputCols=INPUTS, outputCol="features").transform
+    expected = plain().setLabelCol("is_fraud").fit(vectors(train)).transform(vectors(test))
+    auc = BinaryClassificationEvaluator(labelCol="is_fraud", numBins=0).evaluate(expected)
+    assert pairwise_auc(predicted.is_fraud, predicted.probability) == pytest.approx(auc, abs=0.01)
 
 
 @pytest.mark.parametrize(
@@ -111,26 +129,51 @@ def test_banded_cells_are_few_and_fall_into_the_bins_of_their_rows(spark):
 )
 def test_predictions_are_those_of_mllib(spark, awkward_data, learner, output):
     examples = feature_matrix(spark, awkward_data)
-    model = classifiers.fit(learner(), classifiers.cells_for(learner(), examples))
+    model = classifiers.fit(learner(), examples)
     walked = model.transform(examples).collect()
     expected = {row.id: pytest.approx((row[output][1], row.prediction)) for row in walked}
     assert {row.id: row[-2:] for row in classifiers.predict(model, examples).collect()} == expected
 
 
-def test_batch_trainer_compares_three_models_on_one_split(spark, medium_data, tmp_path):
-    report = training.train_and_compare_models(spark, medium_data, str(tmp_path)).toPandas()
-    exported = run_sql(LOADED_EXPORTS, medium_data).to_pandas()
+def test_batch_trainer_compares_three_models_on_one_split(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    report = training.train_and_compare_models(spark, folder, str(tmp_path)).toPandas()
+    exported = run_sql(LOADED_EXPORTS, folder).to_pandas()
     assert sorted(report.model) == ["boosted_trees", "linear_svm", "random_forest"]
     is_usable = exported.amt.notna() & exported.is_fraud.isin([0, 1])
     assert set(report.usable_rows) == {is_usable.sum()}
     assert (report.train_rows + report.test_rows == report.usable_rows).all()
     assert (report.tn + report.fp + report.fn + report.tp == report.test_rows).all()
-    assert (report.tp + report.fn).nunique() == 1
-    assert (report.accuracy >= (report.tn + report.fp) / report.test_rows - 0.03).all()
+    assert (report.tp + report.fn).nunique() == 1 and (report.tp + report.fn >= 100).all()
+    assert (report.accuracy > (report.tn + report.fp) / report.test_rows).all()
     assert all(ModelRegistry(spark, f"{tmp_path}/models/{name}").has(0) for name in report.model)
     assert written(tmp_path / "exports/version=0/status=quarantined")
 
 
+def test_saved_models_are_judged_as_by_mllib(spark, small_data, tmp_path):
+    report = saved_models.evaluate_saved_models(spark, small_data, str(tmp_path)).collect()
+    assert sorted(row[:2] for row in report) == sorted(product(saved_models.MODELS, (0, 1)))
+    sql = f"""SELECT {", ".join(INPUTS)}, is_fraud AS label FROM ({with_flags(LOADED_EXPORTS)})
+              WHERE amt IS NOT NULL AND is_fraud IN (0, 1)"""
+    cases = spark.createDataFrame(run_sql(sql, small_data)).coalesce(1)
+    for row in report:
+        model = ModelRegistry(spark, f"{tmp_path}/models/{row.model}").newest().model
+        judged = model.transform(cases)
+        by_label = MulticlassClassificationEvaluator(metricLabel=row.label)
+        names = ("precisionByLabel", "recallByLabel", "fMeasureByLabel", "accuracy")
+        expected = [by_label.setMetricName(name).evaluate(judged) for name in names]
+        expected.append(BinaryClassificationEvaluator(numBins=0).evaluate(judged))
+        assert [value or 0 for value in row[5:]] == pytest.approx(expected)
+    assert len(written(tmp_path / "cases")) == sum(row.support for row in report) == 4 * cases.count()
+    assert len(written(tmp_path / "confusion_matrices")) == 4
+
+
+def test_evaluating_a_missing_model_fails_before_anything_is_written(spark, small_data, tmp_path):
+    with pytest.raises(FileNotFoundError, match="models/random_forest"):
+        saved_models.evaluate_models(spark, small_data, f"{tmp_path}/models", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_training_without_labelled_rows_says_so(spark, empty_data):
     with pytest.raises(ValueError, match="no labelled rows"):
         training.random_forest_predictions(spark, empty_data)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillwatch.plans import (
+    coding,
     estimates,
     evaluation,
     features,
@@ -16,6 +17,7 @@ from tillwatch.plans import (
     messages,
     monitoring,
     reports,
+    saved_models,
     scoring,
     training,
     tuning,
@@ -25,9 +27,12 @@ from tillwatch.streaming import (
     dedup,
     end_to_end,
     inlet,
+    releases,
     services,
     serving,
+    snapshots,
     totals,
+    velocity,
     verdicts,
 )
 from tillwatch.streaming import features as live_features
@@ -49,7 +54,10 @@ JOBS: dict[str, tuple[Job, ...]] = {
         features.point_in_time_features,
         features.card_velocity_features,
         features.index_labels_by_frequency,
+        coding.build_coded_feature_table,
+        coding.code_exports,
         features.fit_label_encoders,
+        coding.extend_label_encoders,
         features.scale_numeric_inputs,
         features.split_train_test,
         features.merchant_counts,
@@ -76,6 +84,8 @@ JOBS: dict[str, tuple[Job, ...]] = {
         scoring.explain_alerts,
     ),
     "Evaluate": (
+        saved_models.evaluate_saved_models,
+        saved_models.evaluate_models,
         evaluation.confusion_matrix,
         evaluation.classification_report,
         evaluation.accuracy_by_month_and_category,
@@ -101,9 +111,13 @@ JOBS: dict[str, tuple[Job, ...]] = {
         alerts.alert_mails_stream,
         alerts.flag_stored_fraud_stream,
         verdicts.history_with_verdicts_stream,
+        snapshots.flag_latest_snapshot_stream,
+        velocity.card_velocity_stream,
         serving.train_save_and_serve,
         serving.serve_saved_model,
         serving.swap_model_while_serving_stream,
+        releases.refit_encoders_and_serve,
+        releases.serve_release,
         totals.refresh_statistics_stream,
     ),
     "Keep the store and the archives": (

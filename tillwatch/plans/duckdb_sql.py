@@ -156,13 +156,15 @@ FROM stored_transactions WHERE cc_num IS NOT NULL
 WINDOW card AS (PARTITION BY cc_num)
 QUALIFY row_number() OVER (card ORDER BY stored_at DESC, doc_id DESC) = 1"""
 
+_BATCH_FEATURES = """
+year(trans_date_trans_time)::INT AS trans_year, month(trans_date_trans_time)::INT AS trans_month,
+day(trans_date_trans_time)::INT AS trans_day, hour(trans_date_trans_time)::INT AS trans_hour,
+(dayofweek(trans_date_trans_time) + 1)::INT AS trans_day_of_week,
+year(dob)::INT AS dob_year, month(dob)::INT AS dob_month, day(dob)::INT AS dob_day,
+2025 - dob_year AS age, if(gender = 'M', 1, 0) AS gender_encoded"""
+
 FEATURE_TABLE = f"""
-SELECT id, amt, year(trans_date_trans_time)::INT AS trans_year,
-       month(trans_date_trans_time)::INT AS trans_month,
-       day(trans_date_trans_time)::INT AS trans_day, hour(trans_date_trans_time)::INT AS trans_hour,
-       (dayofweek(trans_date_trans_time) + 1)::INT AS trans_day_of_week,
-       year(dob)::INT AS dob_year, month(dob)::INT AS dob_month, day(dob)::INT AS dob_day,
-       2025 - dob_year AS age, if(gender = 'M', 1, 0) AS gender_encoded, amt_zscore,
+SELECT id, amt, {_BATCH_FEATURES}, amt_zscore,
        unusual_amount, uncommon_merchant, late_night_transaction, 5 AS time_duration, is_fraud
 FROM ({_FLAGGED})"""
 
@@ -209,6 +211,36 @@ _FREQUENCY_CODES = ", ".join(f'{frequency_code(name)} AS "{name}"' for name in _
 
 LABELS_BY_FREQUENCY = f"SELECT id, {_FREQUENCY_CODES} FROM card_transactions t"
 
+_HISTORY_AND_EXPORTS = f"""
+SELECT 'history' AS origin, id AS source_id, * FROM card_transactions
+UNION ALL SELECT 'export', * EXCLUDE (file_name) FROM ({GOOD_EXPORT_LINES})"""
+
+CODED_FEATURE_TABLE = f"""
+SELECT origin, source_id, {_each('"@"', [name for name in TRANSACTION if name not in _TEXTS])},
+       trans_year, trans_month, trans_day, dob_year, dob_month, dob_day, trans_hour,
+       trans_day_of_week, uncommon_merchant, gender_encoded, age,
+       (SELECT avg(amt) FROM card_transactions) AS amt_mean,
+       (SELECT stddev_samp(amt) FROM card_transactions) AS amt_stddev, amt_zscore,
+       5 AS time_duration, trans_day_of_week AS transaction_day_of_week, unusual_amount,
+       late_night_transaction, {_FREQUENCY_CODES}
+FROM (SELECT *, {_BATCH_FEATURES} FROM ({with_flags(_HISTORY_AND_EXPORTS)})) t"""
+
+_SEEN_LABELS = _each(
+    """SELECT '@' AS column_name, "@" AS label FROM payments""", LABEL_COLUMNS, " UNION "
+)
+
+EXTENDED_ENCODERS = f"""
+WITH payments AS (
+    SELECT {_each("@", LABEL_COLUMNS)} FROM card_transactions
+    UNION ALL SELECT {_each("@", LABEL_COLUMNS)} FROM ({TRANSACTION_MESSAGES})
+)
+SELECT *, false AS added FROM ({STORED_CODES})
+UNION ALL
+SELECT column_name, label,
+       len(classes) + row_number() OVER (PARTITION BY column_name ORDER BY label) - 1, true
+FROM ({_SEEN_LABELS}) JOIN label_encoders USING (column_name)
+WHERE NOT list_contains(classes, label)"""
+
 FITTED_ENCODERS = f"""
 SELECT column_name, label, row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS code,
        transactions, stored.code AS stored_code

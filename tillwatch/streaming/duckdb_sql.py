@@ -109,3 +109,24 @@ FROM ({ACCEPTED_REQUESTS}) r
 LEFT JOIN ({VERDICTS}) v ON v.trans_num = r.trans_num
                         AND publish_time BETWEEN received_at AND received_at + INTERVAL 1 HOUR
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY publish_time, message_id) = 1"""
+
+FLAGGED_SNAPSHOTS = f"""
+SELECT scope, cc_num, request_id, received_at, trans_num, amt,
+       coalesce(trans_num IN (SELECT trans_num FROM ({VERDICTS}) WHERE predictions = 1),
+                false) AS is_fraud
+FROM (SELECT *, unnest(['all', 'card']) AS scope FROM ({ACCEPTED_REQUESTS}))
+WHERE scope = 'all' OR cc_num IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY if(scope = 'card', cc_num, NULL)
+                           ORDER BY received_at DESC, request_id DESC) = 1"""
+
+CURRENT_CARD_VELOCITY = f"""
+SELECT cc_num, last_payment, count(*) AS payments,
+       count(*) FILTER (age < 3600) AS payments_hour,
+       coalesce(sum(amt) FILTER (age < 3600), 0) AS spent_hour,
+       count(*) FILTER (age < 86400) AS payments_day,
+       coalesce(sum(amt) FILTER (age < 86400), 0) AS spent_day
+FROM (SELECT *, max(trans_date_trans_time) OVER (PARTITION BY cc_num) AS last_payment,
+             epoch(last_payment) - epoch(trans_date_trans_time) AS age
+      FROM ({TRANSACTION_MESSAGES})
+      WHERE cc_num IS NOT NULL AND trans_date_trans_time IS NOT NULL)
+GROUP BY ALL"""
