@@ -27,8 +27,7 @@ def expected_groups(choose):
 
 def test_the_query_agrees_with_sql_and_stays_in_the_jvm(spark, medium_data):
     groups = queries.exact_copy_groups(spark, medium_data)
-    view = f"CREATE VIEW documents AS FROM '{medium_data}/documents.parquet';"
-    assert_matches_sql(groups, view + queries.EXACT_COPY_GROUPS_SQL, medium_data)
+    assert_matches_sql(groups, queries.EXACT_COPY_GROUPS_SQL, medium_data)
     assert not any(word in physical_plan(groups) for word in ("Python", "Arrow", "SinglePartition"))
 
 

@@ -11,7 +11,8 @@ SYLLABLES = {"latin": ("ka", "lo", "mi", "tu", "se"), "greek": ("κα", "λο",
 def test_held_out_languages_are_found_and_clean_documents_stay(spark, medium_data):
     found = {row.doc_id: row for row in queries.document_languages(spark, medium_data).collect()}
     docs = {row["doc_id"]: row for row in table_rows(medium_data, "documents")}
-    assert all(found[n].held_out == (remainder(n, 4) == 2) and 0 <= found[n].score <= 1 for n in docs)
+    assert all(found[n].held_out == (remainder(n, 4) == 2) for n in docs)
+    assert all(0 <= row.score <= 1 for row in found.values())
     right = [found[n].lang_pred == docs[n]["lang"] for n in docs if found[n].held_out]
     assert sum(right) / len(right) > 0.98
     clean = [row["doc_id"] for row in table_rows(medium_data, "labels") if row["quality"]]
@@ -34,8 +35,8 @@ def test_a_narrow_margin_is_rejected_but_still_guessed(spark):
 def test_the_margin_does_not_fade_with_the_length_of_a_text(spark):
     examples = [(n, prose(n, 200, SYLLABLES[lang]), lang) for n, lang in enumerate(SYLLABLES)]
     asked = [(words, prose(5, words, SYLLABLES["latin"])) for words in (1_000, 200_000)]
-    found = identify_languages(documents(spark, asked), fit_dictionaries(documents(spark, examples)))
-    short, long = sorted(found.collect())
+    dictionaries = fit_dictionaries(documents(spark, examples))
+    short, long = sorted(identify_languages(documents(spark, asked), dictionaries).collect())
     assert not long.rejected and long.margin == pytest.approx(short.margin, rel=0.3)
 
 

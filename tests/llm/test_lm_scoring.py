@@ -35,13 +35,12 @@ def baseline(rows, training):
     by_id, divisor = {}, counts.total() + len(counts) + 1
     for doc_id, text in rows:
         by_id.setdefault(doc_id, []).extend(counts[token] for token in tokens(text))
-    return {
-        doc_id: pytest.approx(
-            (len(c), np.count_nonzero(c), counts.total(), np.log10((np.array(c) + 1) / divisor).sum()),
-            rel=1e-10,
-        )
-        for doc_id, c in by_id.items()
-    }
+
+    def scored(seen):
+        score = math.fsum(math.log10((count + 1) / divisor) for count in seen)
+        return len(seen), np.count_nonzero(seen), counts.total(), pytest.approx(score, rel=1e-10)
+
+    return {doc_id: scored(seen) for doc_id, seen in by_id.items()}
 
 
 def test_the_gradient_agrees_with_finite_differences(network):
@@ -83,7 +82,8 @@ def test_overlapping_windows_score_each_token_once(spark):
         for at in range(len(ids) - 1):
             start = max(at - 2, 0) // 4 * 4
             inputs, targets = np.zeros((1, 6), int), np.full((1, 6), UNSCORED)
-            inputs[0, : at - start + 1], targets[0, at - start] = symbols[start : at + 1], symbols[at + 1]
+            inputs[0, : at - start + 1] = symbols[start : at + 1]
+            targets[0, at - start] = symbols[at + 1]
             total += model.network.log_probabilities(model.weights, inputs, targets).sum()
         return len(ids) - 1, pytest.approx(total / math.log(10))
 
@@ -94,7 +94,8 @@ def test_overlapping_windows_score_each_token_once(spark):
 def test_averaged_replicas_learn_what_only_attention_can_see(spark):
     colours = ["red", "green", "blue", "black"]
     rows = [(n, f"{colours[n % 4]} is as it is {colours[n % 4]}") for n in range(8_000)]
-    path, training = queries.tokenizer_file(), Training(window=8, share=1, windows_per_replica=2_500)
+    path = queries.tokenizer_file()
+    training = Training(window=8, share=1, windows_per_replica=2_500)
     model = train_language_model(encode_texts(documents(spark, rows), path), training)
     asked = documents(spark, enumerate(["red is as it is red", "red is as it is blue"]))
     fitting, clashing = sorted(score_texts(encode_texts(asked, path), model, overlap=0).collect())

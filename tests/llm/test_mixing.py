@@ -27,7 +27,8 @@ def corpus(spark):
 def expected_tokens(mixed):
     tokens = mixed.n_tokens * mixed.rate
     by_domain = pd.DataFrame(map(dict, mixed.membership)).mul(tokens, axis=0).sum()
-    return (pd.concat([by_domain, tokens.groupby(mixed.source).sum()]) / mixed.n_tokens.sum()).to_dict()
+    totals = pd.concat([by_domain, tokens.groupby(mixed.source).sum()])
+    return (totals / mixed.n_tokens.sum()).to_dict()
 
 
 def test_domains_and_sources_reach_their_targets_together(corpus):
@@ -57,18 +58,20 @@ def test_a_tiny_source_with_a_large_weight_does_not_stall_the_others(spark, corp
 
 
 def test_the_query_favours_quality_and_repeats_itself(spark, medium_data):
-    mixed, again = (queries.mixing_rates(spark, medium_data).orderBy("doc_id").toPandas() for _ in "12")
+    mixed = queries.mixing_rates(spark, medium_data).orderBy("doc_id").toPandas()
+    again = queries.mixing_rates(spark, medium_data).orderBy("doc_id").toPandas()
     assert mixed.copies.equals(again.copies)
     tokens = mixed.n_tokens * mixed.rate
     assert tokens.sum() == pytest.approx(mixed.n_tokens.sum(), rel=0.003)
     assert tokens @ mixed.p_high_quality / tokens.sum() == pytest.approx(0.95, abs=0.003)
-    rates = mixed.merge(pd.DataFrame(table_rows(medium_data, "labels"))).groupby("quality").rate.mean()
+    labelled = mixed.merge(pd.DataFrame(table_rows(medium_data, "labels")))
+    rates = labelled.groupby("quality").rate.mean()
     assert rates[0] < 0.7 < 1 < rates[1]
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
-    labels = table(spark, [(1004, "law"), (1002, "sport"), (1003, None), (None, "law"), (7, "art")], LABELS)
-    weights = {"law": 1, "sport": 1, "art": 1}
+    given = [(1004, "law"), (1002, "sport"), (1003, None), (None, "law"), (7, "art")]
+    labels, weights = table(spark, given, LABELS), {"law": 1, "sport": 1, "art": 1}
     mixed = mix_documents(odd_docs, labels, weights).orderBy("doc_id").collect()
     assert [row.doc_id for row in mixed] == ODD_IDS and all(0 <= row.rate <= 4 for row in mixed)
     assert mixed[0][1:4] == ("", 0, {"law": 0.5, "sport": 0.5})

@@ -32,7 +32,8 @@ def sequences_of(pieces, max_tokens):
 
 
 def stream_of(sequences):
-    return np.frombuffer(b"".join(p.ids for sequence in sequences for p in sequence), "<u4").tolist()
+    joined = b"".join(piece.ids for sequence in sequences for piece in sequence)
+    return np.frombuffer(joined, "<u4").tolist()
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 12])), min_size=1, max_size=9))
@@ -42,8 +43,8 @@ def test_no_other_cuts_are_cheaper(steps):
     places = np.cumsum(lengths)
 
     def cost(cuts):
-        fills = np.diff(cuts)
-        return (10 - fills).sum() + penalties[np.isin(places, cuts)].sum() + 1e9 * (fills.max() > 10)
+        padding = 10 - np.diff(cuts)
+        return padding.sum() + penalties[np.isin(places, cuts)].sum() + 1e9 * (padding.min() < 0)
 
     choices = (c for size in range(len(places)) for c in combinations(places[:-1], size))
     cheapest = min(cost([0, *inner, places[-1]]) for inner in choices)
@@ -88,6 +89,6 @@ def test_a_tokenizer_that_encodes_white_space_is_refused(odd_docs):
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs, ids_of):
     sequences = sequences_of(pack_documents(odd_docs, queries.tokenizer_file(), 2), 4096)
-    assert stream_of(sequences) == [token for row in sorted(ODD_ROWS[1:]) for token in ids_of(row[1])]
+    assert stream_of(sequences) == [n for row in sorted(ODD_ROWS[1:]) for n in ids_of(row[1])]
     assert all(earlier[-1].doc_id <= later[0].doc_id for earlier, later in pairwise(sequences))
     assert pack_documents(no_docs, queries.tokenizer_file(), 2).collect() == []

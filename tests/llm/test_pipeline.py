@@ -28,11 +28,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, tmp_pa
     assert {row[0] for row in apart if row[0] < 0} == {-2}
     words = [sum(len(words_of(row[1])) for row in rows) for rows in (apart, mixed)]
     assert words[1] / words[0] == pytest.approx(corpus_pipeline.MIXED_TOKEN_SHARE, abs=0.06)
-    assert sorted(piece.doc_id for piece in pieces if not piece.start) == sorted(r[0] for r in mixed)
+    assert sorted(p.doc_id for p in pieces if not p.start) == sorted(row[0] for row in mixed)
 
 
 @pytest.mark.parametrize(
-    "name, surely_kept, surely_dropped",
+    "name, stay, go",
     [
         ("language_id", {1004, 1005}, BLANK_IDS),
         ("exact_dedup", set(ODD_IDS[1:]), {ODD_IDS[0]}),
@@ -40,7 +40,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, tmp_pa
         ("mixing", set(), set()),
     ],
 )
-def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, tmp_path, name, surely_kept, surely_dropped):
+def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, tmp_path, name, stay, go):
     labels = table(spark, [(1004, 1), (1002, 0), (1003, None)], "doc_id bigint, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     stage = dict(corpus_pipeline.STAGES)[name]
@@ -48,7 +48,7 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, tmp_path, name, surely_k
     rows = kept.collect()
     ids = {row.doc_id for row in rows}
     assert kept.dtypes == odd_docs.dtypes and set(rows) <= set(odd_docs.collect())
-    assert len(ids) == len(rows) and surely_kept <= ids and not ids & {None, *surely_dropped}
+    assert len(ids) == len(rows) and stay <= ids and not ids & {None, *go}
     assert stage(spark, no_docs, str(tmp_path)).collect() == []
 
 

@@ -27,7 +27,8 @@ def components_of(prints, distance):
 
 
 def test_the_query_agrees_with_all_pairs(spark, small_data):
-    prints = {row["doc_id"]: fingerprint(row["text"]) for row in table_rows(small_data, "documents")}
+    docs = table_rows(small_data, "documents")
+    prints = {row["doc_id"]: fingerprint(row["text"]) for row in docs}
     component = components_of(prints, 3)
     expected = [(n, f"{prints[n]:016x}", component[n], component[n] == n) for n in sorted(prints)]
     assert sorted(queries.near_copy_groups(spark, small_data).collect()) == expected
@@ -43,7 +44,8 @@ def test_no_link_is_missed_however_crowded_the_buckets(spark, distance, max_buck
             values.add(value)
     prints = dict(enumerate(draw.sample(sorted(values), len(values))))
     signed = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
-    links = link_fingerprints(table(spark, signed, "node bigint, fingerprint bigint"), distance, max_bucket)
+    rows = table(spark, signed, "node bigint, fingerprint bigint")
+    links = link_fingerprints(rows, distance, max_bucket)
     assert smallest_reachable(prints, links.collect()) == components_of(prints, distance)
 
 

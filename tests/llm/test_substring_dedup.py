@@ -24,9 +24,8 @@ def kept_words(rows, width):
 
 
 def test_the_query_agrees_with_sql(spark, small_data):
-    view = f"CREATE VIEW documents AS FROM '{small_data}/documents.parquet';"
     result = queries.unrepeated_words(spark, small_data)
-    assert_matches_sql(result, view + queries.UNREPEATED_WORDS_SQL, small_data)
+    assert_matches_sql(result, queries.UNREPEATED_WORDS_SQL, small_data)
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,7 @@ def test_no_other_segmentation_is_likelier(name):
 
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_no_host(spark):
     expected = {
-        "HTTP://WWW.Example.ORG/es/a?x=/#y": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "HTTP://M.Example.ORG/es/a?x=/#y": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -78,7 +78,8 @@ def test_given_labels_give_the_odds_of_naive_bayes(spark):
 
 def test_the_query_blocks_the_spam_hosts_and_no_others(spark, medium_data):
     unruled = queries.url_verdicts(spark, medium_data).where("rule IS NULL").collect()
-    assert {("-" in row.host, row.verdict) for row in unruled} == {(True, "block"), (False, "allow")}
+    outcomes = {("-" in row.host, row.verdict) for row in unruled}
+    assert outcomes == {(True, "block"), (False, "allow")}
 
 
 def test_no_pages(spark, tmp_path):

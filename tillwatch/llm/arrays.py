@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task.
 
-Ragged data is a flat array of values with offsets: row ``i`` is ``values[offsets[i]:offsets[i+1]]``.
+Ragged data is a flat array of values with offsets: row ``i`` is
+``values[offsets[i]:offsets[i+1]]``.
 """
 
 from __future__ import annotations

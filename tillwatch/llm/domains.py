@@ -24,7 +24,7 @@ _BUCKET_BITS = 14
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``log_likelihoods`` has a row for each of the ``domains`` and a column per bucket of words."""
+    """``log_likelihoods`` has a row per domain and a column per bucket of words."""
 
     domains: list[str]
     log_priors: np.ndarray

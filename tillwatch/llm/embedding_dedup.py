@@ -99,7 +99,7 @@ def find_near_vectors(
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` (null if unusable) and a 128-bit ``digest`` that equal vectors share."""
+    """``vec_id``, ``vector`` (null if unusable) and its 128-bit ``digest``."""
     # Single precision stays so until it is compared, which halves every shuffle.
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -214,7 +214,7 @@ class _Search:
         return dict(counts.groupBy("node").sum("links").collect())
 
     def _progress(self, truth: dict[int, int]) -> tuple[int, float]:
-        """All links so far, and the recall: of the audited links, or if less, of the average node."""
+        """All links so far, and the audited recall: per link or per node, whichever is less."""
         audited = F.when(F.col("node").isin(*truth), F.struct("node", "links"))
         links, found = self.graph.agg(F.sum("links"), F.collect_list(audited)).first()
         if not truth:

@@ -35,8 +35,8 @@ def find_exact_copies(
     """Group the documents (``doc_id``, ``text``) whose normalised texts are equal.
 
     Returns a row for each: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the binary
-    ``digest``. The smallest id of a group stays, or with ``keep_largest`` the largest. Equal digests
-    are verified at every merge by the texts' length and an independent second hash.
+    ``digest``. The smallest id of a group stays, or with ``keep_largest`` the largest. Equal
+    digests are verified at every merge by the texts' length and an independent second hash.
 
     Null and empty texts form one group. Repeated rows each count, and each gets a result.
     """

@@ -60,9 +60,9 @@ def identify_languages(
     """Name the language of each document (``doc_id``, ``text``), without a shuffle.
 
     Returns ``doc_id``, ``language``, ``margin`` and ``rejected``. The margin, from 0 to 1, is the
-    share of bytes that the best dictionary saves over the second best; a sole language has margin 1.
-    Below ``min_margin`` the document is rejected, and ``language`` is only a guess: in a tie, the
-    first in alphabetical order.
+    share of bytes that the best dictionary saves over the second best; a sole language has margin
+    1. Below ``min_margin`` the document is rejected, and ``language`` is only a guess: in a tie,
+    the first in alphabetical order.
 
     Without a letter in the text, or without any dictionary, the language is 'und', the margin 0
     and the document rejected. Repeated rows each get a result.

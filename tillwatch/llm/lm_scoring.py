@@ -62,7 +62,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``symbols`` maps each subword id to its symbol, of which it has the share ``exp(log_shares)``."""
+    """For each subword id, ``symbols`` has its symbol and ``log_shares`` its share of that."""
 
     symbols: np.ndarray
     log_shares: np.ndarray
@@ -168,7 +168,8 @@ class _Windows:
         self._places = np.arange(model.network.window)
         stride = model.network.window - overlap
         counts = np.maximum((np.diff(self.offsets) - overlap - 1) // stride + 1, 1)
-        self.rows, self.starts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * stride
+        self.rows = np.repeat(np.arange(len(batch)), counts)
+        self.starts = ranges(0, counts) * stride
 
     def read(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and targets of the ``chosen`` windows."""
@@ -203,7 +204,7 @@ def _draw_windows(
 def _train_replica(
     batches: Batches, model: LanguageModel, rates: list[float]
 ) -> Iterator[pa.RecordBatch]:
-    """One pass of Adam over a replica's windows, while the learning rate falls between ``rates``."""
+    """One pass of Adam over a replica's windows, from the first of ``rates`` to the second."""
     batches = list(filter(len, batches))
     if not batches:
         return

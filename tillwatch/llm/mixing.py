@@ -69,9 +69,11 @@ def mix_documents(
     by_source, by_domain = np.split(supply, [len(sources)])
     if not isinstance(source_weights, Mapping):
         source_weights = dict(zip(sources, by_source**source_weights))
-    shares = _shares(source_weights, sources, by_source), _shares(domain_weights, domains, by_domain)
+    shares = np.append(
+        _shares(source_weights, sources, by_source), _shares(domain_weights, domains, by_domain)
+    )
     # Left as it is, a target far beyond a small group's reach would outweigh all the others.
-    targets = np.minimum(token_share * by_source.sum() * np.concatenate(shares), max_rate * supply)
+    targets = np.minimum(token_share * by_source.sum() * shares, max_rate * supply)
     rates = replace(rates, start=min(token_share, max_rate), limit=max_rate)
     rates = _descend(members, rates, supply, targets, tolerance, max_passes)
 

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillwatch.llm.arrays import Batches, from_lists, from_rows, owners, runs, to_lists, whole_groups
+from tillwatch.llm.arrays import (
+    Batches,
+    from_lists,
+    from_rows,
+    owners,
+    runs,
+    to_lists,
+    whole_groups,
+)
 from tillwatch.llm.components import spanning_links
 
 LISTS = "node bigint, neighbours array<bigint>, cosines array<double>, links bigint"
@@ -71,7 +79,7 @@ class NeighbourLists:
         cosines, count = _cosines(vectors, vectors), node.shape[1]
         cosines = np.minimum(cosines, cosines.mT)
         across = piece[:, :, None] != piece[:, None, :]
-        wanted = np.where(across.any(axis=(1, 2), keepdims=True), across, ~np.eye(count, dtype=bool))
+        wanted = (across | ~across.any(axis=(1, 2), keepdims=True)) & ~np.eye(count, dtype=bool)
         cosines[~wanted] = -np.inf
         rank = max(count - self.size, 0)
         among_best = cosines >= np.partition(cosines, rank, axis=2)[:, :, rank, None]

@@ -95,9 +95,10 @@ def pack_documents(
     """Tokenize the documents (``doc_id``, ``text``), and pack them in the order of their ids.
 
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the document's
-    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, and ``sequence_id`` and ``offset``.
-    ``padding`` is the sequence's; one whose length is a power of two is left unpadded. Sequence ids
-    ascend with the stream, but skip numbers. The result does not depend on the input's partitions.
+    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, and ``sequence_id`` and
+    ``offset``. ``padding`` is the sequence's; one whose length is a power of two is left unpadded.
+    Sequence ids ascend with the stream, but skip numbers. The result does not depend on the input's
+    partitions.
 
     A null or empty text is just ``end_id``. Rows that share an id are packed one after the other.
     """

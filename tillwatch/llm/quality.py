@@ -114,7 +114,7 @@ def _preference_pairs(is_good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _quantiles(described: DataFrame, strength: Column, levels: np.ndarray) -> np.ndarray:
-    """For each level, a cut midway between two strengths with at most that share of all below it."""
+    """For each level, a cut midway between two strengths with at most that share below it."""
     bounded = F.greatest(F.lit(-_MAX_STRENGTH), F.least(strength, F.lit(_MAX_STRENGTH)))
     histogram = described.groupBy(F.floor(bounded * _STEPS_PER_UNIT)).count()
     steps, counts = np.array(sorted(histogram.collect())).T
@@ -141,7 +141,7 @@ def _describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         word_kinds = (lengths == 1, (lengths > 1) & (lengths < 4), lengths > 15)
         tallies = [np.bincount(words.rows[kind], minlength=len(batch)) for kind in word_kinds]
         tallies += [*_repetition(words, 1), *_repetition(words, 3)]
-        shares = np.column_stack([*_character_shares(words), *(tally / counts for tally in tallies)])
+        shares = np.column_stack([*_character_shares(words), *(np.array(tallies) / counts)])
         word_length = np.bincount(words.rows, lengths, len(batch)) / counts
         sizes = [np.log(counts), counts**-0.5, np.log1p(word_length)]
         features = np.column_stack([shares, np.sqrt(shares), *sizes]).astype(np.float32)

@@ -140,7 +140,9 @@ def language_model_scores(
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens, and tell where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT_ID)

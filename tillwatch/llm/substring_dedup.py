@@ -42,8 +42,8 @@ def remove_repeated_passages(
 
     A word goes if it lies in ``min_words`` consecutive words that the input of such a document has
     too. Returns ``doc_id``, the remaining ``text`` in its own spacing, ``n_words``, ``n_removed``
-    and the ``removed`` spans in words. Passages are compared by fingerprints of over 96 bits. A task
-    holds the share of about ``shard_bytes`` of text at a time; for ``fan_out`` see ``Post``.
+    and the ``removed`` spans in words. Passages are compared by fingerprints of over 96 bits. A
+    task holds the share of about ``shard_bytes`` of text at a time; for ``fan_out`` see ``Post``.
 
     Shorter texts stay as they are, and so do repeats within one document. Rows that share an id
     count as one document: each gets a result, and a position found in any is removed from all.
@@ -125,7 +125,7 @@ class _Search:
         start = start[near_hit[start]]
         high, low = (words.window_hashes(self.width, salt)[start] for salt in (1, 2))
 
-        # Of equal passages, one per document goes on, and only the earliest document's needs a match.
+        # Of equal passages, one per document goes on, and only the earliest needs a match.
         doc = ids[words.rows[start]]
         order = np.lexsort((doc, low, high))
         role = np.full(len(start), _SETTLED)

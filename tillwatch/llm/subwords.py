@@ -22,7 +22,7 @@ _PROBE_PIECES = ("It's", "two", "words", ",", "then", "12", "more", ".")
 
 
 def read_tokenizer(path: str) -> str:
-    """The definition in the file at ``path``. Tasks receive it, so only this machine needs the file.
+    """The definition in the file at ``path``. Tasks receive it, and so need no file.
 
     The tokenizer must drop white space, and part a word from the comma or full stop after it, so
     that a text's ids are those of these pieces in turn.

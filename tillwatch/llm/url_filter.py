@@ -59,9 +59,9 @@ def filter_urls(
 ) -> DataFrame:
     """Allow or block each page (``page_id``, ``url``).
 
-    The classifier learns from ``labels`` (``page_id``, ``blocked``). Without them it learns from all
-    pages, taking those as blocked whose host has one of the ``unwanted_words``, and so picks up the
-    words that keep them company. Returns ``page_id``, ``host``, ``path``, the longest fitting
+    The classifier learns from ``labels`` (``page_id``, ``blocked``). Without them it learns from
+    all pages, taking those as blocked whose host has one of the ``unwanted_words``, and so picks up
+    the words that keep them company. Returns ``page_id``, ``host``, ``path``, the longest fitting
     ``rule`` (the first of equals), the ``verdict``, ``block_probability`` and ``host_words``.
 
     A null url, or one without '://', has an empty host and path. A url without words is judged by
@@ -107,8 +107,8 @@ def _with_words(urls: DataFrame, word_counts: DataFrame, unwanted: Sequence[str]
     floors = [(word, int(total * _UNWANTED_WORD_SHARE) + 1) for word in unwanted]
     vocabulary = counts.union(literal_table(urls.sparkSession, floors, dict(counts.dtypes)))
 
-    hosts = urls.select("host").distinct()
-    names = store(hosts.select("host", F.posexplode(letter_runs(F.col("host"))).alias("at", "name")))
+    each_name = F.posexplode(letter_runs(F.col("host"))).alias("at", "name")
+    names = store(urls.select("host").distinct().select("host", each_name))
     segments = Lookup(store(segment_names(names, vocabulary, total + len(floors))), "name")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("at", "words")))["words"], " ")
     segmented = look_up(names, segments, spread_by="host").groupBy("host")
