@@ -119,9 +119,8 @@ def physical_plan(rows):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if os.path.exists(path := f"{data_dir}/{name}.parquet"):
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

@@ -169,12 +169,12 @@ def test_refitted_encoders_and_their_trees_are_served_together(spark, medium_dat
     assert os.listdir(tmp_path / "release") == ["version=0"]
 
     history = table_rows(medium_data, "card_transactions")
-    united = [
-        {**row, "classes": sorted({*row["classes"], *(t[row["column_name"]] for t in history)} - {None})}
-        for row in table_rows(medium_data, "label_encoders")
-    ]
-    messages = table_rows(medium_data, "raw_messages")
-    data = write_tables(tmp_path, card_transactions=history, raw_messages=messages, label_encoders=united)
+    united = table_rows(medium_data, "label_encoders")
+    for encoder in united:
+        seen = {row[encoder["column_name"]] for row in history} - {None}
+        encoder["classes"] = sorted(seen.union(encoder["classes"]))
+    write_tables(tmp_path, raw_messages=table_rows(medium_data, "raw_messages"))
+    data = write_tables(tmp_path, card_transactions=history, label_encoders=united)
     expected = run_sql(DERIVED_FEATURES, data).to_pandas().set_index("message_id").sort_index()
     inputs = ["trans_num", *LABEL_COLUMNS, *FLAGS]
     assert scores[inputs].equals(expected[inputs])

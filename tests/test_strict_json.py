@@ -32,7 +32,8 @@ def topic(encode):
 
 
 def test_decoding(spark, tmp_path):
-    decoded = messages.decode_push_messages(spark, write_tables(tmp_path, raw_messages=topic(pushed)))
+    data = write_tables(tmp_path, raw_messages=topic(pushed))
+    decoded = messages.decode_push_messages(spark, data)
     rows = decoded.orderBy("message_id").select("status", "trans_num", "merchant", "amt").collect()
     assert rows == len(ESCAPES) * [("bad_json", None, None, None)] + [
         ("ok", "b", None, None),

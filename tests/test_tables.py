@@ -57,7 +57,7 @@ def test_upserts_read_the_same_before_and_after_they_are_merged(spark, tmp_path,
 def test_a_search_for_one_key_reads_a_small_share_of_the_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "ROWS_PER_BUCKET", 100)
     store = UpsertTable(spark, f"{tmp_path}/a table", ["doc_id"], search_by="trans_num")
-    documents = spark.range(6_400).selectExpr("id AS doc_id", "hex(id div 2) AS trans_num", "0 AS v")
+    documents = spark.range(6_400).selectExpr("id doc_id", "hex(id div 2) trans_num", "0 v")
     store.upsert(documents, SEED)
     store.upsert(documents.where("doc_id < 21").withColumn("v", F.lit(1)), 0)
     found = store.find(spark.sql("SELECT 'A' AS trans_num"), before=1)

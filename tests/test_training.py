@@ -164,7 +164,8 @@ def test_saved_models_are_judged_as_by_mllib(spark, small_data, tmp_path):
         expected = [by_label.setMetricName(name).evaluate(judged) for name in names]
         expected.append(BinaryClassificationEvaluator(numBins=0).evaluate(judged))
         assert [value or 0 for value in row[5:]] == pytest.approx(expected)
-    assert len(written(tmp_path / "cases")) == sum(row.support for row in report) == 4 * cases.count()
+    assert sum(row.support for row in report) == 4 * cases.count()
+    assert len(written(tmp_path / "cases")) == 4 * cases.count()
     assert len(written(tmp_path / "confusion_matrices")) == 4
 
 

@@ -27,7 +27,7 @@ def at(day, hour=0, second=0):
 
 def history(names, *rows):
     columns = [TIME if name == "time" else name for name in names.split()]
-    return [{"id": n, "trans_num": f"t{n}", **dict(zip(columns, row))} for n, row in enumerate(rows)]
+    return [{"id": n, "trans_num": f"t{n}", **dict(zip(columns, r))} for n, r in enumerate(rows)]
 
 
 def topic(payloads):
@@ -81,8 +81,8 @@ def test_checking_two_cards_a_day_finds_one_of_two_frauds(spark, scored_data):
 def test_an_episode_ends_after_more_than_three_quiet_days(spark, tmp_path):
     frauds = [(1, at(day), amount, 1) for day, amount in [(1, 10.0), (4, 20.0), (8, 40.0)]]
     payments = history("cc_num time amt is_fraud", *frauds, (1, at(6), 80.0, 0))
-    episodes = investigations.fraud_episodes(spark, write_tables(tmp_path, card_transactions=payments))
-    assert sorted(episodes.collect()) == [
+    data = write_tables(tmp_path, card_transactions=payments)
+    assert sorted(investigations.fraud_episodes(spark, data).collect()) == [
         (1, 1, at(1), at(4), 2, 30, 20),
         (1, 2, at(8), at(8), 1, 40, 0),
     ]
@@ -102,7 +102,8 @@ def test_the_shop_that_both_defrauded_cards_visited_stands_out(spark, tmp_path):
 def test_velocity_looks_back_exactly_an_hour_and_a_day(spark, tmp_path):
     times = [at(1), at(1, 1), at(1, 1, 1), at(2, 0, 1), at(9)]
     payments = history("cc_num time amt", *((1, time, 2.0**n) for n, time in enumerate(times)))
-    result = features.card_velocity_features(spark, write_tables(tmp_path, card_transactions=payments))
+    data = write_tables(tmp_path, card_transactions=payments)
+    result = features.card_velocity_features(spark, data)
     assert [row[1:-1] for row in sorted(result.collect())] == [
         (0, 0, 0, 0, None),
         (1, 1, 1, 1, 3600),
@@ -126,7 +127,8 @@ def test_a_candidate_with_a_lower_bar_gains_three_frauds_for_one_false_alert(spa
     weights = {f"w_{name}": float(name == "amt") for name in MODEL_INPUTS}
     candidates = [{"model_name": "over 50", "intercept": -50.0, **weights}]
     data = write_tables(tmp_path, card_transactions=payments, linear_models=candidates, **SERVED)
-    assert evaluation.challenge_served_model(spark, data).collect() == [("over 50", 6, 3, 0, 0, 1, 1)]
+    changes = evaluation.challenge_served_model(spark, data)
+    assert changes.collect() == [("over 50", 6, 3, 0, 0, 1, 1)]
 
 
 def test_only_refused_messages_get_a_late_verdict(spark, tmp_path):
@@ -169,8 +171,9 @@ def test_a_flag_does_not_pass_to_the_transaction_that_replaces_a_snapshot(spark,
 
 def test_a_small_batch_of_a_large_folder_writes_one_file_per_output(spark, tmp_path):
     folder = tmp_path / "inlet_requests.parquet"
-    noise = "sha2(string(id), 512) AS body"
-    bulk = spark.range(1, 40_000).selectExpr("id AS request_id", "localtimestamp() received_at", noise)
+    bulk = spark.range(1, 40_000).selectExpr(
+        "id AS request_id", "localtimestamp() AS received_at", "sha2(string(id), 512) AS body"
+    )
     bulk.coalesce(1).write.parquet(f"{folder}/first")
     (folder / "second").mkdir()
     write_tables(folder / "second", inlet_requests=requests(sent()))

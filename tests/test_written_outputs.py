@@ -79,7 +79,8 @@ def test_split_is_fair_whole_and_independent_of_the_file_layout(spark, medium_da
     split = features.split_train_test(spark, medium_data, str(tmp_path)).toPandas()
     months = {row["id"]: str(row[TIME])[:7] for row in table_rows(medium_data, "card_transactions")}
     assert sorted(split.id) == sorted(months)
-    by_label, by_month = split.groupby("is_fraud", dropna=False), split.groupby(split.id.map(months))
+    by_label = split.groupby("is_fraud", dropna=False)
+    by_month = split.groupby(split.id.map(months))
     for _, rows in (("all", split), *by_label, *by_month):
         assert abs((rows.split == "test").sum() - 0.2 * len(rows)) <= 2 * len(rows) ** 0.5 + 1
     assert {row["id"] for row in written(tmp_path / "test")} == set(split.id[split.split == "test"])

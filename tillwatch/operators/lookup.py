@@ -63,8 +63,8 @@ def look_up(
     included, are spread over many partitions by ``spread_by``, a column that differs from row to
     row. Where no key can be frequent, ``spread_by=None`` saves the search for one.
     """
-    joined = facts
-    room = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_LIMIT)
+    limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    joined, room = facts, int(limit or DEFAULT_BROADCAST_LIMIT)
     for lookup in lookups:
         if lookup.size <= room:
             joined = joined.join(F.broadcast(lookup.rows), lookup.key, how)
@@ -72,8 +72,8 @@ def look_up(
         elif spread_by is None:
             joined = joined.join(lookup.rows.hint("merge"), lookup.key, how)
         else:
-            hot_keys = lookup.hot_keys() if lookup.hot_keys else _sampled_hot_keys(facts, lookup.key)
-            joined = _salted_join(joined, lookup, hot_keys, spread_by, how)
+            hot = lookup.hot_keys() if lookup.hot_keys else _sampled_hot_keys(facts, lookup.key)
+            joined = _salted_join(joined, lookup, hot, spread_by, how)
     return joined
 
 
@@ -90,7 +90,7 @@ def among_or_null(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]
 
 
 def key_pieces(keys: DataFrame, key: Sequence[str], share: Column, *kept: str) -> DataFrame:
-    """The ``_hash`` of each key whose ``share`` would fill a quarter partition, and its ``_pieces``.
+    """``_hash`` and ``_pieces`` of each key whose ``share`` would fill a quarter partition.
 
     At most four keys per partition can be that frequent, so these rows can be broadcast. They
     decide only how the facts are spread, never which rows come out.

@@ -52,8 +52,8 @@ def build_coded_feature_table(
 ) -> DataFrame:
     """Build the trainer's final table, features and ten label codes, for history and exports alike.
 
-    Fits ``label_codes`` and ``statistics`` on the history alone and saves them. Both ``coded_history``
-    and ``coded_exports`` are then written from those files.
+    Fits ``label_codes`` and ``statistics`` on the history alone and saves them. Both
+    ``coded_history`` and ``coded_exports`` are then written from those files.
     """
     folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "card_transactions")
@@ -84,7 +84,8 @@ def code_exports(
 ) -> DataFrame:
     """Give CSV exports their features and label codes, from the files in ``fitted_dir`` alone.
 
-    Writes ``exports`` with its quarantine, and ``coded_exports``. An unknown label gets a null code.
+    Writes ``exports`` with its quarantine, and ``coded_exports``. An unknown label gets a null
+    code.
     """
     folder = output_folder(spark, output_dir)
     exported = land_exports(read_export_lines(spark, data_dir, csv_path), f"{folder}/exports")
@@ -93,7 +94,10 @@ def code_exports(
 
 
 def extend_label_encoders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Give codes to the labels that the encoders lack, without changing any that the model knows.
 
@@ -102,8 +106,9 @@ def extend_label_encoders(
     which the online jobs accept the messages that they refused for a new label.
     """
     history = read_table(spark, data_dir, "card_transactions")
-    live = decode_transactions(read_table(spark, data_dir, "raw_messages", spread=True), LABEL_COLUMNS)
-    seen = label_counts(history.select(*LABEL_COLUMNS).union(live.select(*LABEL_COLUMNS)), LABEL_COLUMNS)
+    messages = read_table(spark, data_dir, "raw_messages", spread=True)
+    live = decode_transactions(messages, LABEL_COLUMNS)
+    seen = label_counts(history.unionByName(live, allowMissingColumns=True), LABEL_COLUMNS)
     if release_dir:
         statistics, encoders = released_inputs(spark, release_dir)
     else:
@@ -115,7 +120,9 @@ def extend_label_encoders(
     return extended
 
 
-def _coded(rows: DataFrame, fitted_dir: str, origin: str, row_id: str, as_of_year: int) -> DataFrame:
+def _coded(
+    rows: DataFrame, fitted_dir: str, origin: str, row_id: str, as_of_year: int
+) -> DataFrame:
     statistics = FeatureStatistics.load(rows.sparkSession, f"{fitted_dir}/statistics")
     codes = LabelCodes.load(rows.sparkSession, f"{fitted_dir}/label_codes")
     features = batch_features(as_of_year)

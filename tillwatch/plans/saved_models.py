@@ -18,7 +18,6 @@ from tillwatch.operators import metrics
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.statistics import FeatureStatistics
 from tillwatch.parallel import in_parallel
-from tillwatch.schemas import MODEL_INPUTS
 from tillwatch.sinks.tables import save_table, save_tables
 from tillwatch.sources.csv_exports import land_exports, read_export_lines
 from tillwatch.sources.tables import read_table
@@ -92,6 +91,6 @@ def evaluate_models(
 
 def _cases(exported: DataFrame, name: str, release: Release) -> DataFrame:
     examples = training_examples(exported, release.statistics, row_id="line_id")
-    judged = classifiers.predict(release.model, examples.select("line_id", "is_fraud", *MODEL_INPUTS))
+    judged = classifiers.predict(release.model, examples)
     score = F.col("margin" if "margin" in judged.columns else "probability").alias("score")
     return judged.select(F.lit(name).alias("model"), "line_id", "is_fraud", score, "prediction")

@@ -190,7 +190,8 @@ class UpsertTable(_Table):
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that ``batch`` wrote."""
-        return self._whole(_Part("batch" if self._folder.has(f"batch={batch}") else "version", batch))
+        label = "batch" if self._folder.has(f"batch={batch}") else "version"
+        return self._whole(_Part(label, batch))
 
     def _spread_by(self) -> str | None:
         return None if self._search_by in self._key else self._key[0]
@@ -212,7 +213,7 @@ class UpsertTable(_Table):
     def _current(
         self, scans: dict[_Part, DataFrame], only: RowFilter = lambda rows: rows
     ) -> DataFrame:
-        """The newest row of each key. The oldest part, usually by far the largest, is not sorted."""
+        """The newest row of each key. The oldest part, usually the largest, is not sorted."""
         if not scans:
             return self._scan("batch", []).drop("batch")
         oldest, *later = (rows.withColumn("_as_of", F.lit(p.number)) for p, rows in scans.items())
@@ -230,8 +231,8 @@ class UpsertTable(_Table):
         depth = min((max(size - 1, 0) // self.ROWS_PER_BUCKET).bit_length(), _MAX_BUCKET_DEPTH)
         bucketed = rows.withColumn("bucket", _bucket(self._search_by, depth))
         # Rebalancing gives an ordinary bucket one file, and splits a hot one over many tasks.
-        ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._search_by)
-        self._write(ordered, str(part), ["bucket"])
+        dealt = bucketed.hint("rebalance", "bucket")
+        self._write(dealt.sortWithinPartitions("bucket", self._search_by), str(part), ["bucket"])
 
     def _merge_if_due(self, parts: list[_Part]) -> None:
         """Merged parts stay until the next merge, for a repeated batch and for running readers."""

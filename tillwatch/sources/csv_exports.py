@@ -50,7 +50,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     that, a first pass counts the lines of each block that a task reads.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = _lines(text, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS n")
+    # Stored, because a second scan might cut the files elsewhere.
+    lines = materialize(
+        _lines(text, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS n")
+    )
     block = ["file_name", "block"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.min("n").alias("first"))
     placed = preceding_sums(sizes, [], [F.asc(name) for name in block], {"earlier": "lines"})

@@ -64,9 +64,9 @@ def start_status_updater(
 ) -> StreamingQuery:
     """Start flagging every document in ``store`` whose transaction number an alert names.
 
-    The store must be searched by ``trans_num``. A batch rewrites only the documents that it changes,
-    and adds their number to ``updates``. Alerts that are unreadable or name no stored document go
-    to ``set_aside``.
+    The store must be searched by ``trans_num``. A batch rewrites only the documents that it
+    changes, and adds their number to ``updates``. Alerts that are unreadable or name no stored
+    document go to ``set_aside``.
     """
     spark = alerts.sparkSession
     reason = (

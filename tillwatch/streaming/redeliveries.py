@@ -2,7 +2,8 @@
 
 A watermark would drop late messages, and ``dropDuplicates`` without one keeps every id in executor
 state for ever and sends all copies of a message to one task. Here the ids go to a Parquet ledger
-instead. Copies share their publish time, so a batch only reads the ledger's buckets for its own days.
+instead. Copies share their publish time, so a batch only reads the ledger's buckets for its own
+days.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def once_per_message(spark: SparkSession, handle: BatchHandler, folder: str) ->
     ledger = UpsertTable(spark, f"{folder}/deliveries", ["message_id"], schema, "publish_day")
 
     def handle_deliveries(deliveries: DataFrame, batch: int) -> None:
-        messages = without_redeliveries(deliveries)
+        new = messages = without_redeliveries(deliveries)
         with ExitStack() as held:
             size = held.enter_context(counted(messages))
             if not size:
@@ -36,8 +37,8 @@ def once_per_message(spark: SparkSession, handle: BatchHandler, folder: str) ->
             ids = messages.selectExpr("message_id", "date(publish_time) AS publish_day")
             if not ledger.is_unwritten(batch):
                 earlier = ledger.find(ids, batch, only=among(ids, "message_id", spread_by=None))
-                seen = Lookup(held.enter_context(cached(earlier.select("message_id"))), "message_id")
-                messages = look_up(messages, seen, spread_by=None, how="left_anti")
-            together(spark, lambda: ledger.upsert(ids, batch, size), lambda: handle(messages, batch))
+                repeated = held.enter_context(cached(earlier.select("message_id")))
+                new = look_up(new, Lookup(repeated, "message_id"), spread_by=None, how="left_anti")
+            together(spark, lambda: ledger.upsert(ids, batch, size), lambda: handle(new, batch))
 
     return handle_deliveries

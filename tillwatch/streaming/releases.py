@@ -44,17 +44,21 @@ def refit_encoders_and_serve(
     where ``newly_served`` marks the messages that the stored encoders would have refused.
     """
     folder = output_folder(spark, output_dir)
-    refitted, releases = SnapshotTable(spark, f"{folder}/encoders"), Folder(spark, f"{folder}/release")
+    refitted = SnapshotTable(spark, f"{folder}/encoders")
+    releases = Folder(spark, f"{folder}/release")
     if not releases.numbers("version"):
         history = read_table(spark, data_dir, "card_transactions")
-        encoders = LabelCodes(refitted.replace(_united(history, LabelCodes.stored(spark, data_dir))))
+        saved = refitted.replace(_united(history, LabelCodes.stored(spark, data_dir)))
         labelled, statistics = history.where(is_labelled()), FeatureStatistics.fit(history)
-        train_and_release(releases, labelled, statistics, encoders, iterations, max_depth, as_of_year)
+        train_and_release(
+            releases, labelled, statistics, LabelCodes(saved), iterations, max_depth, as_of_year
+        )
     release = f"{releases.path}/version={releases.newest_version()}"
     scores = serve_release(spark, data_dir, release, folder, pace, as_of_year)
 
-    new_labels = LabelCodes(refitted.read().where("added"))
-    decoded = new_labels.decode(scores.withColumn("score", F.struct("*")), LABEL_COLUMNS, "message_id")
+    # Decoded with the added labels alone, the code of any other label becomes null.
+    copied = scores.withColumn("score", F.struct("*"))
+    decoded = LabelCodes(refitted.read().where("added")).decode(copied, LABEL_COLUMNS, "message_id")
     is_new = F.coalesce(*LABEL_COLUMNS).isNotNull().alias("newly_served")
     return decoded.select("score.*", is_new).select(
         *_INPUTS, "newly_served", "probability", "prediction"
@@ -82,8 +86,11 @@ def serve_release(
         records = with_serving_features(payments, statistics, encoders, "message_id", as_of_year)
         reason = F.when(is_readable(), reason_not_to_serve()).otherwise(F.col("status"))
         with cached(records.withColumn("reason", reason)) as judged:
-            scored = model.score(unquarantined(judged)).withColumnRenamed("predictions", "prediction")
-            scores = scored.select(*(F.col(name).cast(kind) for name, kind in _SCORES.items()))
+            scores = model.score(unquarantined(judged)).select(
+                *(F.col(name).cast(kind) for name, kind in _INPUTS.items()),
+                "probability",
+                F.col("predictions").alias("prediction"),
+            )
             append_tables(folder, batch, scores=scores, quarantine=quarantined(judged))
 
     messages = stream_table(spark, data_dir, "raw_messages", pace)

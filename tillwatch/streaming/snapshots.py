@@ -42,7 +42,9 @@ def flag_latest_snapshot_stream(
 
     scope = F.when(F.col("card").isNull(), "all").otherwise("card").alias("scope")
     flagged = LatestSnapshots(spark, f"{folder}/status/snapshots").read()
-    return flagged.select(scope, "cc_num", "request_id", "received_at", "trans_num", "amt", "is_fraud")
+    return flagged.select(
+        scope, "cc_num", "request_id", "received_at", "trans_num", "amt", "is_fraud"
+    )
 
 
 def start_snapshot_inlet(requests: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -65,9 +67,9 @@ def start_snapshot_flagger(
 
     def handle(events: DataFrame, batch: int) -> None:
         is_document = F.col("request_id").isNotNull()
-        verdicts = decode_results(events.where(~is_document).select("data"), "trans_num", "predictions")
-        changed = history.update(events.where(is_document), verdicts.where("predictions = 1"), batch)
-        snapshots.offer(changed, batch)
+        payloads = events.where(~is_document).select("data")
+        frauds = decode_results(payloads, "trans_num", "predictions").where("predictions = 1")
+        snapshots.offer(history.update(events.where(is_document), frauds, batch), batch)
 
     events = replacements.unionByName(results, allowMissingColumns=True)
     return start_batches(events, handle, folder, pace)
