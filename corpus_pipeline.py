@@ -7,6 +7,8 @@ id go, a null text counts as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tillwatch.llm.queries import (
     tokenizer_file,
 )
 from tillwatch.llm.simhash import find_near_copies
+from tillwatch.session import build_session
 from tillwatch.sinks.folders import Folder
 from tillwatch.workspace import output_folder
 
@@ -85,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             results.publish(name, stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(f"{results.path}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir).show(truncate=40)
