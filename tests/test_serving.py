@@ -181,7 +181,9 @@ def test_refitted_encoders_and_their_trees_are_served_together(spark, medium_dat
     formerly = run_sql(DERIVED_FEATURES, medium_data)["message_id"].to_pylist()
     assert scores.newly_served.any() and set(scores.index[~scores.newly_served]) == set(formerly)
     assert (scores.prediction == (scores.probability > 0.5)).all()
-    assert scores.groupby("unusual_amount").prediction.mean().round().tolist() == [0, 1]
+    # Nearly all large late-night payments in the history are frauds, and hardly any plain ones.
+    alerted = scores.groupby(["unusual_amount", "late_night_transaction"]).prediction.mean()
+    assert alerted[0, 0] <= 0.25 and alerted[1, 1] >= 0.75
 
 
 @pytest.mark.parametrize("leaves", [(0.4, -0.1, -0.3), (0.1, 0.2, -0.3, 1e-17, 0.7, -0.7)])

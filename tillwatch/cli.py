@@ -5,17 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 
 from tillwatch.catalog import JOBS, Job
 from tillwatch.session import build_session
 from tillwatch.sources.tables import Pace
 
+Catalog = Mapping[str, Sequence[Job]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, catalog: Catalog = JOBS) -> None:
     """Run one job, and show the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(catalog).parse_args(arguments))
     job = options["job"]
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
@@ -28,15 +30,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Catalog = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillwatch",
-        description="Fraud analytics for card payments on Apache Spark.",
-        epilog="\n\n".join(_listing(topic, jobs) for topic, jobs in JOBS.items()),
+        description="Run a job on Apache Spark.",
+        epilog="\n\n".join(_listing(topic, jobs) for topic, jobs in catalog.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="JOB", required=True, help="one of the jobs below")
-    for job in (job for jobs in JOBS.values() for job in jobs):
+    for job in (job for jobs in catalog.values() for job in jobs):
         command = commands.add_parser(
             job.__name__, description=inspect.getdoc(job), formatter_class=parser.formatter_class
         )

@@ -52,5 +52,5 @@ def with_exports(history: DataFrame, exported: DataFrame) -> DataFrame:
     latest = materialize(latest_per_key(lines.where(has_number), ["trans_num"], ["line_id"]))
     restated = Lookup(latest.select("trans_num"), "trans_num")
     added = latest.unionByName(lines.where(~has_number)).withColumn("id", F.bitwise_not("line_id"))
-    kept = look_up(history.select(*TRANSACTION), restated, spread_by="id", how="left_anti")
-    return kept.unionByName(added.select(*TRANSACTION))
+    kept = look_up(history, restated, spread_by="id", how="left_anti")
+    return kept.select(*TRANSACTION).union(added.select(*TRANSACTION))

@@ -74,6 +74,11 @@ class Folder:
             raise FileNotFoundError(f"Nothing has been saved in {self.path}")
         return versions[-1]
 
+    def retract_at_exit(self, name: str) -> None:
+        """Remove a child that this very object published, once the application ends."""
+        if name in self._published:
+            self._files.deleteOnExit(self._as_path(self.path, name))
+
     def retract(self, is_obsolete: Callable[[str], bool]) -> None:
         """Remove obsolete children that this very object published. Others are never touched."""
         for name in list(filter(is_obsolete, self._published)):
