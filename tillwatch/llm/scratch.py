@@ -9,7 +9,7 @@ from tillwatch.workspace import output_folder
 
 
 class Scratch:
-    """A table that a loop rewrites, of which only the newest version stays on disk."""
+    """A table that a loop rewrites, whose newest version stays until the application ends."""
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, output_folder(spark, None))
@@ -19,6 +19,7 @@ class Scratch:
         version = self._folder.publish_version(rows.write.option("compression", "zstd").parquet)
         newest = f"version={version}"
         self._folder.retract(lambda name: name != newest)
+        self._folder.retract_at_exit(newest)
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder.path}/{newest}")
 
 
