@@ -49,7 +49,7 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_have_no_host(spark):
         "a://com/de/\nb://org/": ("com", "/de/\nb://org/", "com/de/", "block"),
         "http://É.org?/es/": ("É.org", "", None, "allow"),
         "http://example.org:80/": ("example.org:80", "/", None, "allow"),
-        "http://" + "q" * 5_000: ("q" * 5_000, "", None, "allow"),
+        "a://" + "q" * 200_000 + "/x" * 99_000: ("q" * 200_000, "/x" * 99_000, None, "allow"),
         **dict.fromkeys([None, "", "example.org/es/", "://"], ("", "", None, "allow")),
     }
     verdicts = judged(spark, list(expected), rules=queries.URL_RULES)

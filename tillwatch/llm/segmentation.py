@@ -16,8 +16,11 @@ MAX_WORD_LETTERS = 20
 
 
 def letter_runs(text: Column) -> Column:
-    """The stretches of the letters a to z in ``text``, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    """The stretches of the letters a to z in ``text``, in lower case.
+
+    One that is longer than a label of a host name may be comes in several parts.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]{1,63}"), 0)
 
 
 def segment_names(names: DataFrame, word_counts: DataFrame, total: int) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sigmoid
 from tillwatch.llm.corpus import ascii_lower, spread
 from tillwatch.llm.scratch import store
 from tillwatch.llm.segmentation import letter_runs, segment_names
@@ -76,11 +77,12 @@ def filter_urls(
         examples = urls.join(given, "page_id")
     prior, weights = _fit_naive_bayes(examples)
 
-    address = ["page_id", "host", "path", "host_words"]
-    tokens = urls.select(*address, F.explode_outer(_tokens()).alias("token"))
+    # A token travels with a hash of its url, which may be thousands of tokens long.
+    address, hashed = ["page_id", "hash"], urls.withColumn("hash", F.xxhash64("host", "path"))
+    tokens = hashed.select(*address, F.explode_outer(_tokens()).alias("token"))
     odds = prior + F.coalesce(F.sum("weight"), F.lit(0.0))
-    weighed = look_up(tokens, weights, spread_by="page_id")
-    scored = weighed.groupBy(*address).agg((1 / (1 + F.exp(-odds))).alias("block_probability"))
+    weighed = look_up(tokens, weights, spread_by="page_id").groupBy(*address)
+    scored = hashed.join(weighed.agg(sigmoid(odds).alias("block_probability")), address)
     learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return scored.withColumn("fitting", _longest_rule(rules)).select(
         "page_id",
@@ -107,14 +109,15 @@ def _with_words(urls: DataFrame, word_counts: DataFrame, unwanted: Sequence[str]
     floors = [(word, int(total * _UNWANTED_WORD_SHARE) + 1) for word in unwanted]
     vocabulary = counts.union(literal_table(urls.sparkSession, floors, dict(counts.dtypes)))
 
+    sited = urls.withColumn("site", F.sha2("host", 224))
     each_name = F.posexplode(letter_runs(F.col("host"))).alias("at", "name")
-    names = store(urls.select("host").distinct().select("host", each_name))
+    names = store(sited.select("site", "host").distinct().select("site", each_name))
     segments = Lookup(store(segment_names(names, vocabulary, total + len(floors))), "name")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("at", "words")))["words"], " ")
-    segmented = look_up(names, segments, spread_by="host").groupBy("host")
-    by_host = Lookup(store(segmented.agg(in_order.alias("words"))), "host")
+    segmented = look_up(names, segments, spread_by="site").groupBy("site")
+    by_site = Lookup(store(segmented.agg(in_order.alias("words"))), "site")
     return store(
-        look_up(urls.distinct(), by_host, spread_by="page_id").select(
+        look_up(sited.distinct(), by_site, spread_by="page_id").select(
             *urls.columns, letter_runs(F.coalesce("words", F.lit(""))).alias("host_words")
         )
     )
@@ -128,11 +131,12 @@ def _fit_naive_bayes(examples: DataFrame) -> tuple[float, Lookup]:
     """The prior log odds of being blocked, and the ``weight`` that each ``token`` adds to them.
 
     Each class is smoothed in proportion to its size. Equal smoothing would make every rare word
-    speak for the smaller class, even one that never occurs in it.
+    speak for the smaller class, even one that never occurs in it. A page teaches each word once, so
+    that one endless url cannot outweigh a class.
     """
     sides = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
     bad_pages, good_pages = examples.agg(*sides).first()
-    tokens = examples.select("blocked", F.explode(_tokens()).alias("token"))
+    tokens = examples.select("blocked", F.explode(F.array_distinct(_tokens())).alias("token"))
     counts = store(tokens.groupBy("token").agg(*sides))
     bad, good = (total or 0 for total in counts.agg(F.sum("bad"), F.sum("good")).first())
     unseen = _SMOOTHING / max(bad + good, 1)
