@@ -1,5 +1,7 @@
 """Language identification on held-out documents, and at its edges."""
 
+import pytest
+
 from tests.llm.support import ODD_IDS, documents, prose, remainder
 from tests.support import table_rows
 from tillwatch.llm import queries

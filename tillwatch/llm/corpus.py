@@ -44,13 +44,22 @@ def in_fold(remainder: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
 
 
+def shortlisted(row_id: str, rows: int | Column, wanted: int) -> Column:
+    """True for a few times the ``wanted`` of so many ``rows``, or for all if they are fewer.
+
+    Without this, a draw would send its ``wanted`` rows from every partition to one task.
+    """
+    return F.pmod(F.xxhash64(row_id), F.greatest(F.lit(rows), F.lit(1))) < 4 * wanted
+
+
 def draw_labels(labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``max_examples`` documents, the same on every run.
 
     Null labels are ignored. Of several labels of one document, the greatest counts.
     """
     given = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), label).dropna()
-    single = given.groupBy("doc_id").agg(F.max(label).alias(label))
+    candidates = given.where(shortlisted("doc_id", given.count(), max_examples))
+    single = candidates.groupBy("doc_id").agg(F.max(label).alias(label))
     return single.orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Batches, chunks
-from tillwatch.llm.corpus import spread, texts
+from tillwatch.llm.corpus import shortlisted, spread, texts
 from tillwatch.sources.tables import collect_model
 
 UNDETERMINED = "und"
@@ -38,19 +38,21 @@ def fit_dictionaries(
     A dictionary holds ``example_chars`` from the middle of at most ``examples`` documents, drawn by
     a hash of their id. Rows without a language or a letter teach nothing, and copies count once.
     """
+    labelled = texts(docs, F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
+    sizes = collect_model(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES)
+    if not sizes:
+        return {}
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     start = F.greatest(F.lit(1), ((F.char_length("text") - example_chars) / 2).cast("int"))
-    excerpts = (
-        texts(docs, F.col("lang").cast("string").alias("lang"))
-        .where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", "doc_id", F.substring("text", start, example_chars).alias("excerpt"))
+    excerpts = labelled.where(shortlisted("doc_id", size, examples) & _has_letter()).select(
+        "lang", "doc_id", F.substring("text", start, example_chars).alias("excerpt")
     )
-    # Spark applies the limit on the rank in every input task too, so a hot language sends few rows.
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "excerpt")
     drawn = excerpts.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= examples)
     samples = drawn.groupBy("lang").agg(F.collect_set(F.col("excerpt").cast("binary")))
     return {
         lang: b" ".join(sorted({_letters(excerpt) for excerpt in sample}))
-        for lang, sample in collect_model(samples, "languages", MAX_LANGUAGES)
+        for lang, sample in samples.collect()
     }
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sigmoid
 from tillwatch.llm.arrays import Batches, chunks, from_rows, runs, to_rows
 from tillwatch.llm.corpus import draw_labels, spread, texts
 from tillwatch.llm.scratch import store
@@ -80,7 +81,7 @@ def score_quality(
     odds = F.col("strength") - cut + math.log(threshold / (1 - threshold))
     return (
         described.select("doc_id", strength.alias("strength"))
-        .withColumn("score", 1 / (1 + F.exp(-odds)))
+        .withColumn("score", sigmoid(odds))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     )
 

@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -126,12 +126,12 @@ def _signatures(classes: DataFrame, segments: int, max_bucket: int) -> DataFrame
 def _segments(rows: DataFrame, segments: int, bits: int) -> DataFrame:
     """A row per ``segment`` of ``rest``, with its ``value`` and the other bits as new ``rest``."""
 
-    def field(start: int, width: int):
+    def field(start: int, width: int) -> Column:
         if start >= _BITS:
             return F.lit(0).cast("bigint")
         return F.shiftrightunsigned("rest", start).bitwiseAND(2**width - 1 if width < _BITS else -1)
 
-    def part(segment: int):
+    def part(segment: int) -> Column:
         start = segment * bits
         rest = field(0, start).bitwiseOR(F.shiftleft(field(start + bits, _BITS), start))
         return F.struct(
