@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, smallest_reachable, table
-from tillwatch.llm.embedding_dedup import Descent, find_near_vectors
+from tillwatch.llm.embedding_dedup import Descent, _Search, find_near_vectors
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -46,13 +46,27 @@ def test_all_links_and_components_are_found(spark, vectors):
     assert (found.kept == (found.vec_id == component)).all()
 
 
+def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    centre = draw.standard_normal(48)
+    noise = np.repeat([0.05, 0.4, 99], [600, 20, 100])[:, None]
+    vectors = centre + noise * draw.standard_normal((720, 48))
+    graphs, run = [], _Search.run
+    monkeypatch.setattr(_Search, "run", lambda self: graphs.append(run(self)) or graphs[0])
+    found, (links, component) = search(spark, vectors, Descent(tile=64)), true_groups(vectors)
+    assert (found.n_links == links).all() and (found.component_id == component).all()
+    assert 0 < graphs[0][0].agg(F.sum("links")).first()[0] < links.sum() / 10
+
+
 def test_descent_finds_what_one_tree_misses_and_the_audit_tells_how_much(spark, vectors):
-    distinct = np.unique(vectors, axis=0)
+    # The audit covers the links that are searched for, so the copies and their clique stay out.
+    distinct = vectors[true_groups(vectors)[0] < 200]
     links, _ = true_groups(distinct)
     sparse = {"trees": 1, "tile": 16, "audit_size": 2000, "tolerance": 0.05, "min_recall": 0.9}
     with pytest.warns(UserWarning, match="recall"):
         seeded = search(spark, distinct, Descent(**sparse, max_rounds=0))
-    assert seeded.audited_recall.iloc[0] == pytest.approx(seeded.n_links.sum() / links.sum())
+    recalls = seeded.n_links.sum() / links.sum(), (seeded.n_links / links).mean()
+    assert seeded.audited_recall.iloc[0] == pytest.approx(min(recalls))
     assert seeded.audited_recall.iloc[0] < 0.3
     refined = search(spark, distinct, Descent(**sparse))
     assert refined.n_links.sum() / links.sum() >= refined.audited_recall.iloc[0] >= 0.9

@@ -4,6 +4,9 @@ A neighbour's neighbour is likely to be a neighbour too. Every vector keeps a sh
 neighbours found so far, at first from the leaves of random projection trees. In each round the
 nodes around a pivot are compared with one another, and the lists take what is better. Lists that
 are full of links are enlarged. A brute-force audit of some vectors says when enough has been found.
+
+A huge group of near copies would need huge lists. But vectors within half the threshold's angle of
+one centre all link with each other, so the links inside such a clique are counted, not listed.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.components import LINKS, connected_components
+from tillwatch.llm.corpus import shortlisted
 from tillwatch.llm.neighbour_lists import LISTS, NeighbourLists, leaves
 from tillwatch.llm.scratch import Scratch, store
 from tillwatch.operators.lookup import Lookup, look_up
 
 _PIVOTS_OF_LONG_LIST = 3
 _BELOW_ANY_COSINE = -2.0
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ def find_near_vectors(
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach), ``kept``
     and the ``audited_recall`` of the whole search. Every link is true in double precision. Equal
-    vectors are searched as one, and each distinct vector's links must fit in one row.
+    vectors are searched as one. A vector's links outside its clique must fit in one row.
 
     Vectors that are null or zero, or have a null or non-finite component, link with nothing, nor do
     vectors of different lengths. Of rows that share an id, the greatest usable vector counts.
@@ -68,17 +73,20 @@ def find_near_vectors(
         )
     )
     lists = NeighbourLists(threshold, descent.neighbours)
-    graph, recall = _Search(vectors, lists, descent).run()
+    search = _Search(vectors, lists, descent)
+    graph, recall = search.run()
 
     # Links are mutual, so a vector with copies can tell its neighbours how many more they have.
-    spare = F.col("copies") - 1
-    copied = graph.join(vectors.where(spare > 0).select("node", "copies"), "node")
-    components = connected_components(graph.mapInArrow(lists.forest, LINKS))
+    spare, copies = F.col("copies") - 1, vectors.select("node", "copies")
+    copied = graph.join(copies.where(spare > 0), "node")
+    members = search.cliques.join(copies, "node")
+    sizes = Lookup(store(members.groupBy("clique").agg(F.sum("copies").alias("size"))), "clique")
     facts = vectors.select("node", "digest", spare.alias("links"))
     for more in (
         graph.select("node", "links"),
         copied.select(F.explode(_linked()).alias("node"), spare.alias("links")),
-        components,
+        look_up(members, sizes, spread_by="node").selectExpr("node", "size - copies AS links"),
+        connected_components(graph.mapInArrow(lists.forest, LINKS).union(search.cliques)),
     ):
         facts = facts.unionByName(more, allowMissingColumns=True)
     summed = facts.groupBy("node").agg(
@@ -122,8 +130,12 @@ class _Search:
         spark = vectors.sparkSession
         self.vectors, self.lists, self.descent = vectors.select("node", "vector"), lists, descent
         self.graph, self.planted = spark.createDataFrame([], LISTS).limit(0), 0
-        self.depth = math.ceil(math.log2(max(vectors.count() / descent.tile, 1)))
+        self.size = vectors.count()
         self.graph_table, self.group_table = Scratch(spark), Scratch(spark)
+        self.cliques = store(self._find_cliques())
+        self.in_cliques = Lookup(self.cliques, "node")
+        marked = look_up(self.vectors, self.in_cliques, spread_by=None)
+        self.vectors = marked.withColumn("clique", F.coalesce("clique", "node"))
 
     def run(self) -> tuple[DataFrame, float]:
         """The final graph and its audited recall."""
@@ -142,18 +154,42 @@ class _Search:
             warnings.warn(f"The neighbour search ended at a recall of {recall:.3f}", stacklevel=3)
         return self.graph, recall
 
-    def _plant_trees(self) -> None:
+    def _find_cliques(self) -> DataFrame:
+        """``node`` and ``clique`` for the tight groups that are larger than a tile.
+
+        Such a group overfills its leaves, so only those are searched. Its smallest node is its
+        centre. Any node that this leaves out is simply found by the descent.
+        """
+        tight = NeighbourLists(math.sqrt((1 + self.lists.threshold) / 2) + _ROUNDING, size=1)
+        loners = self.vectors.withColumns({"clique": F.col("node"), "worst": F.lit(math.inf)})
+        crowded = self._tiles(self._new_leaves(), loners, across_pieces=False, only_large=True)
+        links = crowded.mapInArrow(lambda rows: tight.forest(tight.compare(rows)), LINKS)
+        groups = connected_components(links).toDF("node", "clique")
+        large = groups.groupBy("clique").count().where(F.col("count") >= self.descent.tile)
+        centres = store(self.vectors.toDF("clique", "centre").join(large, "clique", "left_semi"))
+        candidates = groups.union(centres.select("clique", "clique")).join(self.vectors, "node")
+        return candidates.join(centres, "clique").mapInArrow(
+            tight.linked_to_centre, "node bigint, clique bigint"
+        )
+
+    def _new_leaves(self) -> DataFrame:
         trees = range(self.planted, self.planted + self.descent.trees)
         self.planted = trees.stop
-        grow = partial(leaves, trees=trees, depth=self.depth)
+        depth = math.ceil(math.log2(max(self.size / self.descent.tile, 1)))
+        grow = partial(leaves, trees=trees, depth=depth)
         members = self.vectors.mapInArrow(grow, "leaf bigint, node bigint")
-        self._improve(members.toDF("group", "node"), across_pieces=False)
+        return members.selectExpr("leaf AS group", "node", "false AS inside")
+
+    def _plant_trees(self) -> None:
+        self._improve(self._new_leaves(), across_pieces=False)
 
     def _around_pivots(self, turn: int) -> DataFrame:
         """Each node as a ``group`` with its nearest neighbours and those to whom it is one.
 
         An enlarged list also joins the groups of a few of its links. They are the first in an order
-        that all nodes share and that changes every round, so nodes with the same links meet.
+        that all nodes share and that changes every round, so nodes with the same links meet. The
+        nodes ``inside`` a clique would all crowd the same pivots, so they form one group instead,
+        which everything on their lists joins.
         """
         node = F.col("node")
 
@@ -173,40 +209,53 @@ class _Search:
         further = F.when(F.col("links") >= self.descent.neighbours, shared).otherwise(F.array(node))
         visits = F.transform(F.concat(nearest, further), lambda pivot: member(pivot, node))
         guests = F.transform(nearest, lambda other: member(node, other))
-        return self.graph.select(F.inline(F.concat(visits, guests))).distinct()
+        lists = look_up(self.graph, self.in_cliques, spread_by=None)
+        of_clique = F.transform("neighbours", lambda other: member(F.col("clique"), other))
+        joining = F.when(F.col("clique").isNull(), F.concat(visits, guests)).otherwise(of_clique)
+        outside = lists.select(F.inline(joining), F.lit(False).alias("inside")).distinct()
+        return outside.union(self.cliques.selectExpr("clique", "node", "true"))
 
     def _improve(self, groups: DataFrame, across_pieces: bool) -> None:
-        """Compare the nodes of each group, and merge the proposals into the graph.
-
-        A large group is divided into pieces. With ``across_pieces``, every two of them also meet.
+        """Compare the nodes of each group, and merge the proposals into the graph."""
+        last = F.get("cosines", self.descent.neighbours - 1).alias("worst")
+        nodes = self.vectors.join(self.graph.select("node", last).hint("merge"), "node", "left")
+        tiles = self._tiles(groups, nodes.fillna({"worst": _BELOW_ANY_COSINE}), across_pieces)
+        offers = self.graph.union(tiles.mapInArrow(self.lists.compare, LISTS))
+        by_node = offers.repartition("node").sortWithinPartitions("node")
+        self.graph = self.graph_table.replace(by_node.mapInArrow(self.lists.merge, LISTS))
+
+    def _tiles(
+        self, groups: DataFrame, nodes: DataFrame, across_pieces: bool, only_large: bool = False
+    ) -> DataFrame:
+        """The ``nodes`` of each group, sorted into tiles of bounded size.
+
+        A large group is divided into pieces. With ``across_pieces``, every two of them share a tile
+        too, unless both are ``inside`` a clique.
         """
-        members = self.group_table.replace(groups)
-        sizes = members.groupBy("group").agg(F.floor(F.count("*") / self.descent.tile).alias("n"))
-        large = Lookup(store(sizes.where(F.col("n") > 1)), "group")
-        pieces = F.coalesce("n", F.lit(1))
-        partner = F.explode(F.sequence(F.lit(0), pieces - 1)) if across_pieces else F.col("piece")
+        members, inside, size = self.group_table.replace(groups), F.col("inside"), self.descent.tile
+        pieces = members.groupBy("group").agg(
+            F.greatest(F.floor(F.count_if(~inside) / size), F.lit(1)).alias("outer"),
+            F.ceil(F.count_if(inside) / size).alias("inner"),
+        )
+        outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
+        large = Lookup(store(pieces.where(outer + inner > 1)), "group")
+        lot = F.xxhash64("group", "node")
+        piece = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        partners = F.sequence(F.lit(0), outer - 1 + F.when(inside, 0).otherwise(inner))
         tile = F.xxhash64("group", F.least("piece", "partner"), F.greatest("piece", "partner"))
-        tiles = (
-            look_up(members, large, spread_by="node")
-            .withColumn("piece", F.pmod(F.xxhash64("group", "node"), pieces))
-            .withColumn("partner", partner)
+        placed = (
+            look_up(members, large, spread_by="node", how="inner" if only_large else "left")
+            .withColumn("piece", piece)
+            .withColumn("partner", F.explode(partners) if across_pieces else F.col("piece"))
             .select("node", "piece", tile.alias("tile"))
         )
-        last = F.get("cosines", self.descent.neighbours - 1).alias("worst")
-        proposals = (
-            self.vectors.join(self.graph.select("node", last).hint("merge"), "node", "left")
-            .fillna({"worst": _BELOW_ANY_COSINE})
-            .join(tiles.hint("merge"), "node")
-            .repartition("tile")
-            .sortWithinPartitions("tile", "node")
-            .mapInArrow(self.lists.compare, LISTS)
-        )
-        offers = self.graph.union(proposals).repartition("node").sortWithinPartitions("node")
-        self.graph = self.graph_table.replace(offers.mapInArrow(self.lists.merge, LISTS))
+        tiles = nodes.join(placed.hint("merge"), "node").repartition("tile")
+        return tiles.sortWithinPartitions("tile", "node")
 
     def _true_link_counts(self) -> dict[int, int]:
         """The audited nodes that have any links, and how many each has among all vectors."""
-        drawn = self.vectors.orderBy(F.xxhash64("node")).limit(self.descent.audit_size).toArrow()
+        candidates = self.vectors.where(shortlisted("node", self.size, self.descent.audit_size))
+        drawn = candidates.orderBy(F.xxhash64("node")).limit(self.descent.audit_size).toArrow()
         if not len(drawn):
             return {}
         count = partial(self.lists.count_links, queries=pa.concat_batches(drawn.to_batches()))

@@ -1,7 +1,7 @@
 """The work of one task on a neighbour graph: comparing small groups, and merging what they found.
 
 A row of ``LISTS`` holds a node's neighbours by falling cosine. The first ``links`` of them reach
-the threshold.
+the threshold. Nodes of the same ``clique`` are known to link, and are never listed or counted.
 """
 
 from __future__ import annotations
@@ -43,10 +43,10 @@ class NeighbourLists:
             proposals = []
             for rows, vectors in _by_dimension(batch):
                 tiles = runs(rows["tile"].to_numpy())
-                node, piece, worst = (rows[name].to_numpy() for name in ("node", "piece", "worst"))
+                columns = [rows[name].to_numpy() for name in ("node", "clique", "piece", "worst")]
                 for count in np.unique(np.diff(tiles)):
                     at = tiles[:-1][np.diff(tiles) == count, None] + np.arange(count)
-                    proposals.append(self._propose(vectors[at], node[at], piece[at], worst[at]))
+                    proposals.append(self._propose(vectors[at], *(each[at] for each in columns)))
             yield self._best(*map(np.concatenate, zip(*proposals)))
 
     def merge(self, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -67,20 +67,32 @@ class NeighbourLists:
             for rows, vectors in _by_dimension(batch):
                 if vectors.shape[1] in asking:
                     query_rows, query_vectors = asking[vectors.shape[1]]
-                    node = query_rows["node"].to_numpy()
                     linked = _cosines(query_vectors, vectors) >= self.threshold
-                    links = (linked & (node[:, None] != rows["node"].to_numpy())).sum(axis=1)
+                    linked &= query_rows["clique"].to_numpy()[:, None] != rows["clique"].to_numpy()
+                    node, links = query_rows["node"].to_numpy(), linked.sum(axis=1)
                     yield pa.record_batch({"node": node[links > 0], "links": links[links > 0]})
 
+    def linked_to_centre(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The ``node`` and ``clique`` of the rows whose ``vector`` links with their ``centre``."""
+        for batch in _blocks(batches):
+            for rows, vectors in _by_dimension(batch):
+                cosines = _cosines(vectors[:, None], _matrix(rows["centre"])[:, None])
+                yield rows.select(["node", "clique"]).filter(cosines.ravel() >= self.threshold)
+
     def _propose(
-        self, vectors: np.ndarray, node: np.ndarray, piece: np.ndarray, worst: np.ndarray
+        self,
+        vectors: np.ndarray,
+        node: np.ndarray,
+        clique: np.ndarray,
+        piece: np.ndarray,
+        worst: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Compare a stack of tiles of equal size at once."""
         cosines, count = _cosines(vectors, vectors), node.shape[1]
         cosines = np.minimum(cosines, cosines.mT)
-        across = piece[:, :, None] != piece[:, None, :]
-        wanted = (across | ~across.any(axis=(1, 2), keepdims=True)) & ~np.eye(count, dtype=bool)
-        cosines[~wanted] = -np.inf
+        across, strangers = (of[:, :, None] != of[:, None, :] for of in (piece, clique))
+        across |= ~across.any(axis=(1, 2), keepdims=True)
+        cosines[~(across & strangers)] = -np.inf
         rank = max(count - self.size, 0)
         among_best = cosines >= np.partition(cosines, rank, axis=2)[:, :, rank, None]
         offered = (cosines >= self.threshold) | among_best & (cosines > worst[:, :, None])
@@ -134,9 +146,13 @@ def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nd
     dimensions = batch["vector"].value_lengths().to_numpy()
     for dimension in np.unique(dimensions):
         rows = batch.filter(dimensions == dimension)
-        vectors = from_rows(rows["vector"]).astype(np.float64)
-        # Scaling by a power of two is exact, and keeps huge and tiny components' squares in range.
-        yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        yield rows, _matrix(rows["vector"])
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    vectors = from_rows(lists).astype(np.float64)
+    # Scaling by a power of two is exact, and keeps huge and tiny components' squares in range.
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
