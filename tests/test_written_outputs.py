@@ -5,6 +5,7 @@ import csv
 import json
 from collections import Counter
 from datetime import datetime
+from itertools import chain
 
 import pytest
 
@@ -81,7 +82,7 @@ def test_split_is_fair_whole_and_independent_of_the_file_layout(spark, medium_da
     assert sorted(split.id) == sorted(months)
     by_label = split.groupby("is_fraud", dropna=False)
     by_month = split.groupby(split.id.map(months))
-    for _, rows in (("all", split), *by_label, *by_month):
+    for _, rows in chain([("all", split)], by_label, by_month):
         assert abs((rows.split == "test").sum() - 0.2 * len(rows)) <= 2 * len(rows) ** 0.5 + 1
     assert {row["id"] for row in written(tmp_path / "test")} == set(split.id[split.split == "test"])
 

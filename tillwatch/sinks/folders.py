@@ -32,10 +32,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.path, name))
 
-    def size(self, name: str = ".") -> int:
-        """The bytes stored in the child ``name``, by default in the whole folder."""
-        return self._files.getContentSummary(self._as_path(self.path, name)).getLength()
-
     def numbers(self, label: str) -> list[int]:
         """The numbers of the children that are named ``label=number``, ascending."""
         return self.numbered(label).get(label, [])

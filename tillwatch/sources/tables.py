@@ -82,13 +82,17 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], fields: Fields) ->
     return spark.createDataFrame(pyarrow.table(columns), ddl(fields)).coalesce(1)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, which takes no job and no second listing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _spread_out(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal out the ``rows`` of a table whose few row groups would leave most cores idle.
 
     A scan cannot split a row group. A large table has plenty, and is never shuffled for this.
     """
-    spark = rows.sparkSession
-    size = Folder(spark, data_dir).size(f"{name}.parquet")
+    spark, size = rows.sparkSession, planned_bytes(rows)
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
     if tasks <= 2 * max(1, size // _USUAL_ROW_GROUP_BYTES):
         return rows
