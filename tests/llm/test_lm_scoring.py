@@ -6,15 +6,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_IDS, ODD_ROWS, documents, folded, prose, remainder, words_of
 from tests.support import table_rows
 from tillwatch.llm import queries
 from tillwatch.llm.attention import UNSCORED, Network
+from tillwatch.llm.byte_pairs import read_subwords
 from tillwatch.llm.lm_scoring import Training, encode_texts, score_texts, train_language_model
 from tillwatch.llm.word_baseline import score_words
 
+RANKS = queries.tokenizer_file(queries.SCORING_VOCABULARY)
 COUNTS = np.arange(90, 0, -1)
 
 
@@ -50,7 +51,7 @@ def test_the_gradient_agrees_with_finite_differences(network):
     gradient = network.gradient(weights, inputs, targets)
 
     def loss(at):
-        return -network.log_probabilities(at, inputs, targets).sum() / (targets != UNSCORED).sum()
+        return -network.scorer(at)(inputs, targets).sum() / (targets != UNSCORED).sum()
 
     steps = 1e-6 * np.eye(len(weights))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
@@ -61,46 +62,60 @@ def test_predictions_add_up_to_one_and_never_look_ahead(network):
     weights = random_weights(len(network.first_weights(COUNTS)))
     inputs = np.tile([3, 1, 4, 1, 5], (len(COUNTS), 1))
     targets = np.tile(np.arange(len(COUNTS))[:, None], 5)
-    logs = network.log_probabilities(weights, inputs, targets)
+    logs = network.scorer(weights)(inputs, targets)
     assert np.exp(logs).sum(axis=0) == pytest.approx(1)
     inputs[:, 2] = 9
-    changed = np.abs(network.log_probabilities(weights, inputs, targets) - logs).max(axis=0) > 1e-9
+    changed = np.abs(network.scorer(weights)(inputs, targets) - logs).max(axis=0) > 1e-9
     assert changed.tolist() == [False, False, True, True, True]
 
 
+def test_huge_logits_still_give_probabilities(network):
+    weights = 40 * random_weights(len(network.first_weights(COUNTS)))
+    targets = np.tile(np.arange(len(COUNTS))[:, None], 5)
+    logs = network.scorer(weights)(np.tile([3, 1, 4, 1, 5], (len(COUNTS), 1)), targets)
+    assert np.isfinite(logs).all() and np.exp(logs).sum(axis=0) == pytest.approx(1)
+
+
+def test_subwords_spell_the_words_again(odd_docs):
+    subwords = [*read_subwords(RANKS), b"<end>"]
+    spelt = {
+        doc_id: b"".join(subwords[n] for n in np.frombuffer(ids, "<u2")).decode()
+        for doc_id, ids in encode_texts(odd_docs, RANKS).rows.collect()
+    }
+    assert spelt == {n: " ".join(["", *words_of(folded(t))]) + "<end>" for n, t, *_ in ODD_ROWS[1:]}
+
+
 def test_overlapping_windows_score_each_token_once(spark):
     rows = [(length, prose(length, length)) for length in range(12)]
-    encoded = encode_texts(documents(spark, rows), queries.tokenizer_file())
+    encoded = encode_texts(documents(spark, rows), RANKS)
     model = train_language_model(encoded, Training(symbols=20, width=4, window=6, rounds=0))
     model = replace(model, weights=random_weights(len(model.weights)))
-    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
     assert np.bincount(model.symbols, np.exp(model.log_shares)) == pytest.approx(1)
 
     def score(text):
-        ids = [encoded.end_id, *tokenizer.encode(text).ids, encoded.end_id]
+        ids = [encoded.end_id, *np.frombuffer(text, "<u2")]
         symbols, total = model.symbols[ids], model.log_shares[ids[1:]].sum()
         for at in range(len(ids) - 1):
             start = max(at - 2, 0) // 4 * 4
             inputs, targets = np.zeros((1, 6), int), np.full((1, 6), UNSCORED)
             inputs[0, : at - start + 1] = symbols[start : at + 1]
             targets[0, at - start] = symbols[at + 1]
-            total += model.network.log_probabilities(model.weights, inputs, targets).sum()
+            total += model.network.scorer(model.weights)(inputs, targets).sum()
         return len(ids) - 1, pytest.approx(total / math.log(10))
 
     scores = sorted(score_texts(encoded, model, overlap=2).collect())
-    assert scores == [(doc_id, *score(text)) for doc_id, text in rows]
+    assert scores == [(doc_id, *score(text)) for doc_id, text in sorted(encoded.rows.collect())]
 
 
 def test_averaged_replicas_learn_what_only_attention_can_see(spark):
     colours = ["red", "green", "blue", "black"]
     rows = [(n, f"{colours[n % 4]} is as it is {colours[n % 4]}") for n in range(8_000)]
-    path = queries.tokenizer_file()
-    training = Training(window=8, share=1, windows_per_replica=2_500)
-    model = train_language_model(encode_texts(documents(spark, rows), path), training)
+    training = Training(window=8, rounds=8, share=1, windows_per_replica=2_500)
+    model = train_language_model(encode_texts(documents(spark, rows), RANKS), training)
     asked = documents(spark, enumerate(["red is as it is red", "red is as it is blue"]))
-    fitting, clashing = sorted(score_texts(encode_texts(asked, path), model, overlap=0).collect())
+    fitting, clashing = sorted(score_texts(encode_texts(asked, RANKS), model, overlap=0).collect())
     assert fitting.score > math.log10(1 / 4) - 0.2 and clashing.score < fitting.score - 1
-    again = train_language_model(encode_texts(documents(spark, rows, 5), path), training)
+    again = train_language_model(encode_texts(documents(spark, rows, 5), RANKS), training)
     assert (again.weights == model.weights).all()
 
 
@@ -122,7 +137,7 @@ def test_the_baseline_of_odd_rows_is_the_same_however_words_are_looked_up(odd_do
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    odd, nothing = (encode_texts(docs, queries.tokenizer_file()) for docs in (odd_docs, no_docs))
+    odd, nothing = (encode_texts(docs, RANKS) for docs in (odd_docs, no_docs))
     uniform = train_language_model(nothing)
     scores = sorted(score_texts(odd, uniform).collect())
     assert [row.doc_id for row in scores] == sorted(set(ODD_IDS)) and scores[0].n_subwords == 1

@@ -82,7 +82,7 @@ def test_shards_keep_the_order_and_cut_only_after_sentences(spark, ids_of):
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused(odd_docs):
-    path = queries.tokenizer_file().replace("word_bpe_49k", "byte_bpe_50k")
+    path = queries.tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="words one by one"):
         pack_documents(odd_docs, path, 2)
 

@@ -8,6 +8,7 @@ prediction costs about the square root of the vocabulary.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -19,7 +20,10 @@ from tillwatch.llm.arrays import offsets_of, owners, runs
 UNSCORED = -1
 
 _GROUPS = 32
-_MAX_LOGIT = 30
+_MAX_LOGIT = 90
+_LN2 = math.log(2)
+# The activations of so many windows stay in a processor's own cache.
+_WINDOWS_IN_CACHE = 64
 
 
 @dataclass(frozen=True)
@@ -52,92 +56,116 @@ class Network:
         part.symbol_bias[:] = np.log(counts / totals[owners(self.groups)])
         return weights
 
-    def log_probabilities(
-        self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
-        """For windows of symbols, the natural log probability of each target; 0 if ``UNSCORED``."""
-        part = self._parts(weights)
-        seen = self._forward(part, inputs, targets)
-        logs = np.zeros(len(seen.places), weights.dtype)
-        for name, choices, rows, chosen in seen.steps:
-            logits = _logits(part, name, choices, seen.output[rows])
-            logs[rows] += logits[chosen, np.arange(len(chosen))]
-            logs[rows] -= np.log(np.exp(logits, out=logits).sum(axis=0))
-        placed = np.zeros(targets.size)
-        placed[seen.places] = logs
-        return placed.reshape(targets.shape)
+    def scorer(self, weights: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from windows of symbols and their targets to natural log probabilities.
+
+        The targets may cover just the last places of the windows. One that is ``UNSCORED`` gets 0.
+        """
+        part = self._prepared(weights)
+
+        def log_probabilities(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            output = np.empty((*targets.shape, self.width), weights.dtype)
+            for start in range(0, len(inputs), _WINDOWS_IN_CACHE):
+                some = slice(start, start + _WINDOWS_IN_CACHE)
+                self._forward(part, inputs[some], output[some])
+            places, steps = self._steps(part, targets)
+            output, symbols = _flat(output).take(places, axis=0), targets.ravel()[places]
+            chances = part.prior_of[symbols]
+            for name, choices, rows, chosen in steps:
+                odds, prior = _odds(part, name, choices, output[rows])
+                own = odds.take(np.arange(0, odds.size, len(prior)) + chosen)
+                chances[rows] *= np.divide(own, odds @ prior, dtype=float)
+            logs = np.zeros(targets.size)
+            logs[places] = np.log(chances)
+            return logs.reshape(targets.shape)
+
+        return log_probabilities
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the scored targets' mean negative log probability."""
         gradient = np.zeros_like(weights)
-        part, slope = self._parts(weights), self._parts(gradient)
-        seen = self._forward(part, inputs, targets)
-
-        at_output = np.zeros_like(seen.output)
-        for name, choices, rows, chosen in seen.steps:
-            error = np.exp(_logits(part, name, choices, seen.output[rows]))
-            error /= error.sum(axis=0)
-            error[chosen, np.arange(len(chosen))] -= 1
-            getattr(slope, name)[choices] = error @ seen.output[rows]
-            getattr(slope, f"{name}_bias")[choices] = error.sum(axis=1)
-            at_output[rows] += error.T @ getattr(part, name)[choices]
-
-        at_inner = at_output @ part.down.T * (seen.inner > 0)
-        slope.down[:], slope.up[:] = seen.inner.T @ at_output, seen.mixed.T @ at_inner
-        at_input = np.zeros_like(seen.embedded)
-        at_input[seen.places] = at_output + at_inner @ part.up.T
-
-        at_mixed = at_input.reshape(seen.value.shape)
+        part, slope = self._prepared(weights), self._parts(gradient)
+        output = np.empty((*targets.shape, self.width), weights.dtype)
+        seen, (places, steps) = self._forward(part, inputs, output), self._steps(part, targets)
+
+        output = _flat(output)[places]
+        at_scored = np.zeros_like(output)
+        for name, choices, rows, chosen in steps:
+            error, prior = _odds(part, name, choices, output[rows])
+            error *= prior
+            error /= _row_sums(error)
+            error[np.arange(len(chosen)), chosen] -= 1
+            getattr(slope, name)[:, choices] += output[rows].T @ error * _LN2
+            getattr(slope, f"{name}_bias")[choices] += error.sum(axis=0)
+            at_scored[rows] += error @ getattr(part, name)[:, choices].T
+
+        at_output = np.zeros_like(seen.mixed)
+        _flat(at_output)[places] = at_scored * _LN2
+        at_inner = at_output @ part.down.T.copy() * (seen.inner > 0)
+        slope.down[:] = _flat(seen.inner).T @ _flat(at_output)
+        slope.up[:] = _flat(seen.mixed).T @ _flat(at_inner)
+        at_mixed = at_output + at_inner @ part.up.T.copy()
+
         at_logits = at_mixed @ seen.value.mT * seen.attention
         at_logits -= seen.attention * _row_sums(at_logits)
         causal = np.tri(self.window, dtype=bool)
         slope.distance[:] = np.bincount(self._distances()[causal], at_logits.sum(axis=0)[causal])
+        at_logits *= _LN2
         projections = {
             "query": at_logits @ seen.key / self.width,
             "key": at_logits.mT @ seen.query,
             "value": seen.attention.mT @ at_mixed,
         }
+        embedded, at_input = part.embedding[inputs.ravel()], _flat(at_mixed)
         for name, at_projection in projections.items():
-            flat = at_projection.reshape(-1, self.width)
-            getattr(slope, name)[:] = seen.embedded.T @ flat
-            at_input += flat @ getattr(part, name).T
+            getattr(slope, name)[:] = embedded.T @ _flat(at_projection)
+            at_input += _flat(at_projection) @ getattr(part, name).T
         cells = inputs.reshape(-1, 1).astype(np.int64) * self.width + np.arange(self.width)
         np.add.at(slope.embedding.ravel(), cells.ravel(), at_input.ravel())
-        return gradient / len(seen.places)
+        return gradient / len(places)
 
     def _forward(
-        self, part: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray
+        self, part: SimpleNamespace, inputs: np.ndarray, output: np.ndarray
     ) -> SimpleNamespace:
-        """All activations. Past the attention, only scored places go on, sorted by their group."""
-        seen = SimpleNamespace(embedded=part.embedding.take(inputs.ravel(), axis=0))
-        # Unscaled, the attention settles on one place before the rest has learnt which one helps.
-        seen.query, seen.key, seen.value = (
-            (part.embedding @ matrix).take(inputs, axis=0)
-            for matrix in (part.query / self.width, part.key, part.value)
-        )
-        logits = seen.query @ np.ascontiguousarray(seen.key.mT)
-        seen.attention = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        seen.attention *= np.tril(np.exp(part.distance[self._distances()]))
-        seen.attention /= _row_sums(seen.attention)
+        """Fill ``output`` for the last places of each window, and return the activations."""
+        asking, seen = inputs[:, -output.shape[1] :], SimpleNamespace()
+        seen.query = part.queries.take(asking, axis=0)
+        seen.key, seen.value = part.keys.take(inputs, axis=0), part.values.take(inputs, axis=0)
+        mask = part.mask[-output.shape[1] :]
+        seen.attention = _powers_of_two(seen.query @ np.ascontiguousarray(seen.key.mT), mask > 0)
+        seen.attention *= mask
+        seen.attention *= 1 / _row_sums(seen.attention)
+        seen.mixed = seen.attention @ seen.value
+        seen.mixed += part.embedding.take(asking, axis=0)
+        seen.inner = seen.mixed @ part.up
+        np.matmul(seen.inner.clip(0, np.inf, out=seen.inner), part.down, out=output)
+        output += seen.mixed
+        return seen
 
+    def _steps(self, part: SimpleNamespace, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """The scored places by their group, and the choices that stretches of them make."""
         places = np.flatnonzero(targets != UNSCORED)
-        group = owners(self.groups).astype(np.uint8)[targets.ravel()[places]]
+        group = part.group_of[targets.ravel()[places]]
         order = np.argsort(group, kind="stable")
-        seen.places, group = places[order], group[order]
-        symbol = targets.ravel()[seen.places]
-        seen.steps = [("group", slice(None), slice(None), group)]
-        for start, end in pairwise(runs(group)):
-            first, after = self.groups[group[start] : group[start] + 2]
-            step = ("symbol", slice(first, after), slice(start, end), symbol[start:end] - first)
-            seen.steps.append(step)
-
-        mixed = (seen.attention @ seen.value).reshape(-1, self.width)
-        mixed += seen.embedded
-        seen.mixed = mixed.take(seen.places, axis=0)
-        seen.inner = np.maximum(seen.mixed @ part.up, 0)
-        seen.output = seen.inner @ part.down
-        seen.output += seen.mixed
-        return seen
+        places, group = places[order], group[order]
+        symbol, steps = targets.ravel()[places], []
+        for start, end in pairwise(runs(group).tolist()):
+            rows, (first, after) = slice(start, end), self.groups[group[start] :][:2].tolist()
+            steps.append(("group", slice(None), rows, group[rows]))
+            steps.append(("symbol", slice(first, after), rows, symbol[rows] - first))
+        return places, steps
+
+    def _prepared(self, weights: np.ndarray) -> SimpleNamespace:
+        """The parts, and the tables that follow from them whatever the text."""
+        part = self._parts(weights)
+        # Unscaled, the attention settles on one place before the rest has learnt which one helps.
+        part.queries = part.embedding @ (part.query / self.width)
+        part.keys, part.values = part.embedding @ part.key, part.embedding @ part.value
+        part.mask = np.tril(np.exp(part.distance[self._distances()]))
+        part.group_prior, part.symbol_prior = np.exp(part.group_bias), np.exp(part.symbol_bias)
+        part.group_of = owners(self.groups).astype(np.uint8)
+        part.prior_of = part.group_prior.astype(float)[part.group_of] * part.symbol_prior
+        return part
 
     def _distances(self) -> np.ndarray:
         return abs(np.subtract.outer(np.arange(self.window), np.arange(self.window)))
@@ -148,9 +176,9 @@ class Network:
             "embedding": (symbols, self.width),
             **dict.fromkeys(["query", "key", "value", "up", "down"], (self.width, self.width)),
             "distance": (self.window,),
-            "group": (groups, self.width),
+            "group": (self.width, groups),
             "group_bias": (groups,),
-            "symbol": (symbols, self.width),
+            "symbol": (self.width, symbols),
             "symbol_bias": (symbols,),
         }
 
@@ -163,15 +191,31 @@ class Network:
         )
 
 
-def _logits(part: SimpleNamespace, name: str, choices: slice, output: np.ndarray) -> np.ndarray:
-    """A row per choice and a column per prediction, whose greatest entry is 0."""
-    logits = getattr(part, name)[choices] @ output.T
-    logits += getattr(part, f"{name}_bias")[choices, None]
-    logits -= logits.max(axis=0)
-    return logits
+def _odds(
+    part: SimpleNamespace, name: str, choices: slice, output: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How much each row of ``output`` favours each choice, and the prior that this multiplies."""
+    odds = _powers_of_two(output @ getattr(part, name)[:, choices])
+    return odds, getattr(part, f"{name}_prior")[choices]
+
+
+def _powers_of_two(logits: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
+    """A softmax in place, but for each row's divisor. NumPy is slower at ``exp``.
+
+    Shifting a row by its greatest ``allowed`` entry changes only the divisor, so that slow step is
+    left out while no power can overflow or vanish.
+    """
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        logits -= logits.max(axis=-1, keepdims=True, where=allowed, initial=-np.inf)
+        logits.clip(-_MAX_LOGIT, 0, out=logits)
+    return np.exp2(logits, out=logits)
+
+
+def _flat(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than ``sum`` along a short last axis."""
-    sums = values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    sums = _flat(values) @ np.ones(values.shape[-1], values.dtype)
     return sums.reshape(*values.shape[:-1], 1)

@@ -15,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwatch.llm.arrays import Batches, chunks, from_blobs, mix, ranges, to_blobs
 from tillwatch.llm.attention import UNSCORED, Network
+from tillwatch.llm.byte_pairs import BytePairEncoder, read_subwords
 from tillwatch.llm.corpus import spread, texts
 from tillwatch.llm.scratch import store
-from tillwatch.llm.subwords import SubwordEncoder, read_tokenizer
 from tillwatch.llm.words import Words
 
 _WINDOWS_PER_STEP = 64
@@ -70,13 +69,12 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> EncodedTexts:
-    """Tokenize documents (``doc_id``, ``text``) once, for both training and scoring."""
-    definition = read_tokenizer(tokenizer_path)
-    end_id = Tokenizer.from_str(definition).get_vocab_size()
-    encode = partial(_encode, definition=definition, end_id=end_id)
+def encode_texts(docs: DataFrame, ranks_path: str) -> EncodedTexts:
+    """Tokenize the words of documents (``doc_id``, ``text``) once, with A to Z in lower case."""
+    subwords = read_subwords(ranks_path)
+    encode = partial(_encode, subwords=subwords)
     rows = store(spread(texts(docs)).mapInArrow(encode, "doc_id bigint, ids binary"))
-    return EncodedTexts(rows, end_id)
+    return EncodedTexts(rows, end_id=len(subwords))
 
 
 def train_language_model(encoded: EncodedTexts, training: Training = Training()) -> LanguageModel:
@@ -144,10 +142,10 @@ def _id_type(end_id: int) -> str:
     return "<u2" if end_id < 2**16 else "<u4"
 
 
-def _encode(batches: Batches, definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = SubwordEncoder(definition)
+def _encode(batches: Batches, subwords: list[bytes]) -> Iterator[pa.RecordBatch]:
+    encoder, end_id = BytePairEncoder(subwords), len(subwords)
     for batch in chunks(batches):
-        ids, offsets, _ = encoder.encode(Words(batch["text"]), end_id)
+        ids, offsets = encoder.encode(Words(batch["text"], lower=True), end_id)
         blobs = to_blobs(ids.astype(_id_type(end_id)), offsets)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": blobs})
 
@@ -237,13 +235,17 @@ def _trained(replica: int, windows: int, weights: np.ndarray) -> pa.RecordBatch:
 
 
 def _score(batches: Batches, model: LanguageModel, overlap: int) -> Iterator[pa.RecordBatch]:
+    log_probabilities = model.network.scorer(model.weights)
     for batch in chunks(batches, "ids"):
         windows = _Windows(batch, model, overlap)
         totals = np.add.reduceat(model.log_shares[windows.ids], windows.offsets[:-1])
-        for start in range(0, len(windows.rows), _WINDOWS_PER_SCORING_BATCH):
-            chosen = slice(start, start + _WINDOWS_PER_SCORING_BATCH)
-            logs = model.network.log_probabilities(model.weights, *windows.read(chosen))
-            np.add.at(totals, windows.rows[chosen], logs.sum(axis=1))
+        for kind, context in ((windows.starts == 0, 0), (windows.starts > 0, overlap)):
+            alike = np.flatnonzero(kind)
+            for start in range(0, len(alike), _WINDOWS_PER_SCORING_BATCH):
+                chosen = alike[start : start + _WINDOWS_PER_SCORING_BATCH]
+                inputs, targets = windows.read(chosen)
+                logs = log_probabilities(inputs, targets[:, context:].copy())
+                np.add.at(totals, windows.rows[chosen], logs.sum(axis=1))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

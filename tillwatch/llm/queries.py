@@ -24,6 +24,8 @@ from tillwatch.llm.substring_dedup import remove_repeated_passages
 from tillwatch.llm.url_filter import Rule, count_page_words, filter_urls
 from tillwatch.llm.word_baseline import score_words
 
+SCORING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 QUALITY_WEIGHTS = {"high_quality": 0.95, "low_quality": 0.05}
 # Sources are weighted by the root of their size, so that a large one cannot drown the others.
@@ -73,9 +75,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level BPE vocabulary in ``folder``, by default in ``$TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = PACKING_VOCABULARY, folder: str | None = None) -> str:
+    """The path of a vocabulary in ``folder``, by default in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def language_model_scores(
 ) -> DataFrame:
     """Train on six sevenths of the documents, and score all by attention and by word counts."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, folds=7)
-    encoded = encode_texts(docs, tokenizer_file(tokenizer_dir))
+    encoded = encode_texts(docs, tokenizer_file(SCORING_VOCABULARY, tokenizer_dir))
     scores = score_texts(encoded, train_language_model(encoded.where(~held_out)))
     baseline = score_words(docs, docs.where(~held_out))
     return baseline.join(scores, "doc_id").select(
@@ -145,7 +147,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens, and tell where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT_ID)
+    vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
+    pieces = pack_documents(docs, vocabulary, END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
