@@ -60,7 +60,7 @@ def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark, monk
 
 def test_descent_finds_what_one_tree_misses_and_the_audit_tells_how_much(spark, vectors):
     # The audit covers the links that are searched for, so the copies and their clique stay out.
-    distinct = vectors[true_groups(vectors)[0] < 200]
+    distinct = np.unique(vectors[true_groups(vectors)[0] < 200], axis=0)
     links, _ = true_groups(distinct)
     sparse = {"trees": 1, "tile": 16, "audit_size": 2000, "tolerance": 0.05, "min_recall": 0.9}
     with pytest.warns(UserWarning, match="recall"):
