@@ -210,19 +210,21 @@ class UpsertTable(_Table):
         self._schema = self._schema or rows.schema
         return rows
 
-    def _current(
-        self, scans: dict[_Part, DataFrame], only: RowFilter = lambda rows: rows
-    ) -> DataFrame:
-        """The newest row of each key. The oldest part, usually the largest, is not sorted."""
+    def _current(self, scans: dict[_Part, DataFrame], only: RowFilter | None = None) -> DataFrame:
+        """The newest row of each key. Read whole, the oldest and largest part is not sorted."""
         if not scans:
             return self._scan("batch", []).drop("batch")
         oldest, *later = (rows.withColumn("_as_of", F.lit(p.number)) for p, rows in scans.items())
         columns = oldest.columns[:-1]
+        if only:
+            found = only(reduce(DataFrame.unionByName, later, oldest))
+            newest = latest_per_key(found, self._key, ["_as_of"]) if later else found
+            return newest.select(columns)
         if not later:
-            return only(oldest).select(columns)
-        changes, key = only(reduce(DataFrame.unionByName, later)), F.struct(*self._key)
+            return oldest.select(columns)
+        changes, key = reduce(DataFrame.unionByName, later), F.struct(*self._key)
         changed_keys = changes.select(key.alias("changed_key"))
-        unchanged = only(oldest).join(changed_keys, key == F.col("changed_key"), "left_anti")
+        unchanged = oldest.join(changed_keys, key == F.col("changed_key"), "left_anti")
         if len(later) > 1:
             changes = latest_per_key(changes, self._key, ["_as_of"])
         return unchanged.unionByName(changes).select(columns)
