@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
-_CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 4 * 1024**2
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -91,8 +91,10 @@ def chunks(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of ``column``, to bound a task's memory."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, end in pairwise(runs(before // _CHUNK_BYTES)):
+        for start, end in pairwise(runs(before // CHUNK_BYTES)):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would keep what a chunk has freed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

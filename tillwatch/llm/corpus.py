@@ -7,15 +7,24 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import CHUNK_BYTES
 from tillwatch.llm.scratch import store
 from tillwatch.operators.lookup import Lookup, look_up
+from tillwatch.sources.tables import planned_bytes
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SMALL_BYTES_PER_CORE = 4 * 1024**2
 
 
 def texts(docs: DataFrame, *other_columns: str | Column) -> DataFrame:
-    """``doc_id`` and a never null ``text`` of the rows that have an id."""
+    """``doc_id`` and a never null ``text`` of the rows that have an id.
+
+    Unless the session says otherwise, it will hand rows to Python a few megabytes at a time. With
+    Spark's default, the copies of one batch of texts take hundreds of megabytes outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -25,8 +34,7 @@ def texts(docs: DataFrame, *other_columns: str | Column) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small for its scan to reach every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 

@@ -143,7 +143,7 @@ def _pack(
         row = np.searchsorted(documents, edges[:-1], "right") - 1
         sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
         filled = np.diff(cuts)[sequence]
-        yield pa.record_batch(
+        pieces = pa.record_batch(
             {
                 "doc_id": shard["doc_id"].take(row),
                 "start": edges[:-1] - documents[row],
@@ -155,6 +155,8 @@ def _pack(
                 "padding": np.where(filled & (filled - 1), packing.max_tokens - filled, 0),
             }
         )
+        yield from chunks([pieces], "ids")
+        del ids, pieces
 
 
 def _stream(shard: pa.RecordBatch, encoder: SubwordEncoder, end_id: int) -> list[np.ndarray]:
