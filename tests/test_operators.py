@@ -54,6 +54,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "Broadcast" not in physical_plan(look_up(skewed(spark), large, spread_by=None))
 
 
+def test_the_size_of_a_lookup_includes_what_its_arrays_and_structs_hold(spark):
+    def size(value):
+        return Lookup(spark.range(1).selectExpr("id", f"{value} AS value"), "id").size
+
+    assert size("sequence(1L, 1000L)") == size("CAST(NULL AS array<bigint>)") + 8000
+    assert size("struct(array(repeat('é', 500)))") == size("struct(array(''))") + 1000
+
+
 def test_running_sums_divide_a_hot_group_among_tasks(spark, as_if_large):
     rows, hot_ids = skewed(spark), range(0, ROWS, 3)
     sums = running.preceding_sums(rows, ["key"], [F.asc("id")], {"before": "id"}, {"total": "id"})

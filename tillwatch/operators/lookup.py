@@ -8,6 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import materialize
@@ -46,11 +47,15 @@ class Lookup:
         return self.rows.agg(F.sum(row_bytes(self.rows))).collect()[0][0] or 0
 
 
+def fixed_row_bytes(columns: int) -> int:
+    """About how many bytes a row of so many numbers takes in a broadcast hash table."""
+    return 32 + 8 * columns
+
+
 def row_bytes(rows: DataFrame) -> Column:
-    """About how many bytes a flat row takes in a broadcast hash table."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(32 + 8 * len(rows.columns)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """:func:`fixed_row_bytes` for a row that may also hold texts, structs and arrays."""
+    fixed = F.lit(fixed_row_bytes(len(rows.columns))).cast("bigint")
+    return sum((_content_bytes(F.col(each.name), each.dataType) for each in rows.schema), fixed)
 
 
 def look_up(
@@ -101,6 +106,21 @@ def key_pieces(keys: DataFrame, key: Sequence[str], share: Column, *kept: str) -
     return materialize(cut.where(F.col("_pieces") > 1))
 
 
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own slot of eight bytes."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((8 + _content_bytes(value[each.name], each.dataType) for each in kind), nothing)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(
+            value, nothing, lambda total, item: total + 8 + _content_bytes(item, kind.elementType)
+        )
+        return F.coalesce(items, nothing)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), nothing)
+    return nothing
+
+
 def _sampled_hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     counts = facts.select(*key).sample(_SAMPLE_FRACTION, seed=0).groupBy(*key).count()
     return key_pieces(counts.dropna(), key, F.col("count") / counts.agg(F.sum("count")).scalar())
