@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payloads import base64_bytes, is_empty, utf8_text
-from tillwatch.operators.lookup import Lookup, look_up
+from tillwatch.operators.lookup import Lookup, look_up, row_bytes
 from tillwatch.parallel import together
 from tillwatch.schemas import MESSAGE, ddl
 from tillwatch.sinks.messages import MAIL, as_mails
 from tillwatch.sinks.tables import SEED, AppendTable, UpsertTable, append_tables
 from tillwatch.sources.messages import decode_push, is_readable
-from tillwatch.sources.tables import Pace, read_table, stream_table
-from tillwatch.streaming.batches import cached, finish, start_batches
+from tillwatch.sources.tables import Pace, literal_table, read_table, stream_table
+from tillwatch.streaming.batches import finish, start_batches
 from tillwatch.streaming.redeliveries import once_per_message
-from tillwatch.workspace import output_folder
+from tillwatch.workspace import materialize, output_folder
 
 NO_DATA = "No data received"
 
+_UPDATE = {"batch_id": "bigint", "documents": "bigint"}
+
 
 def alert_mails_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -76,21 +78,21 @@ def start_status_updater(
     )
 
     def handle(new_alerts: DataFrame, batch: int) -> None:
-        with cached(store.find(new_alerts, batch)) as named:
-            known = Lookup(named.select("trans_num").distinct(), "trans_num")
-            unmatched = look_up(new_alerts, known, spread_by="message_id", how="left_anti")
-            changed = named.where(~F.col("is_fraud")).withColumns(
-                {"is_fraud": F.lit(True), "changed": F.lit(True)}
-            )
-            records = {
-                "set_aside": unmatched.select(*MESSAGE, reason.alias("reason")),
-                "updates": changed.selectExpr(f"{batch}L AS batch_id", "count(*) AS documents"),
-            }
-            together(
-                spark,
-                lambda: store.upsert(changed, batch),
-                lambda: append_tables(folder, batch, **records),
-            )
+        named = materialize(store.find(new_alerts, batch))
+        numbers, is_new = named.select("trans_num"), ~F.col("is_fraud")
+        size, changes = named.agg(F.sum(row_bytes(numbers)), F.count_if(is_new)).first()
+        known = Lookup(numbers.distinct(), "trans_num", size=size or 0)
+        unmatched = look_up(new_alerts, known, spread_by="message_id", how="left_anti")
+        changed = named.where(is_new).withColumns({"is_fraud": F.lit(True), "changed": F.lit(True)})
+        records = {
+            "set_aside": unmatched.select(*MESSAGE, reason.alias("reason")),
+            "updates": literal_table(spark, [(batch, changes)], _UPDATE),
+        }
+        together(
+            spark,
+            lambda: store.upsert(changed, batch, changes),
+            lambda: append_tables(folder, batch, **records),
+        )
 
     decoded = decode_push(alerts, {"trans_num": "string"})
     return start_batches(decoded, once_per_message(spark, handle, folder), folder, pace)

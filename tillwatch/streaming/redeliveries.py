@@ -8,16 +8,14 @@ days.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.lookup import Lookup, among, look_up
+from tillwatch.operators.lookup import Lookup, fixed_row_bytes, look_up
 from tillwatch.parallel import together
 from tillwatch.sinks.tables import UpsertTable
 from tillwatch.sources.messages import without_redeliveries
-from tillwatch.streaming.batches import BatchHandler, cached
-from tillwatch.workspace import counted
+from tillwatch.streaming.batches import BatchHandler
+from tillwatch.workspace import counted, materialize
 
 
 def once_per_message(spark: SparkSession, handle: BatchHandler, folder: str) -> BatchHandler:
@@ -28,17 +26,25 @@ def once_per_message(spark: SparkSession, handle: BatchHandler, folder: str) ->
     schema = "message_id bigint, publish_day date"
     ledger = UpsertTable(spark, f"{folder}/deliveries", ["message_id"], schema, "publish_day")
 
+    def unseen(messages: DataFrame, ids: DataFrame, size: int, batch: int) -> DataFrame:
+        def lookup(rows: DataFrame) -> Lookup:
+            # Neither the batch's ids nor their matches in the ledger can outnumber its messages.
+            return Lookup(rows.select("message_id"), "message_id", size=size * fixed_row_bytes(1))
+
+        def in_batch(stored: DataFrame) -> DataFrame:
+            return look_up(stored, lookup(ids), spread_by=None, how="left_semi")
+
+        repeated = lookup(ledger.find(ids, batch, only=in_batch))
+        # Stored, or every action of the handler would plan the search of the ledger again.
+        return materialize(look_up(messages, repeated, spread_by=None, how="left_anti"))
+
     def handle_deliveries(deliveries: DataFrame, batch: int) -> None:
-        new = messages = without_redeliveries(deliveries)
-        with ExitStack() as held:
-            size = held.enter_context(counted(messages))
+        messages = without_redeliveries(deliveries)
+        with counted(messages) as size:
             if not size:
                 return
             ids = messages.selectExpr("message_id", "date(publish_time) AS publish_day")
-            if not ledger.is_unwritten(batch):
-                earlier = ledger.find(ids, batch, only=among(ids, "message_id", spread_by=None))
-                repeated = held.enter_context(cached(earlier.select("message_id")))
-                new = look_up(new, Lookup(repeated, "message_id"), spread_by=None, how="left_anti")
+            new = messages if ledger.is_unwritten(batch) else unseen(messages, ids, size, batch)
             together(spark, lambda: ledger.upsert(ids, batch, size), lambda: handle(new, batch))
 
     return handle_deliveries
