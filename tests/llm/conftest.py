@@ -11,6 +11,13 @@ def odd_docs(spark):
     return documents(spark, ODD_ROWS).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    """Runs a test with the joins of small tables, and again with those of large ones."""
+    if request.param == "salted":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def no_docs(odd_docs):
     return odd_docs.limit(0)

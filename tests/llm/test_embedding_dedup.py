@@ -46,7 +46,7 @@ def test_all_links_and_components_are_found(spark, vectors):
     assert (found.kept == (found.vec_id == component)).all()
 
 
-def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark, monkeypatch):
+def test_a_crowd_of_near_copies_is_counted_without_listing_pairs(spark, monkeypatch, either_join):
     draw = np.random.default_rng(2)
     centre = draw.standard_normal(48)
     noise = np.repeat([0.05, 0.4, 99], [600, 20, 100])[:, None]
@@ -72,6 +72,13 @@ def test_descent_finds_what_one_tree_misses_and_the_audit_tells_how_much(spark,
     assert refined.n_links.sum() / links.sum() >= refined.audited_recall.iloc[0] >= 0.9
 
 
+def test_the_copies_of_one_hot_vector_are_spread_over_tasks(spark, as_if_large):
+    groups = find_near_vectors(table(spark, [(n, [3.0, 4.0]) for n in range(4000)], EMBEDDINGS))
+    found = groups.groupBy(F.spark_partition_id(), "n_links", "component_id").count().collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(3999, 0)}
+    assert sum(row["count"] for row in found) == 4000 > 2 * max(row["count"] for row in found)
+
+
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     parallel = [[3.0, 4.0], [3.0, 4.0], [3e300, 4e300], [3e-300, 4e-300]]

@@ -4,9 +4,10 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import ODD_ROWS, folded, smallest_reachable, table, words_of
+from tests.llm.support import ODD_ROWS, documents, folded, smallest_reachable, table, words_of
 from tests.support import table_rows
 from tillwatch.llm import queries
 from tillwatch.llm.components import LINKS, connected_components
@@ -49,7 +50,7 @@ def test_no_link_is_missed_however_crowded_the_buckets(spark, distance, max_buck
     assert smallest_reachable(prints, links.collect()) == components_of(prints, distance)
 
 
-def test_components_of_long_paths_and_a_hot_star(spark):
+def test_components_of_long_paths_and_a_hot_star(spark, either_join):
     nodes = random.Random(0).sample(range(-300, 300), 600)
     links = [*pairwise(nodes[:200]), *pairwise(sorted(nodes[200:300])), (nodes[300], nodes[300])]
     links += 2 * [(nodes[301], other) for other in nodes[302:]]
@@ -57,6 +58,13 @@ def test_components_of_long_paths_and_a_hot_star(spark):
     assert found == {n: c for n, c in smallest_reachable(nodes, links).items() if n != c}
 
 
+def test_the_copies_of_one_hot_text_are_spread_over_tasks(spark, as_if_large):
+    docs = documents(spark, ((n, "one and the same text") for n in range(4000)))
+    found = find_near_copies(docs).groupBy(F.spark_partition_id(), "component_id").count().collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(row["count"] for row in found) == 4000 > 2 * max(row["count"] for row in found)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     prints = {row[0]: fingerprint(row[1]) for row in ODD_ROWS[1:]}
     component = components_of(prints, 3)

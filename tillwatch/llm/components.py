@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.scratch import Scratch
+from tillwatch.operators.lookup import Lookup, fixed_row_bytes, look_up
 
 LINKS = "node bigint, other bigint"
 
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``node`` and ``other``. In each round a node takes its smallest
     neighbour as parent, that link moves up to the grandparent, and every other link moves to the
     parents of its ends, until only stars are left. Parents are found by aggregation, so no task
-    gathers a component, and the joins are of the kind that Spark splits when a parent is hot.
+    gathers a component, and the links of a hot node are spread over many tasks in the joins.
     """
     edge_table, parent_table = Scratch(links.sparkSession), Scratch(links.sparkSession)
 
@@ -28,10 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         return edge_table.replace(proper.groupBy(*ends).agg(F.bool_or("moved").alias("moved")))
 
     edges = downwards(links.select("node", "other", F.lit(True).alias("moved")))
-    while not edges.where("moved").isEmpty():
+    while True:
+        count, unsettled = edges.agg(F.count("*"), F.bool_or("moved")).first()
+        if not unsettled:
+            return edges.select("node", F.col("other").alias("component_id"))
         parents = parent_table.replace(edges.groupBy("node").agg(F.min("other").alias("parent")))
-        joined = edges.join(parents.hint("merge"), "node").join(
-            parents.toDF("other", "above").hint("merge"), "other", "left"
+        at_most = count * fixed_row_bytes(2)
+        joined = look_up(
+            edges,
+            Lookup(parents, "node", size=at_most),
+            Lookup(parents.toDF("other", "above"), "other", size=at_most),
+            spread_by=F.struct("node", "other"),
         )
         to_parent = F.col("other") == F.col("parent")
         edges = downwards(
@@ -41,7 +49,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                 (~to_parent | F.col("above").isNotNull()).alias("moved"),
             )
         )
-    return edges.select("node", F.col("other").alias("component_id"))
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:

@@ -94,10 +94,10 @@ def find_near_vectors(
         F.sum("links").alias("links"),
         F.coalesce(F.min("component_id"), "node").alias("component_id"),
     )
-    linked = store(summed.where(F.col("links") > 0))
+    linked = Lookup(store(summed.where(F.col("links") > 0).drop("node")), "digest")
 
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(linked.hint("merge"), "digest", "left").select(
+    return look_up(rows.drop("vector"), linked, spread_by="vec_id").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -168,9 +168,8 @@ class _Search:
         large = groups.groupBy("clique").count().where(F.col("count") >= self.descent.tile)
         centres = store(self.vectors.toDF("clique", "centre").join(large, "clique", "left_semi"))
         candidates = groups.union(centres.select("clique", "clique")).join(self.vectors, "node")
-        return candidates.join(centres, "clique").mapInArrow(
-            tight.linked_to_centre, "node bigint, clique bigint"
-        )
+        paired = look_up(candidates, Lookup(centres, "clique"), spread_by="node", how="inner")
+        return paired.mapInArrow(tight.linked_to_centre, "node bigint, clique bigint")
 
     def _new_leaves(self) -> DataFrame:
         trees = range(self.planted, self.planted + self.descent.trees)

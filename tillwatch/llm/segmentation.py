@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Batches
+from tillwatch.llm.scratch import store
+from tillwatch.operators.lookup import Lookup, look_up
 
 MAX_WORD_LETTERS = 20
 
@@ -27,7 +29,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame, total: int) -> DataF
     """Each distinct ``name`` with its ``words``, joined by spaces.
 
     ``word_counts`` (``word``, ``count``) may be of any size: a name receives only the counts of its
-    own substrings. ``total`` is the sum of all counts.
+    own substrings. Of a word's several counts, the greatest holds. ``total`` is the sum of all.
     """
     start = F.explode(F.sequence(F.lit(1), F.length("name")))
     longest = F.least(F.length("name") - F.col("start") + 1, F.lit(MAX_WORD_LETTERS))
@@ -38,8 +40,9 @@ def segment_names(names: DataFrame, word_counts: DataFrame, total: int) -> DataF
         .withColumn("letters", F.explode(F.sequence(F.lit(1), longest)))
         .select("name", F.substr("name", "start", "letters").alias("word"))
     )
-    # Short pieces are hot keys, for which Spark splits this join's partitions.
-    counted = pieces.join(word_counts.hint("merge"), "word", "left")
+    vocabulary = store(word_counts.groupBy("word").agg(F.max("count").alias("count")))
+    # Short pieces, such as single letters, are hot keys.
+    counted = look_up(pieces, Lookup(vocabulary, "word"), spread_by="name")
     known = F.collect_set(F.when(F.col("count") > 0, F.struct("word", "count")))
     return (
         counted.groupBy("name")

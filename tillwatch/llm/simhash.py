@@ -56,8 +56,7 @@ def find_near_copies(
         .select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
     )
     component = F.coalesce("component_id", "doc_id")
-    # Both sides are stored, so Spark can split the join's partition for a hot fingerprint.
-    return prints.join(grouped.hint("merge"), "fingerprint", "left").select(
+    return look_up(prints, Lookup(grouped, "fingerprint"), spread_by="doc_id").select(
         "doc_id",
         "fingerprint",
         component.alias("component_id"),
