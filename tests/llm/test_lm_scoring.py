@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_IDS, ODD_ROWS, documents, folded, prose, remainder, words_of
 from tests.support import table_rows
-from tillwatch.llm import queries
+from tillwatch.llm import lm_scoring, queries
 from tillwatch.llm.attention import UNSCORED, Network
 from tillwatch.llm.byte_pairs import read_subwords
 from tillwatch.llm.lm_scoring import Training, encode_texts, score_texts, train_language_model
@@ -119,6 +119,23 @@ def test_averaged_replicas_learn_what_only_attention_can_see(spark):
     assert (again.weights == model.weights).all()
 
 
+@pytest.mark.parametrize("windows_per_replica, passes", [(100, 1), (5_000, 4)])
+def test_every_token_reaches_a_gradient_step(spark, monkeypatch, windows_per_replica, passes):
+    learnt = spark.sparkContext.accumulator(0)
+
+    class Watched(Network):
+        def gradient(self, weights, inputs, targets):
+            learnt.add(np.bincount(targets[targets != UNSCORED], minlength=self.groups[-1]))
+            return super().gradient(weights, inputs, targets)
+
+    monkeypatch.setattr(lm_scoring, "Network", Watched)
+    encoded = encode_texts(documents(spark, [(n, prose(n, n % 30)) for n in range(300)]), RANKS)
+    training = Training(width=4, window=8, windows_per_replica=windows_per_replica)
+    model = train_language_model(encoded, training)
+    ids = np.frombuffer(b"".join(row.ids for row in encoded.rows.collect()), "<u2")
+    assert learnt.value.tolist() == (passes * np.bincount(model.symbols[ids])).tolist() + [0]
+
+
 def test_the_query_learns_from_the_training_documents_alone(spark, small_data):
     scores = queries.language_model_scores(spark, small_data).collect()
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_data, "documents")]

@@ -45,16 +45,17 @@ class Training:
     """The size of the model, and how long it trains.
 
     The ``symbols`` most frequent subwords are predicted from their context. The others share one
-    symbol, and are told apart by their counts. Counts always cover all training text. Each of the
-    ``rounds`` takes gradient steps on a fresh ``share`` of all its windows, and on at least as many
-    as one replica takes; ``share=1`` makes a round a full pass.
+    symbol, and are told apart by their counts. Counts and gradient steps cover all training text:
+    every window is dealt to one of the ``rounds``. If that leaves a round less than ``share`` of
+    the windows, or too few to fill one replica, all are repeated equally often in further rounds;
+    ``share=1`` makes each round a full pass.
     """
 
     symbols: int = 4096
     width: int = 32
     window: int = 32
     rounds: int = 4
-    share: float = 1 / 64
+    share: float = 0.0
     windows_per_replica: int = 16384
     learning_rate: float = 0.01
 
@@ -89,13 +90,15 @@ def train_language_model(encoded: EncodedTexts, training: Training = Training())
 
     windows = counts.sum() / training.window
     share = min(1, max(training.share, training.windows_per_replica / max(windows, 1)))
-    replicas = max(1, round(windows * share / training.windows_per_replica))
-    draw = partial(_draw_windows, model=model, rounds=training.rounds, share=share)
-    drawn = store(encoded.rows.mapInArrow(draw, "turn bigint, draw bigint, window binary"))
+    passes = max(1, math.ceil(share * training.rounds))
+    per_round = windows * passes / max(training.rounds, 1)
+    replicas = max(1, round(per_round / training.windows_per_replica))
+    deal = partial(_deal_windows, model=model, rounds=training.rounds, passes=passes)
+    dealt = store(encoded.rows.mapInArrow(deal, "turn bigint, draw bigint, window binary"))
     for turn in range(training.rounds if windows else 0):
         rates = [training.learning_rate * (1 - at / training.rounds) for at in (turn, turn + 1)]
         trained = (
-            drawn.where(F.col("turn") == turn)
+            dealt.where(F.col("turn") == turn)
             .withColumn("replica", F.pmod("draw", F.lit(replicas)).cast("int"))
             .repartitionById(replicas, "replica")
             .sortWithinPartitions("draw", "window")
@@ -142,6 +145,10 @@ def _id_type(end_id: int) -> str:
     return "<u2" if end_id < 2**16 else "<u4"
 
 
+def _symbol_type(model: LanguageModel) -> str:
+    return "<i2" if model.network.groups[-1] <= 2**15 else "<i4"
+
+
 def _encode(batches: Batches, subwords: list[bytes]) -> Iterator[pa.RecordBatch]:
     encoder, end_id = BytePairEncoder(subwords), len(subwords)
     for batch in chunks(batches):
@@ -179,22 +186,24 @@ class _Windows:
         return inputs, np.where(scored, targets, UNSCORED)
 
 
-def _draw_windows(
-    batches: Batches, model: LanguageModel, rounds: int, share: float
+def _deal_windows(
+    batches: Batches, model: LanguageModel, rounds: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Every window in ``passes`` of the rounds, as its first input followed by its targets."""
     for batch in chunks(batches, "ids"):
         windows = _Windows(batch, model, overlap=0)
         identity = mix(batch["doc_id"].to_numpy())[windows.rows] + windows.starts.view(np.uint64)
+        # The draws choose the replicas, so the rounds go by a hash of their own.
+        lots = mix(identity, rounds).view(np.int64)
         for turn in range(rounds):
-            draws = mix(identity, turn)
-            chosen = np.flatnonzero(draws / 2.0**64 <= share)
+            chosen = np.flatnonzero((turn - lots % rounds) % rounds < passes)
             inputs, targets = windows.read(chosen)
-            pairs = np.hstack([inputs * (targets != UNSCORED), targets])
+            spans = np.hstack([inputs[:, :1], targets]).astype(_symbol_type(model))
             yield pa.record_batch(
                 {
                     "turn": np.full(len(chosen), turn),
-                    "draw": draws[chosen].view(np.int64),
-                    "window": to_blobs(pairs.ravel(), np.arange(len(pairs) + 1) * pairs.shape[1]),
+                    "draw": mix(identity[chosen], turn).view(np.int64),
+                    "window": to_blobs(spans.ravel(), np.arange(len(spans) + 1) * spans.shape[1]),
                 }
             )
 
@@ -207,7 +216,9 @@ def _train_replica(
     if not batches:
         return
     rows = pa.concat_batches(batches)
-    pairs = from_blobs(rows["window"], "i4")[0].reshape(len(rows), 2, -1)
+    spans = from_blobs(rows["window"], _symbol_type(model))[0].reshape(len(rows), -1)
+    targets = spans[:, 1:]
+    pairs = np.stack([spans[:, :-1] * (targets != UNSCORED), targets], axis=1, dtype=np.int32)
     steps = np.array_split(pairs, math.ceil(len(pairs) / _WINDOWS_PER_STEP))
     weights = model.weights.copy()
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
