@@ -72,6 +72,21 @@ def test_descent_finds_what_one_tree_misses_and_the_audit_tells_how_much(spark,
     assert refined.n_links.sum() / links.sum() >= refined.audited_recall.iloc[0] >= 0.9
 
 
+def test_the_audit_grows_until_it_sees_rare_links(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((2000, 48))
+    vectors[:400:20] = vectors[1:400:20] + 0.3 * draw.standard_normal((20, 48))
+    with pytest.warns(UserWarning, match="recall"):
+        found = search(spark, vectors, Descent(trees=1, tile=16, audit_size=20, max_rounds=0))
+    recall = found.n_links.sum() / true_groups(vectors)[0].sum()
+    assert 0 < recall < 0.9 and found.audited_recall.iloc[0] == pytest.approx(recall, abs=0.05)
+
+
+def test_no_recall_is_claimed_without_an_audited_link(spark):
+    found = search(spark, np.eye(8), Descent())
+    assert found.kept.all() and found.audited_recall.isna().all()
+
+
 def test_the_copies_of_one_hot_vector_are_spread_over_tasks(spark, as_if_large):
     groups = find_near_vectors(table(spark, [(n, [3.0, 4.0]) for n in range(4000)], EMBEDDINGS))
     found = groups.groupBy(F.spark_partition_id(), "n_links", "component_id").count().collect()

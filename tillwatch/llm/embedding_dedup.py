@@ -30,6 +30,7 @@ from tillwatch.operators.lookup import Lookup, look_up
 _PIVOTS_OF_LONG_LIST = 3
 _BELOW_ANY_COSINE = -2.0
 _ROUNDING = 1e-9
+_AUDIT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,11 @@ class Descent:
 
     Lists start with ``neighbours`` entries from ``trees`` trees. Groups are compared in pieces of
     about ``tile`` vectors. The search has settled once a round adds at most the share ``tolerance``
-    to the links. It ends then if it has ``min_recall`` of the true links of ``audit_size`` vectors,
+    to the links. It ends then if it has ``min_recall`` of the true links of the audited vectors,
     and else goes on with more trees, for at most ``max_rounds``.
+
+    The audit draws ``audit_size`` vectors. Until ``audit_linked`` of its vectors have links, it
+    grows by blocks of that size, up to all vectors whose id is divisible by 20.
     """
 
     neighbours: int = 8
@@ -49,6 +53,7 @@ class Descent:
     min_recall: float = 0.98
     audit_size: int = 1000
     max_rounds: int = 20
+    audit_linked: int = 100
 
 
 def find_near_vectors(
@@ -57,8 +62,9 @@ def find_near_vectors(
     """Link the rows (``vec_id``, ``embedding``) whose cosine is at least ``threshold``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach), ``kept``
-    and the ``audited_recall`` of the whole search. Every link is true in double precision. Equal
-    vectors are searched as one. A vector's links outside its clique must fit in one row.
+    and the ``audited_recall`` of the whole search, which is null if no audited vector has a link to
+    search for. Every link is true in double precision. Equal vectors are searched as one. A
+    vector's links outside its clique must fit in one row.
 
     Vectors that are null or zero, or have a null or non-finite component, link with nothing, nor do
     vectors of different lengths. Of rows that share an id, the greatest usable vector counts.
@@ -102,7 +108,7 @@ def find_near_vectors(
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -137,7 +143,7 @@ class _Search:
         marked = look_up(self.vectors, self.in_cliques, spread_by=None)
         self.vectors = marked.withColumn("clique", F.coalesce("clique", "node"))
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, float | None]:
         """The final graph and its audited recall."""
         truth = self._true_link_counts()
         self._plant_trees()
@@ -146,11 +152,11 @@ class _Search:
             self._improve(self._around_pivots(turn), across_pieces=True)
             before, (links, recall) = links, self._progress(truth)
             if links - before <= self.descent.tolerance * links:
-                if recall >= self.descent.min_recall:
+                if recall is None or recall >= self.descent.min_recall:
                     return self.graph, recall
                 self._plant_trees()
                 links, recall = self._progress(truth)
-        if recall < self.descent.min_recall:
+        if recall is not None and recall < self.descent.min_recall:
             warnings.warn(f"The neighbour search ended at a recall of {recall:.3f}", stacklevel=3)
         return self.graph, recall
 
@@ -254,19 +260,33 @@ class _Search:
     def _true_link_counts(self) -> dict[int, int]:
         """The audited nodes that have any links, and how many each has among all vectors."""
         candidates = self.vectors.where(shortlisted("node", self.size, self.descent.audit_size))
-        drawn = candidates.orderBy(F.xxhash64("node")).limit(self.descent.audit_size).toArrow()
+        drawn = candidates.orderBy(F.xxhash64("node")).limit(self.descent.audit_size)
+        truth = self._count_links(drawn)
+        if len(truth) >= self.descent.audit_linked or self.size <= self.descent.audit_size:
+            return truth
+        reserve = store(self.vectors.where(F.col("node") % _AUDIT_EVERY == 0))
+        blocks = math.ceil(reserve.count() / self.descent.audit_size)
+        for block in range(blocks):
+            in_block = F.pmod(F.xxhash64("node"), F.lit(blocks)) == block
+            truth |= self._count_links(reserve.where(in_block))
+            if len(truth) >= self.descent.audit_linked:
+                break
+        return truth
+
+    def _count_links(self, audited: DataFrame) -> dict[int, int]:
+        drawn = audited.toArrow()
         if not len(drawn):
             return {}
         count = partial(self.lists.count_links, queries=pa.concat_batches(drawn.to_batches()))
         counts = self.vectors.mapInArrow(count, "node bigint, links bigint")
         return dict(counts.groupBy("node").sum("links").collect())
 
-    def _progress(self, truth: dict[int, int]) -> tuple[int, float]:
+    def _progress(self, truth: dict[int, int]) -> tuple[int, float | None]:
         """All links so far, and the audited recall: per link or per node, whichever is less."""
         audited = F.when(F.col("node").isin(*truth), F.struct("node", "links"))
         links, found = self.graph.agg(F.sum("links"), F.collect_list(audited)).first()
         if not truth:
-            return links or 0, 1.0
+            return links or 0, None
         found, wanted = dict(found), np.array(list(truth.values()))
         got = np.minimum([found.get(node, 0) for node in truth], wanted)
         return links or 0, float(min(got.sum() / wanted.sum(), (got / wanted).mean()))
