@@ -31,7 +31,9 @@ from tillwatch.sinks.folders import Folder
 from tillwatch.workspace import output_folder
 
 # The mix repeats nothing that was just deduplicated, so it reaches its weights by leaving text out.
-MIXED_TOKEN_SHARE = 2 / 3
+# It keeps as much as the weights allow. One tiny source could make that next to nothing, so rather
+# than shrink below this share, the mix lets scarce groups fall short of their weights.
+LEAST_TOKEN_SHARE = 2 / 3
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Thin out large sources and low-quality text until the words have their target weights."""
     domains = quality_domains(read_table(spark, sf_dir, "labels"))
     rates = mix_documents(
-        docs, domains, QUALITY_WEIGHTS, SOURCE_SIZE_POWER, MIXED_TOKEN_SHARE, max_rate=1
+        docs,
+        domains,
+        QUALITY_WEIGHTS,
+        SOURCE_SIZE_POWER,
+        LEAST_TOKEN_SHARE,
+        max_rate=1,
+        enlarge=True,
     )
     return keep_documents(docs, rates, F.col("copies") > 0)
 

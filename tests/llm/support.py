@@ -5,6 +5,7 @@ import re
 import zlib
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -57,6 +58,18 @@ def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+def largest_share(mixed, source_weights, domain, weight):
+    """The largest mix in which ``domain`` reaches ``weight`` if each source gives its best text."""
+    ranked = mixed.assign(p=[dict(each)[domain] for each in mixed.membership])
+    shares, total = np.linspace(0, 1, 1001), mixed.n_tokens.sum()
+    reached = np.zeros(len(shares))
+    for source, rows in ranked.sort_values("p", ascending=False).groupby("source"):
+        quota = shares * total * source_weights[source] / sum(source_weights.values())
+        tokens, best = (np.cumsum([0, *each]) for each in (rows.n_tokens, rows.n_tokens * rows.p))
+        reached += np.interp(quota, tokens, best, right=-np.inf)
+    return shares[reached >= weight * shares * total].max()
+
+
 def smallest_reachable(nodes, links):
     group = {node: {node} for node in nodes}
     for one, other in links:

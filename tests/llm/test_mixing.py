@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.llm.support import ODD_IDS, documents, prose, table
+from tests.llm.support import ODD_IDS, documents, largest_share, prose, table
 from tests.support import table_rows
 from tillwatch.llm import queries
 from tillwatch.llm.mixing import mix_documents
@@ -42,6 +42,16 @@ def test_domains_and_sources_reach_their_targets_together(corpus):
     assert ((sport > 0.05) & (sport < 0.95)).any()
 
 
+def test_an_enlarged_mix_is_the_largest_that_meets_overlapping_weights(corpus):
+    domains, sources = {"law": 1, "sport": 1}, {"hot": 19, "rare": 1}
+    mixed = mix_documents(*corpus, domains, sources, 0.1, max_rate=1, enlarge=True).toPandas()
+    reached = expected_tokens(mixed)
+    share = reached["hot"] + reached["rare"]
+    assert share == pytest.approx(largest_share(mixed, sources, "sport", 0.5), rel=0.02)
+    wanted = {"law": 0.5, "sport": 0.5, "hot": 0.95, "rare": 0.05}
+    assert reached == pytest.approx({name: share * w for name, w in wanted.items()}, rel=0.005)
+
+
 def test_an_unreachable_target_gets_all_that_the_bounds_allow(corpus):
     docs, labels = corpus
     mixed = mix_documents(docs, labels.limit(0), {}, {"rare": 1}, max_rate=1).toPandas()

@@ -3,8 +3,10 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_IDS, documents, folded, table, words_of
+from tests.llm.support import ODD_IDS, documents, folded, largest_share, table, words_of
 from tests.support import stopping_at, table_rows, written
+from tillwatch.llm.mixing import mix_documents
+from tillwatch.llm.queries import quality_domains, read_table
 
 BLANK_IDS = {-(2**63), 1001, 2**63 - 1}
 
@@ -27,10 +29,21 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, tmp_pa
     assert {row[0] for row in distinct} == set(largest.values())
     assert {row[0] for row in apart if row[0] < 0} == {-2}
     words = [sum(len(words_of(row[1])) for row in rows) for rows in (apart, mixed)]
-    assert words[1] / words[0] == pytest.approx(corpus_pipeline.MIXED_TOKEN_SHARE, abs=0.06)
+    domains = quality_domains(read_table(spark, data, "labels"))
+    unmixed = mix_documents(spark.read.parquet(f"{data}/simhash_dedup"), domains, {}).toPandas()
+    roots = dict(unmixed.groupby("source").n_tokens.sum() ** 0.5)
+    largest = largest_share(unmixed, roots, "high_quality", 0.95)
+    share = max(largest, corpus_pipeline.LEAST_TOKEN_SHARE)
+    assert words[1] / words[0] == pytest.approx(share, abs=0.06)
     assert sorted(p.doc_id for p in pieces if not p.start) == sorted(row[0] for row in mixed)
 
 
+def test_a_corpus_that_meets_the_weights_is_kept_whole(spark, tmp_path):
+    docs = documents(spark, [(n, "one two three", "en", f"src{n % 2}") for n in range(200)])
+    table(spark, [(0, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).count() == 200
+
+
 @pytest.mark.parametrize(
     "name, stay, go",
     [

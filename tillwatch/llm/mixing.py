@@ -30,6 +30,7 @@ MAX_SOURCES = 10_000
 _STEP_LENGTHS = (0.5, 1, 2, 4, 8, 32)
 _MOMENTA = (0, 0.3, 0.7)
 _LEAST_GAIN = 1e-3
+_LEAST_RETREAT = 0.005
 
 
 def mix_documents(
@@ -42,6 +43,7 @@ def mix_documents(
     tolerance: float = 0.002,
     max_passes: int = 50,
     seed: int = 0,
+    enlarge: bool = False,
 ) -> DataFrame:
     """Fit a rate to each document (``doc_id``, ``text``, ``source``), and draw its copies.
 
@@ -49,6 +51,7 @@ def mix_documents(
     the corpus's words, divided by both kinds of weights up to a relative ``tolerance``; a name
     without a weight gets none. A number as ``source_weights`` weights each source by that power of
     its size. Targets that rates up to ``max_rate`` cannot meet are approached as closely as can be.
+    With ``enlarge``, the mix grows beyond ``token_share`` as far as the weights can still be met.
 
     Returns ``doc_id``, ``source``, ``n_tokens``, the ``membership`` of each domain, ``rate`` and
     ``copies``, which is the rate rounded up or down by a hash of the id.
@@ -72,10 +75,12 @@ def mix_documents(
     shares = np.append(
         _shares(source_weights, sources, by_source), _shares(domain_weights, domains, by_domain)
     )
+    whole = by_source.sum() * shares
     # Left as it is, a target far beyond a small group's reach would outweigh all the others.
-    targets = np.minimum(token_share * by_source.sum() * shares, max_rate * supply)
+    targets = np.minimum(token_share * whole, max_rate * supply)
     rates = replace(rates, start=min(token_share, max_rate), limit=max_rate)
-    rates = _descend(members, rates, supply, targets, tolerance, max_passes)
+    larger = enlarge and _largest_mix(members, rates, supply, whole, tolerance, max_passes)
+    rates = larger or _descend(members, rates, supply, targets, tolerance, max_passes)
 
     schema = members.withColumn("rate", F.lit(None).cast("double")).schema
     names = F.lit(domains).cast("array<string>")
@@ -122,6 +127,40 @@ def _shares(weights: Mapping[str, float], names: Sequence[str], supply: np.ndarr
     return chosen / (chosen.sum() or 1)
 
 
+def _largest_mix(
+    members: DataFrame,
+    least: _Rates,
+    supply: np.ndarray,
+    whole: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+) -> _Rates | None:
+    """The rates that meet the largest share of the ``whole`` targets, if that beats ``least``.
+
+    The scarcest group bounds the share. Groups overlap, so a fit may fail below that bound too. Its
+    misses then put a price on each group, and no mix is worth more than all documents of positive
+    worth at their highest rate, which gives the next bound.
+    """
+    if not whole.any():
+        return None
+    share, retreat = least.limit * (supply[whole > 0] / whole[whole > 0]).min(), _LEAST_RETREAT
+    while share > least.start:
+        targets, rates = share * whole, replace(least, start=min(share, least.limit))
+        rates = _descend(members, rates, supply, targets, tolerance, max_passes)
+        (miss,) = targets - _totals(members, rates, np.zeros((1, len(supply))))
+        if _is_met(miss, targets, tolerance):
+            return rates
+        prices = miss / np.maximum(supply, 1)
+        (best,) = _totals(members, replace(least, start=0), 1e12 * prices[None])
+        bound = prices @ best / (prices @ whole) if prices @ whole > 0 else share
+        share, retreat = min(bound, share * (1 - retreat)), 2 * retreat
+    return None
+
+
+def _is_met(miss: np.ndarray, targets: np.ndarray, tolerance: float) -> bool:
+    return (np.abs(miss) <= tolerance * targets + 0.5).all()
+
+
 def _descend(
     members: DataFrame,
     rates: _Rates,
@@ -134,7 +173,7 @@ def _descend(
     scale = 1 / np.maximum(supply, 1)
     miss, step = targets - rates.start * supply, np.zeros(len(supply))
     for _ in range(max_passes):
-        if (np.abs(miss) <= tolerance * targets + 0.5).all():
+        if _is_met(miss, targets, tolerance):
             break
         choices = np.array(
             [length * miss * scale + kept * step for length in _STEP_LENGTHS for kept in _MOMENTA]
