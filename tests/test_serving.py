@@ -273,6 +273,17 @@ def test_a_pickled_model_scores_every_record(spark, awkward_data, tmp_path):
     assert sorted((*row[:2], row.probability) for row in scores.collect()) == sorted(expected)
 
 
+def test_an_onnx_model_scores_every_record(spark, awkward_data, request):
+    # Made up for the test: one tree, whose margin is 2 from an amount of 20 on, and else -2.
+    path = str(request.path.with_name("amount_rule.onnx"))
+    scores = scoring.score_with_foreign_model(spark, awkward_data, path, inputs=["amt"]).collect()
+    expected = {
+        key: 0.880797 if record.get("amt", 0) >= 20 else 0.119203
+        for key, record in sent_records(awkward_data).items()
+    }
+    assert {row[:2]: row.probability for row in scores} == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_model_that_gives_no_probabilities_is_refused(spark, small_data, tmp_path):
     (tmp_path / "rule.pickle").write_bytes(pickle.dumps(MarginRule()))
     with pytest.raises(Exception, match="not probabilities"):

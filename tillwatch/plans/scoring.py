@@ -62,16 +62,22 @@ def score_table_with_linear_models(spark: SparkSession, data_dir: str) -> DataFr
 def score_with_foreign_model(
     spark: SparkSession,
     data_dir: str,
-    model_path: str,
+    model_path: str | None = None,
     output_dir: str | None = None,
     inputs: Sequence[str] = SENT_SCORING_RECORD,
 ) -> DataFrame:
     """Score archived feature records with an ONNX or pickled model that another library trained.
 
     The model takes the record's ``inputs``. Writes one row per record to ``scores``; redeliveries
-    count once, and a message that cannot be read has no records.
+    count once, and a message that cannot be read has no records. Without a ``model_path``, the
+    stored boosted trees score the records in its place.
     """
-    scored = score_with_model_file(_archived_records(spark, data_dir, inputs), model_path, inputs)
+    if model_path is None:
+        model = TreeModel.stored(spark, data_dir)
+        scored = model.score(_archived_records(spark, data_dir, model.features))
+    else:
+        records = _archived_records(spark, data_dir, inputs)
+        scored = score_with_model_file(records, model_path, inputs)
     return save_table(
         scored.select("message_id", "record_no", "trans_num", "probability", "predictions"),
         f"{output_folder(spark, output_dir)}/scores",
