@@ -63,6 +63,13 @@ def for_trees(
     return _assembled(materialize(placed.drop("_row")), inputs, size)
 
 
+def of_cells(cells: DataFrame, inputs: Sequence[str]) -> TrainingSet:
+    """Weighted cells as they are, placed by their values so that a fit adds them up alike."""
+    size = cells.count()
+    placed = cells.repartition(_tasks(size), *inputs).sortWithinPartitions(*cells.columns)
+    return _assembled(materialize(placed), inputs, size)
+
+
 def _tasks(size: int) -> int:
     worthwhile = min(size / _MIN_EXAMPLES_PER_TASK, _MAX_SHORT_TASKS)
     return math.ceil(max(1, worthwhile, size / _MAX_EXAMPLES_PER_TASK))

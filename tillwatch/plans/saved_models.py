@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models import classifiers
+from tillwatch.models.boosting import fit_boosted
 from tillwatch.models.cells import weighted_cells
 from tillwatch.models.logistic import DEFAULT_PENALTY, fit_logistic
 from tillwatch.models.registry import ModelRegistry, Release
@@ -45,7 +46,7 @@ def evaluate_saved_models(
 
     learners = {
         "random_forest": lambda: rows.fit(classifiers.random_forest()),
-        "boosted_trees": lambda: rows.fit(classifiers.boosted_trees()),
+        "boosted_trees": lambda: fit_boosted(rows, classifiers.boosted_trees()),
         "linear_svm": lambda: cells.fit(classifiers.linear_svm()),
         "logistic_regression": ridge_regression,
     }
