@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 
@@ -19,9 +19,10 @@ from tillwatch.functions.numbers import flag, sigmoid, sum_where
 from tillwatch.functions.times import month_start
 from tillwatch.models import classifiers
 from tillwatch.models.cells import weighted_cells
+from tillwatch.models.forests import predict_to_depth
 from tillwatch.models.logistic import fit_logistic
 from tillwatch.models.registry import ModelRegistry
-from tillwatch.models.training_sets import for_linear_models, for_trees
+from tillwatch.models.training_sets import TrainingSet, for_linear_models, for_trees
 from tillwatch.operators.features import training_examples
 from tillwatch.operators.lookup import Lookup, look_up
 from tillwatch.operators.metrics import area_under_roc
@@ -114,6 +115,7 @@ def cross_validate_forest(
 
     One row per setting and held-out fold. The highest mean AUC wins, with ties going to fewer
     trees, then to less depth. The winner is refitted on all rows and written as ``model``.
+    Each size is grown once per fold: the shallower forests are the upper levels of the deepest.
     """
     transactions = read_table(spark, data_dir, "card_transactions")
     statistics = FeatureStatistics.fit(transactions)
@@ -121,16 +123,28 @@ def cross_validate_forest(
     cells = weighted_cells(examples, "fold")
     settings = sorted(product(sizes, depths))
     trials = list(product(settings, range(folds)))
-    others = in_parallel(spark, lambda n: for_trees(examples.where(f"fold != {n}")), range(folds))
-
-    def held_out_scores(number: int) -> DataFrame:
-        setting, fold = trials[number]
-        forest = others[fold].fit(classifiers.random_forest(*setting))
-        return classifiers.predict(forest, cells.where(f"fold = {fold}")).selectExpr(
-            f"{number} AS trial", "is_fraud", "weight", "probability AS score"
-        )
-
-    scores = reduce(DataFrame.union, in_parallel(spark, held_out_scores, range(len(trials))))
+    deepest = max(depths)
+
+    def held_out_scores(others: TrainingSet, fold: int, size: int) -> DataFrame:
+        forest = others.fit(classifiers.random_forest(size, deepest))
+        held_out = cells.where(f"fold = {fold}")
+
+        def at_depth(depth: int) -> DataFrame:
+            if depth == deepest:
+                scored = classifiers.predict(forest, held_out)
+            else:
+                scored = predict_to_depth(forest.stages[-1], held_out, depth)
+            trial = f"{trials.index(((size, depth), fold))} AS trial"
+            return scored.selectExpr(trial, "is_fraud", "weight", "probability AS score")
+
+        return reduce(DataFrame.union, map(at_depth, set(depths)))
+
+    # A growing forest caches a count per row and tree, so the folds take turns at the memory.
+    by_forest = []
+    for fold in range(folds):
+        others = for_trees(examples.where(f"fold != {fold}"))
+        by_forest += in_parallel(spark, partial(held_out_scores, others, fold), set(sizes))
+    scores = reduce(DataFrame.union, by_forest)
     outcomes = dict.fromkeys(trials, (0, 0, None))
     for number, frauds, honest, auc in area_under_roc(scores, ["trial"]).collect():
         outcomes[trials[number]] = (frauds + honest, frauds, auc)
