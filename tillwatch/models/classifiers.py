@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import flag, sigmoid
 from tillwatch.models import training_sets
+from tillwatch.models.boosting import fit_boosted
 from tillwatch.models.cells import weighted_cells
 from tillwatch.models.linear import LinearModel
 from tillwatch.operators.splitting import DEFAULT_SEED
@@ -47,7 +48,9 @@ def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
 
 def fit(classifier: Estimator, examples: DataFrame, row_id: str = "id") -> PipelineModel:
     """Fit on rows with the four inputs and a label, all of which count the same."""
-    if isinstance(classifier, (RandomForestClassifier, GBTClassifier)):
+    if isinstance(classifier, GBTClassifier):
+        return fit_boosted(training_sets.for_trees(examples, row_id=row_id), classifier)
+    if isinstance(classifier, RandomForestClassifier):
         return training_sets.for_trees(examples, row_id=row_id).fit(classifier)
     return training_sets.for_linear_models(weighted_cells(examples)).fit(classifier)
 
