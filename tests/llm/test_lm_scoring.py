@@ -1,8 +1,10 @@
 """The attention model against finite differences and token-by-token scoring, and the baseline."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -58,6 +60,36 @@ def test_the_gradient_agrees_with_finite_differences(network):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_gradient_step_takes_the_powers_of_all_groups_at_once(network, monkeypatch):
+    monkeypatch.setattr(np, "exp2", Mock(wraps=np.exp2))
+    every_symbol = np.arange(len(COUNTS)).reshape(-1, network.window)
+    network.gradient(network.first_weights(COUNTS), every_symbol, every_symbol)
+    assert np.exp2.call_count == 3
+
+
+def test_a_gradient_step_needs_little_more_memory_than_its_result():
+    counts = np.arange(20_000, 0, -1)
+    network = Network.for_counts(counts, width=32, window=5)
+    weights, symbols = network.first_weights(counts), np.arange(10).reshape(2, 5)
+    network.gradient(weights, symbols, symbols)
+    tracemalloc.start()
+    try:
+        network.gradient(weights, symbols, symbols)
+        assert tracemalloc.get_traced_memory()[1] < 1.2 * weights.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_adam_in_place_equals_its_formula():
+    weights, gradient, mean, root = random_weights((4, 70_001)).astype(np.float32)
+    square = root * root
+    next_mean = mean + 0.1 * (gradient - mean)
+    next_square = square + 0.01 * (gradient * gradient - square)
+    next_weights = weights - 0.003 * next_mean / (np.sqrt(next_square) + 1e-6)
+    lm_scoring._descend(weights, gradient, mean, square, 0.003)
+    assert np.array_equal([weights, mean, square], [next_weights, next_mean, next_square])
+
+
 def test_predictions_add_up_to_one_and_never_look_ahead(network):
     weights = random_weights(len(network.first_weights(COUNTS)))
     inputs = np.tile([3, 1, 4, 1, 5], (len(COUNTS), 1))
@@ -136,6 +168,13 @@ def test_every_token_reaches_a_gradient_step(spark, monkeypatch, windows_per_rep
     assert learnt.value.tolist() == (passes * np.bincount(model.symbols[ids])).tolist() + [0]
 
 
+def test_training_stores_no_second_copy_of_the_corpus(spark, monkeypatch):
+    encoded = encode_texts(documents(spark, [(n, prose(n, 20)) for n in range(10)]), RANKS)
+    monkeypatch.setattr(lm_scoring, "store", Mock(wraps=lm_scoring.store))
+    train_language_model(encoded, Training(width=4, window=8, rounds=2))
+    lm_scoring.store.assert_not_called()
+
+
 def test_the_query_learns_from_the_training_documents_alone(spark, small_data):
     scores = queries.language_model_scores(spark, small_data).collect()
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_data, "documents")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -62,19 +63,33 @@ class Network:
         The targets may cover just the last places of the windows. One that is ``UNSCORED`` gets 0.
         """
         part = self._prepared(weights)
+        queries, keys, values = self._projections(part, part.embedding)
+        prior_of = part.group_prior.astype(float)[self._group_of] * part.symbol_prior
 
         def log_probabilities(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
             output = np.empty((*targets.shape, self.width), weights.dtype)
             for start in range(0, len(inputs), _WINDOWS_IN_CACHE):
                 some = slice(start, start + _WINDOWS_IN_CACHE)
-                self._forward(part, inputs[some], output[some])
-            places, steps = self._steps(part, targets)
-            output, symbols = _flat(output).take(places, axis=0), targets.ravel()[places]
-            chances = part.prior_of[symbols]
-            for name, choices, rows, chosen in steps:
-                odds, prior = _odds(part, name, choices, output[rows])
-                own = odds.take(np.arange(0, odds.size, len(prior)) + chosen)
-                chances[rows] *= np.divide(own, odds @ prior, dtype=float)
+                asking = inputs[some, -targets.shape[1] :]
+                _forward(
+                    part,
+                    part.embedding.take(asking, axis=0),
+                    queries.take(asking, axis=0),
+                    keys.take(inputs[some], axis=0),
+                    values.take(inputs[some], axis=0),
+                    output[some],
+                )
+            places, symbols, stretches = self._by_group(targets)
+            output, chances = _flat(output).take(places, axis=0), prior_of[symbols]
+            for rows, choices in stretches:
+                group, within = self._group_of[choices.start], symbols[rows] - choices.start
+                for matrix, prior, chosen in (
+                    (part.group, part.group_prior, group),
+                    (part.symbol[:, choices], part.symbol_prior[choices], within),
+                ):
+                    odds = _powers_of_two(output[rows] @ matrix)
+                    own = odds.take(np.arange(0, odds.size, len(prior)) + chosen)
+                    chances[rows] *= np.divide(own, odds @ prior, dtype=float)
             logs = np.zeros(targets.size)
             logs[places] = np.log(chances)
             return logs.reshape(targets.shape)
@@ -83,93 +98,112 @@ class Network:
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the scored targets' mean negative log probability."""
-        gradient = np.zeros_like(weights)
+        gradient = np.zeros(len(weights), weights.dtype)
         part, slope = self._prepared(weights), self._parts(gradient)
-        output = np.empty((*targets.shape, self.width), weights.dtype)
-        seen, (places, steps) = self._forward(part, inputs, output), self._steps(part, targets)
-
-        output = _flat(output)[places]
-        at_scored = np.zeros_like(output)
-        for name, choices, rows, chosen in steps:
-            error, prior = _odds(part, name, choices, output[rows])
-            error *= prior
-            error /= _row_sums(error)
-            error[np.arange(len(chosen)), chosen] -= 1
-            getattr(slope, name)[:, choices] += output[rows].T @ error * _LN2
-            getattr(slope, f"{name}_bias")[choices] += error.sum(axis=0)
-            at_scored[rows] += error @ getattr(part, name)[:, choices].T
-
-        at_output = np.zeros_like(seen.mixed)
-        _flat(at_output)[places] = at_scored * _LN2
-        at_inner = at_output @ part.down.T.copy() * (seen.inner > 0)
-        slope.down[:] = _flat(seen.inner).T @ _flat(at_output)
-        slope.up[:] = _flat(seen.mixed).T @ _flat(at_inner)
-        at_mixed = at_output + at_inner @ part.up.T.copy()
-
-        at_logits = at_mixed @ seen.value.mT * seen.attention
-        at_logits -= seen.attention * _row_sums(at_logits)
+        embedded = part.embedding.take(inputs, axis=0)
+        query, key, value = self._projections(part, embedded)
+        output = np.empty_like(embedded)
+        attention, mixed, inner = _forward(part, embedded, query, key, value, output)
+
+        at_output = self._prediction_slopes(part, slope, output, targets)
+        slope.down[:] = _flat(inner).T @ _flat(at_output)
+        at_inner = at_output @ part.down.T.copy()
+        at_inner *= inner > 0
+        slope.up[:] = _flat(mixed).T @ _flat(at_inner)
+        # Results overwrite arrays that are no longer needed, which are still in the cache.
+        at_mixed = np.matmul(at_inner, part.up.T.copy(), out=mixed)
+        at_mixed += at_output
+
+        at_logits = at_mixed @ value.mT
+        at_logits *= attention
+        at_value = np.matmul(attention.mT, at_mixed, out=value)
+        at_logits -= np.multiply(attention, _row_sums(at_logits), out=attention)
         causal = np.tri(self.window, dtype=bool)
-        slope.distance[:] = np.bincount(self._distances()[causal], at_logits.sum(axis=0)[causal])
+        slope.distance[:] = np.bincount(self._distances[causal], at_logits.sum(axis=0)[causal])
         at_logits *= _LN2
-        projections = {
-            "query": at_logits @ seen.key / self.width,
-            "key": at_logits.mT @ seen.query,
-            "value": seen.attention.mT @ at_mixed,
-        }
-        embedded, at_input = part.embedding[inputs.ravel()], _flat(at_mixed)
-        for name, at_projection in projections.items():
-            getattr(slope, name)[:] = embedded.T @ _flat(at_projection)
-            at_input += _flat(at_projection) @ getattr(part, name).T
-        cells = inputs.reshape(-1, 1).astype(np.int64) * self.width + np.arange(self.width)
+        at_query = np.matmul(at_logits, key, out=at_inner)
+        at_query /= self.width
+        at_key = np.matmul(at_logits.mT, query, out=key)
+        at_input, spare = at_mixed, query
+        for name, at_projection in (("query", at_query), ("key", at_key), ("value", at_value)):
+            getattr(slope, name)[:] = _flat(embedded).T @ _flat(at_projection)
+            at_input += np.matmul(at_projection, getattr(part, name).T.copy(), out=spare)
+        cells = self._embedding_cells.take(inputs, axis=0)
         np.add.at(slope.embedding.ravel(), cells.ravel(), at_input.ravel())
-        return gradient / len(places)
-
-    def _forward(
-        self, part: SimpleNamespace, inputs: np.ndarray, output: np.ndarray
-    ) -> SimpleNamespace:
-        """Fill ``output`` for the last places of each window, and return the activations."""
-        asking, seen = inputs[:, -output.shape[1] :], SimpleNamespace()
-        seen.query = part.queries.take(asking, axis=0)
-        seen.key, seen.value = part.keys.take(inputs, axis=0), part.values.take(inputs, axis=0)
-        mask = part.mask[-output.shape[1] :]
-        seen.attention = _powers_of_two(seen.query @ np.ascontiguousarray(seen.key.mT), mask > 0)
-        seen.attention *= mask
-        seen.attention *= 1 / _row_sums(seen.attention)
-        seen.mixed = seen.attention @ seen.value
-        seen.mixed += part.embedding.take(asking, axis=0)
-        seen.inner = seen.mixed @ part.up
-        np.matmul(seen.inner.clip(0, np.inf, out=seen.inner), part.down, out=output)
-        output += seen.mixed
-        return seen
-
-    def _steps(self, part: SimpleNamespace, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The scored places by their group, and the choices that stretches of them make."""
+        gradient /= int(np.count_nonzero(targets != UNSCORED))
+        return gradient
+
+    def _prediction_slopes(
+        self, part: SimpleNamespace, slope: SimpleNamespace, output: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """Fill ``slope`` for both steps of a prediction, and replace ``output`` by its slope."""
+        places, symbols, stretches = self._by_group(targets)
+        scored, group = _flat(output).take(places, axis=0), self._group_of[symbols]
+        rows, choices = zip(*stretches)
+        asked, matrices = [scored[r] for r in rows], [part.symbol[:, c] for c in choices]
+        # The last row stays zero, for the places that are not scored.
+        at_scored = np.zeros((len(places) + 1, self.width), output.dtype)
+
+        errors = _errors(asked, [part.group] * len(rows), [part.group_prior] * len(rows), group)
+        shares = np.empty((len(rows), *part.group.shape), output.dtype)
+        for some, stretch, error, share in zip(rows, asked, errors, shares):
+            np.matmul(stretch.T, error, out=share)
+            np.matmul(error, part.group.T, out=at_scored[some])
+        slope.group[:] = (shares * _LN2).sum(axis=0)
+        slope.group_bias[:] = np.sum([np.einsum("ij->j", error) for error in errors], axis=0)
+
+        priors, at_symbols = [part.symbol_prior[c] for c in choices], _flat(output)[: len(places)]
+        errors = _errors(asked, matrices, priors, symbols - self.groups[group])
+        for (some, own), stretch, error, matrix in zip(stretches, asked, errors, matrices):
+            slope.symbol[:, own] = stretch.T @ error
+            np.matmul(error, matrix.T, out=at_symbols[some])
+        slope.symbol *= _LN2
+        for own, error in zip(choices, errors):
+            np.einsum("ij->j", error, out=slope.symbol_bias[own])
+
+        at_scored[:-1] += at_symbols
+        at_scored *= _LN2
+        row_of = np.full(targets.shape, len(places))
+        row_of.put(places, np.arange(len(places)))
+        return at_scored.take(row_of, axis=0, out=output, mode="clip")
+
+    def _by_group(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """The scored places and their symbols by group, and each group's rows and choices."""
         places = np.flatnonzero(targets != UNSCORED)
-        group = part.group_of[targets.ravel()[places]]
+        group = self._group_of[targets.ravel()[places]]
         order = np.argsort(group, kind="stable")
         places, group = places[order], group[order]
-        symbol, steps = targets.ravel()[places], []
-        for start, end in pairwise(runs(group).tolist()):
-            rows, (first, after) = slice(start, end), self.groups[group[start] :][:2].tolist()
-            steps.append(("group", slice(None), rows, group[rows]))
-            steps.append(("symbol", slice(first, after), rows, symbol[rows] - first))
-        return places, steps
+        bounds, edges = runs(group), self.groups.tolist()
+        stretches = [
+            (slice(*rows), slice(edges[number], edges[number + 1]))
+            for rows, number in zip(pairwise(bounds.tolist()), group[bounds[:-1]].tolist())
+        ]
+        return places, targets.ravel()[places], stretches
+
+    def _projections(self, part: SimpleNamespace, embedded: np.ndarray) -> list[np.ndarray]:
+        """The queries, keys and values of ``embedded`` symbols."""
+        # Unscaled, the attention settles on one place before the rest has learnt which one helps.
+        return [embedded @ matrix for matrix in (part.query / self.width, part.key, part.value)]
 
     def _prepared(self, weights: np.ndarray) -> SimpleNamespace:
         """The parts, and the tables that follow from them whatever the text."""
         part = self._parts(weights)
-        # Unscaled, the attention settles on one place before the rest has learnt which one helps.
-        part.queries = part.embedding @ (part.query / self.width)
-        part.keys, part.values = part.embedding @ part.key, part.embedding @ part.value
-        part.mask = np.tril(np.exp(part.distance[self._distances()]))
+        part.mask = np.tril(np.exp(part.distance[self._distances]))
         part.group_prior, part.symbol_prior = np.exp(part.group_bias), np.exp(part.symbol_bias)
-        part.group_of = owners(self.groups).astype(np.uint8)
-        part.prior_of = part.group_prior.astype(float)[part.group_of] * part.symbol_prior
         return part
 
+    @cached_property
+    def _group_of(self) -> np.ndarray:
+        return owners(self.groups).astype(np.uint8)
+
+    @cached_property
     def _distances(self) -> np.ndarray:
         return abs(np.subtract.outer(np.arange(self.window), np.arange(self.window)))
 
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        return np.arange(self.groups[-1] * self.width).reshape(-1, self.width)
+
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         groups, symbols = len(self.groups) - 1, int(self.groups[-1])
         return {
@@ -184,19 +218,67 @@ class Network:
 
     def _parts(self, weights: np.ndarray) -> SimpleNamespace:
         """Named views of the flat vector."""
-        shapes = self._shapes()
-        pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-        return SimpleNamespace(
-            **{name: piece.reshape(shapes[name]) for name, piece in zip(shapes, pieces)}
-        )
-
-
-def _odds(
-    part: SimpleNamespace, name: str, choices: slice, output: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """How much each row of ``output`` favours each choice, and the prior that this multiplies."""
-    odds = _powers_of_two(output @ getattr(part, name)[:, choices])
-    return odds, getattr(part, f"{name}_prior")[choices]
+        views, end = {}, 0
+        for name, shape in self._shapes().items():
+            start, end = end, end + math.prod(shape)
+            views[name] = weights[start:end].reshape(shape)
+        return SimpleNamespace(**views)
+
+
+def _forward(
+    part: SimpleNamespace,
+    embedded: np.ndarray,
+    query: np.ndarray,
+    key: np.ndarray,
+    value: np.ndarray,
+    output: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fill ``output`` for the last places of each window, and return the activations."""
+    mask = part.mask[-output.shape[1] :]
+    attention = _powers_of_two(query @ np.ascontiguousarray(key.mT), mask > 0)
+    attention *= mask
+    attention *= 1 / _row_sums(attention)
+    mixed = attention @ value
+    mixed += embedded
+    inner = mixed @ part.up
+    np.matmul(inner.clip(0, np.inf, out=inner), part.down, out=output)
+    output += mixed
+    return attention, mixed, inner
+
+
+def _errors(
+    asked: list[np.ndarray],
+    matrices: list[np.ndarray],
+    priors: list[np.ndarray],
+    chosen: np.ndarray,
+) -> list[np.ndarray]:
+    """For each stretch of ``asked`` rows, the chances of its choices, less 1 for the ``chosen``.
+
+    Most stretches are tiny, so they share one array, which NumPy handles in few calls.
+    """
+    heights, widths = [len(rows) for rows in asked], [len(prior) for prior in priors]
+    sizes = np.repeat(widths, heights)
+    offsets = offsets_of(sizes)
+    cells, ones = np.empty(offsets[-1], asked[0].dtype), np.ones(max(widths), asked[0].dtype)
+    bounds = pairwise(offsets[offsets_of(heights)].tolist())
+    blocks = [cells[start:end].reshape(-1, width) for (start, end), width in zip(bounds, widths)]
+    for rows, matrix, block in zip(asked, matrices, blocks):
+        np.matmul(rows, matrix, out=block)
+    if _is_extreme(cells):
+        for block in blocks:
+            _powers_of_two(block)
+    else:
+        np.exp2(cells, out=cells)
+    for block, prior in zip(blocks, priors):
+        block *= prior
+    sums = [block.dot(ones[:width]) for block, width in zip(blocks, widths)]
+    cells /= np.concatenate(sums).repeat(sizes)
+    cells[offsets[:-1] + chosen] -= 1
+    return blocks
+
+
+def _is_extreme(logits: np.ndarray) -> bool:
+    return max(logits.max(), -logits.min()) > _MAX_LOGIT
 
 
 def _powers_of_two(logits: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
@@ -205,7 +287,7 @@ def _powers_of_two(logits: np.ndarray, allowed: np.ndarray | bool = True) -> np.
     Shifting a row by its greatest ``allowed`` entry changes only the divisor, so that slow step is
     left out while no power can overflow or vanish.
     """
-    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+    if _is_extreme(logits):
         logits -= logits.max(axis=-1, keepdims=True, where=allowed, initial=-np.inf)
         logits.clip(-_MAX_LOGIT, 0, out=logits)
     return np.exp2(logits, out=logits)

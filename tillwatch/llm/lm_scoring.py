@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tillwatch.llm.words import Words
 _WINDOWS_PER_STEP = 64
 _WINDOWS_PER_SCORING_BATCH = 1024
 _REPLICAS_PER_AVERAGE = 32
+_WEIGHTS_IN_CACHE = 32768
 _TRAINED = "replica bigint, windows bigint, weights binary"
 
 
@@ -94,11 +96,10 @@ def train_language_model(encoded: EncodedTexts, training: Training = Training())
     per_round = windows * passes / max(training.rounds, 1)
     replicas = max(1, round(per_round / training.windows_per_replica))
     deal = partial(_deal_windows, model=model, rounds=training.rounds, passes=passes)
-    dealt = store(encoded.rows.mapInArrow(deal, "turn bigint, draw bigint, window binary"))
     for turn in range(training.rounds if windows else 0):
         rates = [training.learning_rate * (1 - at / training.rounds) for at in (turn, turn + 1)]
         trained = (
-            dealt.where(F.col("turn") == turn)
+            encoded.rows.mapInArrow(partial(deal, turn=turn), "draw bigint, window binary")
             .withColumn("replica", F.pmod("draw", F.lit(replicas)).cast("int"))
             .repartitionById(replicas, "replica")
             .sortWithinPartitions("draw", "window")
@@ -169,8 +170,11 @@ class _Windows:
 
     def __init__(self, batch: pa.RecordBatch, model: LanguageModel, overlap: int):
         self.ids, self.offsets = from_blobs(batch["ids"], _id_type(len(model.symbols) - 1))
-        self._symbols, self._overlap = model.symbols[self.ids], overlap
+        self._symbols, self._overlap = model.symbols, overlap
         self._places = np.arange(model.network.window)
+        # The id before a text is always the end of another, and so serves as its start.
+        around = np.pad(self.ids, (1, model.network.window), mode="wrap")
+        self._spans = sliding_window_view(around, model.network.window + 1)
         stride = model.network.window - overlap
         counts = np.maximum((np.diff(self.offsets) - overlap - 1) // stride + 1, 1)
         self.rows = np.repeat(np.arange(len(batch)), counts)
@@ -178,34 +182,32 @@ class _Windows:
 
     def read(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and targets of the ``chosen`` windows."""
-        rows, starts = self.rows[chosen, None], self.starts[chosen, None]
-        at = self.offsets[rows] + starts + self._places
-        scored = (at < self.offsets[rows + 1]) & ((starts == 0) | (self._places >= self._overlap))
-        # The id before a text is always the end of another, and so serves as its start.
-        inputs, targets = (self._symbols.take(at - back, mode="wrap") for back in (1, 0))
-        return inputs, np.where(scored, targets, UNSCORED)
+        rows, starts = self.rows[chosen], self.starts[chosen]
+        at = self.offsets[rows] + starts
+        scored = self._places < (self.offsets[rows + 1] - at)[:, None]
+        scored[starts > 0, : self._overlap] = False
+        spans = self._symbols.take(self._spans[at])
+        return spans[:, :-1], np.where(scored, spans[:, 1:], UNSCORED)
 
 
 def _deal_windows(
-    batches: Batches, model: LanguageModel, rounds: int, passes: int
+    batches: Batches, model: LanguageModel, rounds: int, passes: int, turn: int
 ) -> Iterator[pa.RecordBatch]:
-    """Every window in ``passes`` of the rounds, as its first input followed by its targets."""
+    """A round's windows, as their first input and their targets. Each is in ``passes`` rounds."""
     for batch in chunks(batches, "ids"):
         windows = _Windows(batch, model, overlap=0)
         identity = mix(batch["doc_id"].to_numpy())[windows.rows] + windows.starts.view(np.uint64)
         # The draws choose the replicas, so the rounds go by a hash of their own.
         lots = mix(identity, rounds).view(np.int64)
-        for turn in range(rounds):
-            chosen = np.flatnonzero((turn - lots % rounds) % rounds < passes)
-            inputs, targets = windows.read(chosen)
-            spans = np.hstack([inputs[:, :1], targets]).astype(_symbol_type(model))
-            yield pa.record_batch(
-                {
-                    "turn": np.full(len(chosen), turn),
-                    "draw": mix(identity[chosen], turn).view(np.int64),
-                    "window": to_blobs(spans.ravel(), np.arange(len(spans) + 1) * spans.shape[1]),
-                }
-            )
+        chosen = np.flatnonzero((turn - lots % rounds) % rounds < passes)
+        inputs, targets = windows.read(chosen)
+        spans = np.hstack([inputs[:, :1], targets]).astype(_symbol_type(model))
+        yield pa.record_batch(
+            {
+                "draw": mix(identity[chosen], turn).view(np.int64),
+                "window": to_blobs(spans.ravel(), np.arange(len(spans) + 1) * spans.shape[1]),
+            }
+        )
 
 
 def _train_replica(
@@ -225,13 +227,32 @@ def _train_replica(
     schedule = np.linspace(*rates, len(steps), endpoint=False).tolist()
     for number, (step, rate) in enumerate(zip(steps, schedule), start=1):
         gradient = model.network.gradient(weights, step[:, 0], step[:, 1])
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
         # The mean is left biased towards zero, which starts each pass gently.
-        weights -= rate * math.sqrt(1 - 0.99**number) * mean / (np.sqrt(square) + 1e-6)
+        _descend(weights, gradient, mean, square, rate * math.sqrt(1 - 0.99**number))
     yield _trained(rows["replica"][0].as_py(), len(rows), weights)
 
 
+def _descend(
+    weights: np.ndarray, gradient: np.ndarray, means: np.ndarray, squares: np.ndarray, rate: float
+) -> None:
+    """One step of Adam in place, a cacheful of weights at a time. It uses up ``gradient``."""
+    for start in range(0, len(weights), _WEIGHTS_IN_CACHE):
+        some = slice(start, start + _WEIGHTS_IN_CACHE)
+        slope, mean, square = gradient[some], means[some], squares[some]
+        change = slope - mean
+        change *= 0.1
+        mean += change
+        slope *= slope
+        slope -= square
+        slope *= 0.01
+        square += slope
+        scale = np.sqrt(square, out=slope)
+        scale += 1e-6
+        np.multiply(mean, rate, out=change)
+        change /= scale
+        weights[some] -= change
+
+
 def _average(team: pa.Table) -> pa.Table:
     team = team.sort_by("weights")
     copies, windows = from_blobs(team["weights"], "f4")[0], team["windows"].to_numpy()
