@@ -16,6 +16,7 @@ from tillwatch.llm.attention import UNSCORED, Network
 from tillwatch.llm.byte_pairs import read_subwords
 from tillwatch.llm.lm_scoring import Training, encode_texts, score_texts, train_language_model
 from tillwatch.llm.word_baseline import score_words
+from tillwatch.session import session_settings
 
 RANKS = queries.tokenizer_file(queries.SCORING_VOCABULARY)
 COUNTS = np.arange(90, 0, -1)
@@ -168,6 +169,32 @@ def test_every_token_reaches_a_gradient_step(spark, monkeypatch, windows_per_rep
     assert learnt.value.tolist() == (passes * np.bincount(model.symbols[ids])).tolist() + [0]
 
 
+def test_a_task_sends_each_replica_its_windows_in_one_row(spark, monkeypatch):
+    surplus, train = spark.sparkContext.accumulator(0), lm_scoring._train_replica
+    encoded = encode_texts(documents(spark, [(n, prose(n, 50)) for n in range(100)]), RANKS)
+    tasks = encoded.rows.rdd.getNumPartitions()
+
+    def watched(batches, **settings):
+        batches = list(batches)
+        surplus.add(sum(map(len, batches)) - tasks)
+        return train(batches, **settings)
+
+    monkeypatch.setattr(lm_scoring, "_train_replica", watched)
+    train_language_model(encoded, Training(width=4, window=8, rounds=1, windows_per_replica=400))
+    assert surplus.value == 0
+
+
+def test_texts_that_share_an_id_train_alike_however_they_are_dealt(spark, monkeypatch):
+    encoded = encode_texts(documents(spark, [(n % 7, prose(n, n)) for n in range(60)]), RANKS)
+    training = Training(width=4, window=8, rounds=2, windows_per_replica=100)
+    model = train_language_model(encoded, training)
+    monkeypatch.setattr(lm_scoring, "_WINDOWS_PER_DEAL", 10)
+    reordered = replace(encoded, rows=encoded.rows.sort("ids", ascending=False))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        again = train_language_model(reordered, training)
+    assert (again.weights == model.weights).all()
+
+
 def test_training_stores_no_second_copy_of_the_corpus(spark, monkeypatch):
     encoded = encode_texts(documents(spark, [(n, prose(n, 20)) for n in range(10)]), RANKS)
     monkeypatch.setattr(lm_scoring, "store", Mock(wraps=lm_scoring.store))

@@ -118,7 +118,7 @@ class Network:
         at_logits *= attention
         at_value = np.matmul(attention.mT, at_mixed, out=value)
         at_logits -= np.multiply(attention, _row_sums(at_logits), out=attention)
-        causal = np.tri(self.window, dtype=bool)
+        causal = self._causal
         slope.distance[:] = np.bincount(self._distances[causal], at_logits.sum(axis=0)[causal])
         at_logits *= _LN2
         at_query = np.matmul(at_logits, key, out=at_inner)
@@ -150,16 +150,16 @@ class Network:
             np.matmul(stretch.T, error, out=share)
             np.matmul(error, part.group.T, out=at_scored[some])
         slope.group[:] = (shares * _LN2).sum(axis=0)
-        slope.group_bias[:] = np.sum([np.einsum("ij->j", error) for error in errors], axis=0)
+        slope.group_bias[:] = np.sum(list(map(np.add.reduce, errors)), axis=0)
 
         priors, at_symbols = [part.symbol_prior[c] for c in choices], _flat(output)[: len(places)]
         errors = _errors(asked, matrices, priors, symbols - self.groups[group])
         for (some, own), stretch, error, matrix in zip(stretches, asked, errors, matrices):
-            slope.symbol[:, own] = stretch.T @ error
+            # For a stretch of one row, ``dot`` is several times faster than ``matmul``.
+            slope.symbol[:, own] = stretch.T.dot(error)
+            np.add.reduce(error, out=slope.symbol_bias[own])
             np.matmul(error, matrix.T, out=at_symbols[some])
         slope.symbol *= _LN2
-        for own, error in zip(choices, errors):
-            np.einsum("ij->j", error, out=slope.symbol_bias[own])
 
         at_scored[:-1] += at_symbols
         at_scored *= _LN2
@@ -188,7 +188,7 @@ class Network:
     def _prepared(self, weights: np.ndarray) -> SimpleNamespace:
         """The parts, and the tables that follow from them whatever the text."""
         part = self._parts(weights)
-        part.mask = np.tril(np.exp(part.distance[self._distances]))
+        part.mask = np.where(self._causal, np.exp(part.distance).take(self._distances), 0)
         part.group_prior, part.symbol_prior = np.exp(part.group_bias), np.exp(part.symbol_bias)
         return part
 
@@ -196,6 +196,10 @@ class Network:
     def _group_of(self) -> np.ndarray:
         return owners(self.groups).astype(np.uint8)
 
+    @cached_property
+    def _causal(self) -> np.ndarray:
+        return np.tri(self.window, dtype=bool)
+
     @cached_property
     def _distances(self) -> np.ndarray:
         return abs(np.subtract.outer(np.arange(self.window), np.arange(self.window)))

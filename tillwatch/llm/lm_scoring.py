@@ -7,7 +7,7 @@ corpus, and the copies are averaged. A larger corpus gets more replicas, never l
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Batches, chunks, from_blobs, mix, ranges, to_blobs
+from tillwatch.llm.arrays import Batches, chunks, from_blobs, mix, ranges, runs, to_blobs
 from tillwatch.llm.attention import UNSCORED, Network
 from tillwatch.llm.byte_pairs import BytePairEncoder, read_subwords
 from tillwatch.llm.corpus import spread, texts
@@ -26,8 +26,10 @@ from tillwatch.llm.words import Words
 
 _WINDOWS_PER_STEP = 64
 _WINDOWS_PER_SCORING_BATCH = 1024
+_WINDOWS_PER_DEAL = 131072
 _REPLICAS_PER_AVERAGE = 32
 _WEIGHTS_IN_CACHE = 32768
+_DEALT = "replica int, draws binary, windows binary"
 _TRAINED = "replica bigint, windows bigint, weights binary"
 
 
@@ -95,14 +97,13 @@ def train_language_model(encoded: EncodedTexts, training: Training = Training())
     passes = max(1, math.ceil(share * training.rounds))
     per_round = windows * passes / max(training.rounds, 1)
     replicas = max(1, round(per_round / training.windows_per_replica))
-    deal = partial(_deal_windows, model=model, rounds=training.rounds, passes=passes)
+    draw = partial(_draw_windows, model=model, rounds=training.rounds, passes=passes)
     for turn in range(training.rounds if windows else 0):
         rates = [training.learning_rate * (1 - at / training.rounds) for at in (turn, turn + 1)]
+        deal = partial(_deal_windows, draw=partial(draw, turn=turn), replicas=replicas)
         trained = (
-            encoded.rows.mapInArrow(partial(deal, turn=turn), "draw bigint, window binary")
-            .withColumn("replica", F.pmod("draw", F.lit(replicas)).cast("int"))
+            encoded.rows.mapInArrow(deal, _DEALT)
             .repartitionById(replicas, "replica")
-            .sortWithinPartitions("draw", "window")
             .mapInArrow(partial(_train_replica, model=model, rates=rates), _TRAINED)
         )
         for _ in range(math.ceil(math.log2(replicas) / math.log2(_REPLICAS_PER_AVERAGE))):
@@ -190,25 +191,55 @@ class _Windows:
         return spans[:, :-1], np.where(scored, spans[:, 1:], UNSCORED)
 
 
-def _deal_windows(
-    batches: Batches, model: LanguageModel, rounds: int, passes: int, turn: int
-) -> Iterator[pa.RecordBatch]:
-    """A round's windows, as their first input and their targets. Each is in ``passes`` rounds."""
-    for batch in chunks(batches, "ids"):
-        windows = _Windows(batch, model, overlap=0)
-        identity = mix(batch["doc_id"].to_numpy())[windows.rows] + windows.starts.view(np.uint64)
-        # The draws choose the replicas, so the rounds go by a hash of their own.
-        lots = mix(identity, rounds).view(np.int64)
-        chosen = np.flatnonzero((turn - lots % rounds) % rounds < passes)
-        inputs, targets = windows.read(chosen)
-        spans = np.hstack([inputs[:, :1], targets]).astype(_symbol_type(model))
-        yield pa.record_batch(
+def _draw_windows(
+    batch: pa.RecordBatch, model: LanguageModel, rounds: int, passes: int, turn: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The draws of a round's windows, and each one's first input and targets.
+
+    A window is in ``passes`` rounds. Its draw chooses its replica, and its place there.
+    """
+    windows = _Windows(batch, model, overlap=0)
+    identity = mix(batch["doc_id"].to_numpy())[windows.rows] + windows.starts.view(np.uint64)
+    # The draws choose the replicas, so the rounds go by a hash of their own.
+    lots = mix(identity, rounds).view(np.int64)
+    chosen = np.flatnonzero((turn - lots % rounds) % rounds < passes)
+    inputs, targets = windows.read(chosen)
+    spans = np.hstack([inputs[:, :1], targets]).astype(_symbol_type(model))
+    return mix(identity[chosen], turn).view(np.int64), spans
+
+
+def _deal_windows(batches: Batches, draw: Callable, replicas: int) -> Iterator[pa.RecordBatch]:
+    """The drawn windows, many of one replica to a row, since Spark's cost is mostly per row."""
+
+    def dealt(drawn: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        draws, spans = map(np.concatenate, zip(*drawn))
+        replica = (draws % replicas).astype(np.int32)
+        order = np.argsort(replica)
+        bounds = runs(replica[order])
+        return pa.record_batch(
             {
-                "draw": mix(identity[chosen], turn).view(np.int64),
-                "window": to_blobs(spans.ravel(), np.arange(len(spans) + 1) * spans.shape[1]),
+                "replica": replica[order[bounds[:-1]]],
+                "draws": to_blobs(draws[order], bounds),
+                "windows": to_blobs(spans[order].ravel(), bounds * spans.shape[1]),
             }
         )
 
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in chunks(batches, "ids"):
+        held.append(draw(batch))
+        if sum(len(draws) for draws, _ in held) >= _WINDOWS_PER_DEAL:
+            yield dealt(held)
+            held = []
+    if held:
+        yield dealt(held)
+
+
+def _in_drawn_order(dealt: pa.RecordBatch, model: LanguageModel) -> np.ndarray:
+    """The dealt windows by draw. Those of texts that share an id tie, and go by their bytes."""
+    draws = from_blobs(dealt["draws"], "i8")[0]
+    spans = from_blobs(dealt["windows"], _symbol_type(model))[0].reshape(len(draws), -1)
+    return spans[np.lexsort([spans.view(f"S{spans[0].nbytes}").ravel(), draws])]
+
 
 def _train_replica(
     batches: Batches, model: LanguageModel, rates: list[float]
@@ -218,7 +249,7 @@ def _train_replica(
     if not batches:
         return
     rows = pa.concat_batches(batches)
-    spans = from_blobs(rows["window"], _symbol_type(model))[0].reshape(len(rows), -1)
+    spans = _in_drawn_order(rows, model)
     targets = spans[:, 1:]
     pairs = np.stack([spans[:, :-1] * (targets != UNSCORED), targets], axis=1, dtype=np.int32)
     steps = np.array_split(pairs, math.ceil(len(pairs) / _WINDOWS_PER_STEP))
@@ -229,7 +260,7 @@ def _train_replica(
         gradient = model.network.gradient(weights, step[:, 0], step[:, 1])
         # The mean is left biased towards zero, which starts each pass gently.
         _descend(weights, gradient, mean, square, rate * math.sqrt(1 - 0.99**number))
-    yield _trained(rows["replica"][0].as_py(), len(rows), weights)
+    yield _trained(rows["replica"][0].as_py(), len(spans), weights)
 
 
 def _descend(
